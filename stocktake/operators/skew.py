@@ -1,0 +1,47 @@
+"""Joining, picking and numbering that stay spread over the cluster when one key holds most of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stocktake.functions.basics import ColumnOrName, column
+from stocktake.storage.shared import materialize
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be very frequent, to a ``lookup`` aggregated by those keys.
+
+    A plain join would run in the stage that finishes the aggregation, where adaptive execution can
+    neither see how small the lookup turned out nor split a hot key. Null-safe keys give the join
+    shuffles of its own, so Spark broadcasts the lookup if its measured size allows and otherwise
+    splits oversized partitions. Null keys match each other.
+    """
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    same_keys = F.expr(" and ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return rows.join(lookup.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row in ``order``, chosen before the shuffle as well as after it."""
+    others = [name for name in rows.columns if name not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("latest"))
+    return latest.select(*keys, "latest.*").select(rows.columns)
+
+
+def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Add ``name``, each row's place from 1 within its group in ascending ``order``.
+
+    A window would sort each group in one task. Here the rows are sorted by ranges, so a large group
+    spans many partitions, and only one count per group and partition passes through a window.
+    """
+    keys = {f"_order_{index}": column(key) for index, key in enumerate(order)}
+    ranged = rows.withColumns(keys).repartitionByRange(*group, *keys).sortWithinPartitions(*group, *keys)
+    # Range bounds come from a sample; fixing the rows keeps both uses below in agreement.
+    placed = materialize(
+        ranged.drop(*keys).withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    stretches = placed.groupBy(*group, "_range").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_range"))
+    shifts = stretches.select(*group, "_range", (rows_so_far - F.col("_last")).alias("_shift"))
+    return join_lookup(placed, shifts, [*group, "_range"]).select(*rows.columns, F.expr("_place + _shift").alias(name))

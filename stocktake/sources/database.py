@@ -1,0 +1,139 @@
+"""The file catalog in a SQL database, over JDBC."""
+
+import re
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import Any
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stocktake.functions.paths import table_name
+from stocktake.functions.suffixes import file_suffix
+from stocktake.operators.skew import latest_per_key
+
+FILES_TABLE = "catalog_files"
+ROOTS_TABLE = "catalog_roots"
+FILE_COLUMNS = ("root", "path", "name", "size", "mime_type", "mod_time")
+
+# The type for long texts in databases that don't call it TEXT.
+_TEXT_TYPES = {"derby": "VARCHAR(32672)"}
+
+# Keys are hex digests, so their first digit cuts a table into even slices along its index.
+_SLICES = [f"row_key BETWEEN '{digit}' AND '{digit}{'f' * 63}'" for digit in "0123456789abcdef"]
+
+
+class CatalogDatabase:
+    """Tables of files and of their roots, which every executor must be able to reach at ``url``.
+
+    Rows are keyed by a digest of root and path, so texts compare exactly whatever the database's
+    collation thinks of case or trailing spaces. The URL may hold a password and is never logged.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None):
+        self._spark = spark
+        self._url = url
+        self._properties = dict(properties or {})
+        self._text_type = _TEXT_TYPES.get(url.removeprefix("jdbc:").partition(":")[0], "TEXT")
+
+    def upsert(self, files: DataFrame) -> None:
+        """Insert new paths and update known ones, creating the tables if need be.
+
+        Of several rows for one path the one with the greatest modification text, then size, is loaded.
+        """
+        files = latest_per_key(files.select(*FILE_COLUMNS), ["root", "path"], ["mod_time", "size", "name", "mime_type"])
+        roots = files.select("root").distinct().withColumn("table_name", table_name("root"))
+        self._upsert(ROOTS_TABLE, roots, ["root"])
+        self._upsert(FILES_TABLE, files.withColumn("suffix", file_suffix("name")), ["root", "path"])
+
+    def files(self) -> DataFrame:
+        """The files that the database holds."""
+        return self._read(FILES_TABLE).select(*FILE_COLUMNS, "suffix")
+
+    def roots(self) -> DataFrame:
+        """The roots that the database has registered."""
+        return self._read(ROOTS_TABLE).select("root", "table_name")
+
+    def _read(self, table: str) -> DataFrame:
+        properties = {"fetchsize": "10000", **self._properties}
+        return self._spark.read.jdbc(self._url, table, predicates=_SLICES, properties=properties)
+
+    def _upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Send only new and changed rows, to a table of this run's own, and move them over from there.
+
+        A task that is run again merely repeats rows in that table. The move is one transaction per
+        slice and can be repeated too, so neither a lost executor nor a stop doubles a row.
+        """
+        columns = ", ".join(f"{name} {self._text_type if kind == 'string' else kind}" for name, kind in rows.dtypes)
+        definition = f"row_key VARCHAR(64) NOT NULL, row_digest VARCHAR(32), {columns}"
+        keyed = rows.select(
+            F.sha2(F.to_json(F.struct(*keys)), 256).alias("row_key"),
+            F.md5(F.to_json(F.struct("*"))).alias("row_digest"),
+            "*",
+        )
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        with self._connect() as connection:
+            if not _has_table(connection, table):
+                _transact(connection, f"CREATE TABLE {table} ({definition}, PRIMARY KEY (row_key))")
+            _transact(connection, f"CREATE TABLE {staging} ({definition})")
+            try:
+                changed = keyed.join(self._read(table), ["row_key", "row_digest"], "left_anti")
+                options = {"numPartitions": str(len(_SLICES)), "batchsize": "10000", **self._properties}
+                changed.write.jdbc(self._url, staging, mode="append", properties=options)
+                for in_slice in _SLICES:
+                    _transact(
+                        connection,
+                        f"DELETE FROM {table} WHERE row_key IN (SELECT row_key FROM {staging} WHERE {in_slice})",
+                        f"INSERT INTO {table} SELECT DISTINCT * FROM {staging} WHERE {in_slice}",
+                    )
+            finally:
+                _transact(connection, f"DROP TABLE {staging}")
+
+    @contextmanager
+    def _connect(self) -> Iterator[Any]:
+        jvm = self._spark._jvm
+        properties = jvm.java.util.Properties()
+        properties.update(self._properties)
+        try:
+            connection = jvm.java.sql.DriverManager.getConnection(self._url, properties)
+        except Py4JJavaError as error:
+            reason = str(error.java_exception).replace(self._url, "<url>")
+            raise ConnectionError(f"Could not connect to the database: {reason}") from None
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+        finally:
+            connection.rollback()
+            connection.close()
+
+
+def embedded_url(spark: SparkSession) -> str:
+    """The URL of a new, empty Derby database inside this process, which only a local session can share."""
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("Executors can't reach an embedded database: give the URL of a database server.")
+    return f"jdbc:derby:memory:catalog_{uuid.uuid4().hex};create=true"
+
+
+def _has_table(connection: Any, table: str) -> bool:
+    metadata = connection.getMetaData()
+    stored_name = table.upper() if metadata.storesUpperCaseIdentifiers() else table
+    matches = metadata.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None)
+    try:
+        return matches.next()
+    finally:
+        matches.close()
+
+
+def _transact(connection: Any, *statements: str) -> None:
+    runner = connection.createStatement()
+    try:
+        for statement in statements:
+            runner.executeUpdate(statement)
+        connection.commit()
+    except Exception:
+        connection.rollback()
+        raise
+    finally:
+        runner.close()

@@ -1,0 +1,30 @@
+"""The folder that every machine of the cluster can reach, and lineage cuts into it."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="stocktake-"))
+    return configured or context.getCheckpointDir()
+
+
+def unused_folder(spark: SparkSession, label: str) -> str:
+    """A location inside the shared folder that no other run has."""
+    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them where the loss of an executor can't change them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
