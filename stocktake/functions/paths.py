@@ -16,7 +16,7 @@ def address(remote: ColumnOrName = "remote", bucket: ColumnOrName = "bucket", pa
 
 def without_trailing_slashes(path: ColumnOrName) -> Column:
     """The path as a folder is looked up."""
-    return F.rtrim(path, F.lit("/"))
+    return F.regexp_replace(path, r"/++\z", "")
 
 
 def name_of(path: ColumnOrName) -> Column:
@@ -26,7 +26,9 @@ def name_of(path: ColumnOrName) -> Column:
 
 def parent_of(path: ColumnOrName) -> Column:
     """The text before the last slash, ``""`` if there is none."""
-    return F.left(path, F.length(path) - F.length(name_of(path)) - 1)
+    # Cutting bytes spares counting code points, and a slash is never part of another character.
+    length = F.octet_length(path) - F.octet_length(name_of(path)) - 1
+    return F.substring(column(path).cast("binary"), 1, length).cast("string")
 
 
 def after_first(text: ColumnOrName, separator: str) -> Column:
@@ -101,29 +103,23 @@ def join_after(segments: ColumnOrName, skipped: Column | int) -> Column:
     return F.array_join(F.slice(segments, skipped + 1, F.size(segments)), "/")
 
 
-def parse_address(text: ColumnOrName) -> Column:
-    """Split any spelling of a location into ``struct<kind, remote, parents, name>``.
+def parse_address(text: ColumnOrName) -> dict[str, Column]:
+    """Split any spelling of a location into the columns ``kind``, ``remote``, ``parents`` and ``name``.
 
     The kinds are ``drive`` (``C:\\data``), ``inline`` (``:sftp,host=a:data``), ``remote``
     (``work:data``) and ``local``. Only drive paths treat a backslash as a separator.
     """
-    text = column(text)
-    is_drive = text.rlike(r"\A[A-Za-z]:")
-    kind = first_label(
-        {"drive": is_drive, "inline": text.rlike(r"\A:[^:]*:"), "remote": text.rlike(r"\A[^:]+:")}, "local"
-    )
-    qualifier = r"\A(:[^:]*|[^:]+):"
-    rest = F.regexp_replace(text, qualifier, "")
-    rest = F.when(is_drive, F.translate(rest, "\\", "/")).otherwise(rest)
-    return bind(
-        named_segments(rest),
-        lambda segments: F.struct(
-            kind.alias("kind"),
-            F.regexp_extract(text, qualifier, 1).alias("remote"),
-            all_but_last(segments).alias("parents"),
-            F.try_element_at(segments, F.lit(-1)).alias("name"),
-        ),
-    )
+    qualifier = r"\A(:[^:]*+|[^:]++):"
+    remote = F.regexp_extract(text, qualifier, 1)
+    is_drive = remote.rlike(r"\A[A-Za-z]\z")
+    rest = F.substr(text, F.when(remote == "", 1).otherwise(F.length(remote) + 2))
+    segments = named_segments(F.replace(rest, F.when(is_drive, "\\").otherwise(""), F.lit("/")))
+    return {
+        "kind": first_label({"drive": is_drive, "inline": remote.startswith(":"), "remote": remote != ""}, "local"),
+        "remote": remote,
+        "parents": all_but_last(segments),
+        "name": F.try_element_at(segments, F.lit(-1)),
+    }
 
 
 def parse_object_address(text: ColumnOrName) -> Column:

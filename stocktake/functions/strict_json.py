@@ -25,20 +25,16 @@ def is_present(value: Column) -> Column:
     return F.isnotnull(value) & ~is_true(F.is_variant_null(value))
 
 
+def as_type(value: Column, sql_type: str) -> Column:
+    """The variant if its JSON type is ``string``, ``bigint`` or ``boolean`` as named, else null."""
+    return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))
+
+
 def as_text(value: Column) -> Column:
     """The variant if it is a JSON string, else null."""
-    return _typed(value, "STRING")
+    return as_type(value, "string")
 
 
 def as_integer(value: Column) -> Column:
     """The variant if it is a JSON integer within 64 bits, else null."""
-    return _typed(value, "BIGINT")
-
-
-def as_flag(value: Column) -> Column:
-    """The variant if it is a JSON boolean, else null."""
-    return _typed(value, "BOOLEAN")
-
-
-def _typed(value: Column, sql_type: str) -> Column:
-    return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))
+    return as_type(value, "bigint")

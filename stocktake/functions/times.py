@@ -10,8 +10,8 @@ from stocktake.functions.basics import ColumnOrName, column, div, first_label
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
-_ZONE = r"Z|[+-](?:[01]\d|2[0-3]):[0-5]\d"
-_ISO_TIME = rf"\A((?!0000)\d{{4}}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{1,9}})?)(?:{_ZONE})?\z"
+_CLOCK = r"(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?"
+_ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 
 
 def time_status(text: ColumnOrName) -> Column:
@@ -20,27 +20,22 @@ def time_status(text: ColumnOrName) -> Column:
     return first_label(
         {
             "empty": text == "",
-            "invalid": F.isnull(_clock_reading(text)),
+            "invalid": F.isnull(_clock_reading(text, f"{_ZONE}?")),
             "zero_time": text.startswith("0001"),
-            "no_zone": ~_has_zone(text),
+            "ok": text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-"),
         },
-        "ok",
+        "no_zone",
     )
 
 
 def parse_time(text: ColumnOrName) -> Column:
     """The instant, cut to microseconds, with a zoneless text read as UTC; null if it names none."""
-    text = column(text)
-    sign = F.substring(text, -6, 1)
-    minutes = F.substring(text, -5, 2).try_cast("bigint") * 60 + F.substring(text, -2, 2).try_cast("bigint")
-    offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
-    micros = F.unix_micros(_clock_reading(text)) - offset * (60 * MICROS_PER_SECOND)
-    return F.when(~text.startswith("0001"), F.timestamp_micros(micros))
+    return _parse(column(text), f"{_ZONE}?")
 
 
 def parse_zoned_time(text: ColumnOrName) -> Column:
     """Like :func:`parse_time`, but null without a zone: for times that decide something."""
-    return F.when(_has_zone(column(text)), parse_time(text))
+    return _parse(column(text), _ZONE)
 
 
 def instant(moment: datetime, shift: timedelta = timedelta()) -> Column:
@@ -61,9 +56,13 @@ def utc_date(timestamp: ColumnOrName) -> Column:
     return F.date_from_unix_date(div(micros - F.pmod(micros, F.lit(MICROS_PER_DAY)), MICROS_PER_DAY).cast("int"))
 
 
-def _has_zone(text: Column) -> Column:
-    return text.rlike(rf"(?:{_ZONE})\z")
+def _parse(text: Column, zone: str) -> Column:
+    sign = F.substring(text, -6, 1)
+    minutes = F.substring(text, -5, 2).try_cast("bigint") * 60 + F.substring(text, -2, 2).try_cast("bigint")
+    offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
+    micros = F.unix_micros(_clock_reading(text, zone)) - offset * (60 * MICROS_PER_SECOND)
+    return F.when(~text.startswith("0001"), F.timestamp_micros(micros))
 
 
-def _clock_reading(text: Column) -> Column:
-    return F.concat(F.regexp_extract(text, _ISO_TIME, 1), F.lit("Z")).try_cast("timestamp")
+def _clock_reading(text: Column, zone: str) -> Column:
+    return F.concat(F.regexp_extract(text, rf"\A({_CLOCK}){zone}\z", 1), F.lit("Z")).try_cast("timestamp")

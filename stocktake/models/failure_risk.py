@@ -34,7 +34,7 @@ def train(jobs: DataFrame, model_path: str) -> None:
     cells = counts.unionByName(prior, allowMissingColumns=True).withColumn("label", F.col("failed").cast("double"))
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES),
-        LogisticRegression(weightCol="weight", regParam=PENALTY, tol=1e-4),
+        LogisticRegression(weightCol="weight", regParam=PENALTY, tol=1e-3),
     ]
     Pipeline(stages=stages).fit(materialize(cells)).save(model_path)
 

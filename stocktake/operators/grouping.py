@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions import paths
-from stocktake.functions.basics import ceil_div
+from stocktake.functions.basics import ceil_div, once
 from stocktake.operators.skew import join_lookup, number_rows
+from stocktake.storage.shared import materialize
 
 # A folder without files of its own is split into its subfolders only if it has at most this many.
 MAX_SPLIT = 2
@@ -19,44 +20,43 @@ def group_prefixes(parents: DataFrame, scope: Sequence[str]) -> DataFrame:
     A file's group is the shortest folder above it that directly holds a file or has too many
     subfolders to be split. Files of one parent share their group, so only parents take part.
     """
-    steps = parents.withColumn("lineage", paths.lineage_of("parent")).select(
-        "*", F.posexplode("lineage").alias("level", "folder")
-    )
-    child = F.get("lineage", F.col("level") + 1)
+    steps = parents.select("*", F.explode(paths.lineage_of("parent")).alias("folder"))
+    is_parent = F.expr("folder = parent")
+    # A folder's child on the way down is known by where the next slash after the folder ends it.
+    child = F.when(~is_parent, F.expr("left(parent, locate('/', concat(parent, '/'), length(folder) + 2) - 1)"))
     undivided = (
         steps.groupBy(*scope, "folder")
-        .agg((F.bool_or(F.isnull(child)) | (F.count_distinct(child) > MAX_SPLIT)).alias("undivided"))
+        .agg((F.bool_or(is_parent) | (F.count_distinct(child) > MAX_SPLIT)).alias("undivided"))
         .where("undivided")
     )
     return (
-        join_lookup(steps.drop("lineage"), undivided, [*scope, "folder"])
+        join_lookup(steps, undivided, [*scope, "folder"])
         .groupBy(parents.columns)
-        .agg(F.get(paths.lineage_of("parent"), F.min("level")).alias("group_prefix"))
+        .agg(F.left("parent", F.min(F.length("folder"))).alias("group_prefix"))
     )
 
 
-def assign_groups(rows: DataFrame, scope: Sequence[str], path: str) -> DataFrame:
-    """Add each row's ``group_prefix`` and its ``rel_path`` below that; scopes are grouped apart."""
-    rows = rows.withColumn("parent", paths.parent_of(path))
-    prefixes = group_prefixes(rows.select(*scope, "parent").distinct(), scope)
-    grouped = join_lookup(rows, prefixes, [*scope, "parent"]).drop("parent")
-    return grouped.withColumn("rel_path", paths.relative_to(path, "group_prefix"))
+def assign_groups(rows: DataFrame, members: DataFrame, scope: Sequence[str], path: str) -> DataFrame:
+    """Add to ``rows`` the ``group_prefix`` that their ``path`` has among its scope's ``members``."""
+    parent = paths.parent_of(path)
+    prefixes = group_prefixes(members.select(*scope, parent.alias("parent")).distinct(), scope)
+    return join_lookup(rows.withColumn("parent", parent), prefixes, [*scope, "parent"]).drop("parent")
 
 
-def assign_address_groups(lines: DataFrame) -> DataFrame:
-    """Like :func:`assign_groups` for each request's full addresses: adds ``group_root``, ``rel_path``.
+def assign_address_groups(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Like :func:`assign_groups` for the full address in each request's ``line``: adds ``group_root``.
 
     Each remote is a tree of its own, whose top is spelled ``remote:``.
     """
-    split = lines.withColumns({"top": F.left("line", F.instr("line", ":")), "rest": paths.after_first("line", ":")})
-    grouped = assign_groups(split, ["request_id", "top"], "rest")
-    return grouped.select(*lines.columns, F.concat("top", "group_prefix").alias("group_root"), "rel_path")
+    halves = {"top": F.left("line", F.instr("line", ":")), "rest": paths.after_first("line", ":")}
+    grouped = assign_groups(rows.withColumns(halves), members.withColumns(halves), ["request_id", "top"], "rest")
+    return grouped.select(*rows.columns, F.concat("top", "group_prefix").alias("group_root"))
 
 
 def group_catalog(catalog: DataFrame) -> DataFrame:
     """Each catalogued file's group within its root, with the group's number of files."""
     rows = catalog.select("root", "path", paths.parent_of("path").alias("parent"))
-    prefixes = group_prefixes(rows.groupBy("root", "parent").count(), ["root"])
+    prefixes = materialize(group_prefixes(rows.groupBy("root", "parent").count(), ["root"]))
     sizes = prefixes.groupBy("root", "group_prefix").agg(F.sum("count").alias("group_size"))
     groups = join_lookup(prefixes, sizes, ["root", "group_prefix"])
     return join_lookup(rows, groups, ["root", "parent"]).select(
@@ -73,12 +73,8 @@ def schedule_waves(names: DataFrame, requests: DataFrame) -> DataFrame:
     parents = (
         names.withColumn("n_names", F.lit(1)).groupBy("request_id", paths.parent_of("name").alias("parent")).agg(*totals)
     )
-    steps = (
-        group_prefixes(parents, ["request_id"])
-        .groupBy("request_id", "group_prefix")
-        .agg(*totals)
-        .withColumn("folder", F.explode(paths.lineage_of("group_prefix")))
-    )
+    groups = group_prefixes(materialize(parents), ["request_id"]).groupBy("request_id", "group_prefix").agg(*totals)
+    steps = materialize(groups).withColumn("folder", F.explode(paths.lineage_of("group_prefix")))
     mentions = steps.groupBy("request_id", "folder").agg(F.min("line_no").alias("first_mention"))
     # First mentions only grow on the way down, so sorting them restores the order from the top.
     routes = (
@@ -99,7 +95,7 @@ def split_bucket_keys(lines: DataFrame) -> DataFrame:
     segments = F.col("segments")
     names_object = (F.size(segments) >= 2) & ~F.col("line").endswith("/")
     remote = F.coalesce(paths.remote_of("line"), F.lit(""))
-    return lines.withColumn("segments", paths.named_segments(paths.after_first("line", ":"))).select(
+    return lines.withColumn("segments", once(paths.named_segments(paths.after_first("line", ":")))).select(
         *lines.columns,
         F.when(names_object, F.concat_ws(":", remote, F.get(segments, 0))).alias("bucket_root"),
         F.when(names_object, paths.join_after(segments, 1)).alias("object_key"),

@@ -47,28 +47,31 @@ class Side:
         """Whether one of two sides of the same kind is the other or lies below it."""
         return f"{self}/".startswith(f"{other}/") or f"{other}/".startswith(f"{self}/")
 
+    @property
+    def lead(self) -> str:
+        """What the paths on this side start with."""
+        return f"{self.folder}/" if self.folder else ""
+
     def holds(self) -> Column:
         """Whether the current inventory row is on this side. The test reaches the Parquet scan."""
         test = F.col("remote") == self.remote
         if self.bucket:
             test &= F.col("bucket") == self.bucket
         if self.folder:
-            test &= F.col("path").startswith(f"{self.folder}/")
+            test &= F.col("path").startswith(self.lead)
         return test
 
     def relative(self) -> dict[str, Column]:
         """The ``bucket`` and ``path`` under which the current inventory row is matched."""
         if not self.bucket:
             return {"bucket": F.col("bucket"), "path": F.col("path")}
-        return {"bucket": F.lit(""), "path": paths.relative_to("path", F.lit(self.folder))}
+        return {"bucket": F.lit(""), "path": F.substr("path", F.lit(len(self.lead) + 1))}
 
     def absolute(self) -> dict[str, Column]:
         """The ``remote``, ``bucket`` and ``path`` that the current matched path has on this side."""
-        return {
-            "remote": F.lit(self.remote),
-            "bucket": F.lit(self.bucket) if self.bucket else F.col("bucket"),
-            "path": paths.join_path(F.lit(self.folder), "path"),
-        }
+        if not self.bucket:
+            return {"remote": F.lit(self.remote), "bucket": F.col("bucket"), "path": F.col("path")}
+        return {"remote": F.lit(self.remote), "bucket": F.lit(self.bucket), "path": F.concat(F.lit(self.lead), "path")}
 
     def address(self) -> Column:
         """The address that the current matched path has on this side."""
@@ -111,17 +114,22 @@ def look_up_files(rows: DataFrame, inventory: DataFrame, details: Sequence[str],
     return rows
 
 
+def by_parent(inventory: DataFrame) -> DataFrame:
+    """Add each entry's address in two halves: its ``parent``, and the ``leaf`` after the last slash."""
+    return inventory.withColumns({"parent": paths.parent_of(paths.address()), "leaf": paths.name_of("path")})
+
+
 def parents_within(folders: DataFrame, inventory: DataFrame) -> DataFrame:
     """Repeat each row of ``folders`` for every ``parent`` address in its ``folder`` or below it.
 
     "Starts with" is no condition that a join can shuffle on. Joining on the prefixes of the distinct
     parents is, and leaves one equality join on ``parent`` to reach the entries themselves.
     """
-    parents = inventory.select(paths.parent_of(paths.address()).alias("parent")).distinct()
-    return parents.withColumn("folder", F.explode(paths.prefixes_of("parent"))).join(folders, "folder")
+    parents = by_parent(inventory).select("parent").distinct()
+    return join_lookup(parents.withColumn("folder", F.explode(paths.prefixes_of("parent"))), folders, ["folder"])
 
 
 def entries_in(parents: DataFrame, entries: DataFrame) -> DataFrame:
-    """Join ``entries``, which have an ``address``, to :func:`parents_within`; adds ``rel_path``."""
-    joined = entries.withColumn("parent", paths.parent_of("address")).join(parents, "parent")
-    return joined.withColumn("rel_path", F.expr("substr(address, length(folder) + 2)"))
+    """Join ``entries`` with ``parent`` and ``leaf`` to :func:`parents_within`; adds ``rel_path``."""
+    leads = parents.withColumn("lead", F.expr("substr(concat(parent, '/'), length(folder) + 2)"))
+    return entries.join(leads, "parent").withColumn("rel_path", F.concat("lead", "leaf")).drop("lead")

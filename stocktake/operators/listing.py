@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stocktake.functions import paths
 from stocktake.functions.basics import first_label, is_true
 from stocktake.functions.globs import glob_to_regex, matches
-from stocktake.operators.inventory import LOCATION, Side, entries_in, look_up_files, parents_within
+from stocktake.operators.inventory import LOCATION, Side, by_parent, entries_in, look_up_files, parents_within
 from stocktake.operators.skew import join_lookup, number_rows
 
 # Backends that speak the S3 protocol.
@@ -61,7 +61,7 @@ def ls(
     """
     side = Side.parse(src)
     depth = paths.count_slashes(side.relative()["path"]) + (1 if side.bucket else 2)
-    wanted = _is_wanted(F.lit(listing_option), glob_to_regex(F.lit(glob).cast("string")))
+    wanted = _is_wanted(F.lit(listing_option), glob_to_regex(F.lit(glob).cast("string")), F.concat_ws("/", "bucket", "path"))
     return dedupe(inventory.where(side.holds() & _within_depth(depth, F.lit(max_depth)) & wanted))
 
 
@@ -85,9 +85,11 @@ def answer_listings(requests: DataFrame, inventory: DataFrame) -> DataFrame:
         .withColumn("depth", paths.count_slashes("parent") - paths.count_slashes("folder") + 1)
         .where(_within_depth(F.col("depth"), F.col("max_depth")))
     )
+    entries = by_parent(inventory).groupBy("remote", "parent", "leaf", *METADATA).agg(F.min("entry_id").alias("entry_id"))
+    matched_text = F.expr("concat(substr(parent, length(remote) + 2), '/', leaf)")
     listed = (
-        entries_in(parents, dedupe(inventory).withColumn("address", paths.address()))
-        .where(_is_wanted(F.col("listing_option"), F.col("pattern")))
+        entries_in(parents, entries)
+        .where(_is_wanted(F.col("listing_option"), F.col("pattern"), matched_text))
         .select("request_id", "entry_id", "rel_path", "depth", "is_dir", "descending")
     )
     order = F.expr("if(descending, ~entry_id, entry_id)")
@@ -148,6 +150,6 @@ def _within_depth(depth: Column, max_depth: Column) -> Column:
     return is_true(max_depth < 0) | (depth <= F.greatest(max_depth, F.lit(1)))
 
 
-def _is_wanted(listing_option: Column, pattern: Column) -> Column:
+def _is_wanted(listing_option: Column, pattern: Column, text: Column) -> Column:
     excluded = listing_option.eqNullSafe(F.expr("if(is_dir, 'files-only', 'dirs-only')"))
-    return ~excluded & (F.isnull(pattern) | matches(F.concat_ws("/", "bucket", "path"), pattern))
+    return ~excluded & (F.isnull(pattern) | matches(text, pattern))

@@ -14,6 +14,7 @@ from stocktake.operators.inventory import LOCATION, files, look_up_files, parent
 from stocktake.operators.skew import join_lookup
 from stocktake.plans.selections import flag_rejected
 from stocktake.sources.file_lists import lines_of
+from stocktake.storage.shared import materialize
 
 
 def delete_lists(requests: DataFrame, lines: DataFrame) -> DataFrame:
@@ -24,8 +25,8 @@ def delete_lists(requests: DataFrame, lines: DataFrame) -> DataFrame:
 
 def plan_deletes(requests: DataFrame, lines: DataFrame, inventory: DataFrame) -> DataFrame:
     """The folder group and the action of every address in a ``delete_files`` list."""
-    grouped = grouping.assign_address_groups(delete_lists(requests, lines))
-    return look_up_files(grouped, inventory, ["size"], file="line").selectExpr(
+    listed = materialize(delete_lists(requests, lines))
+    return grouping.assign_address_groups(look_up_files(listed, inventory, ["size"], file="line"), listed).selectExpr(
         "request_id",
         "line",
         "if(rejected, null, group_root) as group_root",
@@ -97,9 +98,8 @@ def plan_retention(
     oldest_kept = instant(as_of, -timedelta(days=max_age_days))
     for remote, days in (by_remote or {}).items():
         oldest_kept = F.when(F.col("remote") == remote, instant(as_of, -timedelta(days=days))).otherwise(oldest_kept)
-    aged = files(inventory, "size", "mod_time").select(
-        *LOCATION, "size", F.lit(False).alias("is_dir"), is_true(parse_zoned_time("mod_time") < oldest_kept).alias("expired")
-    )
+    judged = inventory.withColumn("expired", is_true(parse_zoned_time("mod_time") < oldest_kept))
+    aged = materialize(files(judged, "size", "expired").withColumn("is_dir", F.lit(False)))
     entries = aged.unionByName(inventory.where("is_dir").select(*LOCATION, "is_dir"), allowMissingColumns=True)
     bare = tree.directories_without(entries, ~F.col("expired")).selectExpr(*tree.TREE, "dir_path as path", "'dir' as kind")
     expired = aged.where("expired").selectExpr(*LOCATION, "'file' as kind", "size")

@@ -9,6 +9,7 @@ from stocktake.operators import compare, grouping
 from stocktake.operators.inventory import look_up_files
 from stocktake.operators.skew import join_lookup
 from stocktake.sources.file_lists import distinct_names, lines_of
+from stocktake.storage.shared import materialize
 
 
 def flag_rejected(rows: DataFrame, lines: DataFrame, offending: Column) -> DataFrame:
@@ -28,10 +29,9 @@ def plan_selected_copies(requests: DataFrame, lines: DataFrame, inventory: DataF
 
     A name that the source lacks is ``missing``, which is no error.
     """
-    grouped = grouping.assign_groups(copy_list_names(requests, lines), ["request_id"], "name")
-    located = grouped.join(requests.select("request_id", "src", "dst"), "request_id")
-    pairs = look_up_files(located, inventory, compare.COMPARED, src=_below("src"), dst=_below("dst"))
-    return pairs.select(
+    names = materialize(copy_list_names(requests, lines).join(_folders(requests), "request_id"))
+    pairs = look_up_files(names, inventory, compare.COMPARED, src=_below("src"), dst=_below("dst"))
+    return grouping.assign_groups(pairs, names, ["request_id"], "name").select(
         "request_id",
         "name",
         F.expr("if(rejected, null, group_prefix) as group_prefix"),
@@ -44,9 +44,8 @@ def copy_groups(plan: DataFrame, requests: DataFrame) -> DataFrame:
     """The source and destination folder of each group of :func:`plan_selected_copies`."""
     groups = plan.where("action != 'rejected'").groupBy("request_id", "group_prefix").agg(F.count("*").alias("n_names"))
     below = F.expr("if(group_prefix = '', '', concat('/', group_prefix))")
-    return groups.join(requests, "request_id").select(
-        *groups.columns,
-        *[F.concat(paths.without_trailing_slashes(side), below).alias(f"{side}_folder") for side in ("src", "dst")],
+    return groups.join(_folders(requests), "request_id").select(
+        *groups.columns, *[F.concat(side, below).alias(f"{side}_folder") for side in ("src", "dst")]
     )
 
 
@@ -85,7 +84,7 @@ def plan_single_transfers(requests: DataFrame, inventory: DataFrame) -> DataFram
 
 def find_sized_files(requests: DataFrame, lines: DataFrame, inventory: DataFrame) -> DataFrame:
     """One row per ``size_files`` request and named file that exists, with its size."""
-    names = distinct_names(lines_of(requests, lines, "size_files")).join(requests.select("request_id", "src"), "request_id")
+    names = materialize(distinct_names(lines_of(requests, lines, "size_files")).join(_folders(requests), "request_id"))
     found = look_up_files(names, inventory, ["size"], file=_below("src")).where("file is not null")
     return found.select("request_id", "name", "file.size", "n_mentions", "file.n_listings")
 
@@ -102,8 +101,12 @@ def size_totals(found: DataFrame, requests: DataFrame) -> DataFrame:
     return asked.join(totals, "request_id", "left").fillna(0).withColumn("file_sizes", or_empty("file_sizes"))
 
 
+def _folders(requests: DataFrame) -> DataFrame:
+    return requests.select("request_id", *[paths.without_trailing_slashes(side).alias(side) for side in ("src", "dst")])
+
+
 def _below(folder: str) -> Column:
-    return F.concat(paths.without_trailing_slashes(folder), F.lit("/"), "name")
+    return F.concat(folder, F.lit("/"), "name")
 
 
 def _file_action(if_absent: str, if_different: str) -> Column:

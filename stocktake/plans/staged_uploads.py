@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions import parts
-from stocktake.functions.basics import div, first_label, is_true, or_empty
+from stocktake.functions.basics import div, first_label, is_true, once, or_empty
 from stocktake.functions.paths import after_first
 from stocktake.functions.times import MICROS_PER_DAY, instant, micros_between
 from stocktake.operators.inventory import look_up_files
@@ -57,7 +57,7 @@ def layout_records(layouts: DataFrame) -> DataFrame:
 def logged_parts(chunks: DataFrame, *, any_length: bool = False) -> DataFrame:
     """The rows of the staging log that name a part, with its ``part_number``."""
     number = parts.parse_part_name("name", any_length=any_length)["part_number"]
-    return chunks.withColumn("part_number", number).where("part_number is not null")
+    return chunks.withColumn("part_number", once(number)).where("part_number is not null")
 
 
 def staging_objects(chunks: DataFrame) -> DataFrame:
@@ -181,7 +181,7 @@ def parts_to_merge(states: DataFrame) -> DataFrame:
     """The parts that the fully staged uploads of :func:`merge_states` have yet to merge."""
     merged = F.transform("state.finished", upload_states.piece_number)
     unmerged = states.where("fully_staged").select(
-        "upload_id", "resumed", "state.dst_key", "state.all", F.explode(F.array(merged)).alias("merged")
+        "upload_id", "resumed", "state.dst_key", "state.all", once(merged).alias("merged")
     )
     return (
         unmerged.select("*", F.posexplode("all").alias("place", "part"))

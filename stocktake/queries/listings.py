@@ -121,8 +121,7 @@ FROM read
 
 def parse_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each typed line split into its kind of location, remote, parent folders and name."""
-    lines = load(spark, data_dir, "request_lines")
-    return lines.select("*", once(parse_address("line")).alias("parts")).select("request_id", "line_no", "parts.*")
+    return load(spark, data_dir, "request_lines").withColumns(parse_address("line")).drop("line")
 
 
 ADDRESS_PARTS_SQL = r"""

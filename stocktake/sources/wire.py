@@ -1,20 +1,24 @@
-"""The listing wire format: one JSON object per entry, alone on a line or in an array."""
+"""The listing wire format: one JSON object per entry, alone on a line or in an array.
+
+Checking each value's JSON type costs twice as much as parsing. So texts are parsed straight into
+their declared types, and only those that look wrong are parsed again with their JSON types kept.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.functions.basics import ColumnOrName, bind, column, first_label, once
-from stocktake.functions.strict_json import as_flag, as_integer, as_text, is_present, parse_whole
+from stocktake.functions.strict_json import as_type, is_present, parse_whole
 
-# The keys of an entry in wire order, with the column and the JSON type of each.
+# The keys of an entry in wire order, with the column and the type of each.
 FILE_KEYS = {
-    "Path": ("path", as_text),
-    "Name": ("name", as_text),
-    "Size": ("size", as_integer),
-    "MimeType": ("mime_type", as_text),
-    "ModTime": ("mod_time", as_text),
+    "Path": ("path", "string"),
+    "Name": ("name", "string"),
+    "Size": ("size", "bigint"),
+    "MimeType": ("mime_type", "string"),
+    "ModTime": ("mod_time", "string"),
 }
-ENTRY_KEYS = {**FILE_KEYS, "IsDir": ("is_dir", as_flag)}
+ENTRY_KEYS = {**FILE_KEYS, "IsDir": ("is_dir", "boolean")}
 
 FILE_COLUMNS = [name for name, _ in FILE_KEYS.values()]
 ENTRY_COLUMNS = [name for name, _ in ENTRY_KEYS.values()]
@@ -27,8 +31,7 @@ def to_wire() -> Column:
 
 def from_wire(line: ColumnOrName) -> Column:
     """The struct of inventory columns that a line of :func:`to_wire` holds. Nothing is checked."""
-    entry = F.from_json(line, "Path string, Name string, Size bigint, MimeType string, ModTime string, IsDir boolean")
-    return entry.cast("struct<path string, name string, size bigint, mime_type string, mod_time string, is_dir boolean>")
+    return F.from_json(line, _wire_schema(ENTRY_KEYS)).cast(_row_schema(ENTRY_KEYS))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -37,18 +40,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``status`` is ``bad_json``, ``missing_key``, ``bad_type`` or ``ok``, and ``bad_key`` the first
     key at fault. The file's columns are null unless the line is ok. Extra keys are ignored.
     """
-    parsed = lines.where("line is not null").select("*", once(parse_whole("line", _schema(FILE_KEYS))).alias("raw"))
-    typed = parsed.select("*", once(_typed(F.col("raw"), FILE_KEYS)).alias("typed"))
-    missing = first_label({key: ~is_present(F.col(f"raw.{key}")) for key in FILE_KEYS})
-    mistyped = first_label({key: F.isnull(f"typed.{name}") for key, (name, _) in FILE_KEYS.items()})
-    ok = F.isnull(mistyped)
-    return typed.select(
-        *lines.columns,
-        first_label({"ok": ok, "bad_json": F.isnull("raw"), "missing_key": F.isnotnull(missing)}, "bad_type").alias(
-            "status"
-        ),
-        F.when(F.isnotnull("raw"), F.coalesce(missing, mistyped)).alias("bad_key"),
-        *[F.when(ok, F.col(f"typed.{name}")).alias(name) for name in FILE_COLUMNS],
+    file = parse_whole("line", _wire_schema(FILE_KEYS)).cast(_row_schema(FILE_KEYS))
+    plainly_ok = F.isnull(_first_null(F.col("file"), FILE_KEYS)) & ~_may_be_coerced(F.col("line"))
+    verdict = F.when(plainly_ok, F.expr("struct('ok' as status, string(null) as bad_key, file)")).otherwise(
+        bind(parse_whole("line", _wire_schema(FILE_KEYS, "variant")), _diagnose)
+    )
+    return (
+        lines.where("line is not null")
+        .select("*", once(file).alias("file"))
+        .select(*lines.columns, once(verdict).alias("verdict"))
+        .select(*lines.columns, "verdict.status", "verdict.bad_key", "verdict.file.*")
     )
 
 
@@ -67,20 +68,53 @@ def parse_entries(body: ColumnOrName) -> Column:
 
     Values that are absent or of the wrong type are null; see :func:`is_complete`.
     """
-    is_array = F.rlike(body, F.lit(r"\A\s*\["))
-    array = F.when(is_array, column(body)).otherwise(F.concat(F.lit("["), body, F.lit("]")))
-    entries = F.transform(parse_whole(array, f"array<{_schema(ENTRY_KEYS)}>"), lambda raw: _typed(raw, ENTRY_KEYS))
+    body = column(body)
+    is_array = body.rlike(r"\A\s*\[")
+    array = F.when(is_array, body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
+    declared = parse_whole(array, f"array<{_wire_schema(ENTRY_KEYS)}>").cast(f"array<{_row_schema(ENTRY_KEYS)}>")
+    raw = parse_whole(array, f"array<{_wire_schema(ENTRY_KEYS, 'variant')}>")
+    checked = F.transform(raw, lambda entry: _typed(entry, ENTRY_KEYS))
+    entries = F.when(_may_be_coerced(body), checked).otherwise(declared)
     return bind(entries, lambda found: F.when(is_array | (F.size(found) == 1), found))
 
 
 def is_complete(entry: Column) -> Column:
     """Whether an element of :func:`parse_entries` has all its values."""
-    return F.isnull(first_label({name: F.isnull(entry[name]) for name in ENTRY_COLUMNS}))
+    return F.isnull(_first_null(entry, ENTRY_KEYS))
+
+
+def _may_be_coerced(text: Column) -> Column:
+    """Whether a text key has a value that parsing would turn into text, or an escaped letter may hide one."""
+    text_keys = "|".join(key for key, (_, kind) in FILE_KEYS.items() if kind == "string")
+    return text.rlike(rf'"(?:{text_keys})"\s*+:\s*+[^"]') | text.rlike(r"\\u00[4-7]")
+
+
+def _diagnose(raw: Column) -> Column:
+    missing = first_label({key: ~is_present(raw[key]) for key in FILE_KEYS})
 
+    def verdict(file: Column) -> Column:
+        mistyped = _first_null(file, FILE_KEYS)
+        faults = {"bad_json": F.isnull(raw), "missing_key": F.isnotnull(missing), "bad_type": F.isnotnull(mistyped)}
+        return F.struct(
+            first_label(faults, "ok").alias("status"),
+            F.when(F.isnotnull(raw), F.coalesce(missing, mistyped)).alias("bad_key"),
+            F.when(F.isnull(mistyped), file).alias("file"),
+        )
 
-def _schema(keys: dict) -> str:
-    return f"struct<{', '.join(f'{key} variant' for key in keys)}>"
+    return bind(_typed(raw, FILE_KEYS), verdict)
+
+
+def _wire_schema(keys: dict, same_type: str | None = None) -> str:
+    return f"struct<{', '.join(f'{key} {same_type or kind}' for key, (_, kind) in keys.items())}>"
+
+
+def _row_schema(keys: dict) -> str:
+    return f"struct<{', '.join(f'{name} {kind}' for name, kind in keys.values())}>"
 
 
 def _typed(raw: Column, keys: dict) -> Column:
-    return F.struct(*[convert(raw[key]).alias(name) for key, (name, convert) in keys.items()])
+    return F.struct(*[as_type(raw[key], kind).alias(name) for key, (name, kind) in keys.items()])
+
+
+def _first_null(entry: Column, keys: dict) -> Column:
+    return first_label({key: F.isnull(entry[name]) for key, (name, _) in keys.items()})
