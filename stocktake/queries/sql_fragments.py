@@ -122,7 +122,8 @@ def request_pairs(requests: str, files: str = "true") -> str:
     """``marked``: the paths below the two folders of the ``asked`` requests; both arguments are conditions."""
     side = f"""SELECT request_id, substr(address, length(rtrim(%s, '/')) + 2) AS rel_path, size, hash, read_error
         FROM asked JOIN files ON starts_with(address, rtrim(%s, '/') || '/') WHERE {files}"""
+    size_only = "(size_only AND verb IN ('diff', 'check'))"
     return f"""{FILES}, asked AS (FROM requests WHERE {requests}), marked AS (
-        SELECT asked.*, rel_path, s.size AS s_size, d.size AS d_size, {marker("size_only")} AS marker
+        SELECT asked.*, rel_path, s.size AS s_size, d.size AS d_size, {marker(size_only)} AS marker
         FROM ({side % ("src", "src")}) s FULL JOIN ({side % ("dst", "dst")}) d USING (request_id, rel_path)
         JOIN asked USING (request_id))"""

@@ -28,6 +28,10 @@ _LOCATION = re.compile(r"(?:([a-z][a-z0-9]+):(?://([^/]*))?)?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+class MismatchError(OSError):
+    """What was to be written is not what was expected."""
+
+
 class Files:
     """Reads and writes files by their locations, keeping one connection per file system."""
 
@@ -76,16 +80,20 @@ class Files:
             return None
         return size, digest.hexdigest()
 
-    def write(self, location: str, chunks: Iterable[bytes], size: int | None = None) -> None:
-        """Write a file that only gets its name once it is whole and, if given, ``size`` bytes long."""
+    def write(self, location: str, chunks: Iterable[bytes], size: int | None = None, sha256: str | None = None) -> None:
+        """Write a file that only gets its name once it is whole and has the ``size`` and ``sha256`` given."""
         file_system, path = self.resolve(location)
         draft = posixpath.join(posixpath.dirname(path), uuid.uuid4().hex + PARTIAL_SUFFIX)
         file_system.create_dir(posixpath.dirname(path))
+        written, digest = 0, hashlib.sha256()
         try:
             with file_system.open_output_stream(draft, compression=None) as target:
-                written = sum(target.write(chunk) for chunk in chunks)
-            if size not in (None, written):
-                raise OSError(f"{location} came to {written} bytes instead of {size}")
+                for chunk in chunks:
+                    written += target.write(chunk)
+                    if sha256:
+                        digest.update(chunk)
+            if size not in (None, written) or sha256 not in (None, digest.hexdigest()):
+                raise MismatchError(f"The {written} bytes for {location} are not those expected")
             file_system.move(draft, path)
         except BaseException:
             with suppress(OSError):

@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions import parts
-from stocktake.functions.basics import bind, first_label
+from stocktake.functions.basics import bind, first_label, once
 from stocktake.plans.ranges import UPLOAD_PART_BYTES
 from stocktake.storage.shared import materialize
 from stocktake.storage.store import Store
-from stocktake.transfer.folders import Files, Remover, for_each_row
+from stocktake.transfer.folders import Files, MismatchError, Remover, for_each_row
+
+_OBJECT = ["folder", "key", "source_size", "source_sha256"]
 
 
 @dataclass(frozen=True)
@@ -19,10 +21,13 @@ class MultipartCopy:
     """Copies objects to ``<target>/<key>`` by way of ``<staging>/<key>-parts/``.
 
     The parts of one object are staged by many tasks. A run stages only missing parts, and with
-    ``max_parts`` at most that many per object; an object is merged once it has them all. Its parts
-    go to ``remove``, if the staging folder's owner gives one, after the merged object was read back
-    and found right. Parts are kept apart by a fingerprint of their source, so those of a source that
-    has changed since are never merged.
+    ``max_parts`` at most that many per object; an object is merged once it has them all, and only a
+    merge that comes out right is published. Its parts go to ``remove``, if the staging folder's owner
+    gives one, after the merged object was read back. Parts are kept apart by a fingerprint of their
+    source, so those of a source that has changed since are never merged.
+
+    Both ways of copying save and return ``copied_objects``, whose ``status`` is ``verified``,
+    ``suspended`` or ``mismatch``.
     """
 
     staging: str
@@ -32,13 +37,10 @@ class MultipartCopy:
     remove: Remover | None = None
 
     def copy_contents(self, bodies: DataFrame, store: Store) -> DataFrame:
-        """Copy the ``content`` of each row to its ``key``. Empty and unreadable ones go to ``skipped_sources``."""
-        reason = first_label({"unreadable": F.isnull("content"), "empty": F.length("content") == 0})
-        store.save("skipped_sources", bodies.withColumn("reason", reason).where("reason is not null").drop("content"))
-        sources = bodies.where("length(content) > 0").selectExpr(
-            "key", "bigint(length(content)) as source_size", "sha2(content, 256) as source_sha256"
-        )
-        objects = self._lay_out(sources.withColumn("fingerprint", F.col("source_sha256")))
+        """Copy the ``content`` of each row to its ``key``, unless the target has it already.
+
+        Empty and unreadable sources are reported in ``skipped_sources``.
+        """
 
         def cut(content: Column) -> Column:
             def with_data(part: Column) -> Column:
@@ -51,11 +53,22 @@ class MultipartCopy:
             files.write(f"{folder}/{name}", [data])
             return (True,)
 
+        reason = first_label({"unreadable": F.isnull("content"), "empty": F.length("content") == 0})
+        store.save("skipped_sources", bodies.withColumn("reason", reason).where("reason is not null").drop("content"))
+        sources = bodies.where("length(content) > 0").selectExpr(
+            "key", "bigint(length(content)) as source_size", "sha2(content, 256) as source_sha256"
+        )
+        objects = self._lay_out(sources.withColumn("fingerprint", F.col("source_sha256")))
         pieces = objects.join(bodies, "key").select("key", "folder", F.inline(bind(F.col("content"), cut)))
         return self._finish(objects, for_each_row(pieces, stage, ["folder", "name", "data"], "staged boolean"), store)
 
     def copy_files(self, sources: DataFrame, store: Store) -> DataFrame:
         """Copy the file at each ``location``, listed with ``size`` and ``mod_ts``, to its ``key`` by range reads."""
+
+        def stage(files: Files, folder: str, name: str, location: str, start: int, end: int) -> tuple:
+            files.write(f"{folder}/{name}", files.read(location, start, end), end - start)
+            return (True,)
+
         objects = self._lay_out(
             sources.selectExpr(
                 "key",
@@ -65,11 +78,6 @@ class MultipartCopy:
                 "md5(concat_ws(' ', location, unix_micros(mod_ts), size)) as fingerprint",
             )
         )
-
-        def stage(files: Files, folder: str, name: str, location: str, start: int, end: int) -> tuple:
-            files.write(f"{folder}/{name}", files.read(location, start, end), end - start)
-            return (True,)
-
         pieces = objects.select("key", "folder", "location", F.inline("to_stage"))
         arguments = ["folder", "name", "location", "range_start", "range_end"]
         return self._finish(objects, for_each_row(pieces, stage, arguments, "staged boolean"), store)
@@ -77,60 +85,65 @@ class MultipartCopy:
     def _lay_out(self, sources: DataFrame) -> DataFrame:
         """Lay each source out in parts and look which of them, ``to_stage``, this run has to write."""
 
-        def staged_names(files: Files, folder: str) -> tuple:
+        def look(files: Files, folder: str, key: str, size: int, sha256: str | None) -> tuple:
+            arrived = sha256 is not None and files.digest(f"{self.target}/{key}") == (size, sha256)
             try:
-                return ([child.base_name for child in files.list(folder)],)
+                return arrived, [child.base_name for child in files.list(folder)]
             except FileNotFoundError:
-                return ([],)
+                return arrived, []
 
         def part(number: Column) -> Column:
             bounds = parts.byte_range(number, "source_size", "step")
             named = [bound.alias(name) for name, bound in bounds.items()]
             return F.struct(parts.part_name(number, *bounds.values()).alias("name"), *named)
 
+        def part_named(name: Column) -> Column:
+            return F.element_at("layout", parts.parse_part_name(name)["part_number"].cast("int"))
+
         located = sources.withColumns(
             {
                 "folder": parts.staging_path(F.concat(F.lit(f"{self.staging}/"), "key"), "fingerprint"),
                 "step": parts.part_bytes("source_size", self.part_bytes),
             }
         )
-        missing = F.transform(
-            F.array_except("layout.name", "present"),
-            lambda name: F.element_at("layout", parts.parse_part_name(name)["part_number"].cast("int")),
-        )
+        layout = F.transform(parts.numbers_up_to(parts.count_parts("source_size", "step")), part)
+        missing = F.array_except("layout.name", F.expr("if(arrived, layout.name, present)"))
+        this_run = F.slice(missing, 1, parts.MAX_PARTS if self.max_parts is None else self.max_parts)
         return materialize(
-            for_each_row(located, staged_names, ["folder"], "present array<string>")
-            .withColumn("layout", F.transform(parts.numbers_up_to(parts.count_parts("source_size", "step")), part))
-            .withColumn("missing", missing)
+            for_each_row(located, look, _OBJECT, "arrived boolean, present array<string>")
+            .withColumn("layout", once(layout))
             .select(
                 *located.columns,
+                "arrived",
                 F.col("layout.name").alias("names"),
-                F.size("missing").alias("n_missing"),
-                F.slice("missing", 1, parts.MAX_PARTS if self.max_parts is None else self.max_parts).alias("to_stage"),
+                F.size(missing).alias("n_missing"),
+                F.transform(this_run, part_named).alias("to_stage"),
             )
         )
 
     def _finish(self, objects: DataFrame, receipts: DataFrame, store: Store) -> DataFrame:
-        """Merge, verify and purge; saves and returns each object's ``status`` as ``copied_objects``."""
+        """Merge the objects that ``receipts`` of staged parts complete, verify them and purge their parts."""
 
-        def merge(files: Files, folder: str, names: list[str], key: str, complete: bool) -> tuple:
-            if not complete:
+        def merge(files: Files, folder: str, key: str, size: int, sha256: str | None, names: list, due: bool) -> tuple:
+            target = f"{self.target}/{key}"
+            try:
+                if due:
+                    files.write(target, (chunk for name in names for chunk in files.read(f"{folder}/{name}")), size, sha256)
+            except MismatchError:
                 return None, None
-            files.write(f"{self.target}/{key}", (chunk for name in names for chunk in files.read(f"{folder}/{name}")))
-            return files.digest(f"{self.target}/{key}")
+            return files.digest(target) or (None, None)
 
         def purge(files: Files, location: str) -> tuple:
             with suppress(FileNotFoundError):
                 self.remove(location)
             return (True,)
 
+        complete = F.zeroifnull("count") == F.col("n_missing")
         staged = objects.drop("to_stage").join(receipts.groupBy("key").count(), "key", "left")
-        staged = staged.withColumn("complete", F.zeroifnull("count") == F.col("n_missing"))
-        status = first_label(
-            {"suspended": ~F.col("complete"), "mismatch": F.expr("size != source_size or sha256 != source_sha256")},
-            "verified",
-        )
-        merged = for_each_row(staged, merge, ["folder", "names", "key", "complete"], "size bigint, sha256 string")
+        staged = staged.withColumn("due", complete & ~F.col("arrived"))
+        merged = for_each_row(staged, merge, [*_OBJECT, "names", "due"], "size bigint, sha256 string")
+        right = F.expr("size = source_size and sha256 = coalesce(source_sha256, sha256)")
+        status = first_label({"suspended": ~complete, "verified": right}, "mismatch")
         report = store.save("copied_objects", merged.select("key", status.alias("status"), "size", "sha256", "folder", "names"))
         if self.remove:
             spent = report.where("status = 'verified'").select("folder", F.explode("names").alias("name"))
