@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from stocktake.functions.sizes import parse_size
 from stocktake.operators import listing, tree
 from stocktake.session import build_session
-from stocktake.sources.database import CatalogDatabase
 from stocktake.sources.file_lists import read_text_lists
 from stocktake.sources.tables import read_table, stream_table
 from stocktake.storage.catalog import FileCatalog
+from stocktake.storage.database import CatalogDatabase
 from stocktake.storage.store import Store
 from stocktake.streaming.base import StreamJob
 from stocktake.streaming.jobs import JobMonitor, LostJobAlarms, ProgressTracker
@@ -315,7 +315,7 @@ def save_to_catalog(run: Run) -> None:
         loader.raise_for_failed_scans()
 
 
-@_command(_input("catalog", required=False), _option("--url", f"a JDBC URL; by default ${DATABASE_URL_VARIABLE}"))
+@_command(_input("catalog", required=False), _option("--url", f"jdbc:... or sqlite:///...; by default ${DATABASE_URL_VARIABLE}"))
 def save_to_database(run: Run) -> None:
     """Load a file catalog, by default the store's, into a SQL database."""
     url = run.args.url or os.environ.get(DATABASE_URL_VARIABLE)

@@ -7,7 +7,7 @@ from stocktake.functions.basics import is_true, non_empty, or_empty, relabel
 from stocktake.functions.paths import remote_of, without_trailing_slashes
 from stocktake.functions.sizes import parse_size
 from stocktake.operators import compare
-from stocktake.operators.inventory import by_parent, entries_in, file_rows, files, parents_within
+from stocktake.operators.inventory import by_parent, entries_below, file_rows, files
 from stocktake.operators.skew import join_lookup
 
 # The marker that each diff option asks for; any other option asks for all.
@@ -110,7 +110,7 @@ def _files_of_sides(requests: DataFrame, inventory: DataFrame, carried: list[str
     folders = requests.selectExpr(*carried, "stack(2, true, src, false, dst) as (is_src, folder)")
     folders = folders.withColumn("folder", without_trailing_slashes("folder"))
     listed = files(by_parent(inventory), "entry_id", *compare.COMPARED, keys=["parent", "leaf"])
-    return entries_in(parents_within(folders, file_rows(inventory)), listed)
+    return entries_below(folders, listed, file_rows(inventory))
 
 
 def _limits_are_valid() -> Column:

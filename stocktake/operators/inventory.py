@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stocktake.functions import paths
 from stocktake.functions.basics import ColumnOrName, column
-from stocktake.operators.skew import join_lookup
+from stocktake.operators.skew import join_lookup, join_salted
+from stocktake.storage.shared import materialize
 
 LOCATION = ("remote", "bucket", "path")
 
@@ -119,17 +120,29 @@ def by_parent(inventory: DataFrame) -> DataFrame:
     return inventory.withColumns({"parent": paths.parent_of(paths.address()), "leaf": paths.name_of("path")})
 
 
-def parents_within(folders: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Repeat each row of ``folders`` for every ``parent`` address in its ``folder`` or below it.
+def parent_counts(inventory: DataFrame) -> DataFrame:
+    """Each ``parent`` address with the ``count`` of entries directly in it."""
+    return by_parent(inventory).groupBy("parent").count()
 
-    "Starts with" is no condition that a join can shuffle on. Joining on the prefixes of the distinct
-    parents is, and leaves one equality join on ``parent`` to reach the entries themselves.
+
+def parents_within(folders: DataFrame, parents: DataFrame) -> DataFrame:
+    """Repeat each row of ``folders`` for every distinct ``parent`` address in its ``folder`` or below it.
+
+    "Starts with" is no condition that a join can shuffle on. Joining on the prefixes of the parents
+    is, and leaves one equality join on ``parent`` to reach the entries themselves.
     """
-    parents = by_parent(inventory).select("parent").distinct()
-    return join_lookup(parents.withColumn("folder", F.explode(paths.prefixes_of("parent"))), folders, ["folder"])
+    above = parents.select("parent", F.explode(paths.prefixes_of("parent")).alias("folder"))
+    return join_lookup(above, folders, ["folder"])
 
 
-def entries_in(parents: DataFrame, entries: DataFrame) -> DataFrame:
-    """Join ``entries`` with ``parent`` and ``leaf`` to :func:`parents_within`; adds ``rel_path``."""
-    leads = parents.withColumn("lead", F.expr("substr(concat(parent, '/'), length(folder) + 2)"))
-    return entries.join(leads, "parent").withColumn("rel_path", F.concat("lead", "leaf")).drop("lead")
+def entries_below(folders: DataFrame, entries: DataFrame, inventory: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Repeat each row of ``folders`` for every entry below its ``folder``, with ``rel_path`` and ``depth``.
+
+    ``entries`` stem from ``inventory`` and have ``entry_id``, ``parent`` and ``leaf``. A condition
+    ``wanted`` on the depth is settled per parent, so a shallow request never meets deep entries.
+    """
+    counts = materialize(parent_counts(inventory))
+    lead = F.expr("substr(concat(parent, '/'), length(folder) + 2)")
+    parents = parents_within(folders, counts).withColumns({"lead": lead, "depth": paths.count_slashes(lead) + 1})
+    joined = join_salted(entries, parents if wanted is None else parents.where(wanted), "parent", counts, "entry_id")
+    return joined.withColumn("rel_path", F.concat("lead", "leaf")).drop("lead")

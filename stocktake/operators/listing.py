@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stocktake.functions import paths
 from stocktake.functions.basics import first_label, is_true
 from stocktake.functions.globs import glob_to_regex, matches
-from stocktake.operators.inventory import LOCATION, Side, by_parent, entries_in, look_up_files, parents_within
+from stocktake.operators.inventory import LOCATION, Side, by_parent, entries_below, look_up_files
 from stocktake.operators.skew import join_lookup, number_rows
 
 # Backends that speak the S3 protocol.
@@ -79,16 +79,10 @@ def answer_listings(requests: DataFrame, inventory: DataFrame) -> DataFrame:
         F.expr("list_order <=> 'reverse' as descending"),
         glob_to_regex("path_glob").alias("pattern"),
     )
-    # Depth is settled per parent, so a shallow listing of a large tree never meets its deep entries.
-    parents = (
-        parents_within(listings, inventory)
-        .withColumn("depth", paths.count_slashes("parent") - paths.count_slashes("folder") + 1)
-        .where(_within_depth(F.col("depth"), F.col("max_depth")))
-    )
     entries = by_parent(inventory).groupBy("remote", "parent", "leaf", *METADATA).agg(F.min("entry_id").alias("entry_id"))
     matched_text = F.expr("concat(substr(parent, length(remote) + 2), '/', leaf)")
     listed = (
-        entries_in(parents, entries)
+        entries_below(listings, entries, inventory, _within_depth(F.col("depth"), F.col("max_depth")))
         .where(_is_wanted(F.col("listing_option"), F.col("pattern"), matched_text))
         .select("request_id", "entry_id", "rel_path", "depth", "is_dir", "descending")
     )

@@ -2,12 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktake.functions.basics import ColumnOrName, column
+from stocktake.functions.basics import ColumnOrName, ceil_div, column
 from stocktake.storage.shared import materialize
 
+# A salted key is cut into slices of about this many rows, and into no more slices than this.
+ROWS_PER_SLICE = 1_000
+MAX_SLICES = 65_536
+
+# So many of the most frequent keys are salted. Any other key has less than that share of the rows.
+SALTED_KEYS = 10_000
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``lookup`` aggregated by those keys.
@@ -22,6 +29,22 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def join_salted(rows: DataFrame, partners: DataFrame, key: str, counts: DataFrame, salt: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Adaptive execution judges a join by its inputs and misses keys that multiply. So the frequent keys
+    of ``rows``, whose ``count`` per key is in ``counts``, are cut into slices by the column ``salt``,
+    and their partners are repeated for each slice.
+    """
+    frequent = counts.where(F.col("count") > ROWS_PER_SLICE).orderBy(F.desc("count"), key).limit(SALTED_KEYS)
+    n_slices = F.least(ceil_div("count", ROWS_PER_SLICE), F.lit(MAX_SLICES))
+    sliced = F.broadcast(frequent.select(key, n_slices.alias("_slices")))
+    ours = rows.join(sliced, key, "left").withColumn("_slices", F.expr(f"pmod(xxhash64({salt}), coalesce(_slices, 1))"))
+    theirs = partners.join(sliced, key, "left").withColumn("_slices", F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))"))
+    # Few partners can make many rows, so they are spread even where ``rows`` is small enough to broadcast.
+    return ours.join(theirs.repartition(rows.sparkSession.sparkContext.defaultParallelism), [key, "_slices"]).drop("_slices")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in ``order``, chosen before the shuffle as well as after it."""
     others = [name for name in rows.columns if name not in keys]
@@ -45,3 +68,26 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrN
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_range"))
     shifts = stretches.select(*group, "_range", (rows_so_far - F.col("_last")).alias("_shift"))
     return join_lookup(placed, shifts, [*group, "_range"]).select(*rows.columns, F.expr("_place + _shift").alias(name))
+
+
+def with_previous(rows: DataFrame, group: Sequence[str], order: str, block: Column, value: str) -> DataFrame:
+    """Add ``previous``: the ``value``, which is never null, of the group's row before this one.
+
+    ``block`` must rise with ``order``. Windows run within blocks, and over one row per block.
+    """
+    in_block = Window.partitionBy(*group, "_block").orderBy(order)
+    local = rows.withColumn("_block", block).withColumn("previous", F.lag(value).over(in_block))
+    ends = local.groupBy(*group, "_block").agg(F.max_by(value, order).alias("_end"))
+    carried = ends.withColumn("_end", F.lag("_end").over(Window.partitionBy(*group).orderBy("_block")))
+    return join_lookup(local, carried, [*group, "_block"]).select(*rows.columns, F.coalesce("previous", "_end").alias("previous"))
+
+
+def running_totals(rows: DataFrame, group: Sequence[str], order: str, block: Column, amounts: Sequence[str]) -> DataFrame:
+    """Replace each amount by its sum over the group's rows so far; see :func:`with_previous` for ``block``."""
+    blocked = rows.withColumn("_block", block)
+    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocked.groupBy(*group, "_block").agg(*[F.sum(F.sum(name)).over(earlier).alias(f"_{name}") for name in amounts])
+    in_block = Window.partitionBy(*group, "_block").orderBy(order)
+    local = blocked.withColumns({name: F.sum(name).over(in_block) for name in amounts})
+    totals = {name: F.col(name) + F.zeroifnull(f"_{name}") for name in amounts}
+    return join_lookup(local, carried, [*group, "_block"]).withColumns(totals).select(rows.columns)

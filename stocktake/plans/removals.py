@@ -10,7 +10,7 @@ from stocktake.functions import paths
 from stocktake.functions.basics import is_true
 from stocktake.functions.times import instant, parse_zoned_time
 from stocktake.operators import grouping, tree
-from stocktake.operators.inventory import LOCATION, files, look_up_files, parents_within
+from stocktake.operators.inventory import LOCATION, files, look_up_files, parent_counts, parents_within
 from stocktake.operators.skew import join_lookup
 from stocktake.plans.selections import flag_rejected
 from stocktake.sources.file_lists import lines_of
@@ -66,7 +66,8 @@ def emptied_directories(marked: DataFrame, plan: DataFrame, requests: DataFrame)
 def plan_purges(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     """Every inventory row at or below the folder of a ``purge`` request, with the first such request."""
     folders = _purges(requests).groupBy("folder").agg(F.min("request_id").alias("request_id"))
-    parents = parents_within(folders, inventory).groupBy("parent").agg(F.min("request_id").alias("from_above"))
+    covering = parents_within(folders, parent_counts(inventory))
+    parents = covering.groupBy("parent").agg(F.min("request_id").alias("from_above"))
     entries = inventory.select("entry_id", paths.address().alias("folder"), "is_dir", "size")
     entries = join_lookup(entries.withColumn("parent", paths.parent_of("folder")), parents, ["parent"], "left")
     return (
@@ -78,7 +79,9 @@ def plan_purges(requests: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def idle_purges(requests: DataFrame, purged: DataFrame) -> DataFrame:
     """The ``purge`` requests that cover no row of :func:`plan_purges`."""
-    covered = purged.select(F.explode(paths.prefixes_of("address")).alias("folder")).distinct()
+    parents = purged.select(paths.parent_of("address").alias("parent")).distinct()
+    above = parents.select(F.explode(paths.prefixes_of("parent")).alias("folder"))
+    covered = above.union(purged.select("address")).distinct()
     return join_lookup(_purges(requests), covered, ["folder"], "left_anti")
 
 

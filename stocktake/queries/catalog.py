@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stocktake.functions.suffixes import file_suffix
 from stocktake.operators import grouping, scans
 from stocktake.queries import sql_fragments as sql
-from stocktake.sources.database import FILE_COLUMNS, CatalogDatabase, embedded_url
 from stocktake.sources.tables import load, load_all, load_stream
 from stocktake.storage.catalog import FileCatalog, RootRegistry
+from stocktake.storage.database import FILE_COLUMNS, CatalogDatabase
+from stocktake.storage.sqlite import scratch_url
 from stocktake.storage.store import Store
 from stocktake.streaming.listings import CatalogLoader
 
+# Spark keeps settings with "secret" in their name out of its logs.
 DATABASE_URL_SETTING = "spark.stocktake.database.secretUrl"
 
 
@@ -32,9 +34,9 @@ FROM catalog_files c FULL JOIN winners w USING (root, path)
 def save_catalog_to_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Load the catalog into a SQL database twice, as a repeated job would, and give what that then holds.
 
-    The database is that of ``url`` or of the session's setting, else a new embedded one.
+    The database is that of ``url`` or of the session's setting, else a new SQLite file.
     """
-    database = CatalogDatabase(spark, url or spark.conf.get(DATABASE_URL_SETTING, None) or embedded_url(spark))
+    database = CatalogDatabase(spark, url or spark.conf.get(DATABASE_URL_SETTING, None) or scratch_url(spark))
     for _ in range(2):
         database.upsert(load(spark, data_dir, "catalog_files"))
     return database.files().select(*FILE_COLUMNS)

@@ -1 +1 @@
-"""Readers and writers for listings, directory pages, file lists, saved states and databases."""
+"""Readers and writers for listings, directory pages, file lists and saved upload states."""

@@ -1,6 +1,5 @@
-"""The file catalog in a SQL database, over JDBC."""
+"""Tables in a database that Spark reaches over JDBC, using only standard SQL."""
 
-import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -9,14 +8,7 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from stocktake.functions.paths import table_name
-from stocktake.functions.suffixes import file_suffix
-from stocktake.operators.skew import latest_per_key
-
-FILES_TABLE = "catalog_files"
-ROOTS_TABLE = "catalog_roots"
-FILE_COLUMNS = ("root", "path", "name", "size", "mime_type", "mod_time")
+from pyspark.sql.types import StructType
 
 # The type for long texts in databases that don't call it TEXT.
 _TEXT_TYPES = {"derby": "VARCHAR(32672)"}
@@ -25,11 +17,11 @@ _TEXT_TYPES = {"derby": "VARCHAR(32672)"}
 _SLICES = [f"row_key BETWEEN '{digit}' AND '{digit}{'f' * 63}'" for digit in "0123456789abcdef"]
 
 
-class CatalogDatabase:
-    """Tables of files and of their roots, which every executor must be able to reach at ``url``.
+class JdbcTables:
+    """Writes and reads tables over 16 connections at a time.
 
-    Rows are keyed by a digest of root and path, so texts compare exactly whatever the database's
-    collation thinks of case or trailing spaces. The URL may hold a password and is never logged.
+    Rows are keyed by a digest of their key columns, so texts compare exactly whatever the database's
+    collation thinks of case or trailing spaces, and long paths fit into its index.
     """
 
     def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None):
@@ -38,29 +30,13 @@ class CatalogDatabase:
         self._properties = dict(properties or {})
         self._text_type = _TEXT_TYPES.get(url.removeprefix("jdbc:").partition(":")[0], "TEXT")
 
-    def upsert(self, files: DataFrame) -> None:
-        """Insert new paths and update known ones, creating the tables if need be.
-
-        Of several rows for one path the one with the greatest modification text, then size, is loaded.
-        """
-        files = latest_per_key(files.select(*FILE_COLUMNS), ["root", "path"], ["mod_time", "size", "name", "mime_type"])
-        roots = files.select("root").distinct().withColumn("table_name", table_name("root"))
-        self._upsert(ROOTS_TABLE, roots, ["root"])
-        self._upsert(FILES_TABLE, files.withColumn("suffix", file_suffix("name")), ["root", "path"])
-
-    def files(self) -> DataFrame:
-        """The files that the database holds."""
-        return self._read(FILES_TABLE).select(*FILE_COLUMNS, "suffix")
-
-    def roots(self) -> DataFrame:
-        """The roots that the database has registered."""
-        return self._read(ROOTS_TABLE).select("root", "table_name")
-
-    def _read(self, table: str) -> DataFrame:
+    def read(self, table: str, schema: str) -> DataFrame:
+        """The columns of ``schema``, fetched slice by slice."""
         properties = {"fetchsize": "10000", **self._properties}
-        return self._spark.read.jdbc(self._url, table, predicates=_SLICES, properties=properties)
+        rows = self._spark.read.jdbc(self._url, table, predicates=_SLICES, properties=properties)
+        return rows.select([F.col(name).alias(name) for name in StructType.fromDDL(schema).names])
 
-    def _upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Send only new and changed rows, to a table of this run's own, and move them over from there.
 
         A task that is run again merely repeats rows in that table. The move is one transaction per
@@ -79,7 +55,8 @@ class CatalogDatabase:
                 _transact(connection, f"CREATE TABLE {table} ({definition}, PRIMARY KEY (row_key))")
             _transact(connection, f"CREATE TABLE {staging} ({definition})")
             try:
-                changed = keyed.join(self._read(table), ["row_key", "row_digest"], "left_anti")
+                stored = self.read(table, "row_key string, row_digest string")
+                changed = keyed.join(stored, stored.columns, "left_anti")
                 options = {"numPartitions": str(len(_SLICES)), "batchsize": "10000", **self._properties}
                 changed.write.jdbc(self._url, staging, mode="append", properties=options)
                 for in_slice in _SLICES:
@@ -109,13 +86,6 @@ class CatalogDatabase:
             connection.close()
 
 
-def embedded_url(spark: SparkSession) -> str:
-    """The URL of a new, empty Derby database inside this process, which only a local session can share."""
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise ValueError("Executors can't reach an embedded database: give the URL of a database server.")
-    return f"jdbc:derby:memory:catalog_{uuid.uuid4().hex};create=true"
-
-
 def _has_table(connection: Any, table: str) -> bool:
     metadata = connection.getMetaData()
     stored_name = table.upper() if metadata.storesUpperCaseIdentifiers() else table

@@ -4,14 +4,13 @@ import logging
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.functions.basics import first_label, is_true, non_empty
-from stocktake.functions.times import micros_between
+from stocktake.functions.basics import ColumnOrName, first_label, is_true, non_empty
 from stocktake.operators import polls
 from stocktake.operators.polls import FINAL_ERRORS, JOB
-from stocktake.operators.skew import join_lookup
+from stocktake.operators.skew import join_lookup, running_totals, with_previous
 from stocktake.storage.ledger import KeyedTable, Ledger
 from stocktake.storage.store import Store
 from stocktake.streaming.base import Flow, StreamJob
@@ -127,21 +126,36 @@ class LostJobAlarms(StreamJob):
         self._alarms.upsert(self._first_silences(windows, now), batch_id)
 
     def _first_silences(self, windows: DataFrame, now: int | None) -> DataFrame:
-        """One row per job, with nulls if it has no silence. A job has at most one window per expiry."""
-        in_order = Window.partitionBy(JOB).orderBy("window_start")
-        quiet = micros_between("last_at", F.coalesce("next_at", F.timestamp_micros(F.lit(now).cast("bigint"))))
-        silence = F.when(~F.col("closed") & (quiet > self._expiry), F.struct("last_at", "next_at"))
-        return (
-            windows.withColumns({"next_at": F.lead("first_at").over(in_order), "closed": F.max("closes").over(in_order)})
+        """One row per job, with null times if it has no silence.
+
+        A poll that follows in time lies in the very next window, so each window only has to tell the
+        one before it when it began, and no job's windows are ever sorted together.
+        """
+        told = windows.select(*JOB, self._later("window_start", -1).alias("window_start"), F.col("first_at").alias("next_at"))
+        unanswered = ~is_true(F.col("next_at") <= self._later("last_at"))
+        jobs = (
+            windows.unionByName(told, allowMissingColumns=True)
+            .groupBy(*JOB, "window_start")
+            .agg(*[F.max(name).alias(name) for name in ("last_at", "next_at", "closes")])
             .groupBy(JOB)
-            .agg(F.min(silence).alias("first"))
-            .select(
-                *JOB,
-                F.col("first.last_at").alias("last_seen_at"),
-                F.timestamp_micros(F.unix_micros("first.last_at") + self._expiry).alias("expired_at"),
-                F.isnotnull("first.next_at").alias("heard_again"),
+            .agg(
+                F.min(F.when(unanswered, F.col("last_at"))).alias("quiet_from"),
+                F.min(F.when(F.col("closes"), F.col("window_start"))).alias("closed_from"),
+                F.max("last_at").alias("last_at"),
             )
         )
+        heard_again = F.expr("last_at > quiet_from")
+        overdue = F.unix_micros(self._later("quiet_from")) < F.lit(now)
+        last_seen_at = F.when(~is_true(F.expr("closed_from <= quiet_from")) & (heard_again | overdue), F.col("quiet_from"))
+        return jobs.select(
+            *JOB,
+            last_seen_at.alias("last_seen_at"),
+            self._later(last_seen_at).alias("expired_at"),
+            heard_again.alias("heard_again"),
+        )
+
+    def _later(self, moment: ColumnOrName, expiries: int = 1) -> Column:
+        return F.timestamp_micros(F.unix_micros(moment) + expiries * self._expiry)
 
 
 class ProgressTracker(StreamJob):
@@ -187,6 +201,7 @@ class ProgressTracker(StreamJob):
             join_lookup(self._snapshots.read_matching(changed.select("request_id")), since, ["request_id"])
             .groupBy("request_id", *JOB, F.expr("if(window_start >= since, window_start, null) as start"))
             .agg(F.max_by("amounts", "window_start").alias("amounts"))
+            .withColumnRenamed("start", "window_start")
         )
         progress = self._progress.upsert(self._running_totals(snapshots), batch_id)
         if self._on_progress:
@@ -198,14 +213,13 @@ class ProgressTracker(StreamJob):
     def _running_totals(self, snapshots: DataFrame) -> DataFrame:
         """Add up what each snapshot changes, so that a quiet job needs no row in later windows.
 
-        A job or request has at most one row per interval here, however many polls it has.
+        Both steps work hour by hour, so a long job or request is spread over many tasks.
         """
-        previous = F.lag("amounts").over(Window.partitionBy("request_id", *JOB).orderBy("start"))
-        so_far = Window.partitionBy("request_id").orderBy("window_start")
-        return (
-            snapshots.withColumn("previous", previous)
-            .groupBy("request_id", F.col("start").alias("window_start"))
+        hour = F.floor(F.unix_seconds("window_start") / 3600)
+        changes = (
+            with_previous(snapshots, ["request_id", *JOB], "window_start", hour, "amounts")
+            .groupBy("request_id", "window_start")
             .agg(*[F.expr(f"sum(amounts.{name} - coalesce(previous.{name}, 0)) as {name}") for name in self._AMOUNTS])
-            .withColumns({name: F.sum(name).over(so_far) for name in self._AMOUNTS})
-            .where("window_start is not null")
         )
+        totals = running_totals(changes, ["request_id"], "window_start", hour, self._AMOUNTS)
+        return totals.where("window_start is not null")

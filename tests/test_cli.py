@@ -3,9 +3,10 @@ import shlex
 import pytest
 
 from stocktake import cli
-from stocktake.sources.database import CatalogDatabase, embedded_url
 from stocktake.sources.tables import table_path
 from stocktake.storage.catalog import FileCatalog
+from stocktake.storage.database import CatalogDatabase
+from stocktake.storage.sqlite import scratch_url
 
 COMMANDS = {
     "ls --inventory work:b --max-depth 2 --glob '*.txt'": "entries",
@@ -56,7 +57,7 @@ def test_a_command_fills_its_table(run, store, command):
 
 
 def test_a_feed_gets_into_a_database_by_way_of_the_catalog(spark, run, store, monkeypatch):
-    url = embedded_url(spark)
+    url = scratch_url(spark)
     monkeypatch.setenv(cli.DATABASE_URL_VARIABLE, url)
     run("save-to-catalog --feed --catalog")
     run("save-to-database")

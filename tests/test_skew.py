@@ -5,9 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stocktake.operators import compare, listing
-from stocktake.operators.skew import join_lookup, latest_per_key, number_rows
+from stocktake.operators.skew import join_lookup, join_salted, latest_per_key, number_rows, running_totals, with_previous
 from stocktake.sources.tables import load
-from tests.builders import physical_plan, rows
+from tests.builders import physical_plan, rows, values
 
 
 @pytest.fixture
@@ -43,6 +43,22 @@ def test_a_hot_key_of_a_lookup_is_split(skewed, settings):
     assert "skew=true" in physical_plan(joined)
 
 
+def test_a_key_that_multiplies_is_spread_and_loses_no_pair(spark, skewed, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    partners = spark.range(12).selectExpr("if(id < 5, 'hot', string(id)) as key", "id as partner")
+    joined = join_salted(skewed, partners, "key", skewed.groupBy("key").count(), salt="id")
+    assert rows(joined, "id", "partner") == rows(skewed.join(partners, "key"), "id", "partner")
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 100_000 / 3
+
+
+def test_blockwise_windows_equal_whole_ones(skewed):
+    block, whole = F.floor(F.col("id") / 3000), Window.partitionBy("key").orderBy("id")
+    counted = skewed.withColumn("amount", F.col("id") % 5 - 2)
+    assert rows(with_previous(skewed, ["key"], "id", block, "text")) == rows(skewed.withColumn("p", F.lag("text").over(whole)))
+    totals = running_totals(counted, ["key"], "id", block, ["amount"])
+    assert rows(totals) == rows(counted.withColumn("amount", F.sum("amount").over(whole)))
+
+
 def test_the_latest_row_of_each_key_is_kept_whole(skewed):
     latest = latest_per_key(skewed, ["key"], ["id"])
     assert rows(latest) == rows(skewed.join(skewed.groupBy("key").agg(F.max("id").alias("id")), "id", "left_semi"))

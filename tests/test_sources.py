@@ -1,12 +1,9 @@
 import json
 
-import pytest
-
 from stocktake.sources import wire
-from stocktake.sources.database import CatalogDatabase, embedded_url
 from stocktake.sources.file_lists import read_text_lists
 from stocktake.workflows import listings
-from tests.builders import entry, inventory, line, rows, table, texts, values
+from tests.builders import entry, inventory, line, rows, texts, values
 
 
 def test_each_line_gets_the_first_reason_that_applies(spark):
@@ -54,25 +51,3 @@ def test_text_lists_keep_their_line_order_across_splits(spark, tmp_path, setting
     settings({"spark.sql.files.maxPartitionBytes": "1000"})
     expected = [(7, number, name) for number, name in enumerate(names, start=1)] + [(8, 1, " a "), (8, 2, ""), (8, 3, "b")]
     assert rows(read_text_lists(spark, str(tmp_path))) == expected
-
-
-def test_the_database_inserts_new_paths_and_updates_known_ones(spark):
-    database = CatalogDatabase(spark, embedded_url(spark))
-    twins = ["a", "A", "a ", "x" * 5000]
-    database.upsert(table(spark, "catalog_files", [{"path": path, "size": None, "mod_time": ""} for path in twins]))
-    later = table(spark, "catalog_files", [{"path": "a", "size": 2**62}] * 2 + [{"root": "Work:b", "path": "a"}])
-    database.upsert(later)
-    database.upsert(later)
-
-    expected = [("Work:b", "a", 1), *[("work:b", path, 2**62 if path == "a" else None) for path in sorted(twins)]]
-    assert rows(database.files(), "root", "path", "size") == expected
-    assert rows(database.roots()) == [("Work:b", "files_work_b"), ("work:b", "files_work_b")]
-
-
-def test_a_failed_connection_does_not_show_the_url(spark):
-    # The password is made up for the test.
-    database = CatalogDatabase(spark, "jdbc:unknown://db.invalid/files?password=made-up")
-    with pytest.raises(ConnectionError) as failure:
-        database.upsert(table(spark, "catalog_files", [{"path": "a"}]))
-    assert "made-up" not in str(failure.value)
-    assert failure.value.__suppress_context__
