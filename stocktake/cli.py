@@ -216,7 +216,11 @@ def archive(run: Run) -> None:
 
 
 @_command(
-    "requests", "inventory", _input("lines", required=False), _option("--lists", "a folder of text files <request_id>.txt")
+    "requests",
+    "inventory",
+    _input("lines", required=False),
+    _option("--lists", "a folder of text files <request_id>.txt"),
+    _flag("--write-lists", "also write each group's names as text files"),
 )
 def copy_files(run: Run) -> None:
     """Plan the copies of listed files."""
@@ -224,6 +228,8 @@ def copy_files(run: Run) -> None:
         raise SystemExit("Give either --lines or --lists")
     lines = run.table("lines") if run.args.lines else read_text_lists(run.spark, run.args.lists)
     selections.copy_selected(run.table("requests"), lines, run.table("inventory"), run.store)
+    if run.args.write_lists:
+        selections.write_group_lists(run.store)
 
 
 @_command("requests", "lines", "inventory")

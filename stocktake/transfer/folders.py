@@ -24,7 +24,7 @@ PARTIAL_SUFFIX = ".stocktake-partial"
 # Deletes the file at a location. Jobs take one from whoever owns the folder; they have none of their own.
 Remover = Callable[[str], None]
 
-_LOCATION = re.compile(r"(?:([a-z][a-z0-9]+):(?://([^/]*))?)?(.*)", re.DOTALL)
+_LOCATION = re.compile(r"(?:([a-z][a-z0-9]+):(?=/)(?://([^/]*))?)?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
@@ -117,6 +117,12 @@ class RunFolder:
         file_system.delete_file(path)
 
 
+def canonical(location: str) -> str:
+    """The one spelling of a location, so that executors and overlap checks agree on what it names."""
+    scheme, _, path = _LOCATION.fullmatch(str(location)).groups()
+    return os.path.realpath(path) if scheme in (None, "file") else location
+
+
 def for_each_row(
     rows: DataFrame, action: Callable[..., tuple], arguments: Sequence[str], returns: str, workers: int | None = None
 ) -> DataFrame:

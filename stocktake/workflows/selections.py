@@ -30,6 +30,16 @@ def copy_selected(requests: DataFrame, lines: DataFrame, inventory: DataFrame, s
     return plan
 
 
+def write_group_lists(store: Store) -> None:
+    """Write the names of :func:`copy_selected` as text files in ``group_lists``, a folder per group.
+
+    These are for tools that take a list of files. A folder is named by the MD5 of its group's prefix.
+    """
+    names = store.load("copy_group_names").select("rel_name", "request_id", F.md5("group_prefix").alias("group"))
+    by_group = ["request_id", "group"]
+    store.save("group_lists", names.hint("rebalance", *by_group), partition_by=by_group, file_format="text")
+
+
 def size_selected(requests: DataFrame, lines: DataFrame, inventory: DataFrame, store: Store) -> DataFrame:
     """Answer the ``size_files`` requests.
 

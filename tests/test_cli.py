@@ -21,7 +21,7 @@ COMMANDS = {
     "sync --inventory work:b/a vault:c": "inventories/vault%3Ac",
     "move --inventory work vault --delete-empty-dirs": "inventories/work",
     "archive --inventory work vault": "archive_report",
-    "copy-files --requests --inventory --lines": "copy_groups",
+    "copy-files --requests --inventory --lines --write-lists": "group_lists",
     "delete-files --requests --lines --inventory": "inventory",
     "purge --requests --inventory": "purged",
     "prune --inventory --as-of 2025-07-01T00:00Z --max-age-days 365 --limit scratch 1": "removal_plan",

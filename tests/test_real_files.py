@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stocktake.transfer.folders import Files, RunFolder
 from stocktake.transfer.multipart import MultipartCopy
 from stocktake.transfer.scan import scan_folders, take_inventory
-from stocktake.transfer.trees import TransferOptions, read_back, run_requests, transfer_folder
+from stocktake.transfer.trees import TransferOptions, read_back, run_orders, run_requests, transfer_folder
 from tests.builders import rows, table, texts, values
 
 SOURCE = {"same": b"1", "altered": b"ab", "d/100% new é.gz": b"not gzip", "_hidden/.empty": b""}
@@ -103,6 +103,22 @@ def test_bad_and_conflicting_requests_lose_no_file(spark, src, dst, store, tmp_p
     assert (read_tree(src) | read_tree(dst)).keys() == (SOURCE | DESTINATION).keys()
 
 
+def test_one_folder_under_two_spellings_is_not_moved_onto_itself(src, store, tmp_path):
+    (tmp_path / "link").symlink_to(src)
+    result = transfer_folder(f"file://{src}/", tmp_path / "link", "move", store, REMOVING).first()
+    assert result.error == "the sides overlap"
+    assert read_tree(src) == SOURCE
+
+
+def test_orders_copy_single_files_to_names_of_their_own(spark, src, dst, store, tmp_path):
+    orders = texts(spark, ["disk:src/altered", "disk:src/absent", "other:f"], "src_path")
+    orders = orders.withColumn("dst_path", F.lit("disk:dst/new/name"))
+    remotes = texts(spark, [f"{tmp_path}/"], "location").withColumn("remote", F.lit("disk"))
+    log = run_orders(orders, remotes, store, TransferOptions(attempts=1))
+    assert [outcome for _, outcome in rows(log, "src_path", "outcome")] == ["failed", "done", "failed"]
+    assert read_tree(dst) == DESTINATION | {"new/name": b"ab"}
+
+
 def test_an_interrupted_write_leaves_the_old_file(dst):
     def chunks():
         yield b"half"
