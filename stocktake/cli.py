@@ -66,7 +66,9 @@ class Run:
 
     def follow(self, job: StreamJob, option: str) -> DataFrame:
         """Run a streaming job on the table whose location an option gives."""
-        stream = stream_table(self.spark, TABLE_OPTIONS[option], getattr(self.args, option), max_files=self.args.max_files)
+        stream = stream_table(
+            self.spark, TABLE_OPTIONS[option], getattr(self.args, option), max_files=self.args.max_files
+        )
         return job.run(stream, self.args.interval)
 
     def size(self, option: str) -> int | None:
@@ -92,7 +94,9 @@ def _command(*options: str | Option) -> Callable:
 
 
 def _input(name: str, *, required: bool = True) -> Option:
-    return _option(f"--{name}", f"Parquet data with the schema of {TABLE_OPTIONS[name]}", required=required, metavar="PATH")
+    return _option(
+        f"--{name}", f"Parquet data with the schema of {TABLE_OPTIONS[name]}", required=required, metavar="PATH"
+    )
 
 
 def _option(name: str, text: str, **settings: Any) -> Option:
@@ -124,7 +128,9 @@ _STREAM = [
 def ls(run: Run) -> None:
     """List the entries below a folder."""
     args = run.args
-    entries = listing.ls(run.table("inventory"), args.src, max_depth=args.max_depth, listing_option=args.kind, glob=args.glob)
+    entries = listing.ls(
+        run.table("inventory"), args.src, max_depth=args.max_depth, listing_option=args.kind, glob=args.glob
+    )
     run.store.save("entries", entries)
 
 
@@ -248,7 +254,9 @@ def purge(run: Run) -> None:
     "inventory",
     _option("--as-of", "the moment that ages count from, with a zone", type=datetime.fromisoformat, required=True),
     _option("--max-age-days", "the age limit", type=float, required=True),
-    _option("--limit", "another limit for one remote", nargs=2, metavar=("REMOTE", "DAYS"), action="append", default=[]),
+    _option(
+        "--limit", "another limit for one remote", nargs=2, metavar=("REMOTE", "DAYS"), action="append", default=[]
+    ),
 )
 def prune(run: Run) -> None:
     """Take old files and the directories that they leave empty out of an inventory."""
@@ -275,7 +283,9 @@ def transfer(run: Run) -> None:
 
 
 @_command(
-    *_FOLDERS, _option("--staging", "the folder for parts", required=True), _option("--part-size", "such as 96M", default="96M")
+    *_FOLDERS,
+    _option("--staging", "the folder for parts", required=True),
+    _option("--part-size", "such as 96M", default="96M"),
 )
 def copy_large(run: Run) -> None:
     """Copy a folder's files part by part, going on from the parts already staged."""
@@ -321,7 +331,10 @@ def save_to_catalog(run: Run) -> None:
         loader.raise_for_failed_scans()
 
 
-@_command(_input("catalog", required=False), _option("--url", f"jdbc:... or sqlite:///...; by default ${DATABASE_URL_VARIABLE}"))
+@_command(
+    _input("catalog", required=False),
+    _option("--url", f"jdbc:... or sqlite:///...; by default ${DATABASE_URL_VARIABLE}"),
+)
 def save_to_database(run: Run) -> None:
     """Load a file catalog, by default the store's, into a SQL database."""
     url = run.args.url or os.environ.get(DATABASE_URL_VARIABLE)
@@ -359,7 +372,7 @@ def watch_jobs(run: Run) -> None:
 
 @_command(_option("table", "its name in the store"), _option("--rows", "how many", type=int, default=20))
 def show(run: Run) -> None:
-    """Print the first rows of a stored table."""
+    """Print the first stored rows of a table; a streaming job's may include replaced ones."""
     run.store.load(run.args.table).show(run.args.rows, truncate=False)
 
 
@@ -368,7 +381,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stocktake", description="Inventories of object stores, on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, options in _COMMANDS:
-        command = commands.add_parser(function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__)
+        command = commands.add_parser(
+            function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__
+        )
         command.set_defaults(function=function)
         command.add_argument("--store", required=True, metavar="FOLDER", help="the folder that keeps the job's tables")
         for name, settings in options:

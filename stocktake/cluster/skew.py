@@ -1,18 +1,19 @@
-"""Joining, picking and numbering that stay spread over the cluster when one key holds most of the rows."""
+"""Joins and windows that stay spread over the cluster when one key holds most of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktake.cluster.shared import materialize
 from stocktake.functions.basics import ColumnOrName, ceil_div, column
-from stocktake.storage.shared import materialize
 
 # A salted key is cut into slices of about this many rows, and into no more slices than this.
 ROWS_PER_SLICE = 1_000
 MAX_SLICES = 65_536
 
-# So many of the most frequent keys are salted. Any other key has less than that share of the rows.
+# So many of the most frequent keys are salted, which bounds what is broadcast. All other keys are
+# joined as they are; each has less than that share of the rows.
 SALTED_KEYS = 10_000
 
 
@@ -37,12 +38,14 @@ def join_salted(rows: DataFrame, partners: DataFrame, key: str, counts: DataFram
     and their partners are repeated for each slice.
     """
     frequent = counts.where(F.col("count") > ROWS_PER_SLICE).orderBy(F.desc("count"), key).limit(SALTED_KEYS)
-    n_slices = F.least(ceil_div("count", ROWS_PER_SLICE), F.lit(MAX_SLICES))
-    sliced = F.broadcast(frequent.select(key, n_slices.alias("_slices")))
-    ours = rows.join(sliced, key, "left").withColumn("_slices", F.expr(f"pmod(xxhash64({salt}), coalesce(_slices, 1))"))
-    theirs = partners.join(sliced, key, "left").withColumn("_slices", F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))"))
+    wanted = F.least(ceil_div("count", ROWS_PER_SLICE), F.lit(MAX_SLICES))
+    slicing = F.broadcast(frequent.select(key, wanted.alias("_slice")))
+    n_slices = F.coalesce("_slice", F.lit(1))
+    sliced = rows.join(slicing, key, "left").withColumn("_slice", F.pmod(F.xxhash64(salt), n_slices))
+    repeated = partners.join(slicing, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     # Few partners can make many rows, so they are spread even where ``rows`` is small enough to broadcast.
-    return ours.join(theirs.repartition(rows.sparkSession.sparkContext.defaultParallelism), [key, "_slices"]).drop("_slices")
+    spread = repeated.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return sliced.join(spread, [key, "_slice"]).drop("_slice")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -75,19 +78,22 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: str, block: Colu
 
     ``block`` must rise with ``order``. Windows run within blocks, and over one row per block.
     """
-    in_block = Window.partitionBy(*group, "_block").orderBy(order)
+    blocks = [*group, "_block"]
+    in_block = Window.partitionBy(blocks).orderBy(order)
     local = rows.withColumn("_block", block).withColumn("previous", F.lag(value).over(in_block))
-    ends = local.groupBy(*group, "_block").agg(F.max_by(value, order).alias("_end"))
+    ends = local.groupBy(blocks).agg(F.max_by(value, order).alias("_end"))
     carried = ends.withColumn("_end", F.lag("_end").over(Window.partitionBy(*group).orderBy("_block")))
-    return join_lookup(local, carried, [*group, "_block"]).select(*rows.columns, F.coalesce("previous", "_end").alias("previous"))
+    return join_lookup(local, carried, blocks).select(*rows.columns, F.coalesce("previous", "_end").alias("previous"))
 
 
-def running_totals(rows: DataFrame, group: Sequence[str], order: str, block: Column, amounts: Sequence[str]) -> DataFrame:
+def running_totals(
+    rows: DataFrame, group: Sequence[str], order: str, block: Column, amounts: Sequence[str]
+) -> DataFrame:
     """Replace each amount by its sum over the group's rows so far; see :func:`with_previous` for ``block``."""
-    blocked = rows.withColumn("_block", block)
+    blocks, blocked = [*group, "_block"], rows.withColumn("_block", block)
+    in_block = Window.partitionBy(blocks).orderBy(order)
     earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocked.groupBy(*group, "_block").agg(*[F.sum(F.sum(name)).over(earlier).alias(f"_{name}") for name in amounts])
-    in_block = Window.partitionBy(*group, "_block").orderBy(order)
     local = blocked.withColumns({name: F.sum(name).over(in_block) for name in amounts})
+    carried = blocked.groupBy(blocks).agg(*[F.sum(F.sum(name)).over(earlier).alias(f"_{name}") for name in amounts])
     totals = {name: F.col(name) + F.zeroifnull(f"_{name}") for name in amounts}
-    return join_lookup(local, carried, [*group, "_block"]).withColumns(totals).select(rows.columns)
+    return join_lookup(local, carried, blocks).withColumns(totals).select(rows.columns)

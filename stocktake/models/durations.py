@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.skew import join_lookup
 from stocktake.operators.results import has_usable_duration
-from stocktake.operators.skew import join_lookup
 
 # Below this share of its variance, what files say beyond bytes is rounding noise.
 _COLLINEAR = 1e-12

@@ -8,10 +8,10 @@ the data shows many different words in that place, as with host or user names.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.functions.basics import non_empty
+from stocktake.cluster.shared import materialize
+from stocktake.cluster.skew import join_lookup
+from stocktake.functions.basics import non_empty, once
 from stocktake.functions.redaction import cap_length, redact
-from stocktake.operators.skew import join_lookup
-from stocktake.storage.shared import materialize
 
 NO_TEXT = "<no error text>"
 WILDCARD = "<*>"
@@ -81,17 +81,25 @@ def summarize(results: DataFrame) -> DataFrame:
 
 
 def _merged_templates(templates: DataFrame) -> DataFrame:
-    """The ``family`` of each template that has enough near twins; they meet by key, not in pairs."""
-    blanked = F.transform("words", lambda word, index: F.when(index == F.col("place"), WILDCARD).otherwise(word))
-    candidates = (
-        templates.withColumn("words", F.split("template", " "))
-        .where(F.size("words") >= MIN_WORDS)
-        .withColumn("place", F.expr("explode(sequence(0, size(words) - 1))"))
-        .select("template", F.array_join(blanked, " ").alias("family"))
+    """The ``family`` of each template that has enough near twins.
+
+    Twins meet by key, not in pairs: the key of a place is the combined hash of all the other words.
+    """
+    words = F.split("template", " ")
+    hashes = F.transform(words, lambda word, place: F.xxhash64(place, word))
+    places = (
+        templates.where(F.size(words) >= MIN_WORDS)
+        .select(F.xxhash64("template").alias("id"), once(hashes).alias("hashes"))
+        .withColumn("whole", once(F.expr("aggregate(hashes, 0L, (combined, next) -> combined ^ next)")))
+        .select("id", "whole", F.posexplode("hashes").alias("place", "word"))
+        .selectExpr("id", "place", "whole ^ word as others")
     )
-    frequent = candidates.groupBy("family").count().where(F.col("count") >= MIN_VARIANTS)
-    return (
-        join_lookup(candidates, frequent, ["family"])
-        .groupBy("template")
-        .agg(F.max(F.struct("count", "family"))["family"].alias("family"))
+    variable = places.groupBy("place", "others").count().where(F.col("count") >= MIN_VARIANTS)
+    chosen = (
+        join_lookup(places, variable, ["place", "others"])
+        .groupBy("id")
+        .agg(F.max(F.struct("count", "place"))["place"].alias("place"))
     )
+    blanked = F.transform(words, lambda word, place: F.when(place == F.col("place"), WILDCARD).otherwise(word))
+    merged = templates.join(chosen, F.xxhash64("template") == F.col("id"))
+    return merged.select("template", F.array_join(blanked, " ").alias("family"))

@@ -7,8 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.shared import materialize
 from stocktake.functions.sizes import known_bytes
-from stocktake.storage.shared import materialize
 
 HASHED_FEATURES = 2**12
 PENALTY = 1e-3

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.skew import number_rows
 from stocktake.functions.basics import ColumnOrName, column, first_label, is_true
 from stocktake.operators.inventory import Side, file_rows
-from stocktake.operators.skew import number_rows
 
 # The markers of a difference report.
 EQUAL = "="
@@ -59,7 +59,12 @@ def is_unreadable() -> Column:
 def mark(unreadable: Column, different: Column) -> Column:
     """The marker of a pair of ``src`` and ``dst``, given how to tell unreadable and different ones."""
     return first_label(
-        {UNREADABLE: unreadable, MISSING_ON_DST: F.isnull("dst"), MISSING_ON_SRC: F.isnull("src"), DIFFERENT: different},
+        {
+            UNREADABLE: unreadable,
+            MISSING_ON_DST: F.isnull("dst"),
+            MISSING_ON_SRC: F.isnull("src"),
+            DIFFERENT: different,
+        },
         EQUAL,
     )
 
@@ -91,11 +96,7 @@ def diff(
     """
     pairs = pair_files(inventory, src, dst)
     if min_size is not None or max_size is not None:
-        within = {
-            side: F.when(within_limits(f"{side}.size", F.lit(min_size), F.lit(max_size)), F.col(side))
-            for side in ("src", "dst")
-        }
-        pairs = pairs.withColumns(within).where("src is not null or dst is not null")
+        pairs = within_sizes(pairs, F.lit(min_size), F.lit(max_size))
     if one_way:
         pairs = pairs.where("src is not null")
     return pairs.withColumn("marker", marker(size_only)).select(
@@ -108,9 +109,13 @@ def diff(
     )
 
 
-def within_limits(size: ColumnOrName, min_size: ColumnOrName, max_size: ColumnOrName) -> Column:
-    """Whether the size lies between inclusive limits; a null limit is none."""
-    return ~is_true((column(size) < column(min_size)) | (column(size) > column(max_size)))
+def within_sizes(pairs: DataFrame, min_size: Column, max_size: Column) -> DataFrame:
+    """Take the files outside inclusive size limits for absent, on each side by itself. A null limit is none."""
+    kept = {
+        side: F.when(~is_true(~F.col(f"{side}.size").between(min_size, max_size)), F.col(side))
+        for side in ("src", "dst")
+    }
+    return pairs.withColumns(kept).where("src is not null or dst is not null")
 
 
 def is_synced(inventory: DataFrame, src: str, dst: str, *, size_only: bool = False, one_way: bool = False) -> bool:

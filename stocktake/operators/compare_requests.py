@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.shared import materialize
+from stocktake.cluster.skew import ROWS_PER_SLICE, join_lookup
 from stocktake.functions.basics import is_true, non_empty, or_empty, relabel
 from stocktake.functions.paths import remote_of, without_trailing_slashes
 from stocktake.functions.sizes import parse_size
 from stocktake.operators import compare
-from stocktake.operators.inventory import by_parent, entries_below, file_rows, files
-from stocktake.operators.skew import join_lookup
+from stocktake.operators.inventory import by_parent, entries_below, file_rows, files, parent_counts
 
 # The marker that each diff option asks for; any other option asks for all.
 DIFF_OPTIONS = {
@@ -34,7 +35,7 @@ _CHECK_ARGUMENTS = ["src", "dst", "size_only", "one_way"]
 
 def size_options(requests: DataFrame) -> DataFrame:
     """One row per size limit that a request gives, with its bytes if the text is valid."""
-    texts = requests.unpivot("request_id", list(SIZE_OPTIONS), "option_name", "size_text").where("size_text is not null")
+    texts = requests.unpivot("request_id", list(SIZE_OPTIONS), "option_name", "size_text").dropna(subset="size_text")
     n_bytes = parse_size("size_text")
     return texts.select("*", F.isnotnull(n_bytes).alias("valid"), n_bytes.alias("n_bytes"))
 
@@ -52,10 +53,9 @@ def answer_diffs(requests: DataFrame, inventory: DataFrame) -> DataFrame:
         .withColumns({option: parse_size(option, saturate=True) for option in SIZE_OPTIONS})
         .withColumn("wanted", relabel("diff_option", DIFF_OPTIONS))
     )
-    options = ["request_id", "size_only", "wanted"]
-    sides = _files_of_sides(diffs, inventory, [*options, *SIZE_OPTIONS])
+    pairs = files_of_pairs(diffs, inventory, ["request_id", "size_only", "wanted", *SIZE_OPTIONS])
     return (
-        compare.pair_up(sides.where(compare.within_limits("size", *SIZE_OPTIONS)), [*options, "rel_path"], compare.COMPARED)
+        compare.within_sizes(pairs, F.col("min_size"), F.col("max_size"))
         .withColumn("marker", compare.marker(F.col("size_only")))
         .where("wanted is null or marker = wanted")
         .select("request_id", "rel_path", "marker")
@@ -109,12 +109,17 @@ def files_of_pairs(pairs: DataFrame, inventory: DataFrame, keys: list[str]) -> D
 def _files_of_sides(requests: DataFrame, inventory: DataFrame, carried: list[str]) -> DataFrame:
     folders = requests.selectExpr(*carried, "stack(2, true, src, false, dst) as (is_src, folder)")
     folders = folders.withColumn("folder", without_trailing_slashes("folder"))
-    listed = files(by_parent(inventory), "entry_id", *compare.COMPARED, keys=["parent", "leaf"])
-    return entries_below(folders, listed, file_rows(inventory))
+    listed, counts = by_parent(file_rows(inventory)), materialize(parent_counts(file_rows(inventory)))
+    # Pairing drops repeated listings anyway. Only masses of them are worth a shuffle before the join.
+    if not counts.where(f"count > {ROWS_PER_SLICE} and count > 4 * n_names").isEmpty():
+        listed = files(listed, "entry_id", *compare.COMPARED, keys=["parent", "leaf"])
+    return entries_below(folders, listed, counts)
 
 
 def _limits_are_valid() -> Column:
-    low, high = (F.isnull(non_empty(option)) | F.isnotnull(parse_size(option, saturate=True)) for option in SIZE_OPTIONS)
+    low, high = (
+        F.isnull(non_empty(option)) | F.isnotnull(parse_size(option, saturate=True)) for option in SIZE_OPTIONS
+    )
     return low & high
 
 

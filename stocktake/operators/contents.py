@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.skew import join_lookup
 from stocktake.functions.basics import first_label, is_true
 from stocktake.functions.paths import address
 from stocktake.operators import compare
-from stocktake.operators.skew import join_lookup
 
 
 def decode_texts(bodies: DataFrame) -> DataFrame:

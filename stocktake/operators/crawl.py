@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.shared import materialize
+from stocktake.cluster.skew import join_lookup
 from stocktake.functions import paths
 from stocktake.functions.basics import first_label
-from stocktake.operators.skew import join_lookup
 from stocktake.sources import pages as page_source
-from stocktake.storage.shared import materialize
 
 DIRECTORY = ["root", "dir_path"]
 
@@ -86,7 +86,8 @@ def crawl_html_pages(pages: DataFrame) -> DataFrame:
         )
     )
     status = first_label({"unfetched": F.isnull("page_id"), "failed": F.isnull("n_files")}, "listed")
-    return reachable(listed).join(listed, DIRECTORY, "left").select(*DIRECTORY, "level", status.alias("status"), "n_files")
+    reached = reachable(listed).join(listed, DIRECTORY, "left")
+    return reached.select(*DIRECTORY, "level", status.alias("status"), "n_files")
 
 
 def _take_step(levels: Column, step: Column) -> Column:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.shared import materialize
+from stocktake.cluster.skew import join_lookup, number_rows
 from stocktake.functions import paths
 from stocktake.functions.basics import ceil_div, once
-from stocktake.operators.skew import join_lookup, number_rows
-from stocktake.storage.shared import materialize
 
 # A folder without files of its own is split into its subfolders only if it has at most this many.
 MAX_SPLIT = 2
@@ -70,9 +70,8 @@ def schedule_waves(names: DataFrame, requests: DataFrame) -> DataFrame:
     Groups run in depth-first order, with sibling folders in the order of their first mention.
     """
     totals = [F.sum("n_names").alias("n_names"), F.min("line_no").alias("line_no")]
-    parents = (
-        names.withColumn("n_names", F.lit(1)).groupBy("request_id", paths.parent_of("name").alias("parent")).agg(*totals)
-    )
+    counted = names.withColumns({"parent": paths.parent_of("name"), "n_names": F.lit(1)})
+    parents = counted.groupBy("request_id", "parent").agg(*totals)
     groups = group_prefixes(materialize(parents), ["request_id"]).groupBy("request_id", "group_prefix").agg(*totals)
     steps = materialize(groups).withColumn("folder", F.explode(paths.lineage_of("group_prefix")))
     mentions = steps.groupBy("request_id", "folder").agg(F.min("line_no").alias("first_mention"))

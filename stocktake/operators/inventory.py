@@ -6,10 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.skew import join_lookup, join_salted
 from stocktake.functions import paths
 from stocktake.functions.basics import ColumnOrName, column
-from stocktake.operators.skew import join_lookup, join_salted
-from stocktake.storage.shared import materialize
 
 LOCATION = ("remote", "bucket", "path")
 
@@ -100,7 +99,9 @@ def files_by_address(inventory: DataFrame, *details: str) -> DataFrame:
     return files(inventory, *details, keys=[paths.address().alias("address")])
 
 
-def look_up_files(rows: DataFrame, inventory: DataFrame, details: Sequence[str], **addresses: ColumnOrName) -> DataFrame:
+def look_up_files(
+    rows: DataFrame, inventory: DataFrame, details: Sequence[str], **addresses: ColumnOrName
+) -> DataFrame:
     """For each keyword, set the column of that name to the file at that address, null if none is.
 
     A file is a struct of ``details`` and ``n_listings``. The inventory is cut down to the wanted
@@ -121,8 +122,9 @@ def by_parent(inventory: DataFrame) -> DataFrame:
 
 
 def parent_counts(inventory: DataFrame) -> DataFrame:
-    """Each ``parent`` address with the ``count`` of entries directly in it."""
-    return by_parent(inventory).groupBy("parent").count()
+    """Each ``parent`` address with the ``count`` of entries directly in it and roughly its ``n_names``."""
+    n_names = F.approx_count_distinct("leaf", rsd=0.3)
+    return by_parent(inventory).groupBy("parent").agg(F.count("*").alias("count"), n_names.alias("n_names"))
 
 
 def parents_within(folders: DataFrame, parents: DataFrame) -> DataFrame:
@@ -135,13 +137,12 @@ def parents_within(folders: DataFrame, parents: DataFrame) -> DataFrame:
     return join_lookup(above, folders, ["folder"])
 
 
-def entries_below(folders: DataFrame, entries: DataFrame, inventory: DataFrame, wanted: Column | None = None) -> DataFrame:
+def entries_below(folders: DataFrame, entries: DataFrame, counts: DataFrame, wanted: Column | None = None) -> DataFrame:
     """Repeat each row of ``folders`` for every entry below its ``folder``, with ``rel_path`` and ``depth``.
 
-    ``entries`` stem from ``inventory`` and have ``entry_id``, ``parent`` and ``leaf``. A condition
-    ``wanted`` on the depth is settled per parent, so a shallow request never meets deep entries.
+    ``entries`` have ``entry_id``, ``parent`` and ``leaf``; ``counts`` are their :func:`parent_counts`. A
+    condition ``wanted`` on the depth is settled per parent, so a shallow request never meets deep entries.
     """
-    counts = materialize(parent_counts(inventory))
     lead = F.expr("substr(concat(parent, '/'), length(folder) + 2)")
     parents = parents_within(folders, counts).withColumns({"lead": lead, "depth": paths.count_slashes(lead) + 1})
     joined = join_salted(entries, parents if wanted is None else parents.where(wanted), "parent", counts, "entry_id")

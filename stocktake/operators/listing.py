@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.shared import materialize
+from stocktake.cluster.skew import join_lookup, number_rows
 from stocktake.functions import paths
 from stocktake.functions.basics import first_label, is_true
 from stocktake.functions.globs import glob_to_regex, matches
-from stocktake.operators.inventory import LOCATION, Side, by_parent, entries_below, look_up_files
-from stocktake.operators.skew import join_lookup, number_rows
+from stocktake.operators.inventory import LOCATION, Side, by_parent, entries_below, look_up_files, parent_counts
 
 # Backends that speak the S3 protocol.
 S3_BACKENDS = ("s3", "b2")
@@ -53,7 +54,12 @@ def shuffled(inventory: DataFrame, seed: int) -> DataFrame:
 
 
 def ls(
-    inventory: DataFrame, src: str, *, max_depth: int | None = None, listing_option: str = "all", glob: str | None = None
+    inventory: DataFrame,
+    src: str,
+    *,
+    max_depth: int | None = None,
+    listing_option: str = "all",
+    glob: str | None = None,
 ) -> DataFrame:
     """The distinct entries below one folder, with the options of :func:`answer_listings`.
 
@@ -61,7 +67,8 @@ def ls(
     """
     side = Side.parse(src)
     depth = paths.count_slashes(side.relative()["path"]) + (1 if side.bucket else 2)
-    wanted = _is_wanted(F.lit(listing_option), glob_to_regex(F.lit(glob).cast("string")), F.concat_ws("/", "bucket", "path"))
+    pattern = glob_to_regex(F.lit(glob).cast("string"))
+    wanted = _is_wanted(F.lit(listing_option), pattern, F.concat_ws("/", "bucket", "path"))
     return dedupe(inventory.where(side.holds() & _within_depth(depth, F.lit(max_depth)) & wanted))
 
 
@@ -79,10 +86,12 @@ def answer_listings(requests: DataFrame, inventory: DataFrame) -> DataFrame:
         F.expr("list_order <=> 'reverse' as descending"),
         glob_to_regex("path_glob").alias("pattern"),
     )
-    entries = by_parent(inventory).groupBy("remote", "parent", "leaf", *METADATA).agg(F.min("entry_id").alias("entry_id"))
+    repeats = by_parent(inventory).groupBy("remote", "parent", "leaf", *METADATA)
+    entries = repeats.agg(F.min("entry_id").alias("entry_id"))
+    counts = materialize(parent_counts(inventory))
     matched_text = F.expr("concat(substr(parent, length(remote) + 2), '/', leaf)")
     listed = (
-        entries_below(listings, entries, inventory, _within_depth(F.col("depth"), F.col("max_depth")))
+        entries_below(listings, entries, counts, _within_depth(F.col("depth"), F.col("max_depth")))
         .where(_is_wanted(F.col("listing_option"), F.col("pattern"), matched_text))
         .select("request_id", "entry_id", "rel_path", "depth", "is_dir", "descending")
     )

@@ -64,7 +64,9 @@ def figures_out_of_range() -> Column:
     def in_transfer(transfer: Column, index: Column) -> Column:
         tests = {name: transfer[name] < 0 for name in _IN_FLIGHT_AMOUNTS}
         tests["percentage"] = ~transfer["percentage"].between(0, 100)
-        return F.array(*[_finding(bad, f"transferring.{name}", index + 1, transfer[name]) for name, bad in tests.items()])
+        return F.array(
+            *[_finding(bad, f"transferring.{name}", index + 1, transfer[name]) for name, bad in tests.items()]
+        )
 
     figures = {name: F.col(name) for name in (f"stats.{field}" for field in COUNTERS + GAUGES)}
     in_stats = F.array(*[_finding(value < 0, name, F.lit(0), value) for name, value in figures.items()])
@@ -82,9 +84,18 @@ def active_transfers(polls: DataFrame) -> DataFrame:
             F.max_by(snapshot, F.expr("if(stats is null, null, poll_id)")).alias("latest"),
         )
         .where("n_ends = 0")
-        .select(*JOB, "latest.polled_at", "latest.n_checking", F.posexplode("latest.transferring").alias("index", "file"))
+        .select(
+            *JOB, "latest.polled_at", "latest.n_checking", F.posexplode("latest.transferring").alias("index", "file")
+        )
         .selectExpr(
-            *JOB, "index + 1 as position", "polled_at", "file.name", "file.bytes", "file.size", "file.percentage", "n_checking"
+            *JOB,
+            "index + 1 as position",
+            "polled_at",
+            "file.name",
+            "file.bytes",
+            "file.size",
+            "file.percentage",
+            "n_checking",
         )
     )
 
@@ -92,5 +103,7 @@ def active_transfers(polls: DataFrame) -> DataFrame:
 def _finding(bad: Column, field_name: str, position: Column, value: Column) -> Column:
     return F.when(
         bad,
-        F.struct(F.lit(field_name).alias("field_name"), position.alias("position"), value.cast("double").alias("bad_value")),
+        F.struct(
+            F.lit(field_name).alias("field_name"), position.alias("position"), value.cast("double").alias("bad_value")
+        ),
     )

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.skew import join_lookup
 from stocktake.functions.basics import all_labels, first_label, is_true, non_empty, or_empty
 from stocktake.functions.redaction import MAX_SHARED_LENGTH, cap_length, redact
 from stocktake.functions.sizes import known_bytes
 from stocktake.functions.times import MICROS_PER_SECOND, micros_between, utc_date
-from stocktake.operators.skew import join_lookup
 from stocktake.schemas import COUNTERS, GAUGES
 
 PARTITIONED_VERBS = ("copy_files", "delete_files")
@@ -81,7 +81,10 @@ def transfer_totals(results: DataFrame) -> DataFrame:
 def attempts(results: DataFrame, *carried: str) -> DataFrame:
     """One row per attempt of each result with how it ended; a result without any gets position 0."""
     unfolded = results.select(
-        *carried, "result_id", F.array_size("attempts").alias("n"), F.posexplode_outer("attempts").alias("index", "attempt")
+        *carried,
+        "result_id",
+        F.array_size("attempts").alias("n"),
+        F.posexplode_outer("attempts").alias("index", "attempt"),
     )
     outcome = first_label(
         {

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktake.cluster.shared import materialize
+from stocktake.cluster.skew import join_lookup, latest_per_key, number_rows
 from stocktake.functions import paths
 from stocktake.functions.basics import ceil_div, first_label, non_empty
-from stocktake.operators.skew import join_lookup, latest_per_key, number_rows
 from stocktake.sources.wire import FILE_COLUMNS, parse_lines, valid_lines
-from stocktake.storage.shared import materialize
 
 PAGE_SIZE = 1_000
 
@@ -129,5 +129,9 @@ def root_registry(catalog: DataFrame, registered: DataFrame) -> DataFrame:
     sizes = catalog.groupBy("root").agg(F.count("*").alias("n_files"))
     sharing = registered.groupBy("table_name").agg(F.count("*").alias("n_roots"))
     return join_lookup(registered.join(sizes, "root", "left"), sharing, ["table_name"]).selectExpr(
-        "root", "table_name", "n_files is null as is_new", "coalesce(n_files, 0) as n_files", "n_roots > 1 as name_clash"
+        "root",
+        "table_name",
+        "n_files is null as is_new",
+        "coalesce(n_files, 0) as n_files",
+        "n_roots > 1 as name_clash",
     )

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.shared import materialize
+from stocktake.cluster.skew import join_lookup, number_rows
 from stocktake.functions.basics import div
 from stocktake.functions.paths import address
 from stocktake.functions.sizes import format_size, known_bytes
 from stocktake.functions.suffixes import file_suffix
 from stocktake.operators.inventory import file_rows, files
-from stocktake.operators.skew import join_lookup, number_rows
-from stocktake.storage.shared import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 

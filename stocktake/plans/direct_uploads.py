@@ -118,7 +118,8 @@ def completion_lists(uploads: DataFrame) -> DataFrame:
     """The ``pieces`` that complete each upload of either mode: clean, and ordered by number."""
     saved = F.expr("case upload_mode when 'staged' then state.finished when 'direct' then state.finished_parts end")
     usable = F.filter(
-        F.transform(saved, _numbered_piece), lambda piece: F.isnotnull(piece["part_number"]) & F.isnotnull(piece["etag"])
+        F.transform(saved, _numbered_piece),
+        lambda piece: F.isnotnull(piece["part_number"]) & F.isnotnull(piece["etag"]),
     )
     parsed = upload_states.with_state(uploads, upload_states.PIECES_OF_EITHER_STATE)
     return parsed.select("upload_id", once(F.sort_array(usable)).alias("pieces")).where("size(pieces) > 0")

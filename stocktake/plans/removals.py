@@ -6,15 +6,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.shared import materialize
+from stocktake.cluster.skew import join_lookup
 from stocktake.functions import paths
 from stocktake.functions.basics import is_true
 from stocktake.functions.times import instant, parse_zoned_time
 from stocktake.operators import grouping, tree
 from stocktake.operators.inventory import LOCATION, files, look_up_files, parent_counts, parents_within
-from stocktake.operators.skew import join_lookup
 from stocktake.plans.selections import flag_rejected
 from stocktake.sources.file_lists import lines_of
-from stocktake.storage.shared import materialize
 
 
 def delete_lists(requests: DataFrame, lines: DataFrame) -> DataFrame:
@@ -104,7 +104,9 @@ def plan_retention(
     judged = inventory.withColumn("expired", is_true(parse_zoned_time("mod_time") < oldest_kept))
     aged = materialize(files(judged, "size", "expired").withColumn("is_dir", F.lit(False)))
     entries = aged.unionByName(inventory.where("is_dir").select(*LOCATION, "is_dir"), allowMissingColumns=True)
-    bare = tree.directories_without(entries, ~F.col("expired")).selectExpr(*tree.TREE, "dir_path as path", "'dir' as kind")
+    bare = tree.directories_without(entries, ~F.col("expired")).selectExpr(
+        *tree.TREE, "dir_path as path", "'dir' as kind"
+    )
     expired = aged.where("expired").selectExpr(*LOCATION, "'file' as kind", "size")
     return expired.unionByName(bare, allowMissingColumns=True)
 

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.shared import materialize
+from stocktake.cluster.skew import join_lookup
 from stocktake.functions import paths
 from stocktake.functions.basics import first_label, is_true, or_empty
 from stocktake.operators import compare, grouping
 from stocktake.operators.inventory import look_up_files
-from stocktake.operators.skew import join_lookup
 from stocktake.sources.file_lists import distinct_names, lines_of
-from stocktake.storage.shared import materialize
 
 
 def flag_rejected(rows: DataFrame, lines: DataFrame, offending: Column) -> DataFrame:
@@ -52,7 +52,9 @@ def copy_groups(plan: DataFrame, requests: DataFrame) -> DataFrame:
 def copy_outcomes(plan: DataFrame, requests: DataFrame) -> DataFrame:
     """Per ``copy_files`` request, its names by action and whether it is ok, as an empty list is."""
     actions = ("copy", "update", "skip", "missing", "error", "rejected")
-    counts = plan.groupBy("request_id").agg(*[F.count_if(F.col("action") == name).alias(f"n_{name}") for name in actions])
+    counts = plan.groupBy("request_id").agg(
+        *[F.count_if(F.col("action") == name).alias(f"n_{name}") for name in actions]
+    )
     asked = requests.where("verb = 'copy_files'").select("request_id")
     return asked.join(counts, "request_id", "left").fillna(0).withColumn("ok", F.expr("n_error + n_rejected = 0"))
 
@@ -77,7 +79,9 @@ def plan_single_transfers(requests: DataFrame, inventory: DataFrame) -> DataFram
             F.when(valid, paths.parent_of("target")).alias("dst_parent"),
             F.when(valid, paths.name_of("target")).alias("dst_name"),
             F.when(valid, F.col("src.size")).alias("size"),
-            F.expr("verb = 'move_to' and action in ('create', 'replace', 'skip') and origin != target as removes_source"),
+            F.expr(
+                "verb = 'move_to' and action in ('create', 'replace', 'skip') and origin != target as removes_source"
+            ),
         )
     )
 

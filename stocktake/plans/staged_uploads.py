@@ -63,7 +63,9 @@ def logged_parts(chunks: DataFrame, *, any_length: bool = False) -> DataFrame:
 def staging_objects(chunks: DataFrame) -> DataFrame:
     """What the staging folders hold: each logged name once, with the size and time of its last write."""
     latest = F.max(F.struct("written_at", "size"))
-    return chunks.groupBy("upload_id", "name").agg(latest["size"].alias("stored_size"), latest["written_at"].alias("written_at"))
+    return chunks.groupBy("upload_id", "name").agg(
+        latest["size"].alias("stored_size"), latest["written_at"].alias("written_at")
+    )
 
 
 def remaining_parts(layouts: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -119,12 +121,12 @@ def staging_status(uploads: DataFrame, chunks: DataFrame) -> DataFrame:
 def audit_part_names(uploads: DataFrame, chunks: DataFrame) -> DataFrame:
     """Judge every staging object that poses as a part against its upload's layout."""
     named = staging_objects(chunks.where(F.col("name").startswith("part."))).withColumns(parts.parse_part_name("name"))
-    expected = parts.byte_range("part_number", "size", "step")
+    start, end = parts.byte_range("part_number", "size", "step").values()
     verdict = first_label(
         {
             "malformed": F.isnull("part_number"),
             "surplus": ~is_true(F.expr("part_number between 1 and total_parts")),
-            "wrong_range": (F.col("range_start") != expected["range_start"]) | (F.col("range_end") != expected["range_end"]),
+            "wrong_range": (F.col("range_start") != start) | (F.col("range_end") != end),
             "wrong_size": F.expr("stored_size != range_end - range_start"),
         },
         "ok",
@@ -163,7 +165,8 @@ def merge_states(uploads: DataFrame, chunks: DataFrame) -> DataFrame:
         F.concat(F.lit("merge-"), "upload_id").alias("upload_id"),
         F.array().cast("array<variant>").alias("finished"),
         F.transform(
-            "staged", lambda part: part.withField("s3_key", parts.staging_path(dst_key, part["name"])).dropFields("name")
+            "staged",
+            lambda part: part.withField("s3_key", parts.staging_path(dst_key, part["name"])).dropFields("name"),
         ).alias("all"),
     )
     return known.select(
@@ -210,7 +213,11 @@ def verify_merges(uploads: DataFrame, chunks: DataFrame, inventory: DataFrame) -
 
 
 def abandoned(
-    uploads: DataFrame, chunks: DataFrame, inventory: DataFrame, as_of: datetime, stalled_after: timedelta = STALLED_AFTER
+    uploads: DataFrame,
+    chunks: DataFrame,
+    inventory: DataFrame,
+    as_of: datetime,
+    stalled_after: timedelta = STALLED_AFTER,
 ) -> DataFrame:
     """Uploads whose staging objects have lain untouched too long while their file never appeared."""
     idle = _staging_totals(chunks).where(F.col("last_written_at") < instant(as_of, -stalled_after))
@@ -253,7 +260,9 @@ def _covered(edges: str) -> Column:
 
 def _run_texts(edges: Column) -> Column:
     stretches = F.zip_with(
-        edges, F.slice(edges, 2, F.size(edges)), lambda low, beyond: F.struct(low.alias("low"), (beyond - 1).alias("high"))
+        edges,
+        F.slice(edges, 2, F.size(edges)),
+        lambda low, beyond: F.struct(low.alias("low"), (beyond - 1).alias("high")),
     )
     runs = F.filter(stretches, lambda run, index: (index % 2 == 0) & (run["low"] <= run["high"]))
     return F.transform(runs, lambda run: F.concat_ws("-", run["low"], F.nullif(run["high"], run["low"])))

@@ -83,7 +83,8 @@ def stale_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 STALE_ROWS_SQL = f"""
 WITH {sql.LINES}, {sql.COMPLETE_SCANS}, latest AS (SELECT root, max(scan_id) AS scan_id FROM complete GROUP BY root)
 SELECT file_id, root, path, scan_id,
-    NOT EXISTS (FROM parsed p WHERE p.root = c.root AND p.scan_id = c.scan_id AND line IS NOT NULL AND NOT valid) AS certain
+    NOT EXISTS (FROM parsed p
+        WHERE p.root = c.root AND p.scan_id = c.scan_id AND line IS NOT NULL AND NOT valid) AS certain
 FROM (FROM catalog_files JOIN latest USING (root)) c ANTI JOIN lines USING (root, scan_id, path)
 """
 
@@ -120,7 +121,8 @@ def group_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILE_GROUPS_SQL = f"""
 WITH {sql.grouped("SELECT root AS scope, '' AS top, path FROM catalog_files")}
-SELECT scope AS root, path, group_prefix, if(group_prefix = '', path, substr(path, length(group_prefix) + 2)) AS rel_path,
+SELECT scope AS root, path, group_prefix,
+    if(group_prefix = '', path, substr(path, length(group_prefix) + 2)) AS rel_path,
     count(*) OVER (PARTITION BY scope, group_prefix) AS group_size
 FROM grouped
 """

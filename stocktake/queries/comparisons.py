@@ -27,7 +27,9 @@ def reconcile_missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.queue_missing_files(load(spark, data_dir, "inventory"), LIVE, BACKUP, Store.scratch(spark))
 
 
-COPY_ORDERS_SQL = f"WITH {sql.PAIRS} SELECT bucket, path, {_BOTH_ADDRESSES}, s_size AS size FROM pairs WHERE d_size IS NULL"
+COPY_ORDERS_SQL = f"""
+WITH {sql.PAIRS} SELECT bucket, path, {_BOTH_ADDRESSES}, s_size AS size FROM pairs WHERE d_size IS NULL
+"""
 
 
 def bucket_sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,8 @@ def bucket_sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
 SYNC_STATUS_SQL = f"""
 WITH {sql.PAIRS}
 SELECT bucket, count(*) FILTER (marker = '!') AS n_error, count(*) FILTER (marker = '+') AS n_missing_on_dst,
-    count(*) FILTER (marker = '-') AS n_missing_on_src, count(*) FILTER (marker = '*' AND s_size <> d_size) AS n_size_differs,
+    count(*) FILTER (marker = '-') AS n_missing_on_src,
+    count(*) FILTER (marker = '*' AND s_size <> d_size) AS n_size_differs,
     count(*) FILTER (marker = '*' AND s_size = d_size) AS n_hash_differs, count(*) FILTER (marker = '=') AS n_equal,
     n_equal = count(*) AS synced, n_equal = count(s_size) AS synced_one_way,
     n_equal + n_hash_differs = count(*) AS synced_by_size,
@@ -77,7 +80,8 @@ WITH {sql.request_pairs("verb = 'check'")}, lists AS (
 SELECT request_id, coalesce(n_faults, 0) = 0 AS success, if(success, 'OK', n_faults || ' differences found') AS status,
     (SELECT hash_type FROM remotes s JOIN remotes d USING (hash_type)
         WHERE starts_with(src, s.remote || ':') AND starts_with(dst, d.remote || ':')) AS hash_type,
-    coalesce(n_matched, 0) AS matched, coalesce(only_dst, []) AS missing_on_src, coalesce(only_src, []) AS missing_on_dst,
+    coalesce(n_matched, 0) AS matched, coalesce(only_dst, []) AS missing_on_src,
+    coalesce(only_src, []) AS missing_on_dst,
     coalesce(unequal, []) AS differ, coalesce(unreadable, []) AS errors
 FROM asked LEFT JOIN lists USING (request_id)
 """

@@ -18,7 +18,8 @@ def read_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DECODED_TEXTS_SQL = """
-SELECT body_id, CASE WHEN content IS NULL THEN 'unreadable' WHEN body_text IS NULL THEN 'not_utf8' ELSE 'ok' END AS status,
+SELECT body_id, CASE WHEN content IS NULL THEN 'unreadable' WHEN body_text IS NULL THEN 'not_utf8'
+    ELSE 'ok' END AS status,
     body_text, length(body_text) AS n_chars, octet_length(content) AS n_bytes
 FROM (SELECT *, try(decode(content)) AS body_text FROM object_bodies)
 """
@@ -33,13 +34,16 @@ def read_byte_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BYTE_SLICES_SQL = f"""
 WITH objects AS (
-    SELECT {sql.ADDRESS} AS src, body_id, content FROM object_bodies QUALIFY body_id = min(body_id) OVER (PARTITION BY src)),
+    SELECT {sql.ADDRESS} AS src, body_id, content FROM object_bodies
+    QUALIFY body_id = min(body_id) OVER (PARTITION BY src)),
 served AS (
     SELECT request_id,
-        CASE WHEN (byte_offset >= 0 AND byte_count >= 0) IS NOT TRUE THEN 'invalid' WHEN body_id IS NULL THEN 'not_found'
+        CASE WHEN (byte_offset >= 0 AND byte_count >= 0) IS NOT TRUE THEN 'invalid' WHEN body_id IS NULL
+            THEN 'not_found'
             WHEN content IS NULL THEN 'unreadable' ELSE 'ok' END AS status,
         least(byte_offset, octet_length(content)) AS skipped,
-        CASE WHEN status = 'ok' THEN content[skipped + 1:skipped + least(byte_count, octet_length(content))] END AS bytes
+        CASE WHEN status = 'ok'
+            THEN content[skipped + 1:skipped + least(byte_count, octet_length(content))] END AS bytes
     FROM requests LEFT JOIN objects USING (src) WHERE verb = 'copy_bytes')
 SELECT request_id, status, octet_length(bytes) AS n_bytes, sha256(bytes) AS sha256 FROM served
 """
@@ -53,12 +57,14 @@ def diff_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 CONTENT_DIFFERENCES_SQL = f"""
 WITH {sql.PAIRS}, compared AS (
     SELECT bucket, path,
-        CASE WHEN (s.body_id IS NOT NULL AND s.content IS NULL) OR (d.body_id IS NOT NULL AND d.content IS NULL) THEN '!'
+        CASE WHEN (s.body_id IS NOT NULL AND s.content IS NULL) OR (d.body_id IS NOT NULL AND d.content IS NULL)
+            THEN '!'
             WHEN d.body_id IS NULL THEN '+' WHEN s.body_id IS NULL THEN '-' WHEN s.content <> d.content THEN '*'
             ELSE '=' END AS marker
     FROM (FROM object_bodies WHERE remote = 'work') s
     FULL JOIN (FROM object_bodies WHERE remote = 'vault') d USING (bucket, path))
-SELECT bucket, path, c.marker, (c.marker = '*' AND s_size = d_size AND coalesce(s_hash = d_hash, true)) IS TRUE AS hidden
+SELECT bucket, path, c.marker,
+    (c.marker = '*' AND s_size = d_size AND coalesce(s_hash = d_hash, true)) IS TRUE AS hidden
 FROM compared c LEFT JOIN pairs USING (bucket, path)
 """
 

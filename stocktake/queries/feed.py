@@ -79,7 +79,8 @@ SELECT root, scan_id, path, previous_scan_id,
     CASE WHEN o.size IS NULL THEN 'added' WHEN n.size IS NULL THEN 'removed' ELSE 'modified' END AS change_type,
     o.size AS old_size, n.size AS new_size
 FROM (FROM steps JOIN listed USING (root) WHERE listed_in = previous_scan_id) o
-FULL JOIN (FROM steps JOIN listed USING (root) WHERE listed_in = scan_id) n USING (root, scan_id, previous_scan_id, path)
+FULL JOIN (FROM steps JOIN listed USING (root)
+    WHERE listed_in = scan_id) n USING (root, scan_id, previous_scan_id, path)
 WHERE (o.size = n.size AND o.mime_type = n.mime_type AND o.mod_time = n.mod_time) IS NOT TRUE
 """
 

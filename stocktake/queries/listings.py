@@ -96,7 +96,9 @@ def shuffle_listing(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFr
 def export_listing_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every entry as a line of JSON; returns each line with what it parses back to."""
     exported = listings.export_listing(load(spark, data_dir, "inventory"), Store.scratch(spark))
-    return exported.select("entry_id", "wire", once(wire.from_wire("wire")).alias("entry")).select("entry_id", "wire", "entry.*")
+    return exported.select(
+        "entry_id", "wire", once(wire.from_wire("wire")).alias("entry")
+    ).select("entry_id", "wire", "entry.*")
 
 
 def parse_mod_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +136,8 @@ WITH split AS (
         if(kind = 'local', line, substr(line, length(remote) + 2)) AS rest
     FROM request_lines),
 segmented AS (
-    SELECT *, [s FOR s IN string_split(if(kind = 'drive', replace(rest, '\', '/'), rest), '/') IF s NOT IN ('', '.')] AS parts
+    SELECT *, [s FOR s IN string_split(if(kind = 'drive', replace(rest, '\', '/'), rest), '/') IF s NOT IN ('',
+        '.')] AS parts
     FROM split)
 SELECT request_id, line_no, kind, remote, array_pop_back(parts) AS parents, parts[-1] AS name FROM segmented
 """

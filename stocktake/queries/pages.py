@@ -12,7 +12,8 @@ from stocktake.workflows import listings
 _LATEST = "latest AS (FROM dir_pages QUALIFY page_id = max(page_id) OVER (PARTITION BY body_format, root, dir_path))"
 
 _JSON_ENTRIES = f"""documents AS (
-    SELECT *, CASE WHEN json_valid(body) THEN body END AS valid FROM dir_pages WHERE body_format = 'json' AND error IS NULL),
+    SELECT *, CASE WHEN json_valid(body) THEN body END AS valid FROM dir_pages
+    WHERE body_format = 'json' AND error IS NULL),
 elements AS (
     SELECT page_id, root, dir_path, unnest(docs) AS doc, generate_subscripts(docs, 1)::INT AS position
     FROM (SELECT *, if(json_type(valid) = 'ARRAY', json_extract(valid, '$[*]'), [valid::JSON]) AS docs FROM documents)),
@@ -21,12 +22,14 @@ entries AS (
     FROM (SELECT *, {sql.FILE_FIELDS},
         CASE WHEN json_type(doc, '$.IsDir') = 'BOOLEAN' THEN json_extract_string(doc, '$.IsDir') = 'true' END AS is_dir
         FROM elements)
-    QUALIFY bool_and((path || name || size || mime_type || mod_time || is_dir) IS NOT NULL) OVER (PARTITION BY page_id))"""
+    QUALIFY bool_and((path || name || size || mime_type || mod_time || is_dir) IS NOT NULL)
+        OVER (PARTITION BY page_id))"""
 
 # Covers plainly written markup, numeric character references and the five named ones of XML.
 _HTML_NAMES = r"""links AS (
     SELECT page_id, flatten([
-        regexp_extract_all(split_part(tr, '</tr>', 1), '(?s)<span class="(?:[^"]* )?name(?: [^"]*)?">\s*<a[^>]*>(.*?)</a>', 1)
+        regexp_extract_all(split_part(tr, '</tr>', 1),
+            '(?s)<span class="(?:[^"]* )?name(?: [^"]*)?">\s*<a[^>]*>(.*?)</a>', 1)
         FOR tr IN string_split(body, '<tr') IF regexp_matches(tr, '^ class="([^"]* )?file( [^"]*)?"')]) AS texts
     FROM dir_pages WHERE body_format = 'html' AND error IS NULL),
 names AS (
@@ -59,7 +62,8 @@ walk(root, dir_path, level) AS (
     SELECT root, '', 0 FROM listed
     UNION SELECT root, path, level + 1 FROM walk JOIN listed USING (root, dir_path) WHERE is_dir AND path <> dir_path)
 SELECT DISTINCT root, path, name, size, mime_type, mod_time, level
-FROM (SELECT root, dir_path, min(level) AS level FROM walk GROUP BY ALL) JOIN listed USING (root, dir_path) WHERE NOT is_dir
+FROM (SELECT root, dir_path, min(level) AS level FROM walk GROUP BY ALL) JOIN listed USING (root, dir_path)
+WHERE NOT is_dir
 """
 
 
@@ -70,7 +74,8 @@ def index_page_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HTML_PAGE_ENTRIES_SQL = f"""
 WITH {_HTML_NAMES}
-SELECT page_id, (row_number() OVER (PARTITION BY page_id ORDER BY place))::INT AS position, name, name LIKE '%/' AS is_dir
+SELECT page_id, (row_number() OVER (PARTITION BY page_id ORDER BY place))::INT AS position, name,
+    name LIKE '%/' AS is_dir
 FROM names
 """
 
@@ -86,10 +91,13 @@ links_down AS (
     SELECT root, dir_path, if(dir_path = '', '', dir_path || '/') || name[:-2] AS target
     FROM fetched JOIN names USING (page_id) WHERE name LIKE '%/' AND target <> dir_path),
 walk(root, dir_path, level) AS (
-    SELECT root, '', 0 FROM fetched UNION SELECT root, target, level + 1 FROM walk JOIN links_down USING (root, dir_path))
+    SELECT root, '', 0 FROM fetched UNION SELECT root, target, level + 1
+    FROM walk JOIN links_down USING (root, dir_path))
 SELECT root, dir_path, level,
-    CASE WHEN page_id IS NULL THEN 'unfetched' WHEN error IS NOT NULL OR body IS NULL THEN 'failed' ELSE 'listed' END AS status,
+    CASE WHEN page_id IS NULL THEN 'unfetched' WHEN error IS NOT NULL OR body IS NULL THEN 'failed'
+        ELSE 'listed' END AS status,
     CASE WHEN status = 'listed' THEN coalesce(n_names, 0) END AS n_files
 FROM (SELECT root, dir_path, min(level) AS level FROM walk GROUP BY ALL) LEFT JOIN fetched USING (root, dir_path)
-LEFT JOIN (SELECT page_id, count(DISTINCT name) AS n_names FROM names WHERE name NOT LIKE '%/' GROUP BY ALL) USING (page_id)
+LEFT JOIN (SELECT page_id, count(DISTINCT name) AS n_names FROM names WHERE name NOT LIKE '%/'
+    GROUP BY ALL) USING (page_id)
 """

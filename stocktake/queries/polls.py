@@ -12,7 +12,8 @@ from stocktake.workflows.results import validate_progress
 
 _JUDGED = f"""judged AS (
     SELECT *, CASE WHEN finished IS NULL THEN
-            CASE error WHEN 'job not found' THEN 'not_found' WHEN 'runtime closed' THEN 'runtime_closed' ELSE 'transient' END
+            CASE error WHEN 'job not found' THEN 'not_found' WHEN 'runtime closed' THEN 'runtime_closed'
+                ELSE 'transient' END
         WHEN reply_execute_id <> execute_id THEN 'identity_mismatch'
         WHEN reply_execute_id IS NULL OR success IS NULL OR error IS NULL OR duration IS NULL OR duration < 0
             OR began IS NULL OR (finished AND ended IS NULL) THEN 'malformed'
@@ -20,6 +21,8 @@ _JUDGED = f"""judged AS (
     FROM (SELECT DISTINCT ON (poll_id) *, {sql.zoned_time("start_time")} AS began, {sql.zoned_time("end_time")} AS ended
         FROM job_polls))"""
 
+_STATS = [f"SELECT poll_id, 'stats.{name}', 0, stats.{name}::DOUBLE FROM job_polls" for name in COUNTERS + GAUGES]
+
 
 def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every poll by itself, as a job status or a kind of poll failure."""
@@ -28,7 +31,8 @@ def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 POLL_OUTCOMES_SQL = f"""
 WITH {_JUDGED}
-SELECT poll_id, execute_id, job_id, outcome, CASE WHEN outcome IN ('running', 'succeeded', 'failed') THEN began END AS started_at,
+SELECT poll_id, execute_id, job_id, outcome, CASE WHEN outcome IN ('running', 'succeeded', 'failed')
+    THEN began END AS started_at,
     CASE WHEN outcome IN ('succeeded', 'failed') THEN ended END AS ended_at
 FROM judged
 """
@@ -47,7 +51,8 @@ SELECT execute_id, job_id,
     CASE WHEN outcome IS NULL THEN if(cancelling, 'cancellation_requested', 'running')
         WHEN outcome = 'failed' AND cancel_requested AND contains(error, 'context canceled') THEN 'cancelled'
         WHEN outcome IN ('succeeded', 'failed') THEN outcome ELSE 'lost' END AS state,
-    CASE outcome WHEN 'identity_mismatch' THEN 'identity mismatch' WHEN 'succeeded' THEN NULL ELSE nullif(error, '') END AS detail,
+    CASE outcome WHEN 'identity_mismatch' THEN 'identity mismatch' WHEN 'succeeded' THEN NULL
+        ELSE nullif(error, '') END AS detail,
     poll_id AS settled_poll_id, if(state = 'lost', polled_at, ended) AS ended_at
 FROM (SELECT execute_id, job_id, bool_or(cancel_requested) AS cancelling FROM job_polls GROUP BY ALL)
 LEFT JOIN settled USING (execute_id, job_id)
@@ -88,7 +93,8 @@ latest AS (
     GROUP BY request_id, w.tick, execute_id, job_id)
 SELECT request_id, make_timestamptz(tick * 500000) AS window_start, count(*) AS n_jobs,
     count(*) FILTER (job.finished) AS n_finished, coalesce(sum(job.stats.bytes), 0)::BIGINT AS bytes,
-    coalesce(sum(job.stats.total_bytes), 0)::BIGINT AS total_bytes, coalesce(sum(job.stats.transfers), 0)::BIGINT AS transfers,
+    coalesce(sum(job.stats.total_bytes), 0)::BIGINT AS total_bytes,
+    coalesce(sum(job.stats.transfers), 0)::BIGINT AS transfers,
     coalesce(sum(job.stats.errors), 0)::BIGINT AS errors
 FROM latest GROUP BY request_id, tick
 """
@@ -116,10 +122,12 @@ def validate_progress_snapshots(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 FIGURES_OUT_OF_RANGE_SQL = f"""
-WITH in_flight AS (SELECT poll_id, unnest(transferring) AS t, generate_subscripts(transferring, 1) AS place FROM job_polls),
+WITH in_flight AS (SELECT poll_id, unnest(transferring) AS t, generate_subscripts(transferring, 1) AS place
+    FROM job_polls),
 figures(poll_id, field_name, position, bad_value) AS (
-    {" UNION ".join(f"SELECT poll_id, 'stats.{name}', 0, stats.{name}::DOUBLE FROM job_polls" for name in COUNTERS + GAUGES)}
-    UNION SELECT poll_id, 'transferring.' || unnest(['bytes', 'size', 'speed', 'eta_seconds', 'percentage']), place::INT,
+    {" UNION ".join(_STATS)}
+    UNION SELECT poll_id, 'transferring.' || unnest(['bytes', 'size', 'speed', 'eta_seconds', 'percentage']),
+        place::INT,
         unnest([t.bytes, t.size, t.speed, t.eta_seconds, t.percentage]) FROM in_flight)
 FROM figures WHERE bad_value < 0 OR (field_name = 'transferring.percentage' AND bad_value > 100)
 """

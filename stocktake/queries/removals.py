@@ -75,5 +75,6 @@ WITH {sql.FILES}, {sql.DIRS}, aged AS (
     FROM files)
 SELECT remote, bucket, path, 'file' AS kind, size FROM aged WHERE expired
 UNION ALL SELECT remote, bucket, dir_path, 'dir', NULL FROM dirs d WHERE depth > 0 AND NOT EXISTS (
-    FROM aged f WHERE NOT expired AND f.remote = d.remote AND f.bucket = d.bucket AND starts_with(path, dir_path || '/'))
+    FROM aged f WHERE NOT expired AND f.remote = d.remote AND f.bucket = d.bucket
+        AND starts_with(path, dir_path || '/'))
 """

@@ -28,7 +28,8 @@ def fold_partition_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OPERATION_RESULTS_SQL = f"""
 SELECT request_id, bool_and(r.ok) AS ok, coalesce(bool_and(r.cancelled) FILTER (NOT r.ok), false) AS cancelled,
-    string_agg({_MESSAGE}, '; ' ORDER BY result_id) FILTER (NOT r.ok) AS error, list(job_id ORDER BY result_id) AS job_ids,
+    string_agg({_MESSAGE}, '; ' ORDER BY result_id) FILTER (NOT r.ok) AS error,
+    list(job_id ORDER BY result_id) AS job_ids,
     coalesce(sum(len(attempts)), 0)::BIGINT AS n_attempts, min(r.started_at) AS started_at, max(r.ended_at) AS ended_at,
     (epoch_us(max(r.ended_at)) - epoch_us(min(r.started_at))) / 1e6 AS duration
 FROM job_results r GROUP BY request_id
@@ -45,7 +46,8 @@ def failed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PARTITION_WARNINGS_SQL = f"""
 SELECT result_id, request_id, execute_id, job_id, cancelled, {_MESSAGE} AS message,
-    count(*) FILTER (NOT ok) OVER (PARTITION BY request_id) AS n_failed, count(*) OVER (PARTITION BY request_id) AS n_partitions
+    count(*) FILTER (NOT ok) OVER (PARTITION BY request_id) AS n_failed,
+    count(*) OVER (PARTITION BY request_id) AS n_partitions
 FROM job_results QUALIFY NOT ok
 """
 
@@ -56,7 +58,8 @@ def request_transfer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRANSFER_TOTALS_SQL = f"""
-SELECT request_id, count(*) AS n_jobs, {", ".join(f"coalesce(sum(stats.{name}), 0)::BIGINT AS {name}" for name in COUNTERS)},
+SELECT request_id, count(*) AS n_jobs,
+    {", ".join(f"coalesce(sum(stats.{name}), 0)::BIGINT AS {name}" for name in COUNTERS)},
     bool_or(stats.fatal_error IS TRUE) AS fatal_error, bool_or(stats.retry_error IS TRUE) AS retry_error,
     0::DOUBLE AS speed, NULL::DOUBLE AS eta_seconds, 0::DOUBLE AS elapsed_seconds
 FROM job_results WHERE stats IS NOT NULL GROUP BY request_id
@@ -70,9 +73,11 @@ def retry_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ATTEMPTS_SQL = """
 SELECT result_id, position, a.number AS attempt_number,
-    CASE WHEN a.ok THEN 'ok' WHEN a.fatal_error THEN 'fatal' WHEN a.retry_error THEN 'retryable' ELSE 'failed' END AS outcome,
+    CASE WHEN a.ok THEN 'ok' WHEN a.fatal_error THEN 'fatal' WHEN a.retry_error THEN 'retryable'
+        ELSE 'failed' END AS outcome,
     a.duration, nullif(a.error, '') AS error, position = len(attempts) AS is_last
-FROM (SELECT result_id, attempts, unnest(attempts) AS a, generate_subscripts(attempts, 1)::INT AS position FROM job_results)
+FROM (SELECT result_id, attempts, unnest(attempts) AS a, generate_subscripts(attempts, 1)::INT AS position
+    FROM job_results)
 UNION ALL SELECT result_id, 0, NULL, 'none', NULL, NULL, NULL FROM job_results WHERE coalesce(len(attempts), 0) = 0
 """
 
@@ -119,11 +124,13 @@ def daily_operation_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_HEALTH_SQL = """
-SELECT make_timestamp(epoch_us(started_at))::DATE AS run_date, operation, count(*) AS n_jobs, count(*) FILTER (ok) AS n_ok,
+SELECT make_timestamp(epoch_us(started_at))::DATE AS run_date, operation, count(*) AS n_jobs,
+    count(*) FILTER (ok) AS n_ok,
     count(*) FILTER (NOT ok AND cancelled) AS n_cancelled, count(*) FILTER (NOT ok AND NOT cancelled) AS n_failed,
     count(*) FILTER (len(attempts) > 1) AS n_retried, sum(greatest(stats.bytes, 0))::BIGINT AS bytes_moved,
     avg(seconds) AS mean_seconds, max(seconds) AS max_seconds
-FROM (SELECT *, CASE WHEN isfinite(duration) AND duration >= 0 THEN duration END AS seconds FROM job_results) GROUP BY ALL
+FROM (SELECT *, CASE WHEN isfinite(duration) AND duration >= 0 THEN duration END AS seconds FROM job_results)
+GROUP BY ALL
 """
 
 
@@ -136,7 +143,8 @@ _FITTED = """runs AS (
     SELECT result_id, operation, duration, stats.bytes AS bytes, stats.transfers AS files FROM job_results
     WHERE ok AND isfinite(duration) AND duration >= 0 AND stats.bytes >= 0 AND stats.transfers >= 0),
 centered AS (
-    SELECT *, bytes - avg(bytes) OVER kind AS x, files - avg(files) OVER kind AS z, duration - avg(duration) OVER kind AS y
+    SELECT *, bytes - avg(bytes) OVER kind AS x, files - avg(files) OVER kind AS z,
+        duration - avg(duration) OVER kind AS y
     FROM runs WINDOW kind AS (PARTITION BY operation)),
 orthogonal AS (
     SELECT *, z - coalesce(x * sum(x * z) OVER kind / nullif(sum(x * x) OVER kind, 0), 0) AS w

@@ -12,7 +12,8 @@ from stocktake.workflows import selections
 
 _COPY_NAMES = sql.grouped(f"""
     SELECT *, bool_or(contains(path, ':')) OVER (PARTITION BY scope) AS rejected FROM (
-        SELECT request_id AS scope, '' AS top, {sql.TRIMMED_LINE} AS path, src, dst, max_workers, min(line_no) AS line_no
+        SELECT request_id AS scope, '' AS top, {sql.TRIMMED_LINE} AS path, src, dst, max_workers,
+            min(line_no) AS line_no
         FROM requests JOIN request_lines USING (request_id) WHERE verb = 'copy_files' AND path <> '' GROUP BY ALL)""")
 
 
@@ -46,7 +47,8 @@ sizes AS (SELECT scope, group_prefix, max_workers, count(*) AS n_names FROM grou
 routes AS (
     SELECT sizes.*, list(first_line ORDER BY length(folder)) AS route FROM sizes JOIN mentions USING (scope)
     WHERE folder = '' OR starts_with(group_prefix || '/', folder || '/') GROUP BY ALL)
-SELECT scope AS request_id, group_prefix, n_names, (row_number() OVER (PARTITION BY scope ORDER BY route))::INT AS position,
+SELECT scope AS request_id, group_prefix, n_names,
+    (row_number() OVER (PARTITION BY scope ORDER BY route))::INT AS position,
     if(max_workers IS NULL, 1, ceil(position / greatest(max_workers, 1)))::INT AS wave
 FROM routes
 """
@@ -62,7 +64,8 @@ SELECTED_SIZES_SQL = f"""
 WITH {sql.FILES}, names AS (
     SELECT DISTINCT request_id, src, nullif({sql.TRIMMED_LINE}, '') AS wanted
     FROM requests LEFT JOIN request_lines USING (request_id) WHERE verb = 'size_files')
-SELECT request_id, count(size) AS n_files, coalesce(sum(size), 0)::BIGINT AS total_size, count(*) FILTER (size = 0) AS n_zero,
+SELECT request_id, count(size) AS n_files, coalesce(sum(size), 0)::BIGINT AS total_size,
+    count(*) FILTER (size = 0) AS n_zero,
     coalesce(list({{'name': wanted, 'size': size}} ORDER BY wanted) FILTER (size IS NOT NULL), []) AS file_sizes
 FROM names LEFT JOIN files ON address = rtrim(src, '/') || '/' || wanted GROUP BY request_id
 """
@@ -101,14 +104,17 @@ WITH names AS (
 shared AS (
     SELECT request_id, folder FROM (SELECT *, unnest({sql.prefixes("name")}) AS folder FROM names)
     GROUP BY request_id, folder, n_names HAVING count(*) = n_names)
-SELECT request_id, line_no, coalesce(longest, '') AS common_dir, coalesce(substr(name, length(longest) + 2), name) AS rel_name
+SELECT request_id, line_no, coalesce(longest, '') AS common_dir,
+    coalesce(substr(name, length(longest) + 2), name) AS rel_name
 FROM names LEFT JOIN (SELECT request_id, max(folder) AS longest FROM shared GROUP BY ALL) USING (request_id)
 """
 
 
 def group_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys in each delete list, grouped by remote and bucket."""
-    return selections.group_for_bulk_delete(*load_all(spark, data_dir, "requests", "request_lines"), Store.scratch(spark))
+    return selections.group_for_bulk_delete(
+        *load_all(spark, data_dir, "requests", "request_lines"), Store.scratch(spark)
+    )
 
 
 _DELETE_KEYS = """split AS (
@@ -121,7 +127,8 @@ keyed AS (
 
 KEYS_PER_BUCKET_SQL = f"""
 WITH {_DELETE_KEYS}
-SELECT request_id, bucket_root, count(*) AS n_keys, list(object_key ORDER BY line_no) AS object_keys FROM keyed GROUP BY ALL
+SELECT request_id, bucket_root, count(*) AS n_keys, list(object_key ORDER BY line_no) AS object_keys FROM keyed
+GROUP BY ALL
 """
 
 
@@ -134,6 +141,7 @@ def bulk_delete_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 BULK_DELETE_BATCHES_SQL = f"""
 WITH {_DELETE_KEYS}
 SELECT request_id, bucket_root, batch, count(*) AS n_keys, list(object_key ORDER BY line_no) AS object_keys
-FROM (SELECT *, (row_number() OVER (PARTITION BY request_id, bucket_root ORDER BY line_no) + 999) // 1000 AS batch FROM keyed)
+FROM (SELECT *, (row_number() OVER (PARTITION BY request_id, bucket_root ORDER BY line_no) + 999) // 1000 AS batch
+    FROM keyed)
 GROUP BY ALL
 """

@@ -115,7 +115,8 @@ def grouped(members: str) -> str:
 
 
 COMPLETE_SCANS = """complete AS (
-    SELECT root, scan_id FROM listing_feed WHERE done GROUP BY root, scan_id HAVING bool_and(coalesce(error, '') = ''))"""
+    SELECT root, scan_id FROM listing_feed WHERE done GROUP BY root, scan_id
+    HAVING bool_and(coalesce(error, '') = ''))"""
 
 
 def request_pairs(requests: str, files: str = "true") -> str:

@@ -15,7 +15,8 @@ def walk_breadth_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BREADTH_FIRST_ORDER_SQL = f"""
 WITH {sql.DIRS}
-SELECT *, row_number() OVER (PARTITION BY remote, bucket ORDER BY depth, string_split(dir_path, '/')) AS position FROM dirs
+SELECT *, row_number() OVER (PARTITION BY remote, bucket ORDER BY depth, string_split(dir_path, '/')) AS position
+FROM dirs
 """
 
 
@@ -26,7 +27,8 @@ def walk_depth_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEPTH_FIRST_ORDER_SQL = f"""
 WITH {sql.DIRS}, walk AS (
-    SELECT *, row_number() OVER (PARTITION BY remote, bucket ORDER BY string_split(dir_path, '/')) AS position FROM dirs)
+    SELECT *, row_number() OVER (PARTITION BY remote, bucket ORDER BY string_split(dir_path, '/')) AS position
+    FROM dirs)
 SELECT remote, bucket, a.dir_path, a.depth, a.position, max(b.position) AS last_position
 FROM walk a JOIN walk b USING (remote, bucket)
 WHERE a.depth = 0 OR starts_with(b.dir_path || '/', a.dir_path || '/') GROUP BY ALL

@@ -28,7 +28,8 @@ _PIECES = f"""states AS (SELECT *, CASE WHEN json_valid(state_json) THEN state_j
 pieces AS (
     SELECT upload_id, place,
         coalesce({sql.json_integer("piece", "PartNumber")}, {sql.json_integer("piece", "part_number")}) AS part_number,
-        replace(coalesce(nullif({sql.json_text("piece", "ETag")}, ''), {sql.json_text("piece", "etag")}), '"', '') AS etag
+        replace(coalesce(nullif({sql.json_text("piece", "ETag")}, ''), {sql.json_text("piece", "etag")}), '"',
+            '') AS etag
     FROM (SELECT upload_id, unnest(saved) AS piece, generate_subscripts(saved, 1) AS place FROM (
         SELECT upload_id, CASE upload_mode WHEN 'staged' THEN json_extract(state, '$.finished[*]')
             WHEN 'direct' THEN json_extract(state, '$.finished_parts[*]') END AS saved FROM states)))"""
@@ -47,10 +48,12 @@ def upload_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UPLOAD_ROUTES_SQL = f"""
 WITH split AS (
-    SELECT *, [s FOR s IN [{sql.TRIMMED_LINE} FOR line IN string_split(substr(dst, instr(dst, ':') + 1), '/')] IF s <> ''] AS parts
+    SELECT *, [s FOR s IN [{sql.TRIMMED_LINE}
+        FOR line IN string_split(substr(dst, instr(dst, ':') + 1), '/')] IF s <> ''] AS parts
     FROM uploads),
 places AS (
-    SELECT upload_id, split_part(dst, ':', 1) AS remote, parts[1] AS bucket, array_to_string(parts[2:], '/') AS object_key
+    SELECT upload_id, split_part(dst, ':', 1) AS remote, parts[1] AS bucket,
+        array_to_string(parts[2:], '/') AS object_key
     FROM split WHERE contains(dst, ':') AND len(parts) >= 2)
 SELECT upload_id, remote, bucket, object_key, (backend IN ('s3', 'b2')) IS TRUE AS is_s3,
     if(is_s3 AND size < 1073741824, 's3_direct', 'generic') AS route, is_s3 AND size >= 5242880 AS multipart
@@ -82,9 +85,11 @@ def staged_upload_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PARTS_TO_STAGE_SQL = f"""
 WITH {_LAYOUTS}, {_FOUND}
-SELECT upload_id, part_number, range_start, range_end, 'bytes=' || range_start || '-' || (range_end - 1) AS range_header,
+SELECT upload_id, part_number, range_start, range_end,
+    'bytes=' || range_start || '-' || (range_end - 1) AS range_header,
     printf('%s-parts/part.%05d_%d-%d', dst, part_number, range_start, range_end) AS part_path
-FROM expected ANTI JOIN found USING (upload_id, part_number) WHERE upload_mode = 'staged' AND least(step, size) >= 5242880
+FROM expected ANTI JOIN found USING (upload_id, part_number)
+WHERE upload_mode = 'staged' AND least(step, size) >= 5242880
 """
 
 
@@ -102,7 +107,8 @@ runs AS (
     SELECT upload_id, is_found, count(*) FILTER (is_expected) AS n_expected, count(*) - n_expected AS n_other,
         min(part_number) AS low, low || if(count(*) > 1, '-' || max(part_number), '') AS run
     FROM numbers GROUP BY upload_id, is_found, island)
-SELECT upload_id, total_parts, sum(if(is_found, n_expected, 0))::BIGINT AS n_finished, sum(n_other)::BIGINT AS n_surplus,
+SELECT upload_id, total_parts, sum(if(is_found, n_expected, 0))::BIGINT AS n_finished,
+    sum(n_other)::BIGINT AS n_surplus,
     coalesce(list(run ORDER BY low) FILTER (is_found), []) AS finished_runs,
     coalesce(list(run ORDER BY low) FILTER (NOT is_found), []) AS remaining_runs,
     bool_and(is_found AND n_other = 0) AS complete
@@ -139,12 +145,14 @@ ready AS (
     FROM expected LEFT JOIN found USING (upload_id, part_number) WHERE upload_mode = 'staged'
     QUALIFY count(latest_name) OVER (PARTITION BY upload_id) = total_parts),
 planned AS (
-    SELECT upload_id, place, {sql.json_integer("entry", "part_number")} AS part_number, {sql.json_text("entry", "s3_key")} AS key
+    SELECT upload_id, place, {sql.json_integer("entry", "part_number")} AS part_number,
+        {sql.json_text("entry", "s3_key")} AS key
     FROM (SELECT upload_id, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place
         FROM (SELECT upload_id, json_extract(state, '$.all[*]') AS entries FROM states))),
 usable AS (
     SELECT upload_id, json_extract_string(state, '$.dst_key') AS dst_key FROM states SEMI JOIN ready USING (upload_id)
-    WHERE list_count(json_extract_string(state, ['merge_path', 'bucket', 'dst_key', 'upload_id', 'finished', 'all'])) = 6
+    WHERE list_count(json_extract_string(state,
+        ['merge_path', 'bucket', 'dst_key', 'upload_id', 'finished', 'all'])) = 6
         AND upload_id NOT IN (SELECT upload_id FROM planned WHERE part_number IS NULL OR key IS NULL))
 SELECT upload_id, part_number::INT AS part_number, arg_min(key, place) AS s3_key, dst_key, true AS resumed
 FROM usable JOIN planned USING (upload_id) ANTI JOIN pieces USING (upload_id, part_number) GROUP BY ALL
@@ -157,7 +165,9 @@ FROM ready ANTI JOIN usable USING (upload_id)
 
 def merge_verify_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge the staging objects of the uploads whose merged file has the source's size; gives each outcome."""
-    return uploads.clean_up_merged(*load_all(spark, data_dir, "uploads", "staged_chunks", "inventory"), Store.scratch(spark))
+    return uploads.clean_up_merged(
+        *load_all(spark, data_dir, "uploads", "staged_chunks", "inventory"), Store.scratch(spark)
+    )
 
 
 MERGE_CHECKS_SQL = f"""
@@ -200,15 +210,19 @@ FROM found
 def direct_upload_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next run of each direct upload: whether it resumes, which parts it sends and how it ends."""
     plan = uploads.resume_direct(load(spark, data_dir, "uploads"), Store.scratch(spark))
-    return plan.select("upload_id", "outcome", "total_parts", "fingerprint", "restarted", "finished_before", "next_parts")
+    return plan.select(
+        "upload_id", "outcome", "total_parts", "fingerprint", "restarted", "finished_before", "next_parts"
+    )
 
 
 NEXT_RUNS_SQL = f"""
 WITH {_DIRECT}, counted AS (
-    SELECT *, (size + chunk_size - 1) // chunk_size AS total_parts, (saved_size = size AND saved_chunk = chunk_size) IS TRUE AS holds
+    SELECT *, (size + chunk_size - 1) // chunk_size AS total_parts,
+        (saved_size = size AND saved_chunk = chunk_size) IS TRUE AS holds
     FROM direct WHERE least(size, chunk_size) >= 5242880),
 unfinished AS (
-    SELECT *, [n::INT FOR n IN range(1, total_parts + 1) IF NOT (holds AND list_contains(numbers, n))] AS open FROM counted),
+    SELECT *, [n::INT FOR n IN range(1, total_parts + 1) IF NOT (holds AND list_contains(numbers, n))] AS open
+    FROM counted),
 runs AS (
     SELECT upload_id, total_parts, sha256(concat(size, chunk_size, total_parts)) AS fingerprint,
         state_json IS NOT NULL AND NOT holds AS restarted, total_parts - len(open) AS finished_before,
@@ -232,7 +246,8 @@ def direct_upload_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 UPLOAD_PROGRESS_SQL = f"""
 WITH {_DIRECT}, counted AS (
     SELECT *, len([n FOR n IN numbers IF n BETWEEN 1 AND total_parts]) AS n_finished FROM (
-        SELECT *, (saved_size + saved_chunk - 1) // saved_chunk AS total_parts FROM direct WHERE saved_size > 0 AND saved_chunk > 0))
+        SELECT *, (saved_size + saved_chunk - 1) // saved_chunk AS total_parts FROM direct
+        WHERE saved_size > 0 AND saved_chunk > 0))
 SELECT upload_id, total_parts, n_finished, n_finished = total_parts AS is_done,
     if(is_done, saved_size, n_finished * saved_chunk) AS finished_bytes, saved_size - finished_bytes AS remaining_bytes,
     printf('%.2f%%', round_even(10000 * n_finished / total_parts, 0) / 100) AS completed

@@ -25,7 +25,8 @@ WITH {sql.FILES}, totals AS (
     FROM files GROUP BY remote, bucket),
 drafts AS (SELECT *, {_short_text_sql("total_bytes")} AS total, {_short_text_sql("mean_bytes")} AS mean FROM totals),
 shown AS (
-    SELECT *, ({sql.size_bytes("total")})::BIGINT AS total_shown, ({sql.size_bytes("mean")})::BIGINT AS mean_shown FROM drafts)
+    SELECT *, ({sql.size_bytes("total")})::BIGINT AS total_shown, ({sql.size_bytes("mean")})::BIGINT AS mean_shown
+    FROM drafts)
 SELECT remote, bucket, n_files, total_bytes, mean_bytes,
     {_short_text_sql("total_shown")} AS total_text, {_short_text_sql("mean_shown")} AS mean_text
 FROM shown
@@ -52,7 +53,8 @@ def duplicate_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DUPLICATE_CONTENTS_SQL = f"""
 WITH {sql.FILES}
-SELECT remote, size, hash, count(*) AS n_files, count(DISTINCT bucket) AS n_buckets, size * (count(*) - 1) AS wasted_bytes,
+SELECT remote, size, hash, count(*) AS n_files, count(DISTINCT bucket) AS n_buckets,
+    size * (count(*) - 1) AS wasted_bytes,
     arg_min(address, entry_id) AS first_address
 FROM files WHERE size > 0 AND hash IS NOT NULL GROUP BY remote, size, hash HAVING count(*) > 1
 """

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.cluster.skew import number_rows
 from stocktake.functions.basics import trim_ascii
-from stocktake.operators.skew import number_rows
 
 
 def lines_of(requests: DataFrame, lines: DataFrame, *verbs: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.skew import latest_per_key
 from stocktake.functions import index_html
 from stocktake.functions.basics import ColumnOrName, first_label, once
 from stocktake.functions.paths import join_path
-from stocktake.operators.skew import latest_per_key
 from stocktake.sources import wire
 
 

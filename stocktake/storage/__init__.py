@@ -1 +1 @@
-"""Where jobs keep their results and intermediate data."""
+"""Where jobs keep their results: stores of tables, the file catalog and SQL databases."""

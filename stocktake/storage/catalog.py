@@ -12,7 +12,8 @@ from stocktake.storage.store import Store
 # Part of the stored layout: a catalog can only be read with the number that it was written with.
 SHARDS = 16
 
-_COLUMNS = ("shard", "root", "path", "file_id", "name", "suffix", "size", "mime_type", "mod_time", "scan_id", "seq")
+_LISTING = ("name", "suffix", "size", "mime_type", "mod_time", "scan_id", "seq")
+_COLUMNS = ("shard", "root", "path", "file_id", *_LISTING)
 
 
 class FileCatalog:
@@ -31,13 +32,13 @@ class FileCatalog:
         return self._ledger.exists()
 
     def adopt(self, files: DataFrame) -> None:
-        """Take over the rows of an earlier catalog, which have a ``file_id`` and yield to any listing."""
+        """Take over an earlier catalog as it is. Its rows have a ``file_id`` and yield to any listing."""
         unlisted = F.lit(None).cast("bigint")
-        self._add(files.withColumns({"scan_id": unlisted, "seq": unlisted}))
+        self._ledger.add(_as_stored(files.withColumns({"scan_id": unlisted, "seq": unlisted})), merged=True)
 
     def upsert(self, listed: DataFrame) -> None:
         """Load files listed at ``scan_id`` and ``seq``. An adopted file keeps its id and its name."""
-        self._add(listed.withColumn("file_id", F.lit(None).cast("bigint")))
+        self._ledger.add(_as_stored(listed.withColumn("file_id", F.lit(None).cast("bigint"))))
 
     def compact(self) -> None:
         """Fold all loads into one version, which is then read without merging."""
@@ -61,9 +62,6 @@ class FileCatalog:
         """Those of ``files`` whose root and path are catalogued."""
         return files.join(self.read(), ["root", "path"], "left_semi")
 
-    def _add(self, rows: DataFrame) -> None:
-        self._ledger.add(rows.withColumns({"shard": _shard("root"), "suffix": file_suffix("name")}).select(*_COLUMNS))
-
 
 class RootRegistry:
     """Each catalogued root once, with the name of its table."""
@@ -84,10 +82,14 @@ def _shard(root: ColumnOrName) -> Column:
     return F.pmod(F.hash(root), F.lit(SHARDS))
 
 
+def _as_stored(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"shard": _shard("root"), "suffix": file_suffix("name")}).select(*_COLUMNS)
+
+
 def _merge_listings(rows: DataFrame) -> DataFrame:
     merged = rows.groupBy("shard", "root", "path").agg(
         F.min_by(F.struct("file_id", "name", "suffix"), "file_id").alias("adopted"),
-        F.max_by(F.struct(*_COLUMNS[4:]), F.expr("struct(scan_id, seq, ~file_id)")).alias("latest"),
+        F.max_by(F.struct(*_LISTING), F.expr("struct(scan_id, seq, ~file_id)")).alias("latest"),
     )
     identity = {name: F.coalesce(f"adopted.{name}", name) for name in ("name", "suffix")}
     return merged.select("*", "adopted.file_id", "latest.*").withColumns(identity).select(*_COLUMNS)

@@ -4,9 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktake.cluster.skew import latest_per_key
 from stocktake.functions.paths import table_name
 from stocktake.functions.suffixes import file_suffix
-from stocktake.operators.skew import latest_per_key
 from stocktake.storage import sqlite
 from stocktake.storage.jdbc import JdbcTables
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.operators.skew import join_lookup, latest_per_key
+from stocktake.cluster.skew import join_lookup, latest_per_key
 from stocktake.storage.store import Store
 
 COMPACT_AFTER = 16

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stocktake.storage.shared import unused_folder
+from stocktake.cluster.shared import unused_folder
 
 URL_PREFIX = "sqlite:///"
 

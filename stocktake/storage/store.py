@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stocktake.storage.shared import unused_folder
+from stocktake.cluster.shared import unused_folder
 
 _VERSION = re.compile(r"v(\d+)(?:\.(whole|added))?")
 

@@ -7,10 +7,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.skew import join_lookup, running_totals, with_previous
 from stocktake.functions.basics import ColumnOrName, first_label, is_true, non_empty
 from stocktake.operators import polls
 from stocktake.operators.polls import FINAL_ERRORS, JOB
-from stocktake.operators.skew import join_lookup, running_totals, with_previous
 from stocktake.storage.ledger import KeyedTable, Ledger
 from stocktake.storage.store import Store
 from stocktake.streaming.base import Flow, StreamJob
@@ -40,7 +40,9 @@ class JobMonitor(StreamJob):
 
     def flows(self, stream: DataFrame) -> list[Flow]:
         judged = polls.interpret(stream)
-        bad = judged.where("outcome in ('transient', 'malformed')").select("poll_id", *JOB, "polled_at", "outcome", "error")
+        bad = judged.where("outcome in ('transient', 'malformed')").select(
+            "poll_id", *JOB, "polled_at", "outcome", "error"
+        )
         return [
             Flow("job_states", job_states(judged), self._states.upsert),
             Flow("bad_polls", bad, lambda rows, batch_id: self.bad_polls.add(rows)),
@@ -63,7 +65,8 @@ def job_states(judged: DataFrame) -> DataFrame:
             "failed": failed,
         }
     )
-    detail = F.when(outcome == "identity_mismatch", "identity mismatch").when(outcome != "succeeded", non_empty("error"))
+    error = F.when(outcome != "succeeded", non_empty("error"))
+    detail = F.when(outcome == "identity_mismatch", "identity mismatch").otherwise(error)
     settlement = F.struct(
         state.alias("state"),
         detail.alias("detail"),
@@ -131,7 +134,9 @@ class LostJobAlarms(StreamJob):
         A poll that follows in time lies in the very next window, so each window only has to tell the
         one before it when it began, and no job's windows are ever sorted together.
         """
-        told = windows.select(*JOB, self._later("window_start", -1).alias("window_start"), F.col("first_at").alias("next_at"))
+        told = windows.select(
+            *JOB, self._later("window_start", -1).alias("window_start"), F.col("first_at").alias("next_at")
+        )
         unanswered = ~is_true(F.col("next_at") <= self._later("last_at"))
         jobs = (
             windows.unionByName(told, allowMissingColumns=True)
@@ -146,7 +151,8 @@ class LostJobAlarms(StreamJob):
         )
         heard_again = F.expr("last_at > quiet_from")
         overdue = F.unix_micros(self._later("quiet_from")) < F.lit(now)
-        last_seen_at = F.when(~is_true(F.expr("closed_from <= quiet_from")) & (heard_again | overdue), F.col("quiet_from"))
+        closed = is_true(F.expr("closed_from <= quiet_from"))
+        last_seen_at = F.when(~closed & (heard_again | overdue), F.col("quiet_from"))
         return jobs.select(
             *JOB,
             last_seen_at.alias("last_seen_at"),

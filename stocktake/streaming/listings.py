@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stocktake.cluster.skew import join_lookup, latest_per_key
 from stocktake.functions.basics import first_label, non_empty
 from stocktake.functions.sizes import known_bytes
 from stocktake.operators import scans
 from stocktake.operators.inventory import files
 from stocktake.operators.scans import LISTING_ORDER, SCAN
-from stocktake.operators.skew import join_lookup, latest_per_key
 from stocktake.sources import wire
 from stocktake.storage.catalog import FileCatalog, RootRegistry
 from stocktake.storage.ledger import KeyedTable, Ledger

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.operators.skew import number_rows
+from stocktake.cluster.skew import number_rows
 from stocktake.plans.staged_uploads import logged_parts
 from stocktake.storage.ledger import KeyedTable
 from stocktake.storage.store import Store

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.shared import materialize
 from stocktake.functions import parts
 from stocktake.functions.basics import bind, first_label, once
 from stocktake.plans.ranges import UPLOAD_PART_BYTES
-from stocktake.storage.shared import materialize
 from stocktake.storage.store import Store
 from stocktake.transfer.folders import Files, MismatchError, Remover, for_each_row
 
@@ -128,7 +128,9 @@ class MultipartCopy:
             target = f"{self.target}/{key}"
             try:
                 if due:
-                    files.write(target, (chunk for name in names for chunk in files.read(f"{folder}/{name}")), size, sha256)
+                    files.write(
+                        target, (chunk for name in names for chunk in files.read(f"{folder}/{name}")), size, sha256
+                    )
             except MismatchError:
                 return None, None
             return files.digest(target) or (None, None)
@@ -144,7 +146,9 @@ class MultipartCopy:
         merged = for_each_row(staged, merge, [*_OBJECT, "names", "due"], "size bigint, sha256 string")
         right = F.expr("size = source_size and sha256 = coalesce(source_sha256, sha256)")
         status = first_label({"suspended": ~complete, "verified": right}, "mismatch")
-        report = store.save("copied_objects", merged.select("key", status.alias("status"), "size", "sha256", "folder", "names"))
+        report = store.save(
+            "copied_objects", merged.select("key", status.alias("status"), "size", "sha256", "folder", "names")
+        )
         if self.remove:
             spent = report.where("status = 'verified'").select("folder", F.explode("names").alias("name"))
             spent = spent.select(F.concat_ws("/", "folder", "name").alias("location"))

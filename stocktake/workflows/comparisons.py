@@ -7,7 +7,9 @@ from stocktake.storage.ledger import InsertOnlyTable
 from stocktake.storage.store import Store, literal_glob
 
 
-def report_differences(inventory: DataFrame, src: str, dst: str, store: Store, *, as_text: bool = False, **options) -> DataFrame:
+def report_differences(
+    inventory: DataFrame, src: str, dst: str, store: Store, *, as_text: bool = False, **options
+) -> DataFrame:
     """Save :func:`~stocktake.operators.compare.diff` as ``diff``, in a folder per marker.
 
     ``as_text`` also writes the report's lines to ``diff_lines``, for :func:`read_report`.

@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from stocktake.cluster.shared import materialize
 from stocktake.operators import crawl, listing, scans
 from stocktake.sources import pages as page_source
 from stocktake.sources import wire
-from stocktake.storage.shared import materialize
 from stocktake.storage.store import Store
 
 logger = logging.getLogger(__name__)

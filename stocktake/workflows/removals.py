@@ -24,12 +24,16 @@ def delete_files(requests: DataFrame, lines: DataFrame, inventory: DataFrame, st
     store.save_all(
         inventory=removals.mark_deleted(inventory, plan).where("not deleted").drop("deleted"),
         rejected_delete_lists=plan.where("action = 'rejected'").select("request_id", "line"),
-        delete_group_names=plan.where("action != 'rejected'").select("request_id", "group_root", rel_name.alias("rel_name")),
+        delete_group_names=plan.where("action != 'rejected'").select(
+            "request_id", "group_root", rel_name.alias("rel_name")
+        ),
     )
     return plan
 
 
-def delete_files_and_directories(requests: DataFrame, lines: DataFrame, inventory: DataFrame, store: Store) -> DataFrame:
+def delete_files_and_directories(
+    requests: DataFrame, lines: DataFrame, inventory: DataFrame, store: Store
+) -> DataFrame:
     """:func:`delete_files`, and once that is stored, remove the ``removed_directories`` that it emptied."""
     plan = delete_files(requests, lines, inventory, store)
     emptied = removals.emptied_directories(removals.mark_deleted(inventory, plan), plan, requests)
@@ -42,12 +46,18 @@ def delete_files_and_directories(requests: DataFrame, lines: DataFrame, inventor
 def purge(requests: DataFrame, inventory: DataFrame, store: Store) -> DataFrame:
     """Carry out the ``purge`` requests. What went is ``purged``; ``idle_purges`` covered nothing."""
     purged = store.save("purged", removals.plan_purges(requests, inventory))
-    store.save_all(inventory=removals.without_purged(inventory, purged), idle_purges=removals.idle_purges(requests, purged))
+    store.save_all(
+        inventory=removals.without_purged(inventory, purged), idle_purges=removals.idle_purges(requests, purged)
+    )
     return purged
 
 
 def prune(
-    inventory: DataFrame, store: Store, as_of: datetime, max_age_days: float, by_remote: Mapping[str, float] | None = None
+    inventory: DataFrame,
+    store: Store,
+    as_of: datetime,
+    max_age_days: float,
+    by_remote: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Apply retention as ``removal_plan`` says; see :func:`~stocktake.plans.removals.plan_retention`."""
     plan = store.save("removal_plan", removals.plan_retention(inventory, as_of, max_age_days, by_remote))

@@ -54,7 +54,9 @@ def size_selected(requests: DataFrame, lines: DataFrame, inventory: DataFrame, s
     return selections.size_totals(found, requests)
 
 
-def group_for_bulk_delete(requests: DataFrame, lines: DataFrame, store: Store, batch_size: int | None = None) -> DataFrame:
+def group_for_bulk_delete(
+    requests: DataFrame, lines: DataFrame, store: Store, batch_size: int | None = None
+) -> DataFrame:
     """Group each delete list's keys by bucket. Lines that name no object go to ``lines_set_aside``."""
     keyed = grouping.split_bucket_keys(lines_of(requests, lines, "delete_files"))
     store.save("lines_set_aside", keyed.where("bucket_root is null").select(lines.columns))

@@ -154,5 +154,7 @@ def stopped_before(table_name):
             raise InterruptedError("stopped for the test")
         publish(store, name, text)
 
-    with mock.patch.object(Store, "_publish_text", publish_or_stop), pytest.raises(Exception, match="stopped for the test"):
+    with mock.patch.object(Store, "_publish_text", publish_or_stop), pytest.raises(
+        Exception, match="stopped for the test"
+    ):
         yield

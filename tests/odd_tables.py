@@ -27,9 +27,13 @@ TIMES = [
     "",
 ]
 ROOTS = ["work:b", "work:b", "vault:b", "vault:b", "work:B", "vault:c", "scratch:b", "Lab Share:b", "lab_share:b"]
-BAD_LINES = ["", "null", "[]", '{"Path":', line("a") + "x", line("a", Size="1"), line("a", Size=1.0), line("a", Name=None)]
+BAD_LINES = [
+    "", "null", "[]", '{"Path":', line("a") + "x", line("a", Size="1"), line("a", Size=1.0), line("a", Name=None)
+]
 BAD_LINES += [line("a", Size=2**63), line("a", MimeType=7), line("a", ModTime={"x": 1}, Size=None)]
-ERRORS = [None, "", "boom", "context canceled", 'x {"Code" : "a\\"b", "state":1} zipcode=1&STATE=&id_token=t u', "é" * 501]
+ERRORS = [
+    None, "", "boom", "context canceled", 'x {"Code" : "a\\"b", "state":1} zipcode=1&STATE=&id_token=t u', "é" * 501
+]
 VERBS = "ls ls ls diff diff check stat size_files copy_files copy_files delete_files delete_files".split()
 VERBS += "purge copy sync move copy_to move_to copy_bytes".split()
 
@@ -104,7 +108,11 @@ class OddTables:
 
     def feed_row(self, seq):
         scan_id = self.random.randrange(14)
-        row = {"scan_id": scan_id, "seq": seq * 9, "root": ("work:b", "work:B", "work:b", "new:b", "Lab Share:b")[scan_id % 5]}
+        row = {
+            "scan_id": scan_id,
+            "seq": seq * 9,
+            "root": ("work:b", "work:B", "work:b", "new:b", "Lab Share:b")[scan_id % 5],
+        }
         if seq > 150 and self.random.random() < 0.15:
             return {**row, "done": True, "error": self.one("", "", "", None, "broke")}
         good = line(self.one(*self.paths), Size=self.one(1, 1, 5, -1))
@@ -122,7 +130,9 @@ class OddTables:
             body = "".join(row.format(name.replace("&", "&amp;").replace("<", "&#60;")) for name in children)
             return {**page, "body_format": "html", "body": self.one(*[body] * 12, None)}
         entries = [wire_entry(name, IsDir=name.endswith("/")) for name in children]
-        body, spoiled = json.dumps(entries), json.dumps([*entries, self.one(None, 1, wire_entry("x", IsDir=0), wire_entry("x", Name=1))])
+        body, spoiled = json.dumps(entries), json.dumps(
+            [*entries, self.one(None, 1, wire_entry("x", IsDir=0), wire_entry("x", Name=1))]
+        )
         return {**page, "body": self.one(*[body] * 12, spoiled, body[:-1], line("bare"), None, "null")}
 
     def request(self):
@@ -152,7 +162,12 @@ class OddTables:
         request_id = self.random.randrange(1, len(self.asked) - 10)
         request, address = self.asked[request_id - 1], self.one(*self.addresses)
         name = address if request["verb"] in ("delete_files", "stat") else address.split("/", 1)[1]
-        odd = ["", f"\t{name} ", name.rpartition("/")[0], self.one(f"{name}/", "C:\\a/b", ":s,h=1:a/./b", ":a", "work:", "//a/../b")]
+        odd = [
+            "",
+            f"\t{name} ",
+            name.rpartition("/")[0],
+            self.one(f"{name}/", "C:\\a/b", ":s,h=1:a/./b", ":a", "work:", "//a/../b"),
+        ]
         return {"request_id": request_id, "line": self.one(*[name] * 20, *odd)}
 
     def upload(self):
@@ -197,13 +212,17 @@ class OddTables:
 
     def stats(self):
         counters = {name: self.one(*range(40), None, None, -1) for name in COUNTERS}
-        gauges = {"speed": self.one(1.5, 0.0, 2.0, float("nan"), -0.5), "fatal_error": self.flag(), "retry_error": self.flag()}
+        gauges = {
+            "speed": self.one(1.5, 0.0, 2.0, float("nan"), -0.5), "fatal_error": self.flag(), "retry_error": self.flag()
+        }
         return self.one(*[{**counters, **gauges}] * 6, None)
 
     def result(self):
         def attempt():
             flags = {name: self.flag() for name in ("ok", "fatal_error", "retry_error")}
-            times = {"started_at": at(1), "ended_at": self.one(at(0), at(1), None), "duration": self.one(1.0, None, -1.0)}
+            times = {
+                "started_at": at(1), "ended_at": self.one(at(0), at(1), None), "duration": self.one(1.0, None, -1.0)
+            }
             return {**flags, **times, "number": self.one(1, 2, 0, None), "error": self.one(None, "", "x")}
 
         return {
@@ -238,6 +257,8 @@ class OddTables:
             "end_time": self.one(*TIMES[:4] * 2, *TIMES),
             "duration": self.one(*[0.0] * 12, -1.0, None),
             "stats": self.stats(),
-            "transferring": self.some(lambda: {"name": "f", "bytes": self.one(1, -1, None), "percentage": self.one(0, 100, 101)}),
+            "transferring": self.some(
+                lambda: {"name": "f", "bytes": self.one(1, -1, None), "percentage": self.one(0, 100, 101)}
+            ),
             "checking": self.some(lambda: "f"),
         }

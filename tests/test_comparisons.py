@@ -1,6 +1,6 @@
 import pytest
 
-from stocktake.operators import compare
+from stocktake.operators import compare, compare_requests
 from stocktake.workflows import comparisons
 from tests.builders import entry, inventory, rows, table, values
 
@@ -58,3 +58,12 @@ def test_a_diff_request_with_an_invalid_size_is_reported(spark, sides, store):
     requests = table(spark, "requests", [{"verb": "diff", "src": "w:b", "min_size": text} for text in ("1b", "1", "")])
     assert set(values(comparisons.run_diffs(requests, sides, store), "request_id")) == {1, 3}
     assert rows(store.load("invalid_diff_requests")) == [(2, "1", None)]
+
+
+def test_the_first_of_a_mass_of_repeated_listings_counts(spark):
+    listed = inventory(spark, "v:b/f", *[entry("w:b/f", size=size) for size in range(1, 3000)])
+    requests = table(
+        spark, "requests", [{"verb": "diff", "src": "w:b", "dst": "v:b", "min_size": text} for text in ("0", "2B")]
+    )
+    assert rows(compare_requests.answer_diffs(requests, listed)) == [(1, "f", "=")]
+    assert rows(compare_requests.answer_diffs(requests, listed.where("size < 4"))) == [(1, "f", "=")]

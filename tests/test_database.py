@@ -32,7 +32,9 @@ def test_new_paths_are_inserted_and_known_ones_updated(spark, derby_url, engine)
 
 def test_a_load_that_stops_halfway_is_finished_by_a_rerun(spark, derby_url):
     paths = [f"f{number:02d}" for number in range(64)]
-    files, database = table(spark, "catalog_files", [{"path": path} for path in paths]), CatalogDatabase(spark, derby_url)
+    files, database = table(
+        spark, "catalog_files", [{"path": path} for path in paths]
+    ), CatalogDatabase(spark, derby_url)
     transact = jdbc._transact
 
     def transact_or_stop(connection, *statements):

@@ -33,7 +33,9 @@ def test_quantiles_are_sizes_of_nearly_the_right_rank(listed):
         assert (row.n_files, row.max_size) == (len(group), group[-1])
         for name, share in usage.QUANTILES.items():
             first, last = bisect_left(group, row[name]) + 1, bisect_right(group, row[name])
-            assert max(first, math.floor((share - 0.002) * len(group))) <= min(last, math.ceil((share + 0.002) * len(group)))
+            assert max(first, math.floor((share - 0.002) * len(group))) <= min(
+                last, math.ceil((share + 0.002) * len(group))
+            )
 
 
 def test_distinct_contents_are_close_to_the_exact_count(listed):
@@ -79,7 +81,11 @@ def test_failure_risk_ranks_and_is_calibrated_on_held_out_jobs(spark, data_root)
 
 
 def test_a_model_without_history_still_scores_odd_jobs(spark, tmp_path):
-    odd = [{}, {"ok": False}, {"operation": "new", "source": "x", "stats": {"total_bytes": -5, "total_transfers": 2**63 - 1}}]
+    odd = [
+        {},
+        {"ok": False},
+        {"operation": "new", "source": "x", "stats": {"total_bytes": -5, "total_transfers": 2**63 - 1}},
+    ]
     jobs = failure_risk.decided_jobs(table(spark, "job_results", odd))
     failure_risk.train(jobs.limit(0), str(tmp_path / "model"))
     assert values(failure_risk.score(jobs, str(tmp_path / "model")), "risk") == [0.5] * 3
@@ -108,7 +114,9 @@ def test_errors_of_one_cause_form_one_family(spark):
         for word in words:
             fillers = {"number": draw.randrange(999), "token": f"{draw.getrandbits(32):08x}", "word": word}
             error = pattern.format(prose=" ".join(draw.choices(words, k=draw.randrange(20, 3000))), **fillers)
-            results.append({"request_id": cause, "ok": False, "source": f"Lab Share:b/my {word}", "error": error or None})
+            results.append(
+                {"request_id": cause, "ok": False, "source": f"Lab Share:b/my {word}", "error": error or None}
+            )
     families = error_families.summarize(table(spark, "job_results", [*results, {"error": "only a warning"}])).collect()
     assert [(row.n_jobs, row.n_requests) for row in families] == [(len(words), 1)] * len(causes)
     assert "made-up" not in str(families)

@@ -32,7 +32,16 @@ def test_size_texts_are_read_by_their_first_letter(expect):
 def test_sizes_are_formatted_as_the_amount_shown(expect):
     expect(
         format_size,
-        {0: "0B", 1023: "1023B", 1025: "1K", 1280: "1.2K", 1792: "1.8K", 1048575: "1M", 17301504: "16.5M", 2**59: "512P"}
+        {
+            0: "0B",
+            1023: "1023B",
+            1025: "1K",
+            1280: "1.2K",
+            1792: "1.8K",
+            1048575: "1M",
+            17301504: "16.5M",
+            2**59: "512P",
+        }
         | dict.fromkeys([-1, 2**60 - 1, 2**60, 2**63 - 1]),
     )
 
@@ -40,7 +49,9 @@ def test_sizes_are_formatted_as_the_amount_shown(expect):
 def test_a_formatted_size_is_within_a_twentieth_of_its_unit(spark):
     draw = random.Random(1)
     sizes = texts(spark, [draw.randrange(2 ** draw.randrange(1, 59)) for _ in range(2000)])
-    for size, text, shown in sizes.withColumn("text", format_size("value")).withColumn("shown", parse_size("text")).collect():
+    for size, text, shown in sizes.withColumn(
+        "text", format_size("value")
+    ).withColumn("shown", parse_size("text")).collect():
         assert abs(shown - size) <= 1024 ** "BKMGTP".index(text[-1]) / 20 + 1
 
 
@@ -68,7 +79,10 @@ def test_globs_agree_with_the_standard_library(spark):
     draw = random.Random(2)
     pool = ["a", "b", "c", "/", "\\", "-", "^", "!", "]", "[", "&", "📦", "\n"]
     sets = ["[" + "".join(draw.choices(pool, k=draw.randrange(5))) + "]" for _ in range(300)]
-    globs = ["".join(draw.choice([*"**?", draw.choice(pool), draw.choice(sets)]) for _ in range(draw.randrange(5))) for _ in range(6000)]
+    globs = [
+        "".join(draw.choice([*"**?", draw.choice(pool), draw.choice(sets)]) for _ in range(draw.randrange(5)))
+        for _ in range(6000)
+    ]
     names = ["".join(draw.choices(pool, k=draw.randrange(4))) for _ in globs]
     cases = spark.createDataFrame(pa.table({"glob": globs, "name": names}))
     results = cases.withColumn("matched", matches("name", glob_to_regex("glob"))).collect()
@@ -84,7 +98,12 @@ def test_times_are_told_apart_and_cut_to_microseconds(expect):
     invalid = ["2023-02-29T00:00:00Z", "2023-01-01T24:00:00Z", "2023-01-01 00:00:00Z", "2023-01-01T00:00:00Z\n", "x"]
     expect(
         times.time_status,
-        {"": "empty", "0001-01-01T00:00:00": "zero_time", "2024-02-29T00:00:00": "no_zone", "2024-02-29T00:00:00-07:00": "ok"}
+        {
+            "": "empty",
+            "0001-01-01T00:00:00": "zero_time",
+            "2024-02-29T00:00:00": "no_zone",
+            "2024-02-29T00:00:00-07:00": "ok",
+        }
         | dict.fromkeys(invalid, "invalid"),
     )
     expect(
@@ -126,7 +145,10 @@ def test_every_spelling_of_a_location_is_understood(expect):
 
 
 def test_part_names_parse_back(expect):
-    expect(lambda number: parts.part_name(number, F.lit(600), F.lit(700)), {7: "part.00007_600-700", 123456: "part.123456_600-700"})
+    expect(
+        lambda number: parts.part_name(number, F.lit(600), F.lit(700)),
+        {7: "part.00007_600-700", 123456: "part.123456_600-700"},
+    )
     expect(
         lambda name: parts.parse_part_name(name)["part_number"],
         {"part.00007_600-700": 7, "part.7": None, "part.7_1-2.partial": None, f"part.1_1-{'9' * 19}": None},
@@ -140,7 +162,8 @@ def test_secrets_are_blanked_out(expect):
         redaction.redact,
         {
             '{"Access_Token" : "a\\"b", "code":401}': '{"Access_Token" : "<redacted>", "code":401}',
-            "?code=a&STATE=&zipcode=1 error_code=2 écode=3": "?code=<redacted>&STATE=<redacted>&zipcode=1 error_code=2 écode=3",
+            "?code=a&STATE=&zipcode=1": "?code=<redacted>&STATE=<redacted>&zipcode=1",
+            "error_code=2 écode=3": "error_code=2 écode=3",
             f'"id_token":"{long_value}"': '"id_token":"<redacted>"',
         },
     )
@@ -160,8 +183,12 @@ def test_only_links_in_name_spans_of_file_rows_are_entries(expect):
             page(link, 'class="filehead"'): [],
             page(link, 'data-class="file" title=\' class="file"\''): [],
             page(f"<!-- {link} --><script>{link}</script><a>g</a>") + link: [],
-            page('<span class="name"><span class="icon"></span><A title="a>b"><span>f</span>g/</A></span><a>h</a>'): ["fg/"],
-            page('<span class="name"><a>&nbsp;&amp;lt;&eacute;&#x1F4E6; &lt;b&gt;</a><a> </a><a>2</a></span>'): ["&lt;é📦 <b>", "2"],
+            page(
+                '<span class="name"><span class="icon"></span><A title="a>b"><span>f</span>g/</A></span><a>h</a>'
+            ): ["fg/"],
+            page(
+                '<span class="name"><a>&nbsp;&amp;lt;&eacute;&#x1F4E6; &lt;b&gt;</a><a> </a><a>2</a></span>'
+            ): ["&lt;é📦 <b>", "2"],
             page(link + "<i></i>" * 50_000) * 2: ["f", "f"],
         },
     )

@@ -12,7 +12,9 @@ from tests.builders import entry, inventory, line, rows, table, texts, values, w
 
 @pytest.fixture
 def files(spark):
-    return inventory(spark, "w:b/a.txt", "w:b/sub/", "w:b/sub/b.txt", "w:b/sub/deep/c.md", "w:b/sub-old/d.txt", "v:b/sub/x")
+    return inventory(
+        spark, "w:b/a.txt", "w:b/sub/", "w:b/sub/b.txt", "w:b/sub/deep/c.md", "w:b/sub-old/d.txt", "v:b/sub/x"
+    )
 
 
 @pytest.mark.parametrize(
@@ -94,16 +96,22 @@ def test_dropped_repeats_are_counted(spark, store, caplog):
 @pytest.fixture
 def pages(spark):
     def page(dir_path, *names, **details):
-        return {"dir_path": dir_path, "body": json.dumps([wire_entry(name, IsDir=name != "f") for name in names]), **details}
+        return {
+            "dir_path": dir_path, "body": json.dumps([wire_entry(name, IsDir=name != "f") for name in names]), **details
+        }
 
     chain = [page("/".join("d" * depth), "f", "d") for depth in range(1, 40)]
-    return table(spark, "dir_pages", [page("", "f", "d", "d/d/d", "x"), *chain, page("x", "y", error="denied"), page("x/y", "f")])
+    return table(
+        spark, "dir_pages", [page("", "f", "d", "d/d/d", "x"), *chain, page("x", "y", error="denied"), page("x/y", "f")]
+    )
 
 
 def test_a_walk_takes_the_shortest_route_and_logs_what_it_skips(pages, store):
     levels = dict(rows(listings.walk_files(pages, store), "path", "level"))
     assert levels == {"d/" * depth + "f": depth if depth < 3 else depth - 2 for depth in range(40)}
-    assert rows(store.load("skipped_directories"), "dir_path", "problem") == [("/".join("d" * 40), "unfetched"), ("x", "fetch_failed")]
+    assert rows(store.load("skipped_directories"), "dir_path", "problem") == [
+        ("/".join("d" * 40), "unfetched"), ("x", "fetch_failed")
+    ]
 
 
 def test_a_strict_walk_fails_only_on_directories_within_its_depth(pages, store):

@@ -43,7 +43,9 @@ def test_a_scan_finds_empty_and_hidden_files_but_no_writer_markers(src, store):
     write_tree(src, {"_SUCCESS": b"", "d/.part.crc": b"x"})
     found = take_inventory(f"file://{src}", store)
     assert dict(rows(found, "path", "size")) == {path: len(content) for path, content in SOURCE.items()}
-    assert dict(rows(found, "path", "mod_ts"))["same"].timestamp() == pytest.approx((src / "same").stat().st_mtime, abs=1e-3)
+    assert dict(rows(found, "path", "mod_ts"))["same"].timestamp() == pytest.approx(
+        (src / "same").stat().st_mtime, abs=1e-3
+    )
 
 
 def test_a_scan_hands_deep_folders_on_and_skips_what_it_cannot_list(spark, tmp_path):
@@ -59,7 +61,9 @@ def test_a_sync_moves_only_differing_bytes(src, dst, store):
     result = transfer_folder(src, dst, "sync", store, REMOVING).first()
     assert (result.ok, result.n_transferred, result.n_skipped, result.n_removed) == (True, 3, 1, 1)
     assert read_tree(dst) == read_tree(src) == SOURCE
-    assert ((dst / "same").stat().st_ino, (dst / "same").stat().st_mtime_ns) == (untouched.st_ino, untouched.st_mtime_ns)
+    assert ((dst / "same").stat().st_ino, (dst / "same").stat().st_mtime_ns) == (
+        untouched.st_ino, untouched.st_mtime_ns
+    )
 
     (dst / "altered").write_bytes(b"xx")
     assert values(read_back(store).where("not as_planned"), "path") == ["altered"]
@@ -83,7 +87,9 @@ def test_a_move_with_a_fault_keeps_its_source_until_a_rerun_succeeds(src, dst, s
 
 
 def test_a_cancelled_transfer_begins_no_file(src, dst, store):
-    result = transfer_folder(src, dst, "sync", store, TransferOptions(cancel_file=str(src / "same"), remove=os.remove)).first()
+    result = transfer_folder(
+        src, dst, "sync", store, TransferOptions(cancel_file=str(src / "same"), remove=os.remove)
+    ).first()
     assert (result.ok, result.cancelled) == (False, True)
     assert read_tree(dst) == DESTINATION
 
@@ -99,7 +105,9 @@ def test_bad_and_conflicting_requests_lose_no_file(spark, src, dst, store, tmp_p
     ]
     requests = table(spark, "requests", [dict(zip(("verb", "src", "dst"), request, strict=True)) for request in asked])
     remotes = texts(spark, [f"{tmp_path}/"], "location").withColumn("remote", F.lit("disk"))
-    assert [ok for _, ok in rows(run_requests(requests, remotes, store, REMOVING), "request_id", "ok")] == [True] * 2 + [False] * 4
+    assert [
+        ok for _, ok in rows(run_requests(requests, remotes, store, REMOVING), "request_id", "ok")
+    ] == [True] * 2 + [False] * 4
     assert (read_tree(src) | read_tree(dst)).keys() == (SOURCE | DESTINATION).keys()
 
 

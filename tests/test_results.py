@@ -8,7 +8,9 @@ def test_a_strict_fold_fails_once_everything_is_saved(spark, store):
     failed = {"ok": False, "source": "w:b", "error": "boom", "attempts": [{"number": 1, "fatal_error": True}]}
     results = table(spark, "job_results", [failed, {}, {**failed, "request_id": 2}])
     with pytest.raises(workflows.OperationFailedError, match="2 operations"):
-        workflows.fold_operations(results, table(spark, "requests", []), table(spark, "request_lines", []), store, strict=True)
+        workflows.fold_operations(
+            results, table(spark, "requests", []), table(spark, "request_lines", []), store, strict=True
+        )
     assert values(store.load("operation_results"), "error") == ["w:b -> None: boom"] * 2
     assert rows(store.load("partition_warnings"), "n_failed", "n_partitions") == [(1, 1), (1, 2)]
     assert rows(store.load("operation_attempts"), "request_id", "outcome") == [(1, "fatal"), (2, "fatal")]

@@ -16,7 +16,9 @@ def listed(spark):
 
 def test_selected_copies_are_handed_out_by_group(spark, listed, store):
     requests = table(spark, "requests", [{"verb": "copy_files", "src": "w:b/", "dst": "v:c"}] * 3)
-    selections.copy_selected(requests, lists(spark, [" d/f", "d/sub/g", "e/unknown"], ["d/f", "w:b/d/f"]), listed, store)
+    selections.copy_selected(
+        requests, lists(spark, [" d/f", "d/sub/g", "e/unknown"], ["d/f", "w:b/d/f"]), listed, store
+    )
 
     assert rows(store.load("copy_groups")) == [(1, "d", 2, "w:b/d", "v:c/d"), (1, "e", 1, "w:b/e", "v:c/e")]
     assert values(store.load("copy_group_names"), "rel_name") == ["f", "sub/g", "unknown"]
@@ -28,7 +30,9 @@ def test_selected_copies_are_handed_out_by_group(spark, listed, store):
 def test_sizing_warns_of_empty_and_repeated_files(spark, listed, store):
     requests = table(spark, "requests", [{"verb": "size_files", "src": "w:b"}])
     selections.size_selected(requests, lists(spark, ["d/f", "d/sub/g", "d2/h", "d2/h "]), listed, store)
-    assert rows(store.load("size_warnings")) == [(1, "d/f", "listed_twice"), (1, "d/sub/g", "empty"), (1, "d2/h", "named_twice")]
+    assert rows(store.load("size_warnings")) == [
+        (1, "d/f", "listed_twice"), (1, "d/sub/g", "empty"), (1, "d2/h", "named_twice")
+    ]
 
 
 def test_bulk_deletes_are_batched_and_other_lines_set_aside(spark, store):
@@ -56,7 +60,9 @@ def test_directories_go_only_after_their_files_and_the_root_stays(spark, listed,
 
 
 def test_a_purge_takes_whole_folders_and_reports_idle_requests(spark, listed, store):
-    requests = table(spark, "requests", [{"verb": "purge", "src": src} for src in ("w:b/d/", "w:b/d/sub", "w:b/*", None)])
+    requests = table(
+        spark, "requests", [{"verb": "purge", "src": src} for src in ("w:b/d/", "w:b/d/sub", "w:b/*", None)]
+    )
     assert values(removals.purge(requests, listed, store), "request_id") == [1] * 5
     assert values(store.load("idle_purges"), "request_id") == [3, 4]
     assert removals.purge(requests, store.load("inventory"), store).isEmpty()

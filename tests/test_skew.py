@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stocktake.cluster.skew import join_lookup, join_salted, latest_per_key, number_rows, running_totals, with_previous
 from stocktake.operators import compare, listing
-from stocktake.operators.skew import join_lookup, join_salted, latest_per_key, number_rows, running_totals, with_previous
 from stocktake.sources.tables import load
 from tests.builders import physical_plan, rows, values
 
@@ -54,7 +54,9 @@ def test_a_key_that_multiplies_is_spread_and_loses_no_pair(spark, skewed, settin
 def test_blockwise_windows_equal_whole_ones(skewed):
     block, whole = F.floor(F.col("id") / 3000), Window.partitionBy("key").orderBy("id")
     counted = skewed.withColumn("amount", F.col("id") % 5 - 2)
-    assert rows(with_previous(skewed, ["key"], "id", block, "text")) == rows(skewed.withColumn("p", F.lag("text").over(whole)))
+    assert rows(with_previous(skewed, ["key"], "id", block, "text")) == rows(
+        skewed.withColumn("p", F.lag("text").over(whole))
+    )
     totals = running_totals(counted, ["key"], "id", block, ["amount"])
     assert rows(totals) == rows(counted.withColumn("amount", F.sum("amount").over(whole)))
 

@@ -33,7 +33,9 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
 
 def test_an_exported_listing_reads_back_exactly(spark, store):
     paths = ['q"uo\\te', " é\n📦\u2028 ", "\x00\x7f"]
-    listed = inventory(spark, *[entry(f"Lab Share:b/{path}", size=2**63 - 1, mod_time="") for path in paths], "work:b/d/")
+    listed = inventory(
+        spark, *[entry(f"Lab Share:b/{path}", size=2**63 - 1, mod_time="") for path in paths], "work:b/d/"
+    )
     exported = listings.export_listing(listed, store)
 
     for row in exported.withColumn("back", wire.from_wire("wire")).collect():
@@ -49,5 +51,7 @@ def test_text_lists_keep_their_line_order_across_splits(spark, tmp_path, setting
     (tmp_path / "7.txt").write_text("\n".join(names))
     (tmp_path / "8.txt").write_text(" a \r\n\nb\n")
     settings({"spark.sql.files.maxPartitionBytes": "1000"})
-    expected = [(7, number, name) for number, name in enumerate(names, start=1)] + [(8, 1, " a "), (8, 2, ""), (8, 3, "b")]
+    expected = [
+        (7, number, name) for number, name in enumerate(names, start=1)
+    ] + [(8, 1, " a "), (8, 2, ""), (8, 3, "b")]
     assert rows(read_text_lists(spark, str(tmp_path))) == expected

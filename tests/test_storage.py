@@ -3,9 +3,9 @@ from unittest import mock
 
 import pytest
 
+from stocktake.cluster.shared import shared_folder
 from stocktake.storage.catalog import FileCatalog, RootRegistry
 from stocktake.storage.ledger import KeyedTable, Ledger
-from stocktake.storage.shared import shared_folder
 from stocktake.storage.store import Store
 from tests.builders import physical_plan, rows, stopped_before, table, texts, values
 
@@ -61,8 +61,12 @@ def test_a_repeated_batch_does_not_undo_a_later_one(spark, store):
 
 def test_one_root_of_the_catalog_is_read_by_itself(spark, store):
     catalog = FileCatalog(store)
-    catalog.adopt(table(spark, "catalog_files", [{"root": root, "path": "a", "name": "a.csv"} for root in ("x:b", "X:b")]))
-    listed = table(spark, "catalog_files", [{"root": "x:b", "path": path, "name": "n.tar.gz", "size": 9} for path in "ab"])
+    catalog.adopt(
+        table(spark, "catalog_files", [{"root": root, "path": "a", "name": "a.csv"} for root in ("x:b", "X:b")])
+    )
+    listed = table(
+        spark, "catalog_files", [{"root": "x:b", "path": path, "name": "n.tar.gz", "size": 9} for path in "ab"]
+    )
     catalog.upsert(listed.selectExpr("*", "1L as scan_id", "file_id as seq"))
 
     one_root = catalog.read("x:b")

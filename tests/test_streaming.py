@@ -31,7 +31,9 @@ class Inbox:
 
 
 JOBS = {
-    "catalog": ("listing_feed", lambda store, read: CatalogLoader(store, read("catalog_files")), catalog.LOADED_CATALOG_SQL),
+    "catalog": (
+        "listing_feed", lambda store, read: CatalogLoader(store, read("catalog_files")), catalog.LOADED_CATALOG_SQL
+    ),
     "live_copy_queue": (
         "listing_feed",
         lambda store, read: CopyQueue(store, read("inventory"), "work", "vault"),
@@ -73,14 +75,20 @@ def test_a_stream_without_files_gives_an_empty_table(spark, store, tmp_path):
 def test_an_alarm_is_raised_by_other_jobs_polls_and_withdrawn_by_a_late_one(spark, store, tmp_path):
     inbox, alarms = Inbox(spark, tmp_path, "job_polls"), LostJobAlarms(store)
     assert alarms.run(inbox.deliver([{}, {"job_id": 2, "polled_at": at(60)}])).isEmpty()
-    assert rows(alarms.run(inbox.deliver([{"poll_id": 3, "job_id": 2, "polled_at": at(61)}]))) == [("p", 1, at(0), at(60), False)]
+    assert rows(
+        alarms.run(inbox.deliver([{"poll_id": 3, "job_id": 2, "polled_at": at(61)}]))
+    ) == [("p", 1, at(0), at(60), False)]
     assert alarms.run(inbox.deliver([{"poll_id": 4, "polled_at": at(30), "finished": True}])).isEmpty()
 
 
 def test_bad_polls_are_logged_and_settle_nothing(spark, store, tmp_path):
-    log = [{"finished": None, "error": "timeout"}, {"finished": True, "end_time": "soon"}, {"job_id": 2, "finished": True}]
+    log = [
+        {"finished": None, "error": "timeout"}, {"finished": True, "end_time": "soon"}, {"job_id": 2, "finished": True}
+    ]
     monitor = JobMonitor(store)
-    assert rows(monitor.run(Inbox(spark, tmp_path, "job_polls").deliver(log)), "job_id", "state") == [(1, "running"), (2, "failed")]
+    assert rows(
+        monitor.run(Inbox(spark, tmp_path, "job_polls").deliver(log)), "job_id", "state"
+    ) == [(1, "running"), (2, "failed")]
     assert rows(monitor.bad_polls.read(), "poll_id", "outcome") == [(1, "transient"), (2, "malformed")]
 
 
@@ -99,9 +107,16 @@ def test_a_failing_callback_does_not_stop_progress(spark, store, tmp_path, caplo
 
 
 def test_a_load_reports_rejected_lines_failed_scans_and_new_roots(spark, store, tmp_path):
-    log = [{"line": line("a.sql.gz")}, {"line": "{cut"}, {"done": True, "error": "broke"}, {"scan_id": 2, "root": "v:b", "done": True}]
+    log = [
+        {"line": line("a.sql.gz")},
+        {"line": "{cut"},
+        {"done": True, "error": "broke"},
+        {"scan_id": 2, "root": "v:b", "done": True},
+    ]
     loader = CatalogLoader(store)
-    assert rows(loader.run(Inbox(spark, tmp_path, "listing_feed").deliver(log)), "path", "suffix") == [("a.sql.gz", "sql")]
+    assert rows(
+        loader.run(Inbox(spark, tmp_path, "listing_feed").deliver(log)), "path", "suffix"
+    ) == [("a.sql.gz", "sql")]
     assert values(loader.rejected_lines.read(), "line") == ["{cut"]
     assert values(loader.registry.read(), "root") == ["v:b", "work:b"]
     with pytest.raises(ScanFailedError, match="Scan 1 of work:b failed: broke"):
@@ -109,7 +124,9 @@ def test_a_load_reports_rejected_lines_failed_scans_and_new_roots(spark, store,
 
 
 def test_a_matching_listing_takes_a_file_off_the_queue_for_good(spark, store, tmp_path):
-    inbox, queue = Inbox(spark, tmp_path, "listing_feed"), CopyQueue(store, inventory(spark, "vault:b/f"), "work", "vault")
+    inbox, queue = Inbox(spark, tmp_path, "listing_feed"), CopyQueue(
+        store, inventory(spark, "vault:b/f"), "work", "vault"
+    )
     assert values(queue.run(inbox.deliver([{"line": line("f", Size=2)}, {"line": ""}])), "reason") == ["size_differs"]
     inbox.deliver([{"scan_id": 3, "line": line("f")}])
     assert queue.run(inbox.deliver([{"scan_id": 2, "line": line("f", Size=2)}])).isEmpty()

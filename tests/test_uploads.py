@@ -6,7 +6,9 @@ from tests.builders import MIB, entry, inventory, rows, stopped_before, table, v
 
 
 def staged(spark, *parts):
-    return table(spark, "staged_chunks", [{"upload_id": upload, "name": f"part.{number}_0-1"} for upload, number in parts])
+    return table(
+        spark, "staged_chunks", [{"upload_id": upload, "name": f"part.{number}_0-1"} for upload, number in parts]
+    )
 
 
 def json_lines(store, name):
@@ -28,16 +30,24 @@ def test_staging_the_work_list_leaves_nothing_to_resume(spark, store):
 def test_a_restarted_merge_repeats_no_merged_part(spark, store):
     uploads = table(spark, "uploads", [{"state_json": '{"cut for the test'}, {}])
     chunks = staged(spark, (1, 1), (1, 2), (1, 3), (2, 1))
-    assert rows(workflows.finish_staged(uploads, chunks, store), "part_number", "resumed") == [(n, False) for n in (1, 2, 3)]
-    assert rows(store.load("merge_warnings"), "upload_id", "warning") == [(1, "unusable_state"), (2, "not_fully_staged")]
-
-    workflows.record_merged_parts(store.load("parts_to_merge").where("part_number != 2").selectExpr("*", "'x' as etag"), store)
+    assert rows(
+        workflows.finish_staged(uploads, chunks, store), "part_number", "resumed"
+    ) == [(n, False) for n in (1, 2, 3)]
+    assert rows(store.load("merge_warnings"), "upload_id", "warning") == [
+        (1, "unusable_state"), (2, "not_fully_staged")
+    ]
+
+    workflows.record_merged_parts(
+        store.load("parts_to_merge").where("part_number != 2").selectExpr("*", "'x' as etag"), store
+    )
     assert rows(workflows.finish_staged(uploads, chunks, store)) == [(1, 2, "big-parts/part.2_0-1", "big", True)]
 
 
 def test_staging_objects_are_purged_only_after_verification(spark, store):
     uploads = table(spark, "uploads", [{"dst": f"v:b/{name}"} for name in ("whole", "short", "absent")])
-    arguments = uploads, staged(spark, (1, 1), (2, 1), (3, 1)), inventory(spark, entry("v:b/whole", size=12 * MIB), "v:b/short")
+    arguments = uploads, staged(spark, (1, 1), (2, 1), (3, 1)), inventory(
+        spark, entry("v:b/whole", size=12 * MIB), "v:b/short"
+    )
     with stopped_before("merge_checks"):
         workflows.clean_up_merged(*arguments, store)
     assert store.versions("staging_objects") == []
@@ -48,7 +58,10 @@ def test_staging_objects_are_purged_only_after_verification(spark, store):
 
 
 def test_an_outdated_direct_upload_is_aborted_and_gets_a_state_that_holds(spark, store):
-    outdated = {"upload_info": {"upload_id": "old", "file_size": 1, "chunk_size": 5 * MIB}, "finished_parts": [{"PartNumber": 1}]}
+    outdated = {
+        "upload_info": {"upload_id": "old", "file_size": 1, "chunk_size": 5 * MIB},
+        "finished_parts": [{"PartNumber": 1}],
+    }
     uploads = table(spark, "uploads", [{"upload_mode": "direct", "max_chunks": 2, "state_json": json.dumps(outdated)}])
     assert rows(workflows.resume_direct(uploads, store), "outcome", "restarted") == [("SUSPENDED", True)]
     assert values(store.load("uploads_to_abort"), "outdated_upload") == ["old"]
@@ -59,7 +72,9 @@ def test_an_outdated_direct_upload_is_aborted_and_gets_a_state_that_holds(spark,
 
 
 def test_the_completion_list_is_json_in_part_order(spark, store):
-    pieces = [{"part_number": 2, "etag": '"b"'}, None, {"PartNumber": "3", "ETag": "c"}, 7, {"PartNumber": 1, "ETag": "a"}]
+    pieces = [
+        {"part_number": 2, "etag": '"b"'}, None, {"PartNumber": "3", "ETag": "c"}, 7, {"PartNumber": 1, "ETag": "a"}
+    ]
     workflows.write_completion_lists(table(spark, "uploads", [{"state_json": json.dumps({"finished": pieces})}]), store)
     expected = [{"PartNumber": 1, "ETag": "a"}, {"PartNumber": 2, "ETag": "b"}]
     assert json_lines(store, "completion_lists") == [{"upload_id": 1, "Parts": expected}]
