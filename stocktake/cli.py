@@ -22,9 +22,10 @@ from stocktake.streaming.base import StreamJob
 from stocktake.streaming.jobs import JobMonitor, LostJobAlarms, ProgressTracker
 from stocktake.streaming.listings import CatalogLoader, CopyQueue, ScanMonitor
 from stocktake.streaming.uploads import ResumeLog
+from stocktake.transfer.folders import canonical
 from stocktake.transfer.multipart import MultipartCopy
-from stocktake.transfer.scan import take_inventory
-from stocktake.transfer.trees import TransferOptions, transfer_folder
+from stocktake.transfer.scan import scan_folder, take_inventory
+from stocktake.transfer.trees import TransferOptions, run_orders, transfer_folder
 from stocktake.workflows import comparisons, listings, removals, results, selections, uploads
 from stocktake.workflows.trees import TreeTransfer
 
@@ -64,6 +65,11 @@ class Run:
         """Several such tables."""
         return [self.table(option) for option in options]
 
+    def located_remotes(self) -> DataFrame:
+        """The remotes given with ``--remote``."""
+        located = [(name, f"{canonical(location).removesuffix('/')}/") for name, location in self.args.remote]
+        return self.spark.createDataFrame(located, "remote string, location string")
+
     def follow(self, job: StreamJob, option: str) -> DataFrame:
         """Run a streaming job on the table whose location an option gives."""
         stream = stream_table(
@@ -109,6 +115,14 @@ def _flag(name: str, text: str) -> Option:
 
 _SIDES = [_option(side, "a remote, or remote:bucket/folder") for side in ("src", "dst")]
 _FOLDERS = [_option(side, "a folder that all executors can reach") for side in ("src", "dst")]
+_REMOTE = _option(
+    "--remote",
+    "a remote and the folder that holds its buckets",
+    nargs=2,
+    metavar=("NAME", "LOCATION"),
+    action="append",
+    required=True,
+)
 _DEPTH = _option("--max-depth", "levels to go down; negative for all", type=int, default=-1)
 _SIZE_ONLY = _flag("--size-only", "take files of equal size for equal")
 _EMPTY_DIRS = _flag("--create-empty-dirs", "also create the source's empty directories")
@@ -154,8 +168,14 @@ def export(run: Run) -> None:
 
 @_command(_option("folder", "a folder that all executors can reach"))
 def scan(run: Run) -> None:
-    """Take the inventory of a real folder tree."""
-    take_inventory(run.args.folder, run.store)
+    """List the files of a real folder tree."""
+    scan_folder(run.args.folder, run.store)
+
+
+@_command(_REMOTE, _flag("--hashes", "read every file for its MD5"))
+def inventory(run: Run) -> None:
+    """Take the inventory of real remotes, for the other commands to work on."""
+    take_inventory(run.located_remotes(), run.store, with_hashes=run.args.hashes)
 
 
 @_command(
@@ -187,6 +207,14 @@ def reconcile(run: Run) -> None:
     comparisons.queue_missing_files(run.table("inventory"), run.args.src, run.args.dst, run.store)
 
 
+@_command(_REMOTE)
+def deliver(run: Run) -> None:
+    """Copy the real files that the store's copy queue orders."""
+    log = run_orders(run.store.load("copy_queue"), run.located_remotes(), run.store)
+    if n_failed := log.where("outcome != 'done'").count():
+        raise SystemExit(f"{n_failed} orders failed; see {run.store.path('order_log')}")
+
+
 @_command("requests", "inventory", "remotes")
 def check(run: Run) -> None:
     """Answer a batch of check requests."""
@@ -290,7 +318,7 @@ def transfer(run: Run) -> None:
 def copy_large(run: Run) -> None:
     """Copy a folder's files part by part, going on from the parts already staged."""
     args = run.args
-    sources = take_inventory(args.src, run.store, ignore=None).withColumns(
+    sources = scan_folder(args.src, run.store, ignore=None).withColumns(
         {"key": F.col("path"), "location": F.concat(F.lit(f"{args.src}/"), "path")}
     )
     MultipartCopy(args.staging, args.dst, run.size("part_size")).copy_files(sources, run.store)

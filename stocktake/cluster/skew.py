@@ -18,12 +18,12 @@ SALTED_KEYS = 10_000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which a key may be very frequent, to a ``lookup`` aggregated by those keys.
+    """Join ``rows``, in which a key may be very frequent, to a ``lookup`` by those keys.
 
-    A plain join would run in the stage that finishes the aggregation, where adaptive execution can
-    neither see how small the lookup turned out nor split a hot key. Null-safe keys give the join
-    shuffles of its own, so Spark broadcasts the lookup if its measured size allows and otherwise
-    splits oversized partitions. Null keys match each other.
+    A plain join shares its stage with an aggregation by the same keys, before or after it. There
+    adaptive execution can neither see how small the lookup turned out nor split a hot key. Null-safe
+    keys give the join shuffles of its own, so Spark broadcasts the lookup if its measured size allows
+    and otherwise splits oversized partitions. Null keys match each other.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_keys = F.expr(" and ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))

@@ -38,6 +38,12 @@ def parse_zoned_time(text: ColumnOrName) -> Column:
     return _parse(column(text), _ZONE)
 
 
+def format_time(timestamp: ColumnOrName) -> Column:
+    """An instant as a store would list it, in UTC."""
+    clock = F.timestamp_add("microsecond", F.unix_micros(timestamp), F.expr("timestamp_ntz '1970-01-01'"))
+    return F.concat(F.translate(clock.cast("string"), " ", "T"), F.lit("Z"))
+
+
 def instant(moment: datetime, shift: timedelta = timedelta()) -> Column:
     """A constant instant, ``shift`` of elapsed time after a moment that must carry its zone."""
     if moment.tzinfo is None:

@@ -95,7 +95,7 @@ def distinct_contents(inventory: DataFrame) -> DataFrame:
         .groupBy("remote")
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(content, SKETCH_BITS).alias("sketch"))
     )
-    numbered = number_rows(sketches.withColumn("everywhere", F.lit(True)), ["everywhere"], ["remote"], "place")
+    numbered = number_rows(sketches.withColumn("scope", F.lit("all")), ["scope"], ["remote"], "place")
     later = numbered.select(F.struct("*").alias("b"), F.explode(F.sequence(F.lit(1), "place")).alias("place"))
     return numbered.join(later, "place").selectExpr(
         "remote as remote_a",

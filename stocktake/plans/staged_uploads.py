@@ -119,7 +119,7 @@ def staging_status(uploads: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def audit_part_names(uploads: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Judge every staging object that poses as a part against its upload's layout."""
+    """Check every staging object that poses as a part against its upload's layout."""
     named = staging_objects(chunks.where(F.col("name").startswith("part."))).withColumns(parts.parse_part_name("name"))
     start, end = parts.byte_range("part_number", "size", "step").values()
     verdict = first_label(

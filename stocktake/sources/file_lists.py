@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.cluster.skew import number_rows
+from stocktake.cluster.skew import join_lookup, number_rows
 from stocktake.functions.basics import trim_ascii
 
 
 def lines_of(requests: DataFrame, lines: DataFrame, *verbs: str) -> DataFrame:
     """The lines, as typed, of the requests with one of the verbs."""
-    return lines.join(requests.where(F.col("verb").isin(*verbs)), "request_id", "left_semi")
+    asked = requests.where(F.col("verb").isin(*verbs)).select("request_id")
+    return join_lookup(lines, asked, ["request_id"], "left_semi")
 
 
 def trimmed_names(lines: DataFrame) -> DataFrame:

@@ -69,6 +69,7 @@ class KeyedTable:
 
     def __init__(self, store: Store, name: str, keys: Sequence[str]):
         self._ledger = Ledger(store, name, lambda rows: latest_per_key(rows, keys, ["batch_id"]))
+        self._keys = keys
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch that has each key once, and return it as stored."""
@@ -80,9 +81,9 @@ class KeyedTable:
         return self._ledger.read().drop("batch_id")
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, which has some of the key columns."""
-        matching = self._ledger.read(lambda rows: join_lookup(rows, wanted.distinct(), wanted.columns, "left_semi"))
-        return matching.drop("batch_id")
+        """The current rows joined to the distinct rows of ``wanted``, on the key columns that it has."""
+        keys = [key for key in self._keys if key in wanted.columns]
+        return self._ledger.read(lambda rows: join_lookup(rows, wanted.distinct(), keys)).drop("batch_id")
 
     def history(self) -> DataFrame:
         """The current rows and any replaced ones that are not compacted away yet, with their ``batch_id``."""

@@ -1,6 +1,7 @@
 """A folder of named tables whose writes are all or nothing."""
 
 import json
+import logging
 import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from stocktake.cluster.shared import unused_folder
 
+logger = logging.getLogger(__name__)
+
 _VERSION = re.compile(r"v(\d+)(?:\.(whole|added))?")
 
 
@@ -72,6 +75,7 @@ class Store:
         rows.write.save(self.path(version), format=file_format, partitionBy=list(partition_by) or None)
         layout = {"format": file_format, "schema": rows.schema.jsonValue()}
         self._publish_text(f"{version}.{kind}", json.dumps(layout))
+        logger.info("Wrote %s", self.path(version))
         return self._read(self.path(version), layout)
 
     def _read(self, folder: str, layout: dict) -> DataFrame:
@@ -88,8 +92,12 @@ class Store:
 
     def _entries(self, name: str) -> list[re.Match]:
         file_system, folder = self._resolve(name)
-        statuses = file_system.listStatus(folder) if file_system.exists(folder) else []
-        return [entry for status in statuses if (entry := _VERSION.fullmatch(status.getPath().getName()))]
+        if not file_system.exists(folder):
+            return []
+        # Fetching all names in one call keeps a table with thousands of versions quick to open.
+        children = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(folder))
+        listing = self._java("scala.Predef").genericWrapArray(children).mkString("\n")
+        return [entry for path in listing.split("\n") if (entry := _VERSION.fullmatch(path.rpartition("/")[2]))]
 
     def _read_text(self, name: str) -> str:
         file_system, path = self._resolve(name)
@@ -111,9 +119,12 @@ class Store:
             raise OSError(f"Could not publish {self.path(name)}")
 
     def _resolve(self, name: str) -> tuple[Any, Any]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path(name))
+        path = self._java("org.apache.hadoop.fs.Path")(self.path(name))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _java(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, class_name)
+
 
 def literal_glob(path: str) -> str:
     """The path escaped so that Spark's readers take none of its characters for a wildcard."""

@@ -1,5 +1,5 @@
 """Streaming jobs over the listing feed, the staging log and the status polls.
 
-These logs deliver rows late and twice, and late rows must count. So no job uses a watermark, and
+These logs deliver rows late and twice, and late rows must count. So no job sets a watermark, and
 each aggregates only with functions that neither order nor repeats can change, such as min and max.
 """

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.cluster.skew import join_lookup, running_totals, with_previous
+from stocktake.cluster.skew import running_totals, with_previous
 from stocktake.functions.basics import ColumnOrName, first_label, is_true, non_empty
 from stocktake.operators import polls
 from stocktake.operators.polls import FINAL_ERRORS, JOB
@@ -204,7 +204,7 @@ class ProgressTracker(StreamJob):
         since = changed.groupBy("request_id").agg(F.min("window_start").alias("since"))
         # All that a job reported before the changes shrinks to one snapshot without a window.
         snapshots = (
-            join_lookup(self._snapshots.read_matching(changed.select("request_id")), since, ["request_id"])
+            self._snapshots.read_matching(since)
             .groupBy("request_id", *JOB, F.expr("if(window_start >= since, window_start, null) as start"))
             .agg(F.max_by("amounts", "window_start").alias("amounts"))
             .withColumnRenamed("start", "window_start")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.skew import join_lookup
 from stocktake.plans import direct_uploads, staged_uploads
 from stocktake.sources import upload_states
 from stocktake.storage.store import Store, side_by_side
@@ -67,7 +68,7 @@ def clean_up_merged(uploads: DataFrame, chunks: DataFrame, inventory: DataFrame,
     What remains is ``staging_objects``; missing and mismatched files are in ``failed_merges``.
     """
     checks = store.save("merge_checks", staged_uploads.verify_merges(uploads, chunks, inventory))
-    remaining = chunks.join(checks.where("outcome = 'purged'"), "upload_id", "left_anti")
+    remaining = join_lookup(chunks, checks.where("outcome = 'purged'"), ["upload_id"], "left_anti")
     store.save_all(
         staging_objects=staged_uploads.staging_objects(remaining), failed_merges=checks.where("outcome != 'purged'")
     )

@@ -9,8 +9,7 @@ from tests.odd_tables import OddTables
 
 pytest.register_assert_rewrite("tests.sql_check")
 
-# Many tiny jobs gain nothing from the JVM's optimizing compiler.
-QUICK_START = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-XX:+UseParallelGC -Xms4g -XX:MetaspaceSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={scratch}",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any result that depends on the session's zone goes wrong.
             "spark.sql.session.timeZone": "Pacific/Chatham",

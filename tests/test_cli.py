@@ -1,3 +1,5 @@
+import hashlib
+import os
 import shlex
 
 import pytest
@@ -7,6 +9,7 @@ from stocktake.sources.tables import table_path
 from stocktake.storage.catalog import FileCatalog
 from stocktake.storage.database import CatalogDatabase
 from stocktake.storage.sqlite import scratch_url
+from tests.builders import rows
 
 COMMANDS = {
     "ls --inventory work:b --max-depth 2 --glob '*.txt'": "entries",
@@ -77,6 +80,26 @@ def test_real_folders_are_copied_scanned_and_shown(run, tmp_path, capsys):
     assert "empty" in capsys.readouterr().out
 
 
+def test_real_remotes_are_listed_reconciled_and_delivered(run, store, tmp_path):
+    (tmp_path / "live/b/empty").mkdir(parents=True)
+    (tmp_path / "live/b/new.txt").write_bytes(b"abc")
+    os.utime(tmp_path / "live/b/new.txt", (0, 86400.5))
+    remotes = f"--remote live {tmp_path}/live --remote backup {tmp_path}/backup"
+    run(f"inventory {remotes} --hashes")
+    digest = hashlib.md5(b"abc").hexdigest()
+    assert rows(store.load("inventory")) == [
+        (1, "live", "b", "empty", "empty", -1, "inode/directory", "", True, None, None),
+        (2, "live", "b", "new.txt", "new.txt", 3, "text/plain", "1970-01-02T00:00:00.5Z", False, digest, None),
+    ]
+    assert rows(store.load("skipped_folders"), "folder", "kind") == [(f"{tmp_path}/backup/", "vanished")]
+
+    cli.main(["reconcile", "live", "backup", "--inventory", *store.versions("inventory"), "--store", store.folder])
+    run(f"deliver {remotes}")
+    run(f"deliver {remotes}")
+    assert (tmp_path / "backup/b/new.txt").read_bytes() == b"abc"
+    assert store.load("order_log").count() == 1
+
+
 def test_a_bad_size_is_explained(run):
     with pytest.raises(SystemExit, match="no size"):
         run("diff --inventory work vault --max-size 12")

@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -23,12 +24,21 @@ def _queries_with_sql():
 QUERIES = list(_queries_with_sql())
 
 
-@pytest.mark.parametrize(("query", "statement"), QUERIES)
-def test_query_matches_its_sql_on_odd_rows(spark, odd_dir, query, statement):
-    assert_matches_sql(query(spark, odd_dir), statement, odd_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, data_root):
+    """The selected comparisons, run several at a time, as each by itself leaves most cores idle."""
+    folders = {"odd_rows": odd_dir, "sample_tables": str(data_root / "sf0.01")}
+
+    def compare(query, statement, tables):
+        assert_matches_sql(query(spark, folders[tables]), statement, folders[tables])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["statement"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("query", "statement"), QUERIES)
-def test_query_matches_its_sql_on_the_sample_tables(spark, data_root, query, statement):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+@pytest.mark.parametrize("tables", ["odd_rows", "sample_tables"])
+def test_a_query_matches_its_sql(comparisons, query, statement, tables):
+    comparisons[query, statement, tables].result()

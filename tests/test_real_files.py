@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stocktake.transfer.folders import Files, RunFolder
 from stocktake.transfer.multipart import MultipartCopy
-from stocktake.transfer.scan import scan_folders, take_inventory
+from stocktake.transfer.scan import scan_folders, scan_folder
 from stocktake.transfer.trees import TransferOptions, read_back, run_orders, run_requests, transfer_folder
 from tests.builders import rows, table, texts, values
 
@@ -41,7 +41,7 @@ def dst(tmp_path):
 
 def test_a_scan_finds_empty_and_hidden_files_but_no_writer_markers(src, store):
     write_tree(src, {"_SUCCESS": b"", "d/.part.crc": b"x"})
-    found = take_inventory(f"file://{src}", store)
+    found = scan_folder(f"file://{src}", store)
     assert dict(rows(found, "path", "size")) == {path: len(content) for path, content in SOURCE.items()}
     assert dict(rows(found, "path", "mod_ts"))["same"].timestamp() == pytest.approx(
         (src / "same").stat().st_mtime, abs=1e-3
@@ -53,7 +53,8 @@ def test_a_scan_hands_deep_folders_on_and_skips_what_it_cannot_list(spark, tmp_p
     folders = [write_tree(tmp_path / "deep", contents), tmp_path / "absent", tmp_path / "deep" / "f"]
     listing = scan_folders(texts(spark, map(str, folders), "folder"), entries_per_descent=2)
     assert values(listing.where("kind = 'file'"), "path") == sorted(contents)
-    assert values(listing.where("kind != 'file'"), "folder") == sorted(map(str, folders[1:]))
+    assert values(listing.where("kind = 'dir'"), "path") == sorted({path.rpartition("/")[0] for path in contents})
+    assert values(listing.where("kind not in ('file', 'dir')"), "folder") == sorted(map(str, folders[1:]))
 
 
 def test_a_sync_moves_only_differing_bytes(src, dst, store):

@@ -29,7 +29,7 @@ def test_a_hot_group_is_numbered_by_many_tasks(skewed, settings):
     assert len({task for *_, task in hot}) >= 3
 
 
-def test_a_hot_key_of_a_lookup_is_split(skewed, settings):
+def test_a_hot_key_is_split_even_between_aggregations(skewed, settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -38,7 +38,7 @@ def test_a_hot_key_of_a_lookup_is_split(skewed, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         }
     )
-    joined = join_lookup(skewed, skewed.groupBy("key").count(), ["key"])
+    joined = join_lookup(skewed, skewed.groupBy("key").count(), ["key"]).distinct()
     assert len(joined.collect()) == 40_000
     assert "skew=true" in physical_plan(joined)
 

@@ -81,6 +81,18 @@ def test_an_alarm_is_raised_by_other_jobs_polls_and_withdrawn_by_a_late_one(spar
     assert alarms.run(inbox.deliver([{"poll_id": 4, "polled_at": at(30), "finished": True}])).isEmpty()
 
 
+def test_a_running_job_is_readable_and_a_watermark_bounds_its_state(spark, store, tmp_path):
+    inbox, alarms = Inbox(spark, tmp_path, "job_polls"), LostJobAlarms(store)
+    stream = inbox.deliver([{"polled_at": at(60 * minute)} for minute in (*range(30), 90)])
+    (query,) = alarms.start(stream.withWatermark("polled_at", "10 minutes"), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert rows(alarms.result(), "last_seen_at", "heard_again") == [(at(60 * 29), True)]
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    finally:
+        query.stop()
+
+
 def test_bad_polls_are_logged_and_settle_nothing(spark, store, tmp_path):
     log = [
         {"finished": None, "error": "timeout"}, {"finished": True, "end_time": "soon"}, {"job_id": 2, "finished": True}
