@@ -114,7 +114,7 @@ def _flag(name: str, text: str) -> Option:
 
 
 _SIDES = [_option(side, "a remote, or remote:bucket/folder") for side in ("src", "dst")]
-_FOLDERS = [_option(side, "a folder that all executors can reach") for side in ("src", "dst")]
+_FOLDERS = [_option(side, "a folder that all executors can reach", type=canonical) for side in ("src", "dst")]
 _REMOTE = _option(
     "--remote",
     "a remote and the folder that holds its buckets",
@@ -298,7 +298,7 @@ def prune(run: Run) -> None:
     _SIZE_ONLY,
     _option("--workers", "files in flight", type=int),
     _option("--attempts", "tries per file", type=int, default=3),
-    _option("--cancel-file", "stop once a file exists here"),
+    _option("--cancel-file", "stop once a file exists here", type=canonical),
 )
 def transfer(run: Run) -> None:
     """Move the bytes of one real folder tree to another. Files to delete are logged, not deleted."""
@@ -312,7 +312,7 @@ def transfer(run: Run) -> None:
 
 @_command(
     *_FOLDERS,
-    _option("--staging", "the folder for parts", required=True),
+    _option("--staging", "the folder for parts", type=canonical, required=True),
     _option("--part-size", "such as 96M", default="96M"),
 )
 def copy_large(run: Run) -> None:

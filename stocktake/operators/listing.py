@@ -50,7 +50,7 @@ def anomalies(inventory: DataFrame) -> DataFrame:
 def shuffled(inventory: DataFrame, seed: int) -> DataFrame:
     """Number each bucket's distinct entries in a random order that only ``seed`` decides."""
     entries = dedupe(inventory).select("entry_id", *LOCATION)
-    return number_rows(entries, ["remote", "bucket"], [F.xxhash64(F.lit(seed), "entry_id"), "entry_id"], "position")
+    return number_rows(entries, ["remote", "bucket"], _random_order(seed), "position")
 
 
 def ls(
@@ -60,16 +60,21 @@ def ls(
     max_depth: int | None = None,
     listing_option: str = "all",
     glob: str | None = None,
+    order: str | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """The distinct entries below one folder, with the options of :func:`answer_listings`.
 
-    The folder is a constant here, so the scan skips the files and row groups of other folders.
+    ``order`` is ``normal``, ``reverse`` or ``random`` by ``seed``; without it nothing is sorted. The
+    folder is a constant here, so the scan skips the files and row groups of other folders.
     """
     side = Side.parse(src)
     depth = paths.count_slashes(side.relative()["path"]) + (1 if side.bucket else 2)
     pattern = glob_to_regex(F.lit(glob).cast("string"))
     wanted = _is_wanted(F.lit(listing_option), pattern, F.concat_ws("/", "bucket", "path"))
-    return dedupe(inventory.where(side.holds() & _within_depth(depth, F.lit(max_depth)) & wanted))
+    entries = dedupe(inventory.where(side.holds() & _within_depth(depth, F.lit(max_depth)) & wanted))
+    orders = {"normal": ["entry_id"], "reverse": [F.desc("entry_id")], "random": _random_order(seed)}
+    return entries if order is None else entries.orderBy(orders[order])
 
 
 def answer_listings(requests: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -149,6 +154,10 @@ def remote_overview(remotes: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
+def _random_order(seed: int) -> list[Column]:
+    return [F.xxhash64(F.lit(seed), "entry_id"), F.col("entry_id")]
+
+
 def _within_depth(depth: Column, max_depth: Column) -> Column:
     return is_true(max_depth < 0) | (depth <= F.greatest(max_depth, F.lit(1)))
 

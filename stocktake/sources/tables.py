@@ -15,7 +15,17 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
     """The Parquet data at ``path`` under the declared schema of ``table``."""
-    return spark.read.schema(TABLES[table]).parquet(literal_glob(str(path)))
+    rows = spark.read.schema(TABLES[table]).parquet(literal_glob(str(path)))
+    return over_all_cores(rows) if table == "listing_feed" else rows
+
+
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has far fewer splits than there are cores; a larger one is left as it is.
+
+    Listing lines compress so well that a few megabytes of them are seconds of parsing.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
 def stream_table(spark: SparkSession, table: str, path: str, *, max_files: int | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ MERGE_STATE = """struct<
 DIRECT_STATE = """struct<
     upload_info struct<upload_id string, file_size variant, chunk_size variant>,
     finished_parts array<variant>>"""
+DIRECT_STATE_AS_SAVED = "struct<upload_info variant, finished_parts array<variant>>"
 PIECES_OF_EITHER_STATE = "struct<finished array<variant>, finished_parts array<variant>>"
 
 
@@ -53,5 +54,18 @@ def wire_piece(number: ColumnOrName, etag: ColumnOrName) -> Column:
     return F.struct(column(number).alias("PartNumber"), column(etag).alias("ETag"))
 
 
+def add_pieces(states: DataFrame, pieces: DataFrame, schema: str, key: str) -> DataFrame:
+    """The new ``state_json`` of each upload that has ``pieces``, with these added to its list ``key``."""
+    added = (
+        pieces.groupBy("upload_id", "part_number")
+        .agg(F.max("etag").alias("etag"))
+        .groupBy("upload_id")
+        .agg(F.collect_list(F.to_variant_object(wire_piece("part_number", "etag"))).alias("added"))
+    )
+    advanced = F.col("state").withField(key, F.concat(or_empty(f"state.{key}"), "added"))
+    changed = with_state(states, schema).join(added, "upload_id")
+    return changed.select("upload_id", F.to_json(advanced).alias("state_json"))
+
+
 def _member(value: Column, key: str) -> Column:
     return F.try_variant_get(value, f"$.{key}", "variant")

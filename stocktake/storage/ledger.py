@@ -33,7 +33,7 @@ class Ledger:
         self.name = name
         self._merge = merge
         self._partition_by = partition_by
-        self._sort_by = sort_by
+        self._order = [*partition_by, *sort_by]
         self._compact_after = compact_after
 
     def exists(self) -> bool:
@@ -45,7 +45,10 @@ class Ledger:
         if len(self.store.versions(self.name)) >= self._compact_after:
             self.compact()
         changes = changes if merged else self._merge(changes)
-        return self.store.append(self.name, self._laid_out(changes), partition_by=self._partition_by)
+        if self._partition_by:
+            # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
+            changes = changes.hint("rebalance", *self._partition_by).sortWithinPartitions(*self._order)
+        return self.store.append(self.name, changes, partition_by=self._partition_by)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The merged table. ``narrow`` picks the wanted keys before any merging is paid for."""
@@ -53,15 +56,12 @@ class Ledger:
         return self._merge(rows) if len(self.store.versions(self.name)) > 1 else rows
 
     def compact(self) -> None:
-        """Write the merged table as one version, unless it is one already."""
+        """Write the merged table as one version, each file with a range of its own, unless it is one already."""
         if len(self.store.versions(self.name)) > 1:
-            self.store.save(self.name, self._laid_out(self.read()), partition_by=self._partition_by)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        if not self._partition_by:
-            return rows
-        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        return rows.hint("rebalance", *self._partition_by).sortWithinPartitions(*self._partition_by, *self._sort_by)
+            rows = self.read()
+            if self._order:
+                rows = rows.repartitionByRange(*self._order).sortWithinPartitions(*self._order)
+            self.store.save(self.name, rows, partition_by=self._partition_by)
 
 
 class KeyedTable:

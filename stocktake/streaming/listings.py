@@ -14,6 +14,7 @@ from stocktake.operators import scans
 from stocktake.operators.inventory import files
 from stocktake.operators.scans import LISTING_ORDER, SCAN
 from stocktake.sources import wire
+from stocktake.sources.tables import over_all_cores
 from stocktake.storage.catalog import FileCatalog, RootRegistry
 from stocktake.storage.ledger import KeyedTable, Ledger
 from stocktake.storage.store import Store, side_by_side
@@ -177,7 +178,7 @@ class ScanMonitor(StreamJob):
 @contextmanager
 def _sorted_out(feed: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """A batch's valid lines and its rejected ones, parsed once for both."""
-    parsed = wire.parse_lines(feed.select("root", *LISTING_ORDER, "line"))
+    parsed = wire.parse_lines(over_all_cores(feed.select("root", *LISTING_ORDER, "line")))
     parsed = parsed.withColumn("line", F.expr("if(status = 'ok', null, line)")).persist()
     try:
         yield parsed.where("status = 'ok'"), parsed.where("status != 'ok'").drop(*wire.FILE_COLUMNS)

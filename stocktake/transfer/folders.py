@@ -55,6 +55,11 @@ class Files:
         file_system, path = self.resolve(folder)
         return file_system.get_file_info(fs.FileSelector(path))
 
+    def is_link(self, location: str) -> bool:
+        """Whether the location is a symbolic link, which only mounted file systems have."""
+        file_system, path = self.resolve(location)
+        return file_system is self._local and os.path.islink(path)
+
     def size(self, location: str) -> int | None:
         """The length of a file, or None if there is none."""
         file_system, path = self.resolve(location)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stocktake.cluster.skew import join_lookup
 from stocktake.plans import direct_uploads, staged_uploads
 from stocktake.sources import upload_states
+from stocktake.storage.ledger import Ledger
 from stocktake.storage.store import Store, side_by_side
 
 
@@ -37,7 +38,8 @@ def finish_staged(uploads: DataFrame, chunks: DataFrame, store: Store) -> DataFr
     an ``unusable_state``. States in the store take the place of those that ``uploads`` has, so a later
     run goes on from what :func:`record_merged_parts` has noted.
     """
-    states = store.save("merge_plan", staged_uploads.merge_states(_with_saved_states(uploads, store), chunks))
+    uploads = _with_saved_states(uploads, store, "merge_states")
+    states = store.save("merge_plan", staged_uploads.merge_states(uploads, chunks))
     warnings = states.where("not fully_staged or discarded_state").selectExpr(
         "upload_id", "if(fully_staged, 'unusable_state', 'not_fully_staged') as warning", "n_staged", "total_parts"
     )
@@ -45,21 +47,14 @@ def finish_staged(uploads: DataFrame, chunks: DataFrame, store: Store) -> DataFr
     return store.save_all(
         parts_to_merge=staged_uploads.parts_to_merge(states),
         merge_warnings=warnings,
-        merge_states=_with_other_states(started, store),
+        merge_states=_with_other_states(started, store, "merge_states"),
     )["parts_to_merge"]
 
 
 def record_merged_parts(pieces: DataFrame, store: Store) -> None:
     """Note ``upload_id``, ``part_number`` and ``etag`` of merged parts, so that no later run repeats them."""
-    merged = (
-        pieces.dropDuplicates(["upload_id", "part_number"])
-        .groupBy("upload_id")
-        .agg(F.collect_list(F.to_variant_object(upload_states.wire_piece("part_number", "etag"))).alias("merged"))
-    )
-    states = upload_states.with_state(store.load("merge_states"), upload_states.MERGE_STATE).join(merged, "upload_id")
-    advanced = F.col("state").withField("finished", F.concat("state.finished", "merged"))
-    states = states.select("upload_id", F.to_json(advanced).alias("state_json"))
-    store.save("merge_states", _with_other_states(states, store))
+    states = upload_states.add_pieces(store.load("merge_states"), pieces, upload_states.MERGE_STATE, "finished")
+    store.save("merge_states", _with_other_states(states, store, "merge_states"))
 
 
 def clean_up_merged(uploads: DataFrame, chunks: DataFrame, inventory: DataFrame, store: Store) -> DataFrame:
@@ -79,16 +74,27 @@ def resume_direct(uploads: DataFrame, store: Store) -> DataFrame:
     """Plan each direct upload's next run into ``upload_runs``, with the work list ``parts_to_send``.
 
     Uploads that start over get a new state in ``upload_states``; their old ones are ``uploads_to_abort``.
+    A later run goes on from those states and from what :func:`record_sent_parts` has noted.
     """
+    uploads = _with_saved_states(uploads, store, "upload_states")
     plan = store.save("upload_runs", direct_uploads.plan_next_runs(uploads))
+    # A new state hides the outdated one, so that has to be on record first.
+    outdated = plan.where("restarted").select("upload_id", "dst", "outdated_upload")
+    Ledger(store, "uploads_to_abort").add(outdated, merged=True)
     store.save_all(
         parts_to_send=direct_uploads.next_part_ranges(plan),
-        uploads_to_abort=plan.where("restarted").select("upload_id", "dst", "outdated_upload"),
-        upload_states=direct_uploads.fresh_states(plan),
+        upload_states=_with_other_states(direct_uploads.fresh_states(plan), store, "upload_states"),
     )
     return plan
 
 
+def record_sent_parts(uploads: DataFrame, pieces: DataFrame, store: Store) -> None:
+    """Note ``upload_id``, ``part_number`` and ``etag`` of sent parts, so that no later run repeats them."""
+    current = _with_saved_states(uploads, store, "upload_states")
+    states = upload_states.add_pieces(current, pieces, upload_states.DIRECT_STATE_AS_SAVED, "finished_parts")
+    store.save("upload_states", _with_other_states(states, store, "upload_states"))
+
+
 def write_completion_lists(uploads: DataFrame, store: Store) -> DataFrame:
     """Save each upload's ordered pieces as JSON in ``completion_lists``; returns them one per row."""
     pieces = F.transform("pieces", lambda piece: upload_states.wire_piece(piece["part_number"], piece["etag"]))
@@ -100,14 +106,14 @@ def write_completion_lists(uploads: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def _with_saved_states(uploads: DataFrame, store: Store) -> DataFrame:
-    if not store.versions("merge_states"):
+def _with_saved_states(uploads: DataFrame, store: Store, table: str) -> DataFrame:
+    if not store.versions(table):
         return uploads
-    saved = store.load("merge_states").withColumnRenamed("state_json", "saved_json")
+    saved = store.load(table).withColumnRenamed("state_json", "saved_json")
     return uploads.join(saved, "upload_id", "left").withColumn("state_json", F.coalesce("saved_json", "state_json"))
 
 
-def _with_other_states(states: DataFrame, store: Store) -> DataFrame:
-    if not store.versions("merge_states"):
+def _with_other_states(states: DataFrame, store: Store, table: str) -> DataFrame:
+    if not store.versions(table):
         return states
-    return store.load("merge_states").join(states, "upload_id", "left_anti").union(states)
+    return store.load(table).join(states, "upload_id", "left_anti").union(states)

@@ -30,6 +30,14 @@ def test_one_folder_is_listed_by_its_options(files, src, options, expected):
     assert values(listing.ls(files, src, **options), "path") == expected
 
 
+def test_one_folder_is_listed_in_the_order_asked_for(files):
+    def listed(order):
+        return [row.entry_id for row in listing.ls(files, "w:b", max_depth=-1, order=order, seed=1).collect()]
+
+    assert listed("normal") == listed("reverse")[::-1] == sorted(listed("random")) == [1, 2, 3, 4, 5]
+    assert listed("random") == listed("random") != listed("normal")
+
+
 def test_walks_stop_at_their_depth_limit(files):
     own = files.where("remote = 'w'")
     assert rows(tree.depth_first(own), "position", "dir_path") == [(1, ""), (2, "sub"), (3, "sub/deep"), (4, "sub-old")]

@@ -71,6 +71,14 @@ def test_a_sync_moves_only_differing_bytes(src, dst, store):
     assert transfer_folder(src, dst, "sync", store, REMOVING).first().n_transferred == 1
 
 
+def test_a_link_to_a_folder_is_logged_and_never_followed(src, dst, store):
+    (dst / "outside").symlink_to(src)
+    assert transfer_folder(src, dst, "sync", store, REMOVING).first().ok
+    assert read_tree(src) == SOURCE
+    assert values(scan_folder(dst, store), "path") == sorted(SOURCE)
+    assert rows(store.load("skipped_folders"), "path", "kind") == [("outside", "link")]
+
+
 def test_without_a_remover_nothing_is_deleted(src, dst, store):
     assert transfer_folder(src, dst, "sync", store).first().n_left == 1
     assert read_tree(dst) == DESTINATION | SOURCE

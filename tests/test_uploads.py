@@ -1,6 +1,5 @@
 import json
 
-from stocktake.plans import direct_uploads
 from stocktake.workflows import uploads as workflows
 from tests.builders import MIB, entry, inventory, rows, stopped_before, table, values
 
@@ -67,8 +66,11 @@ def test_an_outdated_direct_upload_is_aborted_and_gets_a_state_that_holds(spark,
     assert values(store.load("uploads_to_abort"), "outdated_upload") == ["old"]
     assert rows(store.load("parts_to_send")) == [(1, 1, 0, 5 * MIB), (1, 2, 5 * MIB, 10 * MIB)]
 
-    renewed = uploads.drop("state_json").join(store.load("upload_states"), "upload_id")
-    assert values(direct_uploads.plan_next_runs(renewed), "restarted") == [False]
+    for outcome, next_parts in [("UPLOADED_RESUME", [3]), ("ALREADY_DONE", [])]:
+        workflows.record_sent_parts(uploads, store.load("parts_to_send").selectExpr("*", "'x' as etag"), store)
+        plan = workflows.resume_direct(uploads, store)
+        assert rows(plan, "outcome", "restarted", "next_parts") == [(outcome, False, next_parts)]
+    assert values(store.load("uploads_to_abort"), "outdated_upload") == ["old"]
 
 
 def test_the_completion_list_is_json_in_part_order(spark, store):
