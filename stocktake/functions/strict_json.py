@@ -1,7 +1,8 @@
 """JSON parsing that refuses what ``from_json`` alone lets through.
 
-``from_json`` ignores whatever follows the first value and turns numbers into text. Here a text
-must be exactly one value, and fields declared ``variant`` keep their JSON type for checking.
+``from_json`` ignores whatever follows the first value, reads on past syntax errors in the fields that
+it converts, and turns numbers into text. Here a text must be exactly one well-formed value, and
+fields declared ``variant`` keep their JSON type for checking.
 """
 
 from pyspark.sql import Column
@@ -14,10 +15,12 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 def parse_whole(text: ColumnOrName, schema: str) -> Column:
     """The text as a value of ``schema``, null unless it is one complete JSON value of that shape."""
-    # The parser only gets to the second element if nothing but white space follows the first.
-    enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
-    values = F.from_json(enclosed, F.lit(f"array<{schema}>"), _STANDARD_JSON)
-    return bind(values, lambda pair: F.when(F.size(pair) == 2, F.get(pair, 0)))
+    # The parser forgives nothing in a member that it skips.
+    skipped = F.concat(F.lit('{"skipped":'), text, F.lit(',"reached":true}'))
+    well_formed = F.from_json(skipped, "reached boolean", _STANDARD_JSON)["reached"]
+    # It only finds exactly two elements if nothing but white space follows the first.
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STANDARD_JSON)
+    return F.when(well_formed, bind(values, lambda pair: F.when(F.size(pair) == 2, F.get(pair, 0))))
 
 
 def is_present(value: Column) -> Column:

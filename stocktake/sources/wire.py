@@ -1,7 +1,6 @@
 """The listing wire format: one JSON object per entry, alone on a line or in an array.
 
-Checking each value's JSON type costs twice as much as parsing. So texts are parsed straight into
-their declared types, and only those that look wrong are parsed again with their JSON types kept.
+Parsing with every value's JSON type checked is slow, so it is kept for the texts that need it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +22,22 @@ ENTRY_KEYS = {**FILE_KEYS, "IsDir": ("is_dir", "boolean")}
 FILE_COLUMNS = [name for name, _ in FILE_KEYS.values()]
 ENTRY_COLUMNS = [name for name, _ in ENTRY_KEYS.values()]
 
+# Nearly all lines are plain: compact, in wire order and without escapes, at most with simple extra
+# members. Such a line is known to be valid, and its values lie at fixed places between its quotes.
+_NEEDS_ESCAPE = "".join(rf"\x{code:02x}" for code in (*range(0x20), *b'"\\'))
+_TEXT = f'"[^{_NEEDS_ESCAPE}]*+"'
+_VALUES = {"string": _TEXT, "bigint": r"-?(?:0|[1-9]\d{0,17})"}
+_MEMBERS = ",".join(f'"{key}":{_VALUES[kind]}' for key, (_, kind) in FILE_KEYS.items())
+_EXTRA_MEMBER = rf',(?!"(?:{"|".join(FILE_KEYS)})"){_TEXT}:(?:{_TEXT}|true|false|\{{(?:{_TEXT}:{_TEXT})?\}})'
+_PLAIN_LINE = rf"\A\{{{_MEMBERS}(?:{_EXTRA_MEMBER})*+\}}\z"
+_PLAIN_VALUES = {
+    "path": "get(pieces, 3)",
+    "name": "get(pieces, 7)",
+    "size": "try_cast(btrim(get(pieces, 10), ':,') as bigint)",
+    "mime_type": "get(pieces, 13)",
+    "mod_time": "get(pieces, 17)",
+}
+
 
 def to_wire() -> Column:
     """The current inventory row as one line of JSON."""
@@ -40,16 +55,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``status`` is ``bad_json``, ``missing_key``, ``bad_type`` or ``ok``, and ``bad_key`` the first
     key at fault. The file's columns are null unless the line is ok. Extra keys are ignored.
     """
-    file = parse_whole("line", _wire_schema(FILE_KEYS)).cast(_row_schema(FILE_KEYS))
-    plainly_ok = F.isnull(_first_null(F.col("file"), FILE_KEYS)) & ~_may_be_coerced(F.col("line"))
-    verdict = F.when(plainly_ok, F.expr("struct('ok' as status, string(null) as bad_key, file)")).otherwise(
-        bind(parse_whole("line", _wire_schema(FILE_KEYS, "variant")), _diagnose)
-    )
+    verdict = bind(parse_whole("line", _wire_schema(FILE_KEYS, "variant")), _diagnose)
     return (
         lines.where("line is not null")
-        .select("*", once(file).alias("file"))
-        .select(*lines.columns, once(verdict).alias("verdict"))
-        .select(*lines.columns, "verdict.status", "verdict.bad_key", "verdict.file.*")
+        .withColumn("verdict", once(F.when(~F.col("line").rlike(_PLAIN_LINE), verdict)))
+        .withColumn("pieces", F.split("line", '"'))
+        .selectExpr(
+            *lines.columns,
+            "coalesce(verdict.status, 'ok') as status",
+            "verdict.bad_key",
+            *[f"if(verdict is null, {plain}, verdict.file.{name}) as {name}" for name, plain in _PLAIN_VALUES.items()],
+        )
     )
 
 

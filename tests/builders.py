@@ -125,7 +125,7 @@ def wire_entry(path, **changes):
 
 
 def line(path, **changes):
-    return json.dumps(wire_entry(path, **changes))
+    return json.dumps(wire_entry(path, **changes), separators=(",", ":"))
 
 
 def rows(frame, *columns):

@@ -1,4 +1,5 @@
 import json
+import random
 
 from stocktake.sources import wire
 from stocktake.sources.file_lists import read_text_lists
@@ -31,6 +32,27 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
     assert all((row.path == "a") == (row.status == "ok") for row in parsed)
 
 
+def test_randomly_damaged_lines_are_read_as_the_standard_library_reads_them(spark):
+    def damaged(text):
+        place = draw.randrange(len(text) + 1)
+        return text[:place] + draw.choice(["", *'"\\{}[]:, \t\x010.-eé']) + text[place + draw.randrange(3) :]
+
+    def expected(text):
+        try:
+            found = [json.loads(text).get(key) for key in wire.FILE_KEYS]
+        except (ValueError, AttributeError):
+            return "bad_json", *[None] * 5
+        if [type(value) for value in found] == [str, str, int, str, str]:
+            return "ok", *found
+        return "missing_key" if None in found else "bad_type", *[None] * 5
+
+    draw = random.Random(6)
+    sound = [line("d/f", Size=105), line("f", Tier="x", Hashes={"md5": "0"}), line("f")[:-1] + ',"Name":"again"}']
+    lines = {*sound, *[damaged(draw.choice(sound)) for _ in range(20_000)]}
+    parsed = rows(wire.parse_lines(texts(spark, lines, "line")).drop("bad_key"))
+    assert {row[0]: row[1:] for row in parsed} == {text: expected(text) for text in lines}
+
+
 def test_an_exported_listing_reads_back_exactly(spark, store):
     paths = ['q"uo\\te', " é\n📦\u2028 ", "\x00\x7f"]
     listed = inventory(
