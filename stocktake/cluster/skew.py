@@ -81,7 +81,8 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: str, block: Colu
     blocks = [*group, "_block"]
     in_block = Window.partitionBy(blocks).orderBy(order)
     local = rows.withColumn("_block", block).withColumn("previous", F.lag(value).over(in_block))
-    ends = local.groupBy(blocks).agg(F.max_by(value, order).alias("_end"))
+    # Inside a struct, a null order counts as the lowest instead of being passed over.
+    ends = local.groupBy(blocks).agg(F.max_by(value, F.struct(order)).alias("_end"))
     carried = ends.withColumn("_end", F.lag("_end").over(Window.partitionBy(*group).orderBy("_block")))
     return join_lookup(local, carried, blocks).select(*rows.columns, F.coalesce("previous", "_end").alias("previous"))
 

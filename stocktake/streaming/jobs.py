@@ -93,8 +93,8 @@ class LostJobAlarms(StreamJob):
     """Keep ``job_alarms``: jobs that, before any poll closed them, were unheard of beyond ``expiry``.
 
     Time is that of the polls, never the wall clock. Polls are reduced to windows as long as the
-    expiry, since no silence fits inside one. A batch has only those jobs judged again that it has
-    polls of or whose time ran out with it; a late poll can thus also withdraw an alarm.
+    expiry, since no silence fits inside one. After a batch, only the jobs that it has polls of and those
+    whose time just ran out are looked at again. A late poll can thus also withdraw an alarm.
     """
 
     def __init__(self, store: Store, expiry: timedelta = JOB_EXPIRY):
@@ -168,7 +168,7 @@ class ProgressTracker(StreamJob):
     """Keep ``request_progress``: per request and interval, the sum of its jobs' latest snapshots.
 
     ``on_progress`` gets the rows that each batch changed; if it fails, that is logged and the stream
-    goes on. A batch has a request's progress computed again from its earliest changed window on.
+    goes on. A request's progress is computed again only from its earliest changed window on.
     """
 
     _AMOUNTS = ("n_jobs", "n_finished", *PROGRESS_COUNTERS)

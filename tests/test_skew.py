@@ -52,11 +52,10 @@ def test_a_key_that_multiplies_is_spread_and_loses_no_pair(spark, skewed, settin
 
 
 def test_blockwise_windows_equal_whole_ones(skewed):
+    counted = skewed.selectExpr("nullif(id, 0) as id", "key", "id % 5 - 2 as amount")
     block, whole = F.floor(F.col("id") / 3000), Window.partitionBy("key").orderBy("id")
-    counted = skewed.withColumn("amount", F.col("id") % 5 - 2)
-    assert rows(with_previous(skewed, ["key"], "id", block, "text")) == rows(
-        skewed.withColumn("p", F.lag("text").over(whole))
-    )
+    lagged = with_previous(counted, ["key"], "id", block, "amount")
+    assert rows(lagged) == rows(counted.withColumn("previous", F.lag("amount").over(whole)))
     totals = running_totals(counted, ["key"], "id", block, ["amount"])
     assert rows(totals) == rows(counted.withColumn("amount", F.sum("amount").over(whole)))
 

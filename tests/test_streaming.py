@@ -51,7 +51,9 @@ JOBS = {
 def test_a_job_that_is_stopped_within_a_batch_resumes_to_the_whole_result(spark, odd_dir, store, tmp_path, kept_table):
     log_name, make_job, statement = JOBS[kept_table]
     log = pq.read_table(table_path(odd_dir, log_name))
-    order = random.Random(5).sample(range(len(log)), len(log))
+    (time_column,) = [name for name in log.column_names if name.endswith("_at")]
+    log, cut = log.sort_by(time_column), len(log) * 3 // 4
+    order = random.Random(5).sample(range(cut), cut)
     inbox = Inbox(spark, tmp_path, log_name)
 
     def run(*positions):
@@ -59,10 +61,11 @@ def test_a_job_that_is_stopped_within_a_batch_resumes_to_the_whole_result(spark,
             inbox.deliver(log.take(chosen))
         return make_job(store, lambda name: load(spark, odd_dir, name)).run(inbox.stream())
 
+    # Three batches overlap in time; the last builds on them without touching what they cover.
     run(order[0::3])
     with stopped_before(kept_table):
         run(order[1::3])
-    result = run(order[2::3] + order[:60])
+    result = run(order[2::3] + order[:60], list(range(cut, len(log))))
     if kept_table == "catalog":
         result = result.selectExpr("root", "path", "file_id as known_id", "name", "size", "mime_type", "mod_time")
     assert_matches_sql(result, statement, odd_dir)
