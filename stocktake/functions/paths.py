@@ -3,6 +3,8 @@
 The top of a tree is the folder ``""``.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -143,4 +145,6 @@ def parse_object_address(text: ColumnOrName) -> Column:
 
 def table_name(root: ColumnOrName) -> Column:
     """The name under which a root's files are registered. Different roots may share one."""
-    return F.concat(F.lit("files_"), F.lower(F.translate(root, ": /", "___")))
+    name = F.concat(F.lit("files_"), F.translate(root, f": /{ascii_uppercase}", f"___{ascii_lowercase}"))
+    # Unicode's case tables take each JVM seconds to load, which plain ASCII names can spare it.
+    return F.when(F.length(root) == F.octet_length(root), name).otherwise(F.lower(name))

@@ -55,6 +55,11 @@ class Files:
         file_system, path = self.resolve(folder)
         return file_system.get_file_info(fs.FileSelector(path))
 
+    def make_folder(self, folder: str) -> None:
+        """Create a folder and those above it, unless they exist."""
+        file_system, path = self.resolve(folder)
+        file_system.create_dir(path)
+
     def is_link(self, location: str) -> bool:
         """Whether the location is a symbolic link, which only mounted file systems have."""
         file_system, path = self.resolve(location)

@@ -126,7 +126,7 @@ def test_paths_split_at_slashes_only(expect):
     expect(paths.parent_of, {"a": "", "é/📦/ü": "é/📦", "a\\b": "", "/a": "", "a/": "a", "": ""})
     expect(paths.lineage_of, {"": [""], "a/b": ["", "a", "a/b"], "/a": ["", "/a"], "a//b": ["", "a", "a/", "a//b"]})
     expect(lambda path: paths.relative_to(path, F.lit("run-4")), {"run-4/a/b": "a/b", "run-42/a": None, "run-4": None})
-    expect(paths.table_name, {"Lab Share:Ü/x-1": "files_lab_share_ü_x-1"})
+    expect(paths.table_name, {"Lab Share:Ü/x-1": "files_lab_share_ü_x-1", "A:Z": "files_a_z"})
 
 
 def test_every_spelling_of_a_location_is_understood(expect):
