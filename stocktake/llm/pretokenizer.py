@@ -10,9 +10,10 @@ from tokenizers import Regex, Tokenizer, pre_tokenizers
 # The pattern that a byte-level step splits by when it has no other.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Latin script, on which all Unicode versions agree, less the controls that Python alone takes for white space.
-_LATIN = [chr(code) for code in range(0x300) if not 0x1C <= code <= 0x1F]
-_BEYOND_LATIN = re.compile(r"[^\x00-\x1b\x20-\u02ff]")
+# Latin script, on which all Unicode versions agree. Left out are the controls that Python alone takes for white
+# space, and the two capitals whose small letters lie further on.
+_BEYOND_LATIN = re.compile(r"[\x1c-\x1f\u023a\u023e\u0300-\U0010ffff]")
+_LATIN = _BEYOND_LATIN.sub("", "".join(map(chr, range(0x300))))
 
 
 class Pretokenizer:
