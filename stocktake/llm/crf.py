@@ -10,9 +10,12 @@ import pyarrow as pa
 
 from stocktake.llm.arrays import ALPHANUMERIC, Texts
 
-# A word is known by itself and by its first bytes, which carry a stem over to unseen endings.
+# A word is known by itself, by its first bytes and by what is left without a short ending. These carry a stem over
+# to unseen words.
 STEM_BYTES = (4, 5, 6, 7)
+ENDING_BYTES = (1, 2, 3, 4)
 
+_MIN_MARKS = 3
 _MAX_SCORE = 30.0
 
 
@@ -28,7 +31,9 @@ class Words:
         examples[self.kinds] = np.arange(len(self.kinds))
         starts, ends = self.starts[examples], self.ends[examples]
         stems = [self.texts.hashes(starts, np.minimum(ends, starts + size)) + size for size in STEM_BYTES]
-        self.features = np.stack([hashes, *stems], axis=1)
+        shortest = np.minimum(ends, starts + STEM_BYTES[0])
+        trunks = [self.texts.hashes(starts, np.maximum(shortest, ends - size)) + 1 for size in ENDING_BYTES]
+        self.features = np.stack([hashes, *stems, *trunks], axis=1)
 
 
 class Crf(NamedTuple):
@@ -50,10 +55,12 @@ class Crf(NamedTuple):
     def fit(cls, batches: Sequence[tuple[Words, np.ndarray]], n_steps: int = 80, decay: float = 0.01) -> "Crf":
         """Maximize the conditional likelihood of batches of words and their tags, one batch per AdaGrad step.
 
-        Only features that some marked word has get a weight. Without any marked word, none is ever marked.
+        Only features that several marked words have get a weight, so a rare word teaches its stem and not itself.
+        Without any such feature, no word is ever marked.
         """
         marked = [words.features[words.kinds[tags]].ravel() for words, tags in batches]
-        features = np.unique(np.concatenate([np.empty(0, np.uint64), *marked]))
+        features, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *marked]), return_counts=True)
+        features = features[counts >= _MIN_MARKS]
         if not len(features):
             return cls(features, np.empty(0), -_MAX_SCORE, 0.0)
         parameters, squares = np.zeros(len(features) + 2), np.ones(len(features) + 2)
@@ -108,7 +115,7 @@ def _filtered_odds(potentials: np.ndarray, bond: float) -> np.ndarray:
     """
     length = isqrt(len(potentials) // 8) + 1
     steps = np.pad(potentials, (0, -len(potentials) % length)).reshape(-1, length).T.copy()
-    plain, marked = np.eye(2)[:, :, None]
+    plain, marked = np.eye(2)[:, :, None].repeat(steps.shape[1], axis=2)
     for step in steps:
         plain, marked = plain + marked, (plain + bond * marked) * step
         plain, marked = plain / plain[0], marked / plain[0]

@@ -1,13 +1,11 @@
 """Tag toxic spans with a conditional random field, and score documents by its marginals."""
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,14 +13,12 @@ from stocktake.cluster.skew import join_lookup
 from stocktake.llm.arrays import bounded_batches, changes, lists, offsets_of, run_offsets
 from stocktake.llm.corpus import identified, saved
 from stocktake.llm.crf import Crf, Words
+from stocktake.llm.probminhash import Bags
 
 REJECTION_SCORE = 0.7
 
-# Choosing cues: what a toxic text is still worth once another cue is found in it, what a clean text with the cue
-# costs, and the least that a cue must gain.
+# The share of its worth as evidence that a toxic text keeps each time a cue is found in it.
 _EXPLAINED_WORTH = 0.6
-_CLEAN_COST = 2.0
-_MIN_GAIN = 1.5
 
 _VERDICT_SCHEMA = "struct<score: double, spans: array<struct<start: bigint, end: bigint, probability: double>>>"
 
@@ -71,12 +67,13 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, toxic_share: float) -> Toxi
         return ToxicityModel(Crf.fit([]), np.array([-10.0, 0, 0, 0]))
     parts = list(bounded_batches([pa.record_batch({"text": texts, "toxic": toxic})], 1024**2))
     batches = [(Words(part["text"]), part["toxic"].to_numpy(zero_copy_only=False)) for part in parts]
-    cues = _choose_cues(batches)
-    tagged = [(words, np.isin(words.features, cues).any(axis=1)[words.kinds] & flags[words.owners]) for words, flags in batches]
-    tagger = Crf.fit(tagged)
+    # How many clean texts of the corpus a sampled one stands for, if a toxic one stands for one.
+    clean_weight = (1 - toxic_share) / toxic_share * toxic.sum() / max((~toxic).sum(), 1)
+    cues = _choose_cues(batches, 1 / _copy_counts([part["text"] for part in parts]), clean_weight)
+    tags = [np.isin(words.features, cues).any(axis=1)[words.kinds] & flags[words.owners] for words, flags in batches]
+    tagger = Crf.fit([(words, marks) for (words, _), marks in zip(batches, tags, strict=True)])
     evidence = np.concatenate([_evidence(words, tagger.marginals(words)) for words, _ in batches])
-    weights = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / max(1 - toxic.mean(), 1e-9))
-    return ToxicityModel(tagger, _calibrate(evidence, toxic, weights))
+    return ToxicityModel(tagger, _calibrate(evidence, toxic, np.where(toxic, 1, clean_weight)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -89,7 +86,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     null included, scores 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast((tuple(model.tagger), model.calibration))
-    judge = F.arrow_udf(partial(_judge_batch, shared), _VERDICT_SCHEMA, F.ArrowUDFType.SCALAR)
+
+    @F.arrow_udf(_VERDICT_SCHEMA)
+    def judge(texts: pa.Array) -> pa.Array:
+        tagger, calibration = shared.value
+        parts = bounded_batches([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([ToxicityModel(Crf(*tagger), calibration).judge(part["text"]) for part in parts])
+
     judged = identified(docs).select("doc_id", judge(F.col("text").cast("binary")).alias("verdict"), "row")
     return judged.select("doc_id", F.inline(F.array("verdict")), "row")
 
@@ -99,24 +102,22 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = REJECTI
     return score_toxicity(docs, model).where(F.col("score") < threshold).select("row.*")
 
 
-def _judge_batch(shared: Broadcast, texts: pa.Array) -> pa.Array:
-    tagger, calibration = shared.value
-    model = ToxicityModel(Crf(*tagger), calibration)
-    return pa.concat_arrays([model.judge(part["text"]) for part in bounded_batches([pa.record_batch({"text": texts})])])
+def _copy_counts(parts: Sequence[pa.Array]) -> np.ndarray:
+    """About how many of the texts are near copies of each: the median number that share one of its min-hashes."""
+    signatures = pd.DataFrame(np.concatenate([Bags(texts, 5).signatures(9) for texts in parts]))
+    return signatures.apply(lambda column: column.map(column.value_counts())).median(axis=1).to_numpy()
 
 
-def _choose_cues(batches: Sequence[tuple[Words, np.ndarray]]) -> np.ndarray:
+def _choose_cues(batches: Sequence[tuple[Words, np.ndarray]], worth: np.ndarray, clean_weight: float) -> np.ndarray:
     """The words and stems that explain why texts are toxic. They turn the labels of texts into labels of words.
 
-    The cue that gains most is taken again and again. Texts lose worth as cues are found in them, so words that
-    merely stand beside toxic ones, as in a toxic text that was copied many times, are soon not worth taking.
+    The cue that gains most is taken again and again: the ``worth`` of its toxic texts, less the clean texts that have
+    it or that the sample may have missed. Texts lose worth as cues are found in them, so words that merely stand
+    beside toxic ones are soon not worth taking.
     """
     toxic = np.concatenate([flags for _, flags in batches])
     first_texts = offsets_of([len(flags) for _, flags in batches])
-    costs = pd.concat([_holders(words, ~flags) for words, flags in batches]).groupby(level=0).sum() * _CLEAN_COST
-    support = pd.concat([_holders(words, flags) for words, flags in batches]).groupby(level=0).sum()
-    costs = costs.reindex(support.index, fill_value=0)
-    costs = costs[support - costs > _MIN_GAIN + 1]
+    costs = (_clean_holders_of_suspects(batches) + 1) * max(clean_weight, 1) - 0.5
 
     # One row for each distinct word of a toxic text that has a possible cue, with those cues' numbers.
     owners, slots = [], []
@@ -131,12 +132,12 @@ def _choose_cues(batches: Sequence[tuple[Words, np.ndarray]]) -> np.ndarray:
     pairs, pair_of = np.unique(slots[rows, columns] * len(toxic) + owners[rows], return_inverse=True)
     pair_slots, pair_texts = np.divmod(pairs, len(toxic))
 
-    worth, unexplained, cues = np.ones(len(toxic)), np.ones(len(owners), bool), []
+    worth, unexplained, cues = worth.copy(), np.ones(len(owners), bool), []
     while unexplained.any():
         is_open = np.bincount(pair_of, unexplained[rows], len(pairs)) > 0
         gains = np.bincount(pair_slots, worth[pair_texts] * is_open, len(costs)) - costs.to_numpy()
         best = gains.argmax()
-        if gains[best] < _MIN_GAIN:
+        if gains[best] <= 0:
             break
         explained = unexplained & (slots == best).any(axis=1)
         worth[owners[explained]] *= _EXPLAINED_WORTH
@@ -145,6 +146,21 @@ def _choose_cues(batches: Sequence[tuple[Words, np.ndarray]]) -> np.ndarray:
     return costs.index.to_numpy()[cues]
 
 
+def _clean_holders_of_suspects(batches: Sequence[tuple[Words, np.ndarray]]) -> pd.Series:
+    """How many clean texts have each feature that favours toxic texts beyond chance.
+
+    The likelihood ratio must exceed the number of features that are frequent enough to have done as well.
+    """
+    in_clean = pd.concat([_holders(words, ~flags) for words, flags in batches]).groupby(level=0).sum()
+    in_toxic = pd.concat([_holders(words, flags) for words, flags in batches]).groupby(level=0).sum()
+    chance = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
+    in_clean = in_clean.reindex(in_toxic.index, fill_value=0)
+    in_all = in_toxic + in_clean
+    surprise = in_toxic * np.log(in_toxic / in_all / chance) + in_clean * np.log(in_clean.clip(1) / in_all / (1 - chance))
+    n_rivals = in_all.rank(ascending=False, method="max")
+    return in_clean[(in_toxic > in_all * chance) & (surprise > np.log(n_rivals))]
+
+
 def _distinct_words(words: Words, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each flagged text with each of its distinct words."""
     pairs = pd.unique((words.owners.astype(np.int64) << 32 | words.kinds)[flags[words.owners]])

@@ -54,9 +54,9 @@ def test_held_out_documents_are_told_apart(spark, corpus, model):
 
 
 def test_spans_are_character_offsets_anywhere_in_the_text(spark, model):
-    text = f"é語 Grobnik, {prose(random.Random(2), 60_000, 300)} vulpunseen!"
+    text = f"é語 Grobnik, {prose(random.Random(2), 60_000, 300)} vulp2xy!"
     (row,) = score_toxicity(frame(spark, [(1, text)]), model).collect()
-    assert [text[span.start : span.end] for span in row.spans] == ["Grobnik", "vulpunseen"]
+    assert [text[span.start : span.end] for span in row.spans] == ["Grobnik", "vulp2xy"]
 
 
 def test_clean_and_odd_rows_stay_unchanged(spark, model):
