@@ -5,9 +5,9 @@ equal anchors. The job runs in five steps:
 
 1. Documents are dealt into *bundles* of a few megabytes. Texts are shuffled this once.
 2. A census counts the anchors. A window whose anchor no other document has is settled. Every other anchor gets a
-   *home*: the block of text where it occurs first.
+   *home*: a shard chosen by the block of text where it occurs first, so that a copied passage stays together.
 3. A crowded anchor would overfill its home, so the windows that have one are counted again, by their whole
-   content, and get small homes.
+   content, and get their homes by much smaller blocks.
 4. Neighbouring windows with one home travel as one *piece*. Of identical pieces only the first document's goes
    on; that is decided in each bundle and then overall, so a passage in a third of all documents costs its shard
    no more than a rare one.
@@ -24,20 +24,32 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from stocktake.llm.arrays import Texts, changes, expand, group_minima, merge_spans, mix, packed, run_offsets, unpacked
+from stocktake.llm.arrays import (
+    Texts,
+    changes,
+    expand,
+    group_minima,
+    merge_spans,
+    mix,
+    offsets_of,
+    packed,
+    run_offsets,
+    unpacked,
+)
 from stocktake.llm.corpus import identified, shuffle_partitions
 
-_ALONE, _CROWDED = 0, 1
-_ANCHOR_HOME_BYTES = 16 * 1024
-_WINDOW_HOME_BYTES = 256
+_ALONE, _CROWDED, _FIRST_SHARD = range(3)
+_ANCHOR_BLOCK_BYTES = 16 * 1024
+_WINDOW_BLOCK_BYTES = 256
 _PIECE_WINDOWS = 1024
 
 _POSTING_SCHEMA = "bucket int, bundle int, tags binary, blocks binary, counts binary"
-_REPLY_SCHEMA = "bundle int, by_content boolean, bucket int, tags binary, homes binary"
-_PIECE_SCHEMA = "bundle int, start bigint, end bigint, doc_id bigint, home bigint, text binary"
+_REPLY_SCHEMA = "bundle int, bucket int, by_content boolean, homes binary"
+_PIECE_SCHEMA = "bundle int, start bigint, end bigint, doc_id bigint, home int, text binary"
 _SPAN_SCHEMA = "bundle int, start bigint, end bigint"
 
 
@@ -79,15 +91,15 @@ def report_repeats(
     n_shards = ceil(n_bytes / layout.bundle_bytes / layout.bundles_per_shard)
     n_tasks = max(n_shards, shuffle_partitions(docs.sparkSession))
     n_bundles = n_tasks * ceil(n_bytes / layout.bundle_bytes / n_tasks)
-    router = _Router(windows, n_shards * 2, layout.crowd)
+    router = _Router(windows, n_shards * 2, n_tasks, layout.crowd)
 
-    def by(key: str, rows: DataFrame):
+    def by(key: str, rows: DataFrame) -> GroupedData:
         return rows.repartitionById(n_tasks, key).groupBy(key)
 
     def census(postings: DataFrame, by_content: bool) -> DataFrame:
-        return by("bucket", postings).applyInArrow(lambda bucket: router.assign_homes(bucket, by_content), _REPLY_SCHEMA)
+        return by("bucket", postings).applyInArrow(lambda rows: router.assign_homes(rows, by_content), _REPLY_SCHEMA)
 
-    def bundles():
+    def bundles() -> GroupedData:
         bundle = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_bundles)).cast("int")
         return by("bundle", texts.select(bundle, "doc_id", "text").toDF("bundle", "doc_id", "text"))
 
@@ -95,15 +107,16 @@ def report_repeats(
         both = bundles().cogroup(by("bundle", messages))
         return both.applyInArrow(lambda rows, received: receive(_Bundle(rows), received), returns)
 
-    anchor_homes = census(bundles().applyInArrow(lambda rows: router.post_anchors(_Bundle(rows)), _POSTING_SCHEMA), False)
-    window_homes = census(deliver(anchor_homes, router.post_crowded_windows, _POSTING_SCHEMA), True)
+    anchors = bundles().applyInArrow(lambda rows: router.post_anchors(_Bundle(rows)), _POSTING_SCHEMA)
+    anchor_homes = census(anchors, by_content=False)
+    window_homes = census(deliver(anchor_homes, router.post_crowded_windows, _POSTING_SCHEMA), by_content=True)
     pieces = deliver(anchor_homes.union(window_homes), router.cut_pieces, _PIECE_SCHEMA)
 
     # A piece without text is known to be repeated, and only passes through.
-    anywhere = F.when(F.isnull("text"), F.xxhash64("bundle", "start"))
-    first_id = F.min("doc_id").over(Window.partitionBy(anywhere.otherwise(F.xxhash64("text")), "text"))
+    anywhere = F.when(F.isnull("text"), F.hash("bundle", "start"))
+    first_id = F.min("doc_id").over(Window.partitionBy(anywhere.otherwise(F.hash("text")), "text"))
     distinct = pieces.withColumn("text", F.when(F.col("doc_id") == first_id, F.col("text")))
-    shards = distinct.repartition(n_tasks, anywhere.otherwise(F.col("home")))
+    shards = distinct.repartitionById(n_tasks, anywhere.otherwise(F.col("home")))
     spans = shards.mapInArrow(partial(_judge_shard, judge), _SPAN_SCHEMA)
     return deliver(spans, partial(_report_bundle, report), schema)
 
@@ -124,48 +137,39 @@ class _Router(NamedTuple):
 
     windows: Callable[[Texts], Windows]
     n_buckets: int
+    n_shards: int
     crowd: int
 
     def post_anchors(self, bundle: _Bundle) -> pa.Table:
         windows, hashes, first, last = self._anchors(bundle)
-        starts, _ = windows.bounds(first, last)
-        return self._postings(bundle, hashes, starts, (starts // _ANCHOR_HOME_BYTES).astype(np.uint8))
+        return self._postings(bundle, hashes, windows.bounds(first, last)[0], _ANCHOR_BLOCK_BYTES)
 
     def post_crowded_windows(self, bundle: _Bundle, replies: pa.Table) -> pa.Table:
         windows, hashes, first, last = self._anchors(bundle)
         crowded = self._homes(replies, False, hashes) == _CROWDED
         singles = expand(first[crowded], (last - first + 1)[crowded])
         starts, _ = windows.bounds(singles, singles)
-        blocks = (starts // _WINDOW_HOME_BYTES).astype(np.uint16)
-        return self._postings(bundle, windows.contents(singles), starts, blocks)
+        return self._postings(bundle, windows.contents(singles), starts, _WINDOW_BLOCK_BYTES)
 
     def assign_homes(self, bucket: pa.Table, by_content: bool) -> pa.Table:
-        """Tell each bundle which of its tags in one bucket are shared, and their homes."""
+        """Answer each bundle's postings in one bucket with their homes, in the same order."""
         bucket = bucket.sort_by("bundle")
-        tags, counts = unpacked(bucket["tags"], np.uint32), unpacked(bucket["counts"], np.uint8)
-        blocks = unpacked(bucket["blocks"], np.uint16 if by_content else np.uint8)
-        ends = np.cumsum([len(posted) for posted in bucket["counts"].to_pylist()])
+        tags = unpacked(bucket["tags"], np.uint32)
+        blocks, counts = unpacked(bucket["blocks"], np.uint8), unpacked(bucket["counts"], np.uint8)
+        offsets = offsets_of(pc.binary_length(bucket["counts"]).to_numpy())
         ordered = np.sort(tags.astype(np.uint64) << 32 | np.arange(len(tags), dtype=np.uint64))
         places, runs = (ordered & (2**32 - 1)).view(np.int64), run_offsets(changes(ordered >> 32))
         totals = np.add.reduceat(counts[places], runs[:-1], dtype=np.int64)
         shared = np.flatnonzero(totals > 1)
         firsts, sizes = places[runs[shared]], np.diff(runs)[shared]
-        hosts = bucket["bundle"].to_numpy()[np.searchsorted(ends, firsts, "right")]
-        chosen = np.maximum(mix(hosts.astype(np.uint64) << 16 | blocks[firsts]) >> 32, _CROWDED + 1)
+        hosts = bucket["bundle"].to_numpy()[offsets.searchsorted(firsts, "right") - 1]
+        chosen = mix(hosts.astype(np.uint64) << 8 | blocks[firsts]) % self.n_shards + _FIRST_SHARD
         if not by_content:
             chosen[totals[shared] > self.crowd] = _CROWDED
-        homes = np.full(len(tags), _ALONE, np.uint32)
+        homes = np.full(len(tags), _ALONE, self._home_type())
         homes[places[expand(runs[shared], sizes)]] = np.repeat(chosen, sizes)
-        told = np.flatnonzero(homes != _ALONE)
-        offsets = np.append(0, np.searchsorted(told, ends))
-        replies = {
-            "bundle": bucket["bundle"],
-            "by_content": np.full(len(bucket), by_content),
-            "bucket": bucket["bucket"],
-            "tags": packed(tags[told], offsets),
-            "homes": packed(homes[told], offsets),
-        }
-        return pa.table(replies).filter(np.diff(offsets) > 0)
+        addressed = bucket.select(["bundle", "bucket"]).append_column("by_content", pa.repeat(by_content, len(bucket)))
+        return addressed.append_column("homes", packed(homes, offsets))
 
     def cut_pieces(self, bundle: _Bundle, replies: pa.Table) -> pa.Table:
         windows, hashes, first, last = self._anchors(bundle)
@@ -189,7 +193,7 @@ class _Router(NamedTuple):
                 "start": starts,
                 "end": ends,
                 "doc_id": doc_ids,
-                "home": homes[opens].astype(np.int64),
+                "home": homes[opens],
                 "text": pieces.take(pa.array(np.arange(len(pieces)), mask=is_later)),
             }
         )
@@ -204,9 +208,9 @@ class _Router(NamedTuple):
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> 32) * self.n_buckets >> 32 << 32 | hashes & (2**32 - 1)
 
-    def _postings(self, bundle: _Bundle, hashes: np.ndarray, starts: np.ndarray, blocks: np.ndarray) -> pa.Table:
+    def _postings(self, bundle: _Bundle, hashes: np.ndarray, starts: np.ndarray, block_bytes: int) -> pa.Table:
         """Each distinct key once, packed by bucket. One that a single document holds counts as one occurrence."""
-        keys = self._keys(hashes)
+        keys, blocks = self._keys(hashes), (starts // block_bytes).astype(np.uint8)
         order = np.argsort(keys)
         keys, holders = keys[order], bundle.texts.text_at(starts)[order]
         opens = changes(keys)
@@ -227,11 +231,14 @@ class _Router(NamedTuple):
         )
 
     def _homes(self, replies: pa.Table, by_content: bool, hashes: np.ndarray) -> np.ndarray:
-        replies = replies.filter(replies["by_content"].to_numpy() == by_content)
-        sizes = [len(tags) // 4 for tags in replies["tags"].to_pylist()]
-        buckets = np.repeat(replies["bucket"].to_numpy().astype(np.uint64), sizes)
-        places = pd.Index(buckets << 32 | unpacked(replies["tags"], np.uint32)).get_indexer(self._keys(hashes))
-        return np.append(unpacked(replies["homes"], np.uint32), np.uint32(_ALONE))[places]
+        replies = replies.filter(replies["by_content"].to_numpy() == by_content).sort_by("bucket")
+        homes, keys = unpacked(replies["homes"], self._home_type()), self._keys(hashes)
+        posted, shared = np.sort(keys), homes != _ALONE
+        places = pd.Index(posted[changes(posted)][shared]).get_indexer(keys)
+        return np.append(homes[shared], _ALONE).astype(np.int32)[places]
+
+    def _home_type(self) -> np.dtype:
+        return np.min_scalar_type(self.n_shards + _FIRST_SHARD)
 
 
 def _judge_shard(judge: Judge, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
