@@ -1,10 +1,13 @@
 """Entry names in HTML directory index pages.
 
-An entry is a link inside a span of class ``name`` inside a table row of class ``file``. All
-repeats in the patterns are possessive, so a large page costs neither backtracking nor stack.
+An entry is a link inside a span of class ``name`` inside a table row of class ``file``, at any depth.
+All repeats in the patterns are possessive, so a large page costs no backtracking.
 """
 
 import html
+import re
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column
@@ -15,46 +18,64 @@ from stocktake.functions.basics import ColumnOrName
 
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
-_TAG = rf"</?[A-Za-z]{_ATTRIBUTES}>"
 _NOT_SHOWN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)[\s>].*?(?:</\1\s*>|\z)"
 
-# Levels of spans inside a name span that are paired with their own end tags.
-_SPAN_NESTING = 4
+_ANY_TAG = re.compile(rf"</?[A-Za-z]{_ATTRIBUTES}>", re.ASCII)
+_TRACKED_TAG = re.compile(rf"<(/?)(table|tr|span|a)(?=[\s/>])({_ATTRIBUTES})>", re.ASCII | re.IGNORECASE)
+_ATTRIBUTE = re.compile(rf"([^\s=/]++)(?:\s*+=\s*+({_VALUE}))?+", re.ASCII)
 
+# An end tag closes nothing beyond an open element of a higher rank.
+_RANKS = {"span": 0, "tr": 1, "table": 2}
 
-def entry_names(page: ColumnOrName) -> Column:
-    """The names that a page lists, in its order: each link's text, decoded and trimmed.
-
-    Links are found in the JVM. Only their texts go to Python, which knows HTML's named characters.
-    """
-    rows = _find(F.regexp_replace(page, _NOT_SHOWN, ""), rf"{_start('tr', 'file')}({_content('tr')})")
-    span = rf"{_start('span', 'name')}({_content('span', _SPAN_NESTING)})"
-    link = rf"{_start('a')}({_content('a')})</[aA]\s*>"
-    spans = F.flatten(F.transform(rows, lambda row: _find(row, span)))
-    links = F.flatten(F.transform(spans, lambda markup: _find(markup, link)))
-    texts = F.transform(links, lambda markup: F.regexp_replace(markup, _TAG, ""))
-    return F.array_remove(F.pandas_udf(_decode, ArrayType(StringType()))(texts), "")
-
-
-def _decode(pages: pd.Series) -> pd.Series:
-    return pages.map(lambda texts: [html.unescape(text).strip() for text in texts], na_action="ignore")
 
+class _Element(NamedTuple):
+    tag: str
+    in_file_row: bool
+    in_name: bool
 
-def _find(markup: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(markup, F.lit(pattern), 1)
 
-
-def _start(tag: str, class_word: str | None = None) -> str:
-    """A start tag, if given with ``class_word`` as a whole word of its class attribute."""
-    has_class = ""
-    if class_word:
-        quoted = [rf"{quote}(?:[^{quote}]*\s)?{class_word}[\s{quote}]" for quote in "\"'"]
-        earlier = rf"(?:[\s/]*+(?!(?i:class)\s*+=)[^\s>=/]++(?:\s*+=\s*+{_VALUE})?+)*+"
-        has_class = rf"(?={earlier}[\s/]*+(?i:class)\s*+=\s*+(?:{'|'.join(quoted)}|{class_word}[\s>]))"
-    return rf"<(?i:{tag})(?=[\s/>]){has_class}{_ATTRIBUTES}>"
-
-
-def _content(tag: str, nesting: int = 0) -> str:
-    """Markup up to the next ``tag`` that is not one of ``nesting`` levels of complete elements."""
-    nested = rf"|{_start(tag)}{_content(tag, nesting - 1)}</(?i:{tag})\s*>" if nesting else ""
-    return rf"(?:[^<]++|<(?!/?(?i:{tag})[\s/>]){nested})*+"
+def entry_names(page: ColumnOrName) -> Column:
+    """The names that a page lists, in its order: each link's text, decoded and trimmed."""
+    return F.pandas_udf(_names_of_pages, ArrayType(StringType()))(F.regexp_replace(page, _NOT_SHOWN, ""))
+
+
+def _names_of_pages(pages: pd.Series) -> pd.Series:
+    def names(page: str) -> list[str]:
+        return [name for link in _entry_links(page) if (name := html.unescape(_ANY_TAG.sub("", link)).strip())]
+
+    return pages.map(names, na_action="ignore")
+
+
+def _entry_links(page: str) -> Iterator[str]:
+    """The markup inside each entry's link, found by keeping track of the open elements."""
+    open_elements, link_start = [_Element("", False, False)], None
+    for found in _TRACKED_TAG.finditer(page):
+        is_end, tag, attributes = found[1], found[2].lower(), found[3]
+        if tag == "a":
+            if is_end and link_start is not None:
+                yield page[link_start : found.start()]
+            link_start = None if is_end else found.end()
+        else:
+            # A new row ends the one before it in the same table.
+            if is_end or tag == "tr":
+                _close(open_elements, tag)
+            if not is_end:
+                outer = open_elements[-1]
+                in_file_row = outer.in_file_row or (tag == "tr" and _has_class(attributes, "file"))
+                in_name = outer.in_name or (tag == "span" and in_file_row and _has_class(attributes, "name"))
+                open_elements.append(_Element(tag, in_file_row, in_name))
+        if not open_elements[-1].in_name:
+            link_start = None
+
+
+def _close(open_elements: list[_Element], tag: str) -> None:
+    for depth in range(len(open_elements) - 1, 0, -1):
+        if _RANKS[open_elements[depth].tag] >= _RANKS[tag]:
+            if open_elements[depth].tag == tag:
+                del open_elements[depth:]
+            return
+
+
+def _has_class(attributes: str, word: str) -> bool:
+    classes = next((value for name, value in _ATTRIBUTE.findall(attributes) if name.lower() == "class"), "")
+    return word in classes.strip("\"'").split()

@@ -190,5 +190,8 @@ def test_only_links_in_name_spans_of_file_rows_are_entries(expect):
                 '<span class="name"><a>&nbsp;&amp;lt;&eacute;&#x1F4E6; &lt;b&gt;</a><a> </a><a>2</a></span>'
             ): ["&lt;é📦 <b>", "2"],
             page(link + "<i></i>" * 50_000) * 2: ["f", "f"],
+            page(f'<span class="name">{"<span>" * 50}<a>f</a>{"</span>" * 50}<a>g</a></span><a>h</a>'): ["f", "g"],
+            page(f"<table><tr><td>icon</td></tr><tr><td></table>{link}"): ["f"],
+            page(f"{link}<tr>{link}"): ["f"],
         },
     )
