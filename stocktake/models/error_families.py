@@ -1,26 +1,30 @@
 """Families of error texts that have one cause.
 
-A text becomes a template in two steps. What is plainly variable (secrets, locations, ids, numbers,
-quoted values and long prose) is masked. Then templates that differ in just one word are merged where
-the data shows many different words in that place, as with host or user names.
+A text's family is the text with its variable parts masked. A part is variable by its kind: a secret,
+a location, an id, a number, the name of a host or the like, or a reply that the error passes on. How
+often or how long a text is plays no part, so a family never changes as more errors come in.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.cluster.shared import materialize
-from stocktake.cluster.skew import join_lookup
-from stocktake.functions.basics import non_empty, once
+from stocktake.functions.basics import bind, non_empty
 from stocktake.functions.redaction import cap_length, redact
 
 NO_TEXT = "<no error text>"
-WILDCARD = "<*>"
 
-# A place counts as variable once this many different words were seen in it.
-MIN_VARIANTS = 5
+# Words that tell a cause. They are never taken for a name, and are all that stays of a reply.
+CAUSE_WORDS = (
+    "busy canceled cancelled closed conflict corrupt denied disabled down error exceeded exists expired failed "
+    "forbidden full invalid limit locked mismatch missing not quota refused reset revoked throttled timed timeout "
+    "unauthorized unavailable unknown unreachable unsupported"
+).split()
 
-# Shorter templates have too few fixed words left to tell that they share a cause.
-MIN_WORDS = 3
+_CAUSE = rf"(?:{'|'.join(CAUSE_WORDS)})\b"
+_STATUS_LEAD = r'(?:status|http|http/\d|http/\d\.\d|code|errno|error)"?[ :=]{1,3}'
+
+# Splits a text into its own words and the reply of another system that it ends with.
+_REPLY = r'(?is)\A(.*?\b(?:said|says|replied|answered|body|output):)(?! ?\{)(.*)'
 
 # Applied in this order.
 _MASKS = (
@@ -28,14 +32,14 @@ _MASKS = (
     (r"\b[a-z][a-z0-9+.-]*+://\S++", "<url>"),
     (r'(" ?: ?)"[^"\\]*+(?:\\.[^"\\]*+)*+"', '$1"<text>"'),
     (r"<path>/.*?(?=: |\z)", "<path>"),
-    (r'(?<![^ "=])[^ "=/]*+/[^ "]*?(?=[:,;]?(?:[ "]|\z))', "<path>"),
+    (r'(?i)(?<![^ "=])(?!http/\d)[^ "=/]*+/[^ "]*?(?=[:,;]?(?:[ "]|\z))', "<path>"),
+    (rf"(?i)\b(host|user|account|bucket|node|tenant) (?!{_CAUSE}|(?:is|was|has|does)\b)[^ :,;]++", "$1 <name>"),
     (r"\b\p{XDigit}{8,}(?:-\p{XDigit}{4,})*\b", "<n>"),
-    (r"(?i)(?<!status |http |code )\b\d[\w.]*+", "<n>"),
-    (r"(?<![^ ])(?:[^ \p{Punct}]++(?: |\z)){16,}+", "<text> "),
+    (rf"(?i)(?<!{_STATUS_LEAD}|http/|http/\d\.)\b\d[\w.]*+", "<n>"),
 )
 
 
-def template() -> Column:
+def family() -> Column:
     """The current result's error with its variable parts masked. Status codes name a cause and stay."""
     text = redact("error")
     # The job's own locations are known exactly, even where they hold spaces.
@@ -44,23 +48,14 @@ def template() -> Column:
         text = F.replace(text, known, F.lit("<path>"))
     for pattern, mask in _MASKS:
         text = F.regexp_replace(text, pattern, mask)
-    return F.coalesce(non_empty(F.trim(text)), F.lit(NO_TEXT))
+    return F.coalesce(bind(text, lambda masked: non_empty(F.trim(_shorten_reply(masked)))), F.lit(NO_TEXT))
 
 
 def assign_families(results: DataFrame) -> DataFrame:
     """Each failed result with its ``family`` and its error in a form that is safe to share."""
-    failures = materialize(
-        results.where("not ok").select(
-            "result_id",
-            "request_id",
-            "cancelled",
-            "started_at",
-            cap_length(redact("error")).alias("safe_error"),
-            template().alias("template"),
-        )
-    )
-    merged = _merged_templates(failures.select("template").distinct())
-    return join_lookup(failures, merged, ["template"], "left").withColumn("family", F.coalesce("family", "template"))
+    described = {"safe_error": cap_length(redact("error")), "family": family()}
+    failures = results.where("not ok").withColumns(described)
+    return failures.select("result_id", "request_id", "cancelled", "started_at", *described)
 
 
 def summarize(results: DataFrame) -> DataFrame:
@@ -80,26 +75,8 @@ def summarize(results: DataFrame) -> DataFrame:
     )
 
 
-def _merged_templates(templates: DataFrame) -> DataFrame:
-    """The ``family`` of each template that has enough near twins.
-
-    Twins meet by key, not in pairs: the key of a place is the combined hash of all the other words.
-    """
-    words = F.split("template", " ")
-    hashes = F.transform(words, lambda word, place: F.xxhash64(place, word))
-    places = (
-        templates.where(F.size(words) >= MIN_WORDS)
-        .select(F.xxhash64("template").alias("id"), once(hashes).alias("hashes"))
-        .withColumn("whole", once(F.expr("aggregate(hashes, 0L, (combined, next) -> combined ^ next)")))
-        .select("id", "whole", F.posexplode("hashes").alias("place", "word"))
-        .selectExpr("id", "place", "whole ^ word as others")
-    )
-    variable = places.groupBy("place", "others").count().where(F.col("count") >= MIN_VARIANTS)
-    chosen = (
-        join_lookup(places, variable, ["place", "others"])
-        .groupBy("id")
-        .agg(F.max(F.struct("count", "place"))["place"].alias("place"))
-    )
-    blanked = F.transform(words, lambda word, place: F.when(place == F.col("place"), WILDCARD).otherwise(word))
-    merged = templates.join(chosen, F.xxhash64("template") == F.col("id"))
-    return merged.select("template", F.array_join(blanked, " ").alias("family"))
+def _shorten_reply(text: Column) -> Column:
+    reply = F.lower(F.regexp_extract(text, _REPLY, 2))
+    causes = F.array_distinct(F.regexp_extract_all(reply, F.lit(rf"\b(?:{_STATUS_LEAD}\d+|{_CAUSE})"), 0))
+    shortened = F.concat_ws(" ", F.regexp_extract(text, _REPLY, 1), F.lit("<text>"), F.sort_array(causes))
+    return F.when(text.rlike(_REPLY), shortened).otherwise(text)

@@ -8,6 +8,7 @@ from functools import cache
 from unittest import mock
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -97,6 +98,13 @@ def table(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def write_tables(folder, **tables):
+    """Make a data folder of the given rows; all other tables are empty."""
+    for name in TABLES:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def texts(spark, values, name="value"):
     """A one-column table that keeps its order."""
     return spark.createDataFrame(pa.table({name: list(values)}))
@@ -144,6 +152,14 @@ def physical_plan(frame):
     return printed.getvalue()
 
 
+def rows_scanned(frame):
+    """Compute the frame, without adaptive execution, and count the rows that its file scans had to decode."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 @contextmanager
 def stopped_before(table_name):
     """Expect the block to die, as a killed job would, just before the named table's write counts."""

@@ -13,7 +13,7 @@ from stocktake.models import durations, error_families, failure_risk
 from stocktake.operators import usage
 from stocktake.queries.results import job_failure_risk
 from stocktake.sources.tables import load
-from tests.builders import entry, inventory, rows, table, values
+from tests.builders import at, entry, inventory, rows, table, values, write_tables
 
 
 @pytest.fixture
@@ -80,6 +80,19 @@ def test_failure_risk_ranks_and_is_calibrated_on_held_out_jobs(spark, data_root)
     assert scored.risk.mean() == pytest.approx(scored.failed.mean(), abs=0.02)
 
 
+def test_failure_risk_is_repeatable_and_blind_to_the_outcomes_that_it_predicts(spark, tmp_path_factory):
+    history = [{"operation": operation, "ok": operation == "copy"} for operation in ("copy", "move") * 30]
+
+    def risks(ok):
+        later = [{"operation": operation, "ok": ok, "started_at": at(25 * 86_400)} for operation in ("copy", "move") * 40]
+        folder = write_tables(tmp_path_factory.mktemp("jobs"), job_results=history + later)
+        return rows(job_failure_risk(spark, folder), "result_id", "risk")
+
+    if_all_succeed = risks(True)
+    assert if_all_succeed == risks(False)
+    assert if_all_succeed[0][1] == if_all_succeed[2][1] < if_all_succeed[1][1]
+
+
 def test_a_model_without_history_still_scores_odd_jobs(spark, tmp_path):
     odd = [
         {},
@@ -120,3 +133,13 @@ def test_errors_of_one_cause_form_one_family(spark):
     families = error_families.summarize(table(spark, "job_results", [*results, {"error": "only a warning"}])).collect()
     assert [(row.n_jobs, row.n_requests) for row in families] == [(len(words), 1)] * len(causes)
     assert "made-up" not in str(families)
+
+
+def test_different_causes_stay_apart_however_many_and_long_they_are(spark):
+    filler = "and so the upload of this file could not be finished in the time that was set aside for it"
+    errors = [f"upload failed with status {code}" for code in range(400, 410)] + ["HTTP/1.1 502", "HTTP/1.1 503"]
+    errors += ['bad reply: {"code":401}', 'bad reply: {"code":403}', "host unreachable", "host unknown"]
+    causes = ("the quota ran out", "the credentials expired")
+    errors += [f"{lead}{cause} {filler}" for lead in ("", "copy: ", "gateway said: ") for cause in causes]
+    results = table(spark, "job_results", [{"ok": False, "error": error} for error in errors])
+    assert values(error_families.summarize(results), "n_jobs") == [1] * len(errors)
