@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktake.operators import polls
+from stocktake.operators import polls, progress
 from stocktake.queries import sql_fragments as sql
 from stocktake.schemas import COUNTERS, GAUGES
 from stocktake.sources.tables import load, load_stream
@@ -100,6 +100,11 @@ FROM latest GROUP BY request_id, tick
 """
 
 
+def progress_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operation's progress every half second, from a finished log of polls and without a stream."""
+    return progress.request_progress(load(spark, data_dir, "job_polls"))
+
+
 def active_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that were in flight when each unfinished job last reported progress."""
     return polls.active_transfers(load(spark, data_dir, "job_polls"))

@@ -9,8 +9,7 @@ from stocktake.functions.suffixes import file_suffix
 from stocktake.storage.ledger import InsertOnlyTable, Ledger
 from stocktake.storage.store import Store
 
-# Part of the stored layout: a catalog can only be read with the number that it was written with.
-SHARDS = 16
+DEFAULT_SHARDS = 16
 
 _LISTING = ("name", "suffix", "size", "mime_type", "mod_time", "scan_id", "seq")
 _COLUMNS = ("shard", "root", "path", "file_id", *_LISTING)
@@ -19,12 +18,17 @@ _COLUMNS = ("shard", "root", "path", "file_id", *_LISTING)
 class FileCatalog:
     """One row per root and path. Loading inserts and updates, and never deletes.
 
-    Roots are hashed to a fixed number of folders and sorted within them. Reading one root thus skips
-    the other folders and row groups, without a folder for each of a great many small roots. Every
+    Roots are hashed to ``shards`` folders and sorted within them. Reading one root thus skips the
+    other folders and row groups, without a folder for each of a great many small roots. The number is
+    stored with the first load and holds from then on; choose one shard per few gigabytes. Every
     row remembers the listing line that it stems from, so late or repeated lines can't undo newer ones.
     """
 
-    def __init__(self, store: Store, name: str = "catalog"):
+    def __init__(self, store: Store, name: str = "catalog", shards: int | None = None):
+        stored = (store.note(name) or DEFAULT_SHARDS) if store.versions(name) else None
+        if stored and shards not in (None, stored):
+            raise ValueError(f"{store.path(name)} was written with {stored} shards, not {shards}")
+        self._shards = stored or shards or DEFAULT_SHARDS
         self._ledger = Ledger(store, name, _merge_listings, partition_by=["shard"], sort_by=["root", "path"])
 
     def exists(self) -> bool:
@@ -34,11 +38,11 @@ class FileCatalog:
     def adopt(self, files: DataFrame) -> None:
         """Take over an earlier catalog as it is. Its rows have a ``file_id`` and yield to any listing."""
         unlisted = F.lit(None).cast("bigint")
-        self._ledger.add(_as_stored(files.withColumns({"scan_id": unlisted, "seq": unlisted})), merged=True)
+        self._add(files.withColumns({"scan_id": unlisted, "seq": unlisted}), merged=True)
 
     def upsert(self, listed: DataFrame) -> None:
         """Load files listed at ``scan_id`` and ``seq``. An adopted file keeps its id and its name."""
-        self._ledger.add(_as_stored(listed.withColumn("file_id", F.lit(None).cast("bigint"))))
+        self._add(listed.withColumn("file_id", F.lit(None).cast("bigint")), merged=False)
 
     def compact(self) -> None:
         """Fold all loads into one version, which is then read without merging."""
@@ -46,7 +50,9 @@ class FileCatalog:
 
     def read(self, root: str | None = None) -> DataFrame:
         """The rows of all roots, or of one."""
-        wanted = F.lit(True) if root is None else (F.col("shard") == _shard(F.lit(root))) & (F.col("root") == root)
+        if root is None:
+            return self._ledger.read().drop("shard")
+        wanted = (F.col("shard") == self._shard(F.lit(root))) & (F.col("root") == root)
         return self._ledger.read(lambda rows: rows.where(wanted)).drop("shard")
 
     def items(self, root: str | None = None) -> DataFrame:
@@ -62,6 +68,13 @@ class FileCatalog:
         """Those of ``files`` whose root and path are catalogued."""
         return files.join(self.read(), ["root", "path"], "left_semi")
 
+    def _shard(self, root: ColumnOrName) -> Column:
+        return F.pmod(F.hash(root), F.lit(self._shards))
+
+    def _add(self, rows: DataFrame, merged: bool) -> None:
+        stored = rows.withColumns({"shard": self._shard("root"), "suffix": file_suffix("name")}).select(*_COLUMNS)
+        self._ledger.add(stored, merged=merged, note=self._shards)
+
 
 class RootRegistry:
     """Each catalogued root once, with the name of its table."""
@@ -78,14 +91,6 @@ class RootRegistry:
         return self._roots.read()
 
 
-def _shard(root: ColumnOrName) -> Column:
-    return F.pmod(F.hash(root), F.lit(SHARDS))
-
-
-def _as_stored(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"shard": _shard("root"), "suffix": file_suffix("name")}).select(*_COLUMNS)
-
-
 def _merge_listings(rows: DataFrame) -> DataFrame:
     merged = rows.groupBy("shard", "root", "path").agg(
         F.min_by(F.struct("file_id", "name", "suffix"), "file_id").alias("adopted"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.cluster.skew import join_lookup, latest_per_key
@@ -15,8 +15,9 @@ class Ledger:
     """A table that stores changes as they come and merges them when it is read.
 
     ``merge`` must give the same rows however its input is split, ordered or repeated; then a
-    change that is delivered again after a stop does no harm. Once ``compact_after`` changes have
-    piled up, the merged table is written out, which bounds the cost of reading.
+    change that is delivered again after a stop does no harm. Once ``compact_after`` versions have
+    piled up, the newest are merged, back to the oldest that is no larger than all after it together.
+    A large base is thus rewritten only when the changes rival it, and a row a logarithmic number of times.
     """
 
     def __init__(
@@ -34,21 +35,23 @@ class Ledger:
         self._merge = merge
         self._partition_by = partition_by
         self._order = [*partition_by, *sort_by]
-        self._compact_after = compact_after
+        self._compact_after = max(compact_after, 2)
 
     def exists(self) -> bool:
         """Whether anything was ever added."""
         return bool(self.store.versions(self.name))
 
-    def add(self, changes: DataFrame, *, merged: bool = False) -> DataFrame:
+    def add(self, changes: DataFrame, *, merged: bool = False, note: object = None) -> DataFrame:
         """Store the changes and return them as stored. ``merged`` says that they need no merging."""
         if len(self.store.versions(self.name)) >= self._compact_after:
-            self.compact()
+            self._merge_newest(newest_to_merge(self.store.sizes(self.name)))
         changes = changes if merged else self._merge(changes)
         if self._partition_by:
             # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-            changes = changes.hint("rebalance", *self._partition_by).sortWithinPartitions(*self._order)
-        return self.store.append(self.name, changes, partition_by=self._partition_by)
+            changes = changes.hint("rebalance", *self._partition_by)
+        if self._order:
+            changes = changes.sortWithinPartitions(*self._order)
+        return self.store.append(self.name, changes, partition_by=self._partition_by, note=note)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The merged table. ``narrow`` picks the wanted keys before any merging is paid for."""
@@ -56,34 +59,54 @@ class Ledger:
         return self._merge(rows) if len(self.store.versions(self.name)) > 1 else rows
 
     def compact(self) -> None:
-        """Write the merged table as one version, each file with a range of its own, unless it is one already."""
-        if len(self.store.versions(self.name)) > 1:
-            rows = self.read()
-            if self._order:
-                rows = rows.repartitionByRange(*self._order).sortWithinPartitions(*self._order)
-            self.store.save(self.name, rows, partition_by=self._partition_by)
+        """Write the merged table as one version, unless it is one already."""
+        if (n_versions := len(self.store.versions(self.name))) > 1:
+            self._merge_newest(n_versions)
+
+    def _merge_newest(self, n_versions: int) -> None:
+        """Put one version in place of so many, each of its files with a range of its own."""
+        rows = self._merge(self.store.load(self.name, newest=n_versions))
+        if self._order:
+            rows = rows.repartitionByRange(*self._order).sortWithinPartitions(*self._order)
+        self.store.replace_newest(self.name, n_versions, rows, partition_by=self._partition_by)
+
+
+def newest_to_merge(sizes: Sequence[int]) -> int:
+    """How many of the versions with these sizes, oldest first, a ledger merges; at least two."""
+    rivalled = (len(sizes) - place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :]))
+    return next(rivalled, 2)
 
 
 class KeyedTable:
-    """A ledger in which a key's row from the highest batch replaces the earlier ones."""
+    """A ledger, sorted by its keys, in which a key's row from the highest batch replaces the earlier ones."""
 
     def __init__(self, store: Store, name: str, keys: Sequence[str]):
-        self._ledger = Ledger(store, name, lambda rows: latest_per_key(rows, keys, ["batch_id"]))
+        self._ledger = Ledger(store, name, lambda rows: latest_per_key(rows, keys, ["batch_id"]), sort_by=keys)
         self._keys = keys
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch that has each key once, and return it as stored."""
+    def upsert(self, rows: DataFrame, batch_id: int, note: object = None) -> DataFrame:
+        """Store a batch that has each key once, together with a ``note``, and return it as stored."""
         numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        return self._ledger.add(numbered, merged=True).drop("batch_id")
+        return self._ledger.add(numbered, merged=True, note=note).drop("batch_id")
+
+    def note(self) -> object:
+        """The note of the latest batch."""
+        return self._ledger.store.note(self._ledger.name)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._ledger.read().drop("batch_id")
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows joined to the distinct rows of ``wanted``, on the key columns that it has."""
+        """The current rows joined to the distinct rows of ``wanted``, on the key columns that it has.
+
+        The span of the wanted keys reaches the scan. Ids are handed out in order, so a batch about recent
+        ones skips the files and pages of all older ones.
+        """
         keys = [key for key in self._keys if key in wanted.columns]
-        return self._ledger.read(lambda rows: join_lookup(rows, wanted.distinct(), keys)).drop("batch_id")
+        in_span = _within_span(wanted, keys)
+        matching = self._ledger.read(lambda rows: join_lookup(rows.where(in_span), wanted.distinct(), keys))
+        return matching.drop("batch_id")
 
     def history(self) -> DataFrame:
         """The current rows and any replaced ones that are not compacted away yet, with their ``batch_id``."""
@@ -106,3 +129,12 @@ class InsertOnlyTable:
     def read(self) -> DataFrame:
         """All rows."""
         return self._ledger.read()
+
+
+def _within_span(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether each key lies between its extremes in ``rows``, or is null as in one of them."""
+    spans = rows.agg(*[F.struct(F.min(key), F.max(key), F.bool_or(F.isnull(key))) for key in keys]).first()
+    test = F.lit(True)
+    for key, (low, high, has_null) in zip(keys, spans, strict=True):
+        test &= F.col(key).between(F.lit(low), F.lit(high)) | (F.isnull(key) & F.lit(bool(has_null)))
+    return test

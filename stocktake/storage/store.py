@@ -16,7 +16,7 @@ from stocktake.cluster.shared import unused_folder
 
 logger = logging.getLogger(__name__)
 
-_VERSION = re.compile(r"v(\d+)(?:\.(whole|added))?")
+_VERSION = re.compile(r"v(\d+)(?:\.(whole|added|from(\d+)))?")
 
 
 class Store:
@@ -25,6 +25,7 @@ class Store:
     Each write goes to a new folder ``<table>/v<n>`` and counts once a small marker file appears
     beside it. A stop therefore leaves the old table or the new one, a job may read the table that
     it is replacing, and nothing is overwritten or removed. A table has one writer at a time.
+    A write may leave a ``note``, any small JSON value, which counts together with its rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,23 +42,34 @@ class Store:
         return f"{self.folder}/{name}"
 
     def save(
-        self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = (), file_format: str = "parquet"
+        self,
+        name: str,
+        rows: DataFrame,
+        *,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        note: object = None,
     ) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as read back."""
-        return self._write(name, rows, "whole", partition_by, file_format)
+        return self._write(name, rows, "whole", partition_by, file_format, note)
 
-    def append(self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = (), note: object = None) -> DataFrame:
         """Add ``rows`` to a Parquet table and return just them as read back."""
-        return self._write(name, rows, "added", partition_by, "parquet")
+        return self._write(name, rows, "added", partition_by, "parquet", note)
+
+    def replace_newest(self, name: str, n_versions: int, rows: DataFrame, *, partition_by: Sequence[str] = ()) -> None:
+        """Put ``rows`` in place of so many of a Parquet table's newest versions. The note stays."""
+        first = _VERSION.fullmatch(self._current_markers(name)[-n_versions])[1]
+        self._write(name, rows, f"from{first}", partition_by, "parquet", self.note(name))
 
     def save_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Save tables that don't depend on each other side by side."""
         saved = side_by_side(self.spark, *[partial(self.save, name, rows) for name, rows in tables.items()])
         return dict(zip(tables, saved, strict=True))
 
-    def load(self, name: str, default: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or ``default`` if it was never written."""
-        markers = self._current_markers(name)
+    def load(self, name: str, default: DataFrame | None = None, *, newest: int | None = None) -> DataFrame:
+        """The table as it stands, or only its ``newest`` versions; ``default`` if it was never written."""
+        markers = self._current_markers(name)[-newest if newest else 0 :]
         if not markers:
             if default is None:
                 raise FileNotFoundError(f"{self.folder} has no table {name!r}")
@@ -65,15 +77,33 @@ class Store:
         layout = json.loads(self._read_text(f"{name}/{markers[-1]}"))
         return reduce(DataFrame.union, [self._read(self._data_folder(name, marker), layout) for marker in markers])
 
+    def note(self, name: str) -> Any:
+        """The note of the table's latest write, if there is one."""
+        markers = self._current_markers(name)
+        return json.loads(self._read_text(f"{name}/{markers[-1]}")).get("note") if markers else None
+
     def versions(self, name: str) -> list[str]:
         """The folders that hold the table's current rows, oldest first; none if it doesn't exist."""
         return [self._data_folder(name, marker) for marker in self._current_markers(name)]
 
-    def _write(self, name: str, rows: DataFrame, kind: str, partition_by: Sequence[str], file_format: str) -> DataFrame:
+    def sizes(self, name: str) -> list[int]:
+        """The bytes in each folder of :meth:`versions`."""
+        folders = [self._resolve(f"{name}/{marker.partition('.')[0]}") for marker in self._current_markers(name)]
+        return [file_system.getContentSummary(folder).getLength() for file_system, folder in folders]
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders of replaced and abandoned versions. Their owner may expire them once no reader is left."""
+        current = {int(_VERSION.fullmatch(marker)[1]) for marker in self._current_markers(name)}
+        numbers = {int(entry[1]) for entry in self._entries(name) if not entry[2]} - current
+        return [self.path(f"{name}/v{number:06d}") for number in sorted(numbers) if number < max(current, default=0)]
+
+    def _write(
+        self, name: str, rows: DataFrame, kind: str, partition_by: Sequence[str], file_format: str, note: object
+    ) -> DataFrame:
         # Folders that a stopped write left behind keep their numbers and are never read.
         version = f"{name}/v{max((int(entry[1]) for entry in self._entries(name)), default=0) + 1:06d}"
         rows.write.save(self.path(version), format=file_format, partitionBy=list(partition_by) or None)
-        layout = {"format": file_format, "schema": rows.schema.jsonValue()}
+        layout = {"format": file_format, "schema": rows.schema.jsonValue(), "note": note}
         self._publish_text(f"{version}.{kind}", json.dumps(layout))
         logger.info("Wrote %s", self.path(version))
         return self._read(self.path(version), layout)
@@ -83,9 +113,12 @@ class Store:
         return self.spark.read.load(literal_glob(folder), format=layout["format"], schema=schema).select(schema.names)
 
     def _current_markers(self, name: str) -> list[str]:
-        markers = sorted((entry for entry in self._entries(name) if entry[2]), key=lambda entry: int(entry[1]))
-        start = max((place for place, entry in enumerate(markers) if entry[2] == "whole"), default=0)
-        return [entry[0] for entry in markers[start:]]
+        current = []
+        for entry in sorted((entry for entry in self._entries(name) if entry[2]), key=lambda entry: int(entry[1])):
+            if entry[2] != "added":
+                current = [older for older in current if int(older[1]) < int(entry[3] or 0)]
+            current.append(entry)
+        return [entry[0] for entry in current]
 
     def _data_folder(self, name: str, marker: str) -> str:
         return self.path(f"{name}/{marker.partition('.')[0]}")

@@ -1,14 +1,23 @@
 """What all streaming jobs share: starting, draining and resuming."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stocktake.storage.store import Store
 
+# Late rows must count, so state is never evicted and belongs on disk. A session's own choices hold.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class Flow(NamedTuple):
     """Streamed ``rows`` and the function that takes each batch of changed ones with its id."""
@@ -39,14 +48,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Look for new rows at every ``interval``, such as ``"10 seconds"``, or else stop at the end."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            flow.rows.writeStream.outputMode("update")
-            .option("checkpointLocation", self.store.path(f"checkpoints/{flow.name}"))
-            .trigger(**trigger)
-            .foreachBatch(flow.on_batch)
-            .start()
-            for flow in self.flows(stream)
-        ]
+        with _state_on_disk(stream.sparkSession):
+            return [
+                flow.rows.writeStream.outputMode("update")
+                .option("checkpointLocation", self.store.path(f"checkpoints/{flow.name}"))
+                .trigger(**trigger)
+                .foreachBatch(flow.on_batch)
+                .start()
+                for flow in self.flows(stream)
+            ]
 
     def run(self, stream: DataFrame, interval: str | None = None) -> DataFrame:
         """:meth:`start` the job, wait until it stops and return its :meth:`result`."""
@@ -65,3 +75,16 @@ class StreamJob(ABC):
             for flow in self.flows(self.store.spark.createDataFrame([], stream.schema)):
                 flow.on_batch(flow.rows, -1)
             return self.result()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings for the queries that start now, which copy the session's."""
+    added = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)

@@ -7,9 +7,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.cluster.skew import running_totals, with_previous
 from stocktake.functions.basics import ColumnOrName, first_label, is_true, non_empty
-from stocktake.operators import polls
+from stocktake.operators import polls, progress
 from stocktake.operators.polls import FINAL_ERRORS, JOB
 from stocktake.storage.ledger import KeyedTable, Ledger
 from stocktake.storage.store import Store
@@ -23,9 +22,6 @@ CANCELLED_TEXT = "context canceled"
 # How long a process remembers a finished job; after a longer silence its outcome may be gone.
 JOB_EXPIRY = timedelta(seconds=60)
 
-PROGRESS_INTERVAL = "500 milliseconds"
-PROGRESS_COUNTERS = ("bytes", "total_bytes", "transfers", "errors")
-
 
 class JobMonitor(StreamJob):
     """Keep ``job_states``. A job's first poll that settles it decides, whenever that poll arrives.
@@ -113,6 +109,7 @@ class LostJobAlarms(StreamJob):
                 F.bool_or(is_true(closes)).alias("closes"),
             )
             .selectExpr(*JOB, "window.start as window_start", "first_at", "last_at", "closes")
+            .withColumn("deadline", F.unix_micros("last_at") + self._expiry)
         )
         return [Flow("job_alarms", windows, self._update)]
 
@@ -120,13 +117,13 @@ class LostJobAlarms(StreamJob):
         return self._alarms.read().where("last_seen_at is not null")
 
     def _update(self, changed: DataFrame, batch_id: int) -> None:
-        self._windows.upsert(changed, batch_id)
-        history, last = self._windows.history(), F.unix_micros("last_at")
-        is_new = F.col("batch_id") == batch_id
-        before, now = history.agg(F.max(F.when(~is_new, last)), F.max(last)).first()
-        ran_out = (last + self._expiry).between(F.lit(before), F.lit(now))
-        windows = self._windows.read_matching(history.where(is_new | ran_out).select(JOB))
-        self._alarms.upsert(self._first_silences(windows, now), batch_id)
+        changed = self._windows.upsert(changed, batch_id)
+        # The time that the alarms are up to date for is stored with them.
+        before, (newest,) = self._alarms.note(), changed.agg(F.unix_micros(F.max("last_at"))).first()
+        now = max({before, newest} - {None}, default=None)
+        ran_out = self._windows.history().where(F.col("deadline").between(F.lit(before), F.lit(now)))
+        windows = self._windows.read_matching(changed.select(JOB).union(ran_out.select(JOB)))
+        self._alarms.upsert(self._first_silences(windows, now), batch_id, note=now)
 
     def _first_silences(self, windows: DataFrame, now: int | None) -> DataFrame:
         """One row per job, with null times if it has no silence.
@@ -171,10 +168,8 @@ class ProgressTracker(StreamJob):
     goes on. A request's progress is computed again only from its earliest changed window on.
     """
 
-    _AMOUNTS = ("n_jobs", "n_finished", *PROGRESS_COUNTERS)
-
     def __init__(
-        self, store: Store, on_progress: Callable[[DataFrame], object] | None = None, interval: str = PROGRESS_INTERVAL
+        self, store: Store, on_progress: Callable[[DataFrame], object] | None = None, interval: str = progress.INTERVAL
     ):
         super().__init__(store)
         self._on_progress = on_progress
@@ -183,18 +178,7 @@ class ProgressTracker(StreamJob):
         self._progress = KeyedTable(store, "request_progress", ["request_id", "window_start"])
 
     def flows(self, stream: DataFrame) -> list[Flow]:
-        amounts = F.struct(
-            F.lit(1).alias("n_jobs"),
-            is_true("finished").cast("int").alias("n_finished"),
-            *[F.zeroifnull(f"stats.{name}").alias(name) for name in PROGRESS_COUNTERS],
-        )
-        snapshots = (
-            stream.where(polls.is_own_reply() & F.isnotnull("stats"))
-            .groupBy("request_id", *JOB, F.window("polled_at", self._interval))
-            .agg(F.max_by(amounts, F.struct("polled_at", "poll_id")).alias("amounts"))
-            .selectExpr("request_id", *JOB, "window.start as window_start", "amounts")
-        )
-        return [Flow("request_progress", snapshots, self._update)]
+        return [Flow("request_progress", progress.job_snapshots(stream, self._interval), self._update)]
 
     def result(self) -> DataFrame:
         return self._progress.read()
@@ -209,23 +193,9 @@ class ProgressTracker(StreamJob):
             .agg(F.max_by("amounts", "window_start").alias("amounts"))
             .withColumnRenamed("start", "window_start")
         )
-        progress = self._progress.upsert(self._running_totals(snapshots), batch_id)
+        updated = self._progress.upsert(progress.sum_snapshots(snapshots), batch_id)
         if self._on_progress:
             try:
-                self._on_progress(progress)
+                self._on_progress(updated)
             except Exception:
                 logger.exception("The progress callback failed on batch %d", batch_id)
-
-    def _running_totals(self, snapshots: DataFrame) -> DataFrame:
-        """Add up what each snapshot changes, so that a quiet job needs no row in later windows.
-
-        Both steps work hour by hour, so a long job or request is spread over many tasks.
-        """
-        hour = F.floor(F.unix_seconds("window_start") / 3600)
-        changes = (
-            with_previous(snapshots, ["request_id", *JOB], "window_start", hour, "amounts")
-            .groupBy("request_id", "window_start")
-            .agg(*[F.expr(f"sum(amounts.{name} - coalesce(previous.{name}, 0)) as {name}") for name in self._AMOUNTS])
-        )
-        totals = running_totals(changes, ["request_id"], "window_start", hour, self._AMOUNTS)
-        return totals.where("window_start is not null")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stocktake.cluster.skew import join_lookup, latest_per_key
+from stocktake.functions import paths
 from stocktake.functions.basics import first_label, non_empty
 from stocktake.functions.sizes import known_bytes
 from stocktake.operators import scans
@@ -29,16 +30,18 @@ class CatalogLoader(StreamJob):
     """Load the feed into the file catalog, which starts from the rows of ``initial``.
 
     Invalid lines go to ``rejected_lines``, scans that ended in an error to ``failed_scans`` and new
-    roots to the registry. The files that a failed scan did list are loaded all the same.
+    roots to the registry. The files that a failed scan did list are loaded all the same. Files more
+    than ``max_depth`` levels below their root are passed over; a negative limit is none.
     """
 
-    def __init__(self, store: Store, initial: DataFrame | None = None):
+    def __init__(self, store: Store, initial: DataFrame | None = None, max_depth: int = -1, shards: int | None = None):
         super().__init__(store)
-        self.catalog = FileCatalog(store)
+        self.catalog = FileCatalog(store, shards=shards)
         self.registry = RootRegistry(store)
         self.rejected_lines = Ledger(store, "rejected_lines")
         self.failed_scans = Ledger(store, "failed_scans")
         self._initial = initial
+        self._max_depth = max_depth
 
     def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         if self._initial is not None and not self.catalog.exists():
@@ -58,10 +61,11 @@ class CatalogLoader(StreamJob):
             raise ScanFailedError(f"Scan {scan.scan_id} of {scan.root} failed: {scan.error}")
 
     def _load(self, feed: DataFrame, batch_id: int) -> None:
+        within_depth = F.lit(True) if self._max_depth < 0 else paths.depth_of("path") <= max(self._max_depth, 1)
         with _sorted_out(feed) as (valid, rejected):
             side_by_side(
                 self.store.spark,
-                lambda: self.catalog.upsert(valid),
+                lambda: self.catalog.upsert(valid.where(within_depth)),
                 lambda: self.rejected_lines.add(rejected),
                 lambda: self.failed_scans.add(scans.failed_scans(feed)),
                 lambda: self.registry.register(feed),

@@ -5,9 +5,9 @@ import pytest
 
 from stocktake.cluster.shared import shared_folder
 from stocktake.storage.catalog import FileCatalog, RootRegistry
-from stocktake.storage.ledger import KeyedTable, Ledger
+from stocktake.storage.ledger import KeyedTable, Ledger, newest_to_merge
 from stocktake.storage.store import Store
-from tests.builders import physical_plan, rows, stopped_before, table, texts, values
+from tests.builders import physical_plan, rows, rows_scanned, stopped_before, table, texts, values
 
 
 def test_scratch_stores_lie_in_the_configured_shared_folder(spark):
@@ -51,6 +51,39 @@ def test_a_ledger_compacts_itself_without_changing(spark, store):
     assert values(ledger.read(), "id") == [0, 1, 2, 3, 4]
 
 
+def test_small_batches_neither_rewrite_nor_read_a_large_base(spark, store, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"})
+    keyed, size = KeyedTable(store, "states", ["id"]), 100_000
+    keyed.upsert(spark.range(size).selectExpr("id", "xxhash64(id) as state"), 0)
+    (base,), scanned = store.versions("states"), []
+    for batch_id in range(1, 51):
+        recent = spark.range(size + batch_id, size + batch_id + 2, numPartitions=1)
+        keyed.upsert(recent.selectExpr("id", f"{batch_id}L as state"), batch_id, note=batch_id)
+        if batch_id % 10 == 0:
+            scanned.append(rows_scanned(keyed.read_matching(recent)))
+    assert store.versions("states")[0] == base
+    # Only the files of the last two batches are read, or the one that such batches were merged into.
+    assert 0 < min(scanned) <= max(scanned) <= 52
+    assert (keyed.read().count(), keyed.note()) == (size + 51, 50)
+    assert len(store.superseded("states")) > 40
+    assert not set(store.superseded("states")) & set(store.versions("states"))
+
+
+def test_a_base_is_merged_once_the_changes_rival_it():
+    assert newest_to_merge([100, 20, 1, 1, 1]) == 3
+    assert newest_to_merge([100, 60, 30, 10]) == 4
+    assert newest_to_merge([100, 10, 1]) == 2
+
+
+def test_a_catalog_keeps_its_number_of_shards(spark, store):
+    roots = [f"work:b{number}" for number in range(9)]
+    FileCatalog(store, shards=3).adopt(table(spark, "catalog_files", [{"root": root, "path": "f"} for root in roots]))
+    assert len(list(Path(store.versions("catalog")[0]).glob("shard=*"))) == 3
+    assert [FileCatalog(store).read(root).count() for root in roots[:3]] == [1, 1, 1]
+    with pytest.raises(ValueError, match="3 shards"):
+        FileCatalog(store, shards=4)
+
+
 def test_a_repeated_batch_does_not_undo_a_later_one(spark, store):
     keyed = KeyedTable(store, "states", ["id"])
     for batch_id, size in [(0, 3), (1, 2), (0, 3)]:

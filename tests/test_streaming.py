@@ -92,6 +92,7 @@ def test_a_running_job_is_readable_and_a_watermark_bounds_its_state(spark, store
         query.processAllAvailable()
         assert rows(alarms.result(), "last_seen_at", "heard_again") == [(at(60 * 29), True)]
         assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+        assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
     finally:
         query.stop()
 
