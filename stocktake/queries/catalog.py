@@ -8,7 +8,7 @@ from stocktake.queries import sql_fragments as sql
 from stocktake.sources.tables import load, load_all, load_stream
 from stocktake.storage.catalog import FileCatalog, RootRegistry
 from stocktake.storage.database import FILE_COLUMNS, CatalogDatabase
-from stocktake.storage.sqlite import scratch_url
+from stocktake.storage.jdbc import embedded_url
 from stocktake.storage.store import Store
 from stocktake.streaming.listings import CatalogLoader
 
@@ -31,12 +31,24 @@ FROM catalog_files c FULL JOIN winners w USING (root, path)
 """
 
 
+def save_top_levels_to_catalog(spark: SparkSession, data_dir: str, max_depth: int = 2) -> DataFrame:
+    """Drain the feed into a new catalog of each root's top levels only, as a quick overview of a deep store."""
+    loader = CatalogLoader(Store.scratch(spark), max_depth=max_depth)
+    return loader.run(load_stream(spark, data_dir, "listing_feed")).select(*FILE_COLUMNS)
+
+
+TOP_LEVELS_SQL = f"""
+WITH {sql.WINNERS}
+SELECT root, path, name, size, mime_type, mod_time FROM winners WHERE len(string_split(path, '/')) <= 2
+"""
+
+
 def save_catalog_to_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Load the catalog into a SQL database twice, as a repeated job would, and give what that then holds.
 
-    The database is that of ``url`` or of the session's setting, else a new SQLite file.
+    The database is that of ``url`` or of the session's setting. A local session needs neither.
     """
-    database = CatalogDatabase(spark, url or spark.conf.get(DATABASE_URL_SETTING, None) or scratch_url(spark))
+    database = CatalogDatabase(spark, url or spark.conf.get(DATABASE_URL_SETTING, None) or embedded_url(spark))
     for _ in range(2):
         database.upsert(load(spark, data_dir, "catalog_files"))
     return database.files().select(*FILE_COLUMNS)

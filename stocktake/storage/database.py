@@ -22,14 +22,16 @@ class CatalogDatabase:
     """Tables of files and of their roots, which every executor must be able to reach.
 
     ``url`` is a JDBC URL, or ``sqlite:///`` and the path of a file. It may hold a password and is
-    never logged.
+    never logged. A JDBC database is loaded in ``slices`` side by side; a SQLite file has one writer.
     """
 
-    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, slices: int | None = None
+    ):
         if url.startswith(sqlite.URL_PREFIX):
             self._tables = sqlite.SqliteTables(spark, url.removeprefix(sqlite.URL_PREFIX))
         else:
-            self._tables = JdbcTables(spark, url, properties)
+            self._tables = JdbcTables(spark, url, properties, slices)
 
     def upsert(self, files: DataFrame) -> None:
         """Insert new paths and update known ones, creating the tables if need be.

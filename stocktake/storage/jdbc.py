@@ -3,6 +3,8 @@
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
+from itertools import pairwise
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -10,21 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stocktake.storage.store import side_by_side
+
 # The type for long texts in databases that don't call it TEXT.
 _TEXT_TYPES = {"derby": "VARCHAR(32672)"}
 
-# Keys are hex digests, so their first digit cuts a table into even slices along its index.
-_SLICES = [f"row_key BETWEEN '{digit}' AND '{digit}{'f' * 63}'" for digit in "0123456789abcdef"]
+# A transaction that the database gave up to end a deadlock has this class of SQL state, and is tried so often.
+_ROLLED_BACK = "40"
+_TRIES = 5
 
 
 class JdbcTables:
-    """Writes and reads tables over 16 connections at a time.
+    """Writes and reads tables in so many ``slices`` side by side, by default one per core up to 64.
 
     Rows are keyed by a digest of their key columns, so texts compare exactly whatever the database's
     collation thinks of case or trailing spaces, and long paths fit into its index.
     """
 
-    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, slices: int | None = None
+    ):
+        self._slices = _slices_of_keys(slices or min(spark.sparkContext.defaultParallelism, 64))
         self._spark = spark
         self._url = url
         self._properties = dict(properties or {})
@@ -33,14 +41,14 @@ class JdbcTables:
     def read(self, table: str, schema: str) -> DataFrame:
         """The columns of ``schema``, fetched slice by slice."""
         properties = {"fetchsize": "10000", **self._properties}
-        rows = self._spark.read.jdbc(self._url, table, predicates=_SLICES, properties=properties)
+        rows = self._spark.read.jdbc(self._url, table, predicates=self._slices, properties=properties)
         return rows.select([F.col(name).alias(name) for name in StructType.fromDDL(schema).names])
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Send only new and changed rows, to a table of this run's own, and move them over from there.
 
-        A task that is run again merely repeats rows in that table. The move is one transaction per
-        slice and can be repeated too, so neither a lost executor nor a stop doubles a row.
+        A task that is run again merely repeats rows in that table. The slices are moved side by side,
+        each in a transaction that can be repeated too, so neither a lost executor nor a stop doubles a row.
         """
         columns = ", ".join(f"{name} {self._text_type if kind == 'string' else kind}" for name, kind in rows.dtypes)
         definition = f"row_key VARCHAR(64) NOT NULL, row_digest VARCHAR(32), {columns}"
@@ -56,18 +64,25 @@ class JdbcTables:
             _transact(connection, f"CREATE TABLE {staging} ({definition})")
             try:
                 stored = self.read(table, "row_key string, row_digest string")
-                changed = keyed.join(stored, stored.columns, "left_anti")
-                options = {"numPartitions": str(len(_SLICES)), "batchsize": "10000", **self._properties}
+                changed = keyed.join(stored, stored.columns, "left_anti").repartition(len(self._slices), "row_key")
+                options = {"batchsize": "10000", **self._properties}
                 changed.write.jdbc(self._url, staging, mode="append", properties=options)
-                for in_slice in _SLICES:
-                    _transact(
-                        connection,
-                        f"DELETE FROM {table} WHERE row_key IN (SELECT row_key FROM {staging} WHERE {in_slice})",
-                        f"INSERT INTO {table} SELECT DISTINCT * FROM {staging} WHERE {in_slice}",
-                    )
+                _transact(connection, f"CREATE INDEX {staging}_keys ON {staging} (row_key)")
+                side_by_side(self._spark, *[partial(self._move, staging, table, keys) for keys in self._slices])
             finally:
                 _transact(connection, f"DROP TABLE {staging}")
 
+    def _move(self, staging: str, table: str, in_slice: str) -> None:
+        staged = f"FROM {staging} WHERE {in_slice}"
+        delete = f"DELETE FROM {table} WHERE {in_slice} AND row_key IN (SELECT row_key {staged})"
+        with self._connect() as connection:
+            for tries_left in reversed(range(_TRIES)):
+                try:
+                    return _transact(connection, delete, f"INSERT INTO {table} SELECT DISTINCT * {staged}")
+                except Py4JJavaError as error:
+                    if not tries_left or not (error.java_exception.getSQLState() or "").startswith(_ROLLED_BACK):
+                        raise
+
     @contextmanager
     def _connect(self) -> Iterator[Any]:
         jvm = self._spark._jvm
@@ -86,6 +101,20 @@ class JdbcTables:
             connection.close()
 
 
+def embedded_url(spark: SparkSession) -> str:
+    """The URL of a new Derby database inside the process of a local session, which has Derby on board."""
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("The executors of a cluster can't reach an embedded database; give the URL of a server.")
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:catalog_{uuid.uuid4().hex};create=true"
+
+
+def _slices_of_keys(count: int) -> list[str]:
+    """Conditions that cut a table evenly along its index, as the keys are hex digests."""
+    bounds = [f"{number * 16**8 // count:08x}" for number in range(count)]
+    return [f"row_key >= '{low}' AND row_key < '{high}'" for low, high in pairwise([*bounds, "g"])]
+
+
 def _has_table(connection: Any, table: str) -> bool:
     metadata = connection.getMetaData()
     stored_name = table.upper() if metadata.storesUpperCaseIdentifiers() else table

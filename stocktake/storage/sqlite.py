@@ -4,7 +4,6 @@ SQLite takes one writer at a time, so this suits catalogs that are handed on as
 belong in a database server; see :mod:`stocktake.storage.jdbc`.
 """
 
-import re
 import sqlite3
 from collections.abc import Iterator, Sequence
 from contextlib import closing
@@ -15,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stocktake.cluster.shared import unused_folder
-
 URL_PREFIX = "sqlite:///"
 
 WRITERS = 4
@@ -70,13 +67,5 @@ class SqliteTables:
         return self._spark.range(1, last + 1, ROWS_PER_READ).mapInArrow(fetch, schema)
 
 
-def scratch_url(spark: SparkSession) -> str:
-    """The URL of a new database in the shared folder, which must be a mounted one."""
-    folder = re.sub(r"\Afile:(//)?", "", unused_folder(spark, "database"))
-    if re.match(r"\w+:/", folder):
-        raise ValueError("SQLite needs a mounted shared folder; give the URL of a database server instead.")
-    return f"{URL_PREFIX}{folder}/catalog.db"
-
-
 def _connect(path: Path) -> closing[sqlite3.Connection]:
     return closing(sqlite3.connect(path, timeout=LOCK_TIMEOUT_SECONDS))

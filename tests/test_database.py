@@ -1,24 +1,23 @@
 """The catalog in a SQLite file and, for JDBC, in the Derby engine that runs inside Spark's process."""
 
-import uuid
+import threading
 from unittest import mock
 
 import pytest
 
 from stocktake.storage import jdbc
 from stocktake.storage.database import CatalogDatabase
-from stocktake.storage.sqlite import scratch_url
 from tests.builders import rows, table, values
 
 
 @pytest.fixture
-def derby_url():
-    return f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+def derby_url(spark):
+    return jdbc.embedded_url(spark)
 
 
 @pytest.mark.parametrize("engine", ["sqlite", "derby"])
-def test_new_paths_are_inserted_and_known_ones_updated(spark, derby_url, engine):
-    database = CatalogDatabase(spark, scratch_url(spark) if engine == "sqlite" else derby_url)
+def test_new_paths_are_inserted_and_known_ones_updated(spark, derby_url, tmp_path, engine):
+    database = CatalogDatabase(spark, f"sqlite:///{tmp_path}/catalog.db" if engine == "sqlite" else derby_url)
     twins = ["a", "A", "a ", "007", "7", "x" * 5000]
     database.upsert(table(spark, "catalog_files", [{"path": path, "size": None, "mod_time": ""} for path in twins]))
     later = table(spark, "catalog_files", [{"path": "a", "size": 2**62}] * 2 + [{"root": "Work:b", "path": "a"}])
@@ -32,14 +31,15 @@ def test_new_paths_are_inserted_and_known_ones_updated(spark, derby_url, engine)
 
 def test_a_load_that_stops_halfway_is_finished_by_a_rerun(spark, derby_url):
     paths = [f"f{number:02d}" for number in range(64)]
-    files, database = table(
-        spark, "catalog_files", [{"path": path} for path in paths]
-    ), CatalogDatabase(spark, derby_url)
-    transact = jdbc._transact
+    files = table(spark, "catalog_files", [{"path": path} for path in paths])
+    database, transact, all_slices = CatalogDatabase(spark, derby_url, slices=4), jdbc._transact, threading.Barrier(4)
 
     def transact_or_stop(connection, *statements):
-        if "catalog_files" in statements[0] and "BETWEEN '8'" in statements[0]:
-            raise InterruptedError
+        if statements[0].startswith("DELETE FROM catalog_files"):
+            # Only slices that are moved side by side get past this.
+            all_slices.wait(timeout=60)
+            if ">= '8" in statements[0]:
+                raise InterruptedError
         transact(connection, *statements)
 
     with mock.patch.object(jdbc, "_transact", transact_or_stop), pytest.raises(InterruptedError):
