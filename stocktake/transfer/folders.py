@@ -11,6 +11,7 @@ from contextlib import suppress
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,11 @@ CHUNK_BYTES = 8 * 1024**2
 
 # Ends the name that a file has while it is being written.
 PARTIAL_SUFFIX = ".stocktake-partial"
+DRAFT_NAME = re.compile(r"[0-9a-f]{32}" + re.escape(PARTIAL_SUFFIX))
+
+# File work is dealt into tasks of about so many bytes, and opening a file counts as so many.
+TASK_BYTES = 1024**3
+OPENING_BYTES = 256 * 1024
 
 # Deletes the file at a location. Jobs take one from whoever owns the folder; they have none of their own.
 Remover = Callable[[str], None]
@@ -50,10 +56,26 @@ class Files:
         file_system, base = self._connected[top]
         return file_system, base.rstrip("/") + path
 
-    def list(self, folder: str) -> list[fs.FileInfo]:
-        """The direct children of a folder."""
+    def list(self, folder: str) -> Iterator[fs.FileInfo]:
+        """The direct children of a folder, which on a mounted file system come one at a time.
+
+        A child that leads nowhere has the type ``NotFound``; one that is neither file nor folder, ``Unknown``.
+        """
         file_system, path = self.resolve(folder)
-        return file_system.get_file_info(fs.FileSelector(path))
+        if file_system is not self._local:
+            yield from file_system.get_file_info(fs.FileSelector(path))
+            return
+        with os.scandir(path) as children:
+            for child in children:
+                try:
+                    yield file_system.get_file_info(child.path)
+                except OSError:
+                    yield fs.FileInfo(child.path, fs.FileType.Unknown)
+
+    def is_folder(self, location: str) -> bool:
+        """Whether there is a folder at the location, and not just a link to one."""
+        file_system, path = self.resolve(location)
+        return file_system.get_file_info(path).type == fs.FileType.Directory and not self.is_link(location)
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and those above it, unless they exist."""
@@ -133,14 +155,24 @@ def canonical(location: str) -> str:
     return os.path.realpath(path) if scheme in (None, "file") else location
 
 
+def tasks_for(rows: DataFrame, size: str) -> int:
+    """Enough tasks that each has a bounded share of the bytes in the column ``size``, and at least one per core.
+
+    A lost task then repeats little work, and a huge file has few others waiting behind it.
+    """
+    cost = F.greatest(F.col(size), F.lit(0)).cast("double") + OPENING_BYTES
+    (wanted,) = rows.agg(F.least(F.count("*"), F.ceil(F.sum(cost) / TASK_BYTES))).first()
+    return max(wanted, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def for_each_row(
     rows: DataFrame, action: Callable[..., tuple], arguments: Sequence[str], returns: str, workers: int | None = None
 ) -> DataFrame:
     """Add the columns ``returns`` that ``action(files, *arguments)`` gives for each row.
 
-    Rows are dealt evenly to ``workers`` tasks, by default one per core. Binary columns are inputs
-    only. Spark may run a task twice, so an action must be safe to repeat; and it runs each time the
-    result is computed, so save or materialize that.
+    Rows are dealt evenly to ``workers`` tasks, by default one per core; see :func:`tasks_for`. Binary
+    columns are inputs only. Spark may run a task twice, so an action must be safe to repeat; and it runs
+    each time the result is computed, so save or materialize that.
     """
     added = StructType.fromDDL(returns)
     added_types = to_arrow_schema(added).types

@@ -11,7 +11,7 @@ from stocktake.functions import parts
 from stocktake.functions.basics import bind, first_label, once
 from stocktake.plans.ranges import UPLOAD_PART_BYTES
 from stocktake.storage.store import Store
-from stocktake.transfer.folders import Files, MismatchError, Remover, for_each_row
+from stocktake.transfer.folders import Files, MismatchError, Remover, for_each_row, tasks_for
 
 _OBJECT = ["folder", "key", "source_size", "source_sha256"]
 
@@ -20,11 +20,11 @@ _OBJECT = ["folder", "key", "source_size", "source_sha256"]
 class MultipartCopy:
     """Copies objects to ``<target>/<key>`` by way of ``<staging>/<key>-parts/``.
 
-    The parts of one object are staged by many tasks. A run stages only missing parts, and with
-    ``max_parts`` at most that many per object; an object is merged once it has them all, and only a
-    merge that comes out right is published. Its parts go to ``remove``, if the staging folder's owner
-    gives one, after the merged object was read back. Parts are kept apart by a fingerprint of their
-    source, so those of a source that has changed since are never merged.
+    The parts of one object are staged by many tasks. A run stages only the parts that are missing or have
+    the wrong size, and with ``max_parts`` at most that many per object. An object is merged once it has
+    them all, and only a merge that comes out right is published. Its parts go to ``remove``, if the staging
+    folder's owner gives one, after the merged object was read back. Parts are kept apart by a fingerprint
+    of their source, so those of a source that has changed since are never merged.
 
     Both ways of copying save and return ``copied_objects``, whose ``status`` is ``verified``,
     ``suspended`` or ``mismatch``.
@@ -60,7 +60,9 @@ class MultipartCopy:
         )
         objects = self._lay_out(sources.withColumn("fingerprint", F.col("source_sha256")))
         pieces = objects.join(bodies, "key").select("key", "folder", F.inline(bind(F.col("content"), cut)))
-        return self._finish(objects, for_each_row(pieces, stage, ["folder", "name", "data"], "staged boolean"), store)
+        tasks = tasks_for(objects, "source_size")
+        receipts = for_each_row(pieces, stage, ["folder", "name", "data"], "staged boolean", tasks)
+        return self._finish(objects, receipts, store)
 
     def copy_files(self, sources: DataFrame, store: Store) -> DataFrame:
         """Copy the file at each ``location``, listed with ``size`` and ``mod_ts``, to its ``key`` by range reads."""
@@ -80,7 +82,8 @@ class MultipartCopy:
         )
         pieces = objects.select("key", "folder", "location", F.inline("to_stage"))
         arguments = ["folder", "name", "location", "range_start", "range_end"]
-        return self._finish(objects, for_each_row(pieces, stage, arguments, "staged boolean"), store)
+        tasks = tasks_for(pieces.selectExpr("range_end - range_start as size"), "size")
+        return self._finish(objects, for_each_row(pieces, stage, arguments, "staged boolean", tasks), store)
 
     def _lay_out(self, sources: DataFrame) -> DataFrame:
         """Lay each source out in parts and look which of them, ``to_stage``, this run has to write."""
@@ -88,7 +91,7 @@ class MultipartCopy:
         def look(files: Files, folder: str, key: str, size: int, sha256: str | None) -> tuple:
             arrived = sha256 is not None and files.digest(f"{self.target}/{key}") == (size, sha256)
             try:
-                return arrived, [child.base_name for child in files.list(folder)]
+                return arrived, [f"{child.base_name} {child.size}" for child in files.list(folder)]
             except FileNotFoundError:
                 return arrived, []
 
@@ -97,7 +100,8 @@ class MultipartCopy:
             named = [bound.alias(name) for name, bound in bounds.items()]
             return F.struct(parts.part_name(number, *bounds.values()).alias("name"), *named)
 
-        def part_named(name: Column) -> Column:
+        def part_listed(listed: Column) -> Column:
+            name = F.substring_index(listed, " ", 1)
             return F.element_at("layout", parts.parse_part_name(name)["part_number"].cast("int"))
 
         located = sources.withColumns(
@@ -107,7 +111,8 @@ class MultipartCopy:
             }
         )
         layout = F.transform(parts.numbers_up_to(parts.count_parts("source_size", "step")), part)
-        missing = F.array_except("layout.name", F.expr("if(arrived, layout.name, present)"))
+        expected = F.expr("transform(layout, part -> concat_ws(' ', part.name, part.range_end - part.range_start))")
+        missing = F.array_except(F.when(~F.col("arrived"), expected).otherwise(F.array()), "present")
         this_run = F.slice(missing, 1, parts.MAX_PARTS if self.max_parts is None else self.max_parts)
         return materialize(
             for_each_row(located, look, _OBJECT, "arrived boolean, present array<string>")
@@ -117,7 +122,7 @@ class MultipartCopy:
                 "arrived",
                 F.col("layout.name").alias("names"),
                 F.size(missing).alias("n_missing"),
-                F.transform(this_run, part_named).alias("to_stage"),
+                F.transform(this_run, part_listed).alias("to_stage"),
             )
         )
 
@@ -143,7 +148,8 @@ class MultipartCopy:
         complete = F.zeroifnull("count") == F.col("n_missing")
         staged = objects.drop("to_stage").join(receipts.groupBy("key").count(), "key", "left")
         staged = staged.withColumn("due", complete & ~F.col("arrived"))
-        merged = for_each_row(staged, merge, [*_OBJECT, "names", "due"], "size bigint, sha256 string")
+        tasks = tasks_for(objects, "source_size")
+        merged = for_each_row(staged, merge, [*_OBJECT, "names", "due"], "size bigint, sha256 string", tasks)
         right = F.expr("size = source_size and sha256 = coalesce(source_sha256, sha256)")
         status = first_label({"suspended": ~complete, "verified": right}, "mismatch")
         report = store.save(
@@ -154,3 +160,10 @@ class MultipartCopy:
             spent = spent.select(F.concat_ws("/", "folder", "name").alias("location"))
             store.save("purged_parts", for_each_row(spent, purge, ["location"], "purged boolean"))
         return report
+
+
+def require_verified(report: DataFrame) -> DataFrame:
+    """Pass on the report of a copy, or fail if it has an object that is not verified."""
+    if unfinished := report.where("status != 'verified'").select("key", "status").first():
+        raise MismatchError(f"The copy is unfinished: {unfinished.key} is {unfinished.status}")
+    return report

@@ -7,15 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from stocktake.transfer.folders import Files, RunFolder
-from stocktake.transfer.multipart import MultipartCopy
+from stocktake.transfer.folders import TASK_BYTES, Files, MismatchError, RunFolder, tasks_for
+from stocktake.transfer.multipart import MultipartCopy, require_verified
 from stocktake.transfer.scan import scan_folders, scan_folder
 from stocktake.transfer.trees import TransferOptions, read_back, run_orders, run_requests, transfer_folder
 from tests.builders import rows, table, texts, values
 
 SOURCE = {"same": b"1", "altered": b"ab", "d/100% new é.gz": b"not gzip", "_hidden/.empty": b""}
 DESTINATION = {"same": b"1", "altered": b"ba", "extra": b"x"}
-REMOVING = TransferOptions(remove=os.remove, pause_seconds=0)
+REMOVING = TransferOptions(remove=os.remove, remove_folder=os.rmdir, pause_seconds=0)
 
 
 def write_tree(folder, contents):
@@ -57,6 +57,35 @@ def test_a_scan_hands_deep_folders_on_and_skips_what_it_cannot_list(spark, tmp_p
     assert values(listing.where("kind not in ('file', 'dir')"), "folder") == sorted(map(str, folders[1:]))
 
 
+def test_a_scan_logs_every_entry_that_it_skips(tmp_path, store):
+    draft = f"{'0' * 32}.stocktake-partial"
+    folder = write_tree(tmp_path / "tree", {draft: b"half", "mine.stocktake-partial": b""})
+    (folder / "dangling").symlink_to(tmp_path / "nowhere")
+    os.mkfifo(folder / "pipe")
+    assert values(scan_folder(folder, store), "path") == ["mine.stocktake-partial"]
+    skipped = rows(store.load("skipped_entries"), "path", "kind")
+    assert skipped == [(draft, "draft"), ("dangling", "dangling"), ("pipe", "special")]
+
+
+def test_a_scan_stops_at_its_depth_limit(tmp_path, store):
+    folder = write_tree(tmp_path / "tree", {"f": b"", "a/f": b"", "a/b/f": b""})
+    assert values(scan_folder(folder, store, max_depth=0), "path") == ["f"]
+    assert values(scan_folder(folder, store, max_depth=2), "path") == ["a/f", "f"]
+
+
+def test_file_work_is_packed_by_bytes(spark):
+    assert tasks_for(spark.range(4000).selectExpr(f"{TASK_BYTES // 4}L as size"), "size") == 1001
+    assert tasks_for(spark.range(0).selectExpr("id as size"), "size") == spark.sparkContext.defaultParallelism
+
+
+def test_a_sync_turns_files_into_folders_and_back(tmp_path, store):
+    src = write_tree(tmp_path / "src", {"x/d/f": b"1", "y": b"2"})
+    dst = write_tree(tmp_path / "dst", {"x": b"was a file", "y/d/f": b"was a folder", "extra": b""})
+    result = transfer_folder(src, dst, "sync", store, REMOVING).first()
+    assert (result.ok, result.n_transferred, result.n_removed) == (True, 2, 3)
+    assert read_tree(dst) == read_tree(src)
+
+
 def test_a_sync_moves_only_differing_bytes(src, dst, store):
     untouched = (dst / "same").stat()
     result = transfer_folder(src, dst, "sync", store, REMOVING).first()
@@ -76,11 +105,12 @@ def test_a_link_to_a_folder_is_logged_and_never_followed(src, dst, store):
     assert transfer_folder(src, dst, "sync", store, REMOVING).first().ok
     assert read_tree(src) == SOURCE
     assert values(scan_folder(dst, store), "path") == sorted(SOURCE)
-    assert rows(store.load("skipped_folders"), "path", "kind") == [("outside", "link")]
+    assert rows(store.load("skipped_entries"), "path", "kind") == [("outside", "link")]
 
 
 def test_without_a_remover_nothing_is_deleted(src, dst, store):
-    assert transfer_folder(src, dst, "sync", store).first().n_left == 1
+    result = transfer_folder(src, dst, "sync", store).first()
+    assert (result.ok, result.n_left) == (False, 1)
     assert read_tree(dst) == DESTINATION | SOURCE
 
 
@@ -114,9 +144,8 @@ def test_bad_and_conflicting_requests_lose_no_file(spark, src, dst, store, tmp_p
     ]
     requests = table(spark, "requests", [dict(zip(("verb", "src", "dst"), request, strict=True)) for request in asked])
     remotes = texts(spark, [f"{tmp_path}/"], "location").withColumn("remote", F.lit("disk"))
-    assert [
-        ok for _, ok in rows(run_requests(requests, remotes, store, REMOVING), "request_id", "ok")
-    ] == [True] * 2 + [False] * 4
+    outcomes = rows(run_requests(requests, remotes, store, REMOVING), "request_id", "ok", "n_transferred", "n_left")
+    assert outcomes == [(1, False, 3, 2), (2, False, 2, 2), (3, False, 0, 3), *[(n, False, 0, 0) for n in (4, 5, 6)]]
     assert (read_tree(src) | read_tree(dst)).keys() == (SOURCE | DESTINATION).keys()
 
 
@@ -187,5 +216,16 @@ def test_parts_that_merge_to_something_else_are_kept_and_never_published(spark,
     next(staging.rglob("part.*")).write_bytes(b"damaged!")
 
     report = MultipartCopy(str(staging), str(target), part_bytes=8, remove=os.remove).copy_contents(bodies, store)
-    assert values(report, "status") == ["mismatch"]
+    with pytest.raises(MismatchError, match="f is mismatch"):
+        require_verified(report)
     assert (len(read_tree(staging)), read_tree(target)) == (3, {})
+
+
+def test_a_short_part_is_staged_again(spark, store, tmp_path):
+    bodies = table(spark, "object_bodies", [{"content": bytes(range(20))}]).selectExpr("'f' as key", "content")
+    staging, target = tmp_path / "staging", tmp_path / "target"
+    MultipartCopy(str(staging), str(target), part_bytes=8, max_parts=1).copy_contents(bodies, store)
+    next(staging.rglob("part.*")).write_bytes(b"cut")
+
+    require_verified(MultipartCopy(str(staging), str(target), part_bytes=8).copy_contents(bodies, store))
+    assert read_tree(target) == {"f": bytes(range(20))}
