@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.functions.sizes import parse_size
-from stocktake.operators import listing, tree
+from stocktake.operators import compare, contents, listing, tree
 from stocktake.session import build_session
 from stocktake.sources.file_lists import read_text_lists
 from stocktake.sources.tables import read_table, stream_table
@@ -23,7 +23,7 @@ from stocktake.streaming.jobs import JobMonitor, LostJobAlarms, ProgressTracker
 from stocktake.streaming.listings import CatalogLoader, CopyQueue, ScanMonitor
 from stocktake.streaming.uploads import ResumeLog
 from stocktake.transfer.folders import canonical
-from stocktake.transfer.multipart import MultipartCopy
+from stocktake.transfer.multipart import MultipartCopy, require_verified
 from stocktake.transfer.scan import scan_folder, take_inventory
 from stocktake.transfer.trees import TransferOptions, run_orders, transfer_folder
 from stocktake.workflows import comparisons, listings, removals, results, selections, uploads
@@ -37,6 +37,7 @@ TABLE_OPTIONS = {
     "feed": "listing_feed",
     "catalog": "catalog_files",
     "pages": "dir_pages",
+    "bodies": "object_bodies",
     "remotes": "remotes",
     "requests": "requests",
     "lines": "request_lines",
@@ -125,6 +126,7 @@ _REMOTE = _option(
 )
 _DEPTH = _option("--max-depth", "levels to go down; negative for all", type=int, default=-1)
 _SIZE_ONLY = _flag("--size-only", "take files of equal size for equal")
+_ONE_WAY = _flag("--one-way", "leave out what only the destination has")
 _EMPTY_DIRS = _flag("--create-empty-dirs", "also create the source's empty directories")
 _STREAM = [
     _option("--interval", "keep running and look for new files this often, such as '30 seconds'"),
@@ -166,23 +168,23 @@ def export(run: Run) -> None:
     listings.export_listing(run.table("inventory"), run.store)
 
 
-@_command(_option("folder", "a folder that all executors can reach"))
+@_command(_option("folder", "a folder that all executors can reach"), _DEPTH)
 def scan(run: Run) -> None:
     """List the files of a real folder tree."""
-    scan_folder(run.args.folder, run.store)
+    scan_folder(run.args.folder, run.store, max_depth=run.args.max_depth)
 
 
-@_command(_REMOTE, _flag("--hashes", "read every file for its MD5"))
+@_command(_REMOTE, _flag("--hashes", "read every file for its MD5"), _DEPTH)
 def inventory(run: Run) -> None:
     """Take the inventory of real remotes, for the other commands to work on."""
-    take_inventory(run.located_remotes(), run.store, with_hashes=run.args.hashes)
+    take_inventory(run.located_remotes(), run.store, with_hashes=run.args.hashes, max_depth=run.args.max_depth)
 
 
 @_command(
     "inventory",
     *_SIDES,
     _SIZE_ONLY,
-    _flag("--one-way", "leave out what only the destination has"),
+    _ONE_WAY,
     _option("--min-size", "such as 10M"),
     _option("--max-size", "such as 1.5G"),
 )
@@ -215,10 +217,25 @@ def deliver(run: Run) -> None:
         raise SystemExit(f"{n_failed} orders failed; see {run.store.path('order_log')}")
 
 
-@_command("requests", "inventory", "remotes")
+@_command("requests", "inventory", "remotes", _flag("--rows-only", "save verdicts and findings, but no lists"))
 def check(run: Run) -> None:
     """Answer a batch of check requests."""
-    comparisons.run_checks(*run.tables("requests", "inventory", "remotes"), run.store)
+    answer = comparisons.judge_checks if run.args.rows_only else comparisons.run_checks
+    answer(*run.tables("requests", "inventory", "remotes"), run.store)
+
+
+@_command(_input("inventory", required=False), _input("bodies", required=False), *_SIDES, _SIZE_ONLY, _ONE_WAY)
+def check_sides(run: Run) -> None:
+    """Check two sides in full, by their listings or by their contents."""
+    args = run.args
+    if bool(args.inventory) == bool(args.bodies):
+        raise SystemExit("Give either --inventory or --bodies")
+    if args.bodies:
+        marked = contents.mark_contents(run.table("bodies"), args.src, args.dst, one_way=args.one_way)
+    else:
+        options = {"size_only": args.size_only, "one_way": args.one_way}
+        marked = compare.diff(run.table("inventory"), args.src, args.dst, **options)
+    comparisons.check_sides(marked, run.store).show(truncate=False)
 
 
 def _tree_transfer(run: Run) -> TreeTransfer:
@@ -301,7 +318,7 @@ def prune(run: Run) -> None:
     _option("--cancel-file", "stop once a file exists here", type=canonical),
 )
 def transfer(run: Run) -> None:
-    """Move the bytes of one real folder tree to another. Files to delete are logged, not deleted."""
+    """Move the bytes of one real folder tree to another. Files to delete are only logged, and fail the command."""
     args = run.args
     options = TransferOptions(args.workers, args.attempts, size_only=args.size_only, cancel_file=args.cancel_file)
     result = transfer_folder(args.src, args.dst, args.verb, run.store, options).first()
@@ -321,7 +338,7 @@ def copy_large(run: Run) -> None:
     sources = scan_folder(args.src, run.store, ignore=None).withColumns(
         {"key": F.col("path"), "location": F.concat(F.lit(f"{args.src}/"), "path")}
     )
-    MultipartCopy(args.staging, args.dst, run.size("part_size")).copy_files(sources, run.store)
+    require_verified(MultipartCopy(args.staging, args.dst, run.size("part_size")).copy_files(sources, run.store))
 
 
 @_command("uploads", "chunks")
@@ -349,10 +366,18 @@ def fold_results(run: Run) -> None:
     results.fold_operations(*run.tables("results", "requests", "lines"), run.store, strict=run.args.strict)
 
 
-@_command("feed", _input("catalog", required=False), *_STREAM, _flag("--strict", "fail if a scan ended in an error"))
+@_command(
+    "feed",
+    _input("catalog", required=False),
+    *_STREAM,
+    _DEPTH,
+    _option("--shards", "folders of a new catalog", type=int),
+    _flag("--strict", "fail if a scan ended in an error"),
+)
 def save_to_catalog(run: Run) -> None:
     """Load a listing feed into the store's file catalog."""
-    loader = CatalogLoader(run.store, run.table("catalog") if run.args.catalog else None)
+    initial = run.table("catalog") if run.args.catalog else None
+    loader = CatalogLoader(run.store, initial, run.args.max_depth, run.args.shards)
     run.follow(loader, "feed")
     loader.catalog.compact()
     if run.args.strict:
@@ -404,6 +429,13 @@ def show(run: Run) -> None:
     run.store.load(run.args.table).show(run.args.rows, truncate=False)
 
 
+@_command(_option("table", "its name in the store"))
+def superseded(run: Run) -> None:
+    """Print the folders of a table that no longer count, for you to expire."""
+    for folder in run.store.superseded(run.args.table):
+        print(folder)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="stocktake", description="Inventories of object stores, on Spark.")

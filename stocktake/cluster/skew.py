@@ -16,6 +16,20 @@ MAX_SLICES = 65_536
 # joined as they are; each has less than that share of the rows.
 SALTED_KEYS = 10_000
 
+# So many 64-bit hashes may be broadcast to filter a table before it is shuffled.
+FILTER_KEYS = 4_000_000
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, rows whose ``key`` is not among the ``wanted``. A join must follow.
+
+    A few others may stay. With more wanted keys than can be broadcast, all rows stay.
+    """
+    hashes = wanted.select(F.xxhash64(key).alias("_hash")).distinct()
+    if hashes.count() > FILTER_KEYS:
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``lookup`` by those keys.

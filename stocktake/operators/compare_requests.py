@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.cluster.shared import materialize
-from stocktake.cluster.skew import ROWS_PER_SLICE, join_lookup
+from stocktake.cluster.skew import join_lookup
 from stocktake.functions.basics import is_true, non_empty, or_empty, relabel
 from stocktake.functions.paths import remote_of, without_trailing_slashes
 from stocktake.functions.sizes import parse_size
@@ -62,45 +62,55 @@ def answer_diffs(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def check_findings(requests: DataFrame, inventory: DataFrame) -> DataFrame:
+def tally_checks(requests: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Make each distinct check once: a row per path at fault, and one without a path that counts the matches."""
+    at_fault = F.when(F.col("marker") != compare.EQUAL, F.col("rel_path"))
+    return (
+        files_of_pairs(_distinct_checks(requests), inventory, ["check_id", "size_only", "one_way"])
+        .where("src is not null or not one_way")
+        .withColumn("marker", compare.marker(F.col("size_only")))
+        .groupBy("check_id", "marker", at_fault.alias("rel_path"))
+        .agg(F.count("*").alias("n_paths"))
+    )
+
+
+def check_findings(requests: DataFrame, tallies: DataFrame) -> DataFrame:
     """One row per check request and path at fault: a check's lists in a form of any size."""
-    findings = _marked_checks(requests, inventory).where(F.col("marker") != compare.EQUAL)
+    findings = tallies.where(F.col("marker") != compare.EQUAL)
     return _checks(requests).join(findings, "check_id").select("request_id", "rel_path", "marker")
 
 
-def check_reports(requests: DataFrame, inventory: DataFrame, remotes: DataFrame) -> DataFrame:
-    """One report per check request: its verdict, the number of matches and the paths at fault.
-
-    Matching paths are only counted. Where even the faults may not fit into a row, use
-    :func:`check_findings`.
-    """
-    marker = F.col("marker")
-    results = (
-        _marked_checks(requests, inventory)
-        .groupBy("check_id")
-        .agg(
-            F.count_if(marker == compare.EQUAL).alias("matched"),
-            F.count_if(marker != compare.EQUAL).alias("faults"),
-            *[
-                F.sort_array(F.collect_list(F.when(marker == wanted, F.col("rel_path")))).alias(name)
-                for name, wanted in CHECK_LISTS.items()
-            ],
-        )
+def check_verdicts(requests: DataFrame, tallies: DataFrame, remotes: DataFrame) -> DataFrame:
+    """Each check request's verdict and number of matches, from counts alone."""
+    is_match = F.col("marker") == compare.EQUAL
+    counts = tallies.groupBy("check_id").agg(
+        F.sum(F.when(is_match, F.col("n_paths"))).alias("matched"), F.count_if(~is_match).alias("faults")
     )
     checks = _checks(requests)
     for side in ("src", "dst"):
         offered = remotes.selectExpr(f"remote as {side}_remote", f"hash_type as {side}_hash_type")
         checks = checks.join(offered, remote_of(side) == F.col(f"{side}_remote"), "left")
-    return join_lookup(checks, results, ["check_id"], "left").select(
+    return join_lookup(checks, counts, ["check_id"], "left").select(
+        "check_id",
         "request_id",
         (F.zeroifnull("faults") == 0).alias("success"),
         compare.verdict(F.zeroifnull("faults")).alias("status"),
         F.expr("if(src_hash_type = dst_hash_type, src_hash_type, null) as hash_type"),
         F.zeroifnull("matched").alias("matched"),
-        *[or_empty(name).alias(name) for name in CHECK_LISTS],
     )
 
 
+def check_reports(verdicts: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The verdicts with their paths at fault as lists, each of which must fit into a row."""
+    lists = {
+        name: F.sort_array(F.collect_list(F.when(F.col("marker") == marker, F.col("rel_path"))))
+        for name, marker in CHECK_LISTS.items()
+    }
+    listed = tallies.groupBy("check_id").agg(*[paths.alias(name) for name, paths in lists.items()])
+    reports = join_lookup(verdicts, listed, ["check_id"], "left").drop("check_id")
+    return reports.withColumns({name: or_empty(name) for name in lists})
+
+
 def files_of_pairs(pairs: DataFrame, inventory: DataFrame, keys: list[str]) -> DataFrame:
     """Pair the files below each row's ``src`` and ``dst`` folders, per ``keys`` and ``rel_path``."""
     return compare.pair_up(_files_of_sides(pairs, inventory, keys), [*keys, "rel_path"], compare.COMPARED)
@@ -109,11 +119,8 @@ def files_of_pairs(pairs: DataFrame, inventory: DataFrame, keys: list[str]) -> D
 def _files_of_sides(requests: DataFrame, inventory: DataFrame, carried: list[str]) -> DataFrame:
     folders = requests.selectExpr(*carried, "stack(2, true, src, false, dst) as (is_src, folder)")
     folders = folders.withColumn("folder", without_trailing_slashes("folder"))
-    listed, counts = by_parent(file_rows(inventory)), materialize(parent_counts(file_rows(inventory)))
-    # Pairing drops repeated listings anyway. Only masses of them are worth a shuffle before the join.
-    if not counts.where(f"count > {ROWS_PER_SLICE} and count > 4 * n_names").isEmpty():
-        listed = files(listed, "entry_id", *compare.COMPARED, keys=["parent", "leaf"])
-    return entries_below(folders, listed, counts)
+    listed = file_rows(inventory)
+    return entries_below(folders, by_parent(listed), materialize(parent_counts(listed)))
 
 
 def _limits_are_valid() -> Column:
@@ -136,11 +143,3 @@ def _distinct_checks(requests: DataFrame) -> DataFrame:
 
 def _checks(requests: DataFrame) -> DataFrame:
     return join_lookup(_check_requests(requests), _distinct_checks(requests), _CHECK_ARGUMENTS)
-
-
-def _marked_checks(requests: DataFrame, inventory: DataFrame) -> DataFrame:
-    return (
-        files_of_pairs(_distinct_checks(requests), inventory, ["check_id", "size_only", "one_way"])
-        .where("src is not null or not one_way")
-        .select("check_id", "rel_path", compare.marker(F.col("size_only")).alias("marker"))
-    )

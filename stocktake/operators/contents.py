@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.cluster.skew import join_lookup
+from stocktake.cluster.shared import materialize
+from stocktake.cluster.skew import join_lookup, join_salted, prefilter
 from stocktake.functions.basics import first_label, is_true
 from stocktake.functions.paths import address
 from stocktake.operators import compare
@@ -24,38 +25,43 @@ def decode_texts(bodies: DataFrame) -> DataFrame:
 def byte_slices(requests: DataFrame, bodies: DataFrame) -> DataFrame:
     """The ``status`` and ``slice`` of each ``copy_bytes`` request; past the end there is what exists.
 
-    Requests are resolved to a body by address first, so only the join that cuts them meets contents.
+    Requests are resolved to a body by address first, so only the join that cuts them meets contents,
+    and only those that are asked for. The reads of a popular body are spread over many tasks.
     """
     objects = bodies.groupBy(address().alias("src")).agg(F.min("body_id").alias("body_id"))
     reads = requests.where("verb = 'copy_bytes'").select("request_id", "src", "byte_offset", "byte_count")
     refusal = first_label(
         {"invalid": ~is_true(F.expr("byte_offset >= 0 and byte_count >= 0")), "not_found": F.isnull("body_id")}
     )
-    resolved = join_lookup(reads, objects, ["src"], "left").withColumn("status", refusal)
+    resolved = materialize(join_lookup(reads, objects, ["src"], "left").withColumn("status", refusal))
+    accepted = resolved.where("status is null")
+    contents = prefilter(bodies.select("body_id", "content"), accepted, "body_id")
     start, count = (F.least(name, F.length("content")).cast("int") for name in ("byte_offset", "byte_count"))
-    served = (
-        resolved.where("status is null")
-        .join(bodies.select("body_id", "content"), "body_id")
-        .select(
-            "request_id",
-            F.expr("if(content is null, 'unreadable', 'ok') as status"),
-            F.substring("content", start + 1, count).alias("slice"),
-        )
+    served = join_salted(accepted, contents, "body_id", accepted.groupBy("body_id").count(), "request_id").select(
+        "request_id",
+        F.expr("if(content is null, 'unreadable', 'ok') as status"),
+        F.substring("content", start + 1, count).alias("slice"),
     )
     refused = resolved.where("status is not null").select("request_id", "status")
     return served.unionByName(refused, allowMissingColumns=True)
 
 
-def diff_contents(bodies: DataFrame, inventory: DataFrame, src: str, dst: str) -> DataFrame:
-    """Compare two sides by their bytes; a difference is ``hidden`` if their listings agree.
+def mark_contents(bodies: DataFrame, src: str, dst: str, *, one_way: bool = False) -> DataFrame:
+    """The ``marker`` of each path of two sides by its bytes; ``one_way`` leaves out what only ``dst`` has.
 
     Contents are digested where they are read, so only digests are shuffled.
     """
     digests = compare.both_sides(bodies, src, dst).withColumn("digest", F.sha2("content", 256))
     unreadable = F.expr("(src is not null and src.digest is null) or (dst is not null and dst.digest is null)")
-    marked = compare.pair_up(digests, ["bucket", "path"], ["digest"], first_by="body_id").select(
+    pairs = compare.pair_up(digests, ["bucket", "path"], ["digest"], first_by="body_id")
+    return (pairs.where("src is not null") if one_way else pairs).select(
         "bucket", "path", compare.mark(unreadable, F.expr("src.digest != dst.digest")).alias("marker")
     )
+
+
+def diff_contents(bodies: DataFrame, inventory: DataFrame, src: str, dst: str) -> DataFrame:
+    """Compare two sides by their bytes; a difference is ``hidden`` if their listings agree."""
+    marked = mark_contents(bodies, src, dst)
     listed = compare.pair_files(inventory, src, dst, ["size", "hash"]).select(
         "bucket", "path", (~compare.listings_differ()).alias("listed_equal")
     )

@@ -94,21 +94,17 @@ def files(inventory: DataFrame, *details: str, keys: Sequence[ColumnOrName] = LO
     return listings.agg(*firsts, F.count("*").alias("n_listings"))
 
 
-def files_by_address(inventory: DataFrame, *details: str) -> DataFrame:
-    """Like :func:`files`, with the key ``address``."""
-    return files(inventory, *details, keys=[paths.address().alias("address")])
-
-
 def look_up_files(
     rows: DataFrame, inventory: DataFrame, details: Sequence[str], **addresses: ColumnOrName
 ) -> DataFrame:
     """For each keyword, set the column of that name to the file at that address, null if none is.
 
     A file is a struct of ``details`` and ``n_listings``. The inventory is cut down to the wanted
-    addresses first, so that it is shuffled once however many are looked up.
+    addresses before its repeats are merged, and once however many are looked up.
     """
     wanted = rows.select(F.explode(F.array(*addresses.values())).alias("address")).distinct()
-    found = files_by_address(inventory, *details).join(wanted, "address", "left_semi")
+    listings = file_rows(inventory).withColumn("address", paths.address()).join(wanted, "address", "left_semi")
+    found = files(listings, *details, keys=["address"])
     for name, address in addresses.items():
         lookup = found.select(F.col("address").alias("_address"), F.struct(*details, "n_listings").alias(name))
         addressed = rows.withColumn("_address", column(address)).drop(name)
@@ -122,9 +118,8 @@ def by_parent(inventory: DataFrame) -> DataFrame:
 
 
 def parent_counts(inventory: DataFrame) -> DataFrame:
-    """Each ``parent`` address with the ``count`` of entries directly in it and roughly its ``n_names``."""
-    n_names = F.approx_count_distinct("leaf", rsd=0.3)
-    return by_parent(inventory).groupBy("parent").agg(F.count("*").alias("count"), n_names.alias("n_names"))
+    """Each ``parent`` address with the ``count`` of entries directly in it."""
+    return by_parent(inventory).groupBy("parent").count()
 
 
 def parents_within(folders: DataFrame, parents: DataFrame) -> DataFrame:

@@ -24,19 +24,15 @@ def has_usable_duration() -> Column:
     return F.expr("duration >= 0 and duration < double('infinity')")
 
 
-def fold_results(results: DataFrame, requests: DataFrame, lines: DataFrame) -> DataFrame:
+def operation_outcomes(results: DataFrame, requests: DataFrame, lines: DataFrame) -> DataFrame:
     """One result per request: ok if no partition failed, cancelled if every failure was cancelled.
 
-    A partitioned request with an empty list has no jobs and succeeds.
+    A partitioned request with an empty list has no jobs and succeeds. No row grows with its request.
     """
-    failure = F.when(~F.col("ok"), F.struct("result_id", failure_message().alias("message")))
-    messages = F.sort_array(F.collect_list(failure))["message"]
     ok = F.bool_and("ok")
     folded = results.groupBy("request_id").agg(
         ok.alias("ok"),
         (~ok & F.bool_and(F.expr("ok or cancelled"))).alias("cancelled"),
-        F.when(~ok, F.array_join(messages, "; ")).alias("error"),
-        F.sort_array(F.collect_list(F.struct("result_id", "job_id")))["job_id"].alias("job_ids"),
         F.sum(F.size(or_empty("attempts.number"))).alias("n_attempts"),
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
@@ -46,13 +42,22 @@ def fold_results(results: DataFrame, requests: DataFrame, lines: DataFrame) -> D
     without_work = (
         requests.where(F.col("verb").isin(*PARTITIONED_VERBS))
         .join(with_work, "request_id", "left_anti")
-        .selectExpr(
-            "request_id", "true as ok", "false as cancelled", "array() as job_ids", "0 as n_attempts", "0d as duration"
-        )
+        .selectExpr("request_id", "true as ok", "false as cancelled", "0 as n_attempts", "0d as duration")
     )
     return folded.unionByName(without_work, allowMissingColumns=True)
 
 
+def fold_results(outcomes: DataFrame, results: DataFrame) -> DataFrame:
+    """The :func:`operation_outcomes` with all job ids of each request, and all its failures in one ``error``."""
+    failure = F.when(~F.col("ok"), F.struct("result_id", failure_message().alias("message")))
+    listed = results.groupBy("request_id").agg(
+        non_empty(F.array_join(F.sort_array(F.collect_list(failure))["message"], "; ")).alias("error"),
+        F.sort_array(F.collect_list(F.struct("result_id", "job_id")))["job_id"].alias("job_ids"),
+    )
+    joined = outcomes.join(listed, "request_id", "left").withColumn("job_ids", or_empty("job_ids"))
+    return joined.select(*outcomes.columns[:3], "error", "job_ids", *outcomes.columns[3:])
+
+
 def failed_partitions(results: DataFrame) -> DataFrame:
     """One warning per failed job, with how many of its request's jobs failed."""
     shares = results.groupBy("request_id").agg(

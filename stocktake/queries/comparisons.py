@@ -89,7 +89,8 @@ FROM asked LEFT JOIN lists USING (request_id)
 
 def check_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths at fault in each check request, one per row, for checks too large for lists."""
-    return compare_requests.check_findings(*load_all(spark, data_dir, "requests", "inventory"))
+    requests, inventory = load_all(spark, data_dir, "requests", "inventory")
+    return compare_requests.check_findings(requests, compare_requests.tally_checks(requests, inventory))
 
 
 CHECK_FINDINGS_SQL = f"""

@@ -9,7 +9,8 @@ from stocktake.queries import sql_fragments as sql
 from stocktake.sources.tables import load, load_all
 from stocktake.storage.store import Store
 from stocktake.transfer.folders import RunFolder
-from stocktake.transfer.multipart import MultipartCopy
+from stocktake.transfer.multipart import MultipartCopy, require_verified
+from stocktake.workflows.comparisons import check_sides
 
 
 def read_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +70,27 @@ FROM compared c LEFT JOIN pairs USING (bucket, path)
 """
 
 
+def check_contents(spark: SparkSession, data_dir: str, src: str = LIVE, dst: str = BACKUP) -> DataFrame:
+    """Check two sides by their bytes into a combined report, and give each bucket's verdict and counts."""
+    return check_sides(contents.mark_contents(load(spark, data_dir, "object_bodies"), src, dst), Store.scratch(spark))
+
+
+CONTENT_VERDICTS_SQL = f"""
+SELECT bucket, bool_and(marker = '=') AS success,
+    if(success, 'OK', count(*) FILTER (marker <> '=') || ' differences found') AS status,
+    count(*) FILTER (marker = '=') AS n_match, count(*) FILTER (marker = '-') AS n_missing_on_src,
+    count(*) FILTER (marker = '+') AS n_missing_on_dst, count(*) FILTER (marker = '*') AS n_differ,
+    count(*) FILTER (marker = '!') AS n_errors
+FROM ({CONTENT_DIFFERENCES_SQL}) GROUP BY bucket
+"""
+
+
 def copy_contents_in_parts(spark: SparkSession, data_dir: str, part_bytes: int = 1024) -> DataFrame:
     """Copy each content through staged parts, and describe the merged objects as they are read back."""
     run = RunFolder(spark, "multipart")
     copy = MultipartCopy(f"{run.location}/staging", f"{run.location}/merged", part_bytes, remove=run.remove)
     bodies = load(spark, data_dir, "object_bodies").select(F.col("body_id").cast("string").alias("key"), "content")
-    return copy.copy_contents(bodies, Store.scratch(spark)).selectExpr(
+    return require_verified(copy.copy_contents(bodies, Store.scratch(spark))).selectExpr(
         "bigint(key) as body_id", "size(names) as n_parts", "element_at(names, -1) as last_part_name", "size", "sha256"
     )
 

@@ -34,6 +34,22 @@ LEFT JOIN files d ON d.address = rtrim(dst, '/') || '/' || g.path
 """
 
 
+def copy_group_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a text list of names for each folder group of the copy requests, and give the lines read back."""
+    store = Store.scratch(spark)
+    selections.copy_selected(*load_all(spark, data_dir, "requests", "request_lines", "inventory"), store)
+    groups = store.load("copy_groups").selectExpr("request_id", "md5(group_prefix) as group", "group_prefix")
+    listed = selections.write_group_lists(store).join(groups, ["request_id", "group"])
+    return listed.select("request_id", "group_prefix", "line")
+
+
+GROUP_LISTS_SQL = f"""
+WITH {_COPY_NAMES}
+SELECT scope AS request_id, group_prefix, if(group_prefix = '', path, substr(path, length(group_prefix) + 2)) AS line
+FROM grouped WHERE NOT rejected AND NOT contains(line, chr(10)) AND NOT contains(line, chr(13))
+"""
+
+
 def partition_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each copy request's folder groups, in waves no larger than its limit of workers."""
     requests, lines = load_all(spark, data_dir, "requests", "request_lines")

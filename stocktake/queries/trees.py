@@ -6,6 +6,8 @@ from stocktake.operators import tree
 from stocktake.queries import BACKUP, LIVE
 from stocktake.queries import sql_fragments as sql
 from stocktake.sources.tables import load
+from stocktake.storage.store import Store
+from stocktake.workflows import listings
 
 
 def walk_breadth_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ WHERE a.depth = 0 OR starts_with(b.dir_path || '/', a.dir_path || '/') GROUP BY
 
 def directory_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each directory's own files and child directories."""
-    return tree.directory_listings(load(spark, data_dir, "inventory"))
+    return listings.list_directories(load(spark, data_dir, "inventory"), Store.scratch(spark))
 
 
 DIRECTORY_CONTENTS_SQL = f"""

@@ -1,6 +1,7 @@
 """Jobs that compare two sides and keep the findings. They change neither side and never fail on a difference."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocktake.operators import compare, compare_requests
 from stocktake.storage.ledger import InsertOnlyTable
@@ -33,9 +34,35 @@ def queue_missing_files(inventory: DataFrame, src: str, dst: str, store: Store)
     return queue.read()
 
 
+def judge_checks(requests: DataFrame, inventory: DataFrame, remotes: DataFrame, store: Store) -> DataFrame:
+    """Save the checks' paths at fault as ``check_tallies``, and return their ``check_verdicts``.
+
+    No row of either table grows with its check, so this holds for checks of any size.
+    """
+    tallies = store.save("check_tallies", compare_requests.tally_checks(requests, inventory))
+    return store.save("check_verdicts", compare_requests.check_verdicts(requests, tallies, remotes))
+
+
 def run_checks(requests: DataFrame, inventory: DataFrame, remotes: DataFrame, store: Store) -> DataFrame:
-    """Answer the check requests into ``check_reports``."""
-    return store.save("check_reports", compare_requests.check_reports(requests, inventory, remotes))
+    """:func:`judge_checks`, and only then put each request's paths into the lists of ``check_reports``."""
+    verdicts = judge_checks(requests, inventory, remotes, store)
+    return store.save("check_reports", compare_requests.check_reports(verdicts, store.load("check_tallies")))
+
+
+def check_sides(marked: DataFrame, store: Store) -> DataFrame:
+    """The full check of two sides from the marker of each path, be that by listings or by contents.
+
+    ``checked_paths`` is the combined report, with a folder per marker, so matches are listed too. The
+    ``check_summary`` that is returned has a verdict and counts per bucket, or one row for two folders.
+    """
+    lines = marked.select("bucket", "path", F.concat_ws(" ", "marker", "path").alias("line"), "marker")
+    marker, lists = F.col("marker"), {"match": compare.EQUAL, **compare_requests.CHECK_LISTS}
+    summary = store.save("checked_paths", lines, partition_by=["marker"]).groupBy("bucket").agg(
+        F.bool_and(marker == compare.EQUAL).alias("success"),
+        compare.verdict(F.count_if(marker != compare.EQUAL)).alias("status"),
+        *[F.count_if(marker == wanted).alias(f"n_{name}") for name, wanted in lists.items()],
+    )
+    return store.save("check_summary", summary)
 
 
 def run_diffs(requests: DataFrame, inventory: DataFrame, store: Store) -> DataFrame:

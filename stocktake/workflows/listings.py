@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stocktake.cluster.shared import materialize
-from stocktake.operators import crawl, listing, scans
+from stocktake.operators import crawl, listing, scans, tree
 from stocktake.sources import pages as page_source
 from stocktake.sources import wire
 from stocktake.storage.store import Store
@@ -69,6 +69,11 @@ def walk_files(pages: DataFrame, store: Store, *, max_depth: int = -1, strict: b
     return files
 
 
+def list_directories(inventory: DataFrame, store: Store) -> DataFrame:
+    """Each directory's listing in one row. ``directory_members`` has the same in rows of bounded size."""
+    return tree.directory_listings(store.save("directory_members", tree.directory_members(inventory)))
+
+
 def export_listing(inventory: DataFrame, store: Store) -> DataFrame:
     """Write the inventory to ``listing`` as JSON lines, in a folder per remote; adds ``wire``."""
     exported = inventory.withColumn("wire", wire.to_wire())

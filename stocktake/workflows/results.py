@@ -16,15 +16,17 @@ class OperationFailedError(RuntimeError):
 def fold_operations(
     results: DataFrame, requests: DataFrame, lines: DataFrame, store: Store, *, strict: bool = False
 ) -> DataFrame:
-    """Save ``operation_results``, their ``operation_attempts`` and the ``partition_warnings``.
+    """Save ``operation_outcomes``, ``operation_attempts`` and ``partition_warnings``, whose rows are bounded.
 
+    Only then are the ``operation_results`` saved and returned, which list a request's jobs in one row.
     If ``strict``, a failed operation fails the job, once and only after everything is saved.
     """
-    folded = store.save_all(
-        operation_results=result_operators.fold_results(results, requests, lines),
+    outcomes = store.save_all(
+        operation_outcomes=result_operators.operation_outcomes(results, requests, lines),
         operation_attempts=result_operators.attempts(results, "request_id").where("position > 0"),
         partition_warnings=result_operators.failed_partitions(results),
-    )["operation_results"]
+    )["operation_outcomes"]
+    folded = store.save("operation_results", result_operators.fold_results(outcomes, results))
     if strict and (n_failed := folded.where("not ok").count()):
         raise OperationFailedError(f"{n_failed} operations failed; see {store.path('partition_warnings')}")
     return folded

@@ -30,14 +30,18 @@ def copy_selected(requests: DataFrame, lines: DataFrame, inventory: DataFrame, s
     return plan
 
 
-def write_group_lists(store: Store) -> None:
+def write_group_lists(store: Store) -> DataFrame:
     """Write the names of :func:`copy_selected` as text files in ``group_lists``, a folder per group.
 
     These are for tools that take a list of files. A folder is named by the MD5 of its group's prefix.
+    Names with a line break fit no such list and go to ``unlisted_names``. Returns the lines as they are
+    read back, with their ``request_id`` and ``group``.
     """
-    names = store.load("copy_group_names").select("rel_name", "request_id", F.md5("group_prefix").alias("group"))
-    by_group = ["request_id", "group"]
-    store.save("group_lists", names.hint("rebalance", *by_group), partition_by=by_group, file_format="text")
+    names = store.load("copy_group_names").selectExpr("rel_name as value", "request_id", "md5(group_prefix) as group")
+    by_group, has_break = ["request_id", "group"], F.col("value").rlike(r"[\r\n]")
+    store.save("unlisted_names", names.where(has_break))
+    lines = names.where(~has_break).hint("rebalance", *by_group)
+    return store.save("group_lists", lines, partition_by=by_group, file_format="text").withColumnRenamed("value", "line")
 
 
 def size_selected(requests: DataFrame, lines: DataFrame, inventory: DataFrame, store: Store) -> DataFrame:
@@ -57,7 +61,13 @@ def size_selected(requests: DataFrame, lines: DataFrame, inventory: DataFrame, s
 def group_for_bulk_delete(
     requests: DataFrame, lines: DataFrame, store: Store, batch_size: int | None = None
 ) -> DataFrame:
-    """Group each delete list's keys by bucket. Lines that name no object go to ``lines_set_aside``."""
+    """Group each delete list's keys by bucket.
+
+    ``delete_keys`` has the same with a row per key. Lines that name no object go to ``lines_set_aside``.
+    """
     keyed = grouping.split_bucket_keys(lines_of(requests, lines, "delete_files"))
-    store.save("lines_set_aside", keyed.where("bucket_root is null").select(lines.columns))
-    return grouping.keys_per_bucket(keyed, batch_size)
+    saved = store.save_all(
+        delete_keys=keyed.where("bucket_root is not null").drop("line"),
+        lines_set_aside=keyed.where("bucket_root is null").select(lines.columns),
+    )
+    return grouping.keys_per_bucket(saved["delete_keys"], batch_size)

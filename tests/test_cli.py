@@ -8,7 +8,6 @@ from stocktake import cli
 from stocktake.sources.tables import table_path
 from stocktake.storage.catalog import FileCatalog
 from stocktake.storage.database import CatalogDatabase
-from stocktake.storage.sqlite import scratch_url
 from tests.builders import rows
 
 COMMANDS = {
@@ -20,6 +19,7 @@ COMMANDS = {
     "missing-folders --inventory work vault --max-depth 2": "missing_folders",
     "reconcile --inventory work vault": "copy_queue",
     "check --requests --inventory --remotes": "check_reports",
+    "check-sides --inventory work:b vault:b --one-way": "checked_paths",
     "copy --inventory work vault --create-empty-dirs": "inventories/vault",
     "sync --inventory work:b/a vault:c": "inventories/vault%3Ac",
     "move --inventory work vault --delete-empty-dirs": "inventories/work",
@@ -59,8 +59,8 @@ def test_a_command_fills_its_table(run, store, command):
     assert not store.load(COMMANDS[command]).isEmpty()
 
 
-def test_a_feed_gets_into_a_database_by_way_of_the_catalog(spark, run, store, monkeypatch):
-    url = scratch_url(spark)
+def test_a_feed_gets_into_a_database_by_way_of_the_catalog(spark, run, store, tmp_path, monkeypatch):
+    url = f"sqlite:///{tmp_path}/catalog.db"
     monkeypatch.setenv(cli.DATABASE_URL_VARIABLE, url)
     run("save-to-catalog --feed --catalog")
     run("save-to-database")
@@ -91,7 +91,7 @@ def test_real_remotes_are_listed_reconciled_and_delivered(run, store, tmp_path):
         (1, "live", "b", "empty", "empty", -1, "inode/directory", "", True, None, None),
         (2, "live", "b", "new.txt", "new.txt", 3, "text/plain", "1970-01-02T00:00:00.5Z", False, digest, None),
     ]
-    assert rows(store.load("skipped_folders"), "folder", "kind") == [(f"{tmp_path}/backup/", "vanished")]
+    assert rows(store.load("skipped_entries"), "folder", "kind") == [(f"{tmp_path}/backup/", "vanished")]
 
     cli.main(["reconcile", "live", "backup", "--inventory", *store.versions("inventory"), "--store", store.folder])
     run(f"deliver {remotes}")
@@ -100,6 +100,13 @@ def test_real_remotes_are_listed_reconciled_and_delivered(run, store, tmp_path):
     assert store.load("order_log").count() == 1
 
 
+def test_a_move_that_leaves_its_sources_fails(run, tmp_path):
+    (tmp_path / "src").mkdir()
+    (tmp_path / "src" / "f").touch()
+    with pytest.raises(SystemExit, match="1 files are left to delete"):
+        run(f"transfer move {tmp_path}/src {tmp_path}/dst")
+
+
 def test_a_bad_size_is_explained(run):
     with pytest.raises(SystemExit, match="no size"):
         run("diff --inventory work vault --max-size 12")

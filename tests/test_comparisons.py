@@ -1,8 +1,8 @@
 import pytest
 
-from stocktake.operators import compare, compare_requests
+from stocktake.operators import compare, compare_requests, contents
 from stocktake.workflows import comparisons
-from tests.builders import entry, inventory, rows, table, values
+from tests.builders import entry, inventory, physical_plan, rows, stopped_before, table, values
 
 MARKED = {"same": "=", " new ": "+", "old": "-", "resized": "*", "altered": "*", "locked": "!"}
 
@@ -67,3 +67,22 @@ def test_the_first_of_a_mass_of_repeated_listings_counts(spark):
     )
     assert rows(compare_requests.answer_diffs(requests, listed)) == [(1, "f", "=")]
     assert rows(compare_requests.answer_diffs(requests, listed.where("size < 4"))) == [(1, "f", "=")]
+
+
+def test_a_checks_verdict_and_findings_are_saved_before_any_list(spark, sides, store):
+    requests = table(spark, "requests", [{"verb": "check", "src": "w:b", "dst": "v:b"}])
+    remotes = table(spark, "remotes", [])
+    with stopped_before("check_reports"):
+        comparisons.run_checks(requests, sides, remotes, store)
+    assert rows(store.load("check_verdicts"), "status", "matched") == [("5 differences found", 1)]
+    assert compare_requests.check_findings(requests, store.load("check_tallies")).count() == 5
+    verdicts = compare_requests.check_verdicts(requests, compare_requests.tally_checks(requests, sides), remotes)
+    assert "collect_" not in physical_plan(verdicts)
+
+
+def test_two_folders_are_checked_by_content_with_their_matches_listed(spark, store):
+    stored = {"x/same": b"1", "y/same": b"1", "x/flipped": b"ab", "y/flipped": b"ba", "y/extra": b""}
+    bodies = table(spark, "object_bodies", [{"path": path, "content": content} for path, content in stored.items()])
+    summary = comparisons.check_sides(contents.mark_contents(bodies, "work:b/x", "work:b/y", one_way=True), store)
+    assert rows(summary) == [("", False, "1 differences found", 1, 0, 0, 1, 0)]
+    assert values(store.load("checked_paths"), "line") == ["* flipped", "= same"]

@@ -8,20 +8,44 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import stocktake.queries
+from stocktake.queries import polls, sql_fragments
 from tests.sql_check import assert_matches_sql
 
+# The queries whose results SQL can't state, and the test module and function that check each instead.
+TESTED_OTHERWISE = {
+    "size_quantiles": "test_estimates.test_quantiles_are_sizes_of_nearly_the_right_rank",
+    "distinct_contents_estimate": "test_estimates.test_distinct_contents_are_close_to_the_exact_count",
+    "job_failure_risk": "test_estimates.test_failure_risk_ranks_and_is_calibrated_on_held_out_jobs",
+    "error_families": "test_estimates.test_errors_of_one_cause_form_one_family",
+    "shuffle_listing": "test_listing.test_a_shuffle_is_a_repeatable_permutation_of_each_bucket",
+    "export_listing_json": "test_sources.test_an_exported_listing_reads_back_exactly",
+}
 
-def _queries_with_sql():
+
+def _statements():
+    """Every query with the statement that follows it in its module, or None."""
+    statements = {}
     for module_info in pkgutil.iter_modules(stocktake.queries.__path__, "stocktake.queries."):
-        query = None
+        if module_info.name == sql_fragments.__name__:
+            continue
         for name, value in vars(importlib.import_module(module_info.name)).items():
-            if inspect.isfunction(value) and not name.startswith("_"):
-                query = value
+            if inspect.isfunction(value) and value.__module__ == module_info.name and not name.startswith("_"):
+                statements[value] = None
             elif name.endswith("_SQL"):
-                yield pytest.param(query, value, id=query.__name__)
+                query = next(reversed(statements))
+                assert statements[query] is None, f"{name} follows no query of its own"
+                statements[query] = value
+    return statements | {polls.progress_windows: polls.REQUEST_PROGRESS_SQL}
+
+
+STATEMENTS = _statements()
+QUERIES = [pytest.param(query, statement, id=query.__name__) for query, statement in STATEMENTS.items() if statement]
 
 
-QUERIES = list(_queries_with_sql())
+def test_no_query_goes_untested():
+    assert {query.__name__ for query, statement in STATEMENTS.items() if not statement} == TESTED_OTHERWISE.keys()
+    for module, test in (name.split(".") for name in TESTED_OTHERWISE.values()):
+        assert hasattr(importlib.import_module(f"tests.{module}"), test)
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +56,7 @@ def comparisons(request, spark, odd_dir, data_root):
     def compare(query, statement, tables):
         assert_matches_sql(query(spark, folders[tables]), statement, folders[tables])
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {(case["query"], case["statement"], case["tables"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -5,8 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stocktake.cluster.skew import join_lookup, join_salted, latest_per_key, number_rows, running_totals, with_previous
-from stocktake.operators import compare, listing
-from stocktake.sources.tables import load
+from stocktake.operators import compare, contents, listing
+from stocktake.operators.inventory import look_up_files
+from stocktake.sources.tables import load, load_all
 from tests.builders import physical_plan, rows, values
 
 
@@ -76,3 +77,24 @@ def test_a_listed_folder_reaches_the_scan(spark, data_root):
     plan = physical_plan(listing.ls(load(spark, data_root / "sf0.001", "inventory"), "work:intake/inbox"))
     assert "EqualTo(bucket,intake)" in plan
     assert "StringStartsWith(path,inbox/)" in plan
+
+
+def plan_lines(frame):
+    """The operators of the physical plan, each above those that feed it."""
+    return frame._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+def test_a_lookup_drops_unwanted_files_before_it_merges_repeats(spark, data_root, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    requests, inventory = load_all(spark, data_root / "sf0.001", "requests", "inventory")
+    plan = plan_lines(look_up_files(requests, inventory, ["size"], file="src"))
+    (semi_join,) = [place for place, operator in enumerate(plan) if "LeftSemi" in operator]
+    assert max(place for place, operator in enumerate(plan) if "min_by" in operator) < semi_join
+
+
+def test_contents_that_no_read_asks_for_are_never_shuffled(spark, data_root, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_lines(contents.byte_slices(*load_all(spark, data_root / "sf0.001", "requests", "object_bodies")))
+    (scan,) = [place for place, operator in enumerate(plan) if "FileScan" in operator and "content" in operator]
+    above = [operator for operator in plan[:scan] if "Exchange" in operator or "Join" in operator]
+    assert "BroadcastHashJoin" in above[-1] and "LeftSemi" in above[-1]

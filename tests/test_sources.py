@@ -4,7 +4,7 @@ import random
 from stocktake.sources import wire
 from stocktake.sources.file_lists import read_text_lists
 from stocktake.workflows import listings
-from tests.builders import entry, inventory, line, rows, texts, values
+from tests.builders import entry, inventory, line, rows, table, texts, values
 
 
 def test_each_line_gets_the_first_reason_that_applies(spark):
@@ -77,3 +77,10 @@ def test_text_lists_keep_their_line_order_across_splits(spark, tmp_path, setting
         (7, number, name) for number, name in enumerate(names, start=1)
     ] + [(8, 1, " a "), (8, 2, ""), (8, 3, "b")]
     assert rows(read_text_lists(spark, str(tmp_path))) == expected
+
+
+def test_unreadable_pages_are_quarantined_with_their_bodies(spark, store):
+    bodies = ["[]", "[{", '[{"Path": "no other keys"}]']
+    fetched = table(spark, "dir_pages", [{"dir_path": "", "body": body} for body in bodies])
+    assert listings.unpack_pages(fetched, store).isEmpty()
+    assert rows(store.load("rejected_pages"), "page_id", "body") == [(2, bodies[1]), (3, bodies[2])]
