@@ -41,7 +41,8 @@ def write_group_lists(store: Store) -> DataFrame:
     by_group, has_break = ["request_id", "group"], F.col("value").rlike(r"[\r\n]")
     store.save("unlisted_names", names.where(has_break))
     lines = names.where(~has_break).hint("rebalance", *by_group)
-    return store.save("group_lists", lines, partition_by=by_group, file_format="text").withColumnRenamed("value", "line")
+    lists = store.save("group_lists", lines, partition_by=by_group, file_format="text")
+    return lists.withColumnRenamed("value", "line")
 
 
 def size_selected(requests: DataFrame, lines: DataFrame, inventory: DataFrame, store: Store) -> DataFrame:

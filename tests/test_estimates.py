@@ -84,7 +84,7 @@ def test_failure_risk_is_repeatable_and_blind_to_the_outcomes_that_it_predicts(s
     history = [{"operation": operation, "ok": operation == "copy"} for operation in ("copy", "move") * 30]
 
     def risks(ok):
-        later = [{"operation": operation, "ok": ok, "started_at": at(25 * 86_400)} for operation in ("copy", "move") * 40]
+        later = [job | {"ok": ok, "started_at": at(25 * 86_400)} for job in history * 2]
         folder = write_tables(tmp_path_factory.mktemp("jobs"), job_results=history + later)
         return rows(job_failure_risk(spark, folder), "result_id", "risk")
 
