@@ -44,7 +44,7 @@ class PositionalIndex:
             expected = expected.withColumn("position", F.expr("start + offset + shift"))
             found = expected.join(lists, ["holder", "position", "term"], "left_semi")
             found = found.select("holder", "phrase", "start").distinct()
-        return found
+        return found.distinct()
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
         terms = phrases.select(

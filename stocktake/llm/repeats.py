@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from stocktake.cluster.skew import join_lookup
 from stocktake.llm.arrays import (
     Texts,
     changes,
@@ -46,7 +47,9 @@ _ALONE, _CROWDED, _FIRST_SHARD = range(3)
 _ANCHOR_BLOCK_BYTES = 16 * 1024
 _WINDOW_BLOCK_BYTES = 256
 _PIECE_WINDOWS = 1024
+_ROW_BYTES = 64
 
+_DOCUMENT = ["doc_id", "variant"]
 _POSTING_SCHEMA = "bucket int, bundle int, tags binary, blocks binary, counts binary"
 _REPLY_SCHEMA = "bundle int, bucket int, by_content boolean, homes binary"
 _PIECE_SCHEMA = "bundle int, start bigint, end bigint, doc_id bigint, home int, text binary"
@@ -86,10 +89,28 @@ def report_repeats(
     docs: DataFrame, windows: Callable[[Texts], Windows], judge: Judge, report: Report, schema: str, layout: Layout
 ) -> DataFrame:
     """What ``report`` says of each bundle of ``docs``, given the windows that earlier documents have too."""
-    texts = identified(docs).select("doc_id", F.col("text").cast("binary"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
+    texts = identified(docs).select("doc_id", "doc.variant", F.col("text").cast("binary"))
+    size = F.sum(F.octet_length("text") + _ROW_BYTES)
+    repeats = texts.groupBy(_DOCUMENT).agg(F.count("*").alias("n_rows"), size.alias("size"))
+    most_rows, n_bytes = repeats.agg(F.zeroifnull(F.max("n_rows")), F.sum("size")).first()
+    run = partial(_run, windows, judge, report, f"{schema}, variant bigint", layout, n_bytes or 1)
+    if most_rows <= layout.crowd:
+        return run(texts).drop("variant")
+    # Rows that are equal in id and text share a bundle, so a crowd of them must go through as one.
+    return join_lookup(texts.select(_DOCUMENT), run(texts.distinct()), _DOCUMENT).drop("variant")
+
+
+def _run(
+    windows: Callable[[Texts], Windows],
+    judge: Judge,
+    report: Report,
+    schema: str,
+    layout: Layout,
+    n_bytes: int,
+    texts: DataFrame,
+) -> DataFrame:
     n_shards = ceil(n_bytes / layout.bundle_bytes / layout.bundles_per_shard)
-    n_tasks = max(n_shards, shuffle_partitions(docs.sparkSession))
+    n_tasks = max(n_shards, shuffle_partitions(texts.sparkSession))
     n_bundles = n_tasks * ceil(n_bytes / layout.bundle_bytes / n_tasks)
     router = _Router(windows, n_shards * 2, n_tasks, layout.crowd)
 
@@ -100,8 +121,8 @@ def report_repeats(
         return by("bucket", postings).applyInArrow(lambda rows: router.assign_homes(rows, by_content), _REPLY_SCHEMA)
 
     def bundles() -> GroupedData:
-        bundle = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_bundles)).cast("int")
-        return by("bundle", texts.select(bundle, "doc_id", "text").toDF("bundle", "doc_id", "text"))
+        bundle = F.pmod(F.xxhash64(*_DOCUMENT), F.lit(n_bundles)).cast("int")
+        return by("bundle", texts.select(bundle, "*").toDF("bundle", *texts.columns))
 
     def deliver(messages: DataFrame, receive: Callable[[_Bundle, pa.Table], pa.Table], returns: str) -> DataFrame:
         both = bundles().cogroup(by("bundle", messages))
@@ -256,4 +277,5 @@ def _judge_shard(judge: Judge, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _report_bundle(report: Report, bundle: _Bundle, spans: pa.Table) -> pa.Table:
-    return report(bundle.rows["doc_id"], bundle.texts, *merge_spans(spans["start"].to_numpy(), spans["end"].to_numpy()))
+    starts, ends = merge_spans(spans["start"].to_numpy(), spans["end"].to_numpy())
+    return report(bundle.rows["doc_id"], bundle.texts, starts, ends).append_column("variant", bundle.rows["variant"])

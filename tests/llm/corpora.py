@@ -38,7 +38,7 @@ def overlapping_documents(seed):
     rows = [(3 * number - 20, text) for number, text in enumerate(texts)]
     private = prose(rng, 40)
     odd = [(900, None), (901, ""), (902, " \n"), (None, originals[0]), (None, None), (None, private)]
-    return rows + odd + [(903, private), (903, private), (903, f"{private} again"), (904, f"{private} again"), rows[0]]
+    return rows + odd + [(903, private)] * 7 + [(903, f"{private} again"), (904, f"{private} again"), rows[0]]
 
 
 def in_order(rows):

@@ -32,7 +32,7 @@ def benchmark(spark, items):
     return spark.createDataFrame([(*item, "x") for item in items], "item_id bigint, text string, words string")
 
 
-@pytest.mark.parametrize(("n_lists", "max_broadcast"), [(2, 10**6), (3, 0)])
+@pytest.mark.parametrize(("n_lists", "max_broadcast"), [(1, 10**6), (2, 10**6), (3, 0)])
 def test_hits_match_brute_force(spark, monkeypatch, written_plans, n_lists, max_broadcast):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_PHRASES", max_broadcast)
     rng = random.Random(1)
@@ -43,7 +43,8 @@ def test_hits_match_brute_force(spark, monkeypatch, written_plans, n_lists, max_
     rows += [(50, None), (51, ""), (None, "TWO-words"), (52, "É1"), (53, "a NAMELESS item"), (54, "la " * 300)]
     rows += [(55, f"{prose(rng, 30_000)} {texts[1]}"), (56, "two"), (56, "words"), rows[0], (57, texts[2].upper())]
     found = find_contamination(frame(spark, rows), benchmark(spark, items), n_lists=n_lists)
-    assert in_order(found.select("doc_id", "n_words", "n_hit", "item_ids").collect()) == in_order(brute_force(rows, items))
+    hits = found.select("doc_id", "n_words", "n_hit", "item_ids").collect()
+    assert in_order(hits) == in_order(brute_force(rows, items))
     assert not python_nodes([*written_plans, found._jdf.queryExecution().executedPlan().toString()])
 
 
