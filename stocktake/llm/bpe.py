@@ -24,8 +24,8 @@ from stocktake.llm.arrays import bounded_batches, lists, offsets_of
 from stocktake.llm.corpus import identified
 from stocktake.llm.pretokenizer import Pretokenizer
 
-# A task remembers the ids of so many pieces, and the compatibility of so many pairs of tokens.
-CACHED_PIECES = 250_000
+# An encoder remembers the ids of so many pieces, and the compatibility of so many pairs of tokens.
+CACHED_PIECES = 500_000
 CACHED_PAIRS = 250_000
 
 # Tokens are numbered in the order they arise: 256 bytes, 256 bytes that end a word, then one per merge.
@@ -190,12 +190,17 @@ def _as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
+def _codec(shared: Broadcast) -> tuple[Encoder, Callable[[pa.ListArray], pa.BinaryArray]]:
+    """A worker keeps a broadcast from task to task, so the encoder and what it remembers are kept on that."""
+    if not hasattr(shared, "codec"):
+        vocabulary = Vocabulary(*shared.value)
+        shared.codec = Encoder(vocabulary), vocabulary.decoder()
+    return shared.codec
+
+
 def _encode_batches(shared: Broadcast, decode: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = None
     for batch in bounded_batches(batches, 1024**2):
-        if encoder is None:
-            vocabulary = Vocabulary(*shared.value)
-            encoder, decoder = Encoder(vocabulary), vocabulary.decoder()
+        encoder, decoder = _codec(shared)
         ids = encoder.encode(batch["text"].to_pylist())
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids} | ({"decoded": decoder(ids)} if decode else {}))
 
