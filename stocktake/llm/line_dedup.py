@@ -41,7 +41,8 @@ def dedup_lines(docs: DataFrame, rare_holders: int = 100) -> DataFrame:
     aligned = align("lines.line", "lines.number", "source_lines.line", "source_lines.number")
     blocks = pairs.select("doc", F.inline(aligned), F.col("source.doc_id").alias("source_id"))
     per_doc = blocks.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct(*blocks.columns[1:]))).alias("blocks"))
-    removed = F.expr("array_distinct(flatten(transform(blocks, b -> sequence(b.first_line, b.first_line + b.n_lines - 1))))")
+    numbers = F.transform("blocks", lambda block: F.sequence(block.first_line, block.first_line + block.n_lines - 1))
+    removed = F.array_distinct(F.flatten(numbers))
     return (
         join_lookup(rows.select("doc", "row"), per_doc, ["doc"], "left")
         .select("*", once(or_empty(removed)).alias("removed"))

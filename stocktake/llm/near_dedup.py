@@ -155,7 +155,7 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
         "if(root = largest, n_outside, n_outside + n_inside) as n_partners",
     )
     partners = F.expr("array_remove(sequence(0, n_partners - 1), block)")
-    tiles = F.transform(partners, lambda other: F.xxhash64("leader", F.least("block", other), F.greatest("block", other)))
+    tiles = F.transform(partners, lambda other: F.xxhash64("leader", F.sort_array(F.array("block", other))))
     return placed.select("node", "root", tiles.alias("tiles"))
 
 

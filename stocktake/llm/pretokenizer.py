@@ -25,8 +25,8 @@ class Pretokenizer:
 
     def __init__(self, rules: dict):
         specials = rules["added_tokens"]
-        normalizes_specials = rules["normalizer"] and any(token["normalized"] for token in specials)
-        if normalizes_specials or any(token[flag] for token in specials for flag in ("single_word", "lstrip", "rstrip")):
+        flags = ["single_word", "lstrip", "rstrip"] + (["normalized"] if rules["normalizer"] else [])
+        if any(token[flag] for token in specials for flag in flags):
             raise ValueError("Added tokens must be matched exactly as they are written")
         self._special_ids = {token["content"]: token["id"] for token in specials}
         longest_first = sorted(self._special_ids, key=len, reverse=True)

@@ -37,7 +37,8 @@ class Bags:
         n_words = np.diff(offsets)
         counts = np.maximum(n_words - width + 1, n_words > 0)
         first = expand(offsets[:-1], counts)
-        hashes = sequence_hashes(texts.hashes(starts, ends), first, first + np.repeat(np.minimum(n_words, width), counts))
+        beyond = first + np.repeat(np.minimum(n_words, width), counts)
+        hashes = sequence_hashes(texts.hashes(starts, ends), first, beyond)
         owners = np.repeat(np.arange(len(column), dtype=np.uint64), counts)
         keys = np.sort(owners << _SHINGLE_BITS | hashes >> (64 - _SHINGLE_BITS))
         runs = run_offsets(changes(keys))

@@ -1,6 +1,6 @@
 """Tag toxic spans with a conditional random field, and score documents by its marginals."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -156,7 +156,8 @@ def _clean_holders_of_suspects(batches: Sequence[tuple[Words, np.ndarray]]) -> p
     chance = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
     in_clean = in_clean.reindex(in_toxic.index, fill_value=0)
     in_all = in_toxic + in_clean
-    surprise = in_toxic * np.log(in_toxic / in_all / chance) + in_clean * np.log(in_clean.clip(1) / in_all / (1 - chance))
+    surprise = in_toxic * np.log(in_toxic / in_all / chance)
+    surprise += in_clean * np.log(in_clean.clip(1) / in_all / (1 - chance))
     n_rivals = in_all.rank(ascending=False, method="max")
     return in_clean[(in_toxic > in_all * chance) & (surprise > np.log(n_rivals))]
 

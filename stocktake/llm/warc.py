@@ -69,10 +69,11 @@ def write_archives(pages: DataFrame, folder: str, options: WriteOptions = WriteO
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload.alias("payload"))
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256))).withColumn("record_id", _record_id())
+    rank = F.struct(F.isnull("page_id"), "page_id", "record_id", "url")
     firsts = (
         rows.where(F.octet_length("payload") >= options.min_revisit_bytes)
         .groupBy("content")
-        .agg(F.min(F.struct(F.isnull("page_id"), "page_id", "record_id", "url")).alias("first"), F.count("*").alias("n"))
+        .agg(F.min(rank).alias("first"), F.count("*").alias("n"))
     )
     is_revisit = F.isnotnull("first") & ~F.col("page_id").eqNullSafe(F.col("first.page_id"))
     records = join_lookup(rows, firsts.where("n > 1"), ["content"], "left").select(
@@ -128,9 +129,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses = responses.agg(F.min("page_id").alias("refers_to"), F.max("n_bytes").alias("payload_bytes"))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = sized.where(is_revisit).withColumn("target", F.col("refers_to_record"))
-    resolved = join_lookup(revisits, responses.where("target is not null"), ["target"], "left").drop("target", "n_bytes")
+    resolved = join_lookup(revisits, responses.where("target is not null"), ["target"], "left")
     others = sized.where(~is_revisit).withColumnRenamed("n_bytes", "payload_bytes")
-    return others.unionByName(resolved, allowMissingColumns=True)
+    return others.unionByName(resolved.drop("target", "n_bytes"), allowMissingColumns=True)
 
 
 def _record_id() -> Column:
@@ -165,7 +166,13 @@ def _write_partition(
 
 
 def _page_record(
-    date: str, page_id: int | None, url: str | None, payload: bytes, record_id: str, first_record: str | None, first_url: str | None
+    date: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    record_id: str,
+    first_record: str | None,
+    first_url: str | None,
 ) -> tuple[dict, bytes]:
     fields = {
         "WARC-Type": "revisit" if first_record else "response",
@@ -188,7 +195,9 @@ def _page_record(
     return fields | reference, head
 
 
-def _open_ranges(range_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, int, int, ArchiveRange]]:
+def _open_ranges(
+    range_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[str, int, int, int, ArchiveRange]]:
     """For each row its path, size and offset, the end of the offset's range, and the bytes up to there."""
     files = Files()
     for path, size, offset in _rows(batches):

@@ -12,8 +12,8 @@ TEXTS = [
     "",
     " \t\n",
     "It's 2024, and they'LL say: don't!!!  (really?)\r\n",
-    "İstanbul ΟΔΟΣ Straße ǅ ﬁn ½ ² é Å",
-    "a\x1cb\x85c\xa0d e​f\x00g﻿",
+    "İstanbul ΟΔΟΣ Straße ǅ ﬁn ½ ² e\u0301 Å",
+    "a\x1cb\x85c\xa0d\u2028e\u200bf\x00g\ufeff",
     "語語語 한국어 🙂👍🏽 ٣٤",
     "one<|endoftext|>two <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endof",
     "a" * 20_001,
@@ -36,7 +36,8 @@ def test_ids_match_the_tokenizers_library(path):
 
 
 def test_documents_encode_and_decode_as_the_library_does(spark, path):
-    rows = [*enumerate(TEXTS), (None, "no id"), (50, None), (50, "twice"), (50, "twice"), (51, prose(random.Random(2), 30_000))]
+    rows = [*enumerate(TEXTS), (None, "no id"), (50, None), (50, "twice"), (50, "twice")]
+    rows.append((51, prose(random.Random(2), 30_000)))
     library, expected = Tokenizer.from_file(str(path)), []
     for doc_id, text in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids
@@ -50,7 +51,7 @@ def test_decoding_skips_unknown_ids_and_replaces_broken_bytes(spark, tokenizer_d
     hello, smile = Encoder(vocabulary).encode(["Hello, wörld", "🙂"]).to_pylist()
     rows = [(1, hello), (2, None), (3, [None, -5, 10**6, *hello]), (4, smile[:1])]
     decoded = decode_documents(spark.createDataFrame(rows, "doc_id int, ids array<bigint>"), vocabulary)
-    assert in_order(decoded.collect()) == [(1, "Hello, wörld"), (2, ""), (3, "Hello, wörld"), (4, "�")]
+    assert in_order(decoded.collect()) == [(1, "Hello, wörld"), (2, ""), (3, "Hello, wörld"), (4, "\ufffd")]
     assert decode_documents(encode_documents(frame(spark, []), vocabulary), vocabulary).collect() == []
 
 

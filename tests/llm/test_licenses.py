@@ -44,10 +44,10 @@ def test_every_place_of_a_name_is_found(spark):
     expected = []
     for doc_id, text in rows:
         words = re.findall(r"\w+", (text or "").lower())
-        places = [(at, name) for at in range(len(words)) for name in NAMES if f"{' '.join(words[at:])} ".startswith(name)]
+        places = [(at, name) for at in range(len(words)) for name in NAMES if " ".join(words[at:]).startswith(name)]
         expected.append((doc_id, len(words), places, sorted({NAMES[name] for _, name in places})))
     found = [
-        (doc_id, n_words, [tuple(place) for place in phrases if place.phrase in NAMES], [match.label for match in matches])
+        (doc_id, n_words, [(at, name) for at, name in phrases if name in NAMES], [match.label for match in matches])
         for doc_id, n_words, phrases, matches, _ in scan_licenses(frame(spark, rows)).collect()
     ]
     assert in_order(found) == in_order(expected)

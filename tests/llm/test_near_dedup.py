@@ -52,7 +52,8 @@ def test_classes_match_brute_force(spark, options):
 
 def test_one_row_of_each_class_stays(spark):
     long_text = prose(random.Random(3), 60_000)
-    stays = [(1, "a b c d e f g h"), (3, None), (4, ""), (5, ""), (6, "tiny"), (6, "other"), (None, "x"), (8, long_text)]
+    stays = [(1, "a b c d e f g h"), (3, None), (4, ""), (5, ""), (6, "tiny"), (6, "other"), (None, "x")]
+    stays.append((8, long_text))
     goes = [(2, "a b c d e f g h i"), (7, " TINY\n"), (6, "tiny"), (None, "tiny"), (None, "x"), (9, long_text[500:])]
     kept = drop_near_duplicates(frame(spark, stays + goes))
     assert in_order(kept.collect()) == in_order(frame(spark, stays).collect())

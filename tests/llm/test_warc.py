@@ -27,9 +27,10 @@ def listed(spark, *paths):
 @pytest.mark.parametrize("options", [WriteOptions(), WriteOptions(5, 20_000, compress=False)])
 def test_pages_survive_a_round_trip(spark, tmp_path, options):
     rng = random.Random(1)
-    rows = [(number, f"https://example.test/{number}", prose(rng, 300) if number % 3 else "<p>") for number in range(60)]
-    rows += [(70, None, None), (71, "https://example.test/a b\r\nWARC-Type: x", ""), (None, "", "<p>"), rows[1], rows[3]]
-    rows += [(72, "u", QUOTED.decode() * 200), (73, "u", prose(rng, 30_000)), (74, "u", rows[1][2]), (None, None, "own")]
+    rows = [(number, f"https://a.test/{number}", prose(rng, 300) if number % 3 else "<p>") for number in range(60)]
+    rows += [(70, None, None), (71, "https://a.test/a b\r\nWARC-Type: x", ""), (None, "", "<p>"), rows[1], rows[3]]
+    rows += [(72, "u", QUOTED.decode() * 200), (73, "u", prose(rng, 30_000)), (74, "u", rows[1][2])]
+    rows.append((None, None, "own"))
     archives = write_archives(pages(spark, rows), str(tmp_path), options)
     records = read_archives(archives, range_bytes=30_000)
 
@@ -41,8 +42,8 @@ def test_pages_survive_a_round_trip(spark, tmp_path, options):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         expected.append((page_id, len(payload), digest, *(("revisit", first) if is_revisit else ("response", None))))
         payloads.append((page_id, None if is_revisit else payload))
-    resolved = resolve_revisits(records).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-    assert in_order(resolved.collect()) == in_order(expected)
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    assert in_order(resolve_revisits(records).select(columns).collect()) == in_order(expected)
     assert in_order(records.select("page_id", "payload").collect()) == in_order(payloads)
     written = Path(archives.first().path).read_bytes()
     assert (gzip.decompress(written) if options.compress else written).startswith(b"WARC/1.1\r\nWARC-Type: re")
