@@ -9,7 +9,7 @@ from stocktake.functions.basics import is_true, non_empty, or_empty, relabel
 from stocktake.functions.paths import remote_of, without_trailing_slashes
 from stocktake.functions.sizes import parse_size
 from stocktake.operators import compare
-from stocktake.operators.inventory import by_parent, entries_below, file_rows, files, parent_counts
+from stocktake.operators.inventory import by_parent, entries_below, file_rows, parent_counts
 
 # The marker that each diff option asks for; any other option asks for all.
 DIFF_OPTIONS = {
