@@ -64,7 +64,7 @@ def walk_json_pages(pages: DataFrame, max_depth: int = -1) -> DataFrame:
     reached = reachable(listed)
     if max_depth >= 0:
         reached = reached.where(F.col("level") <= max_depth)
-    return reached.join(listed, DIRECTORY, "left").selectExpr(
+    return materialize(reached).join(listed, DIRECTORY, "left").selectExpr(
         *DIRECTORY, "level", "if(page_id is null, 'unfetched', problem) as problem", "error", "files"
     )
 

@@ -52,19 +52,19 @@ def unpack_pages(pages: DataFrame, store: Store) -> DataFrame:
 
 
 def walk_files(pages: DataFrame, store: Store, *, max_depth: int = -1, strict: bool = False) -> DataFrame:
-    """List every file that a walk from each root reaches, also as text files in ``walked_paths``.
+    """Save every file that a walk from each root reaches as ``walked_files``, and as text files in ``walked_paths``.
 
     Directories that can't be listed are logged in ``skipped_directories``; if ``strict``, any of
     them fails the job.
     """
-    walk = materialize(crawl.walk_json_pages(pages, max_depth))
+    walk = crawl.walk_json_pages(pages, max_depth)
     skipped = store.save("skipped_directories", walk.where("problem is not null").drop("files"))
     if strict and (first := skipped.orderBy("root", "dir_path").first()):
         raise UnlistableDirectoryError(
             f"Could not list {first.root}/{first.dir_path} ({first.error or first.problem}); "
             f"all such directories are in {store.path('skipped_directories')}"
         )
-    files = crawl.walked_files(walk)
+    files = store.save("walked_files", crawl.walked_files(walk))
     store.save("walked_paths", files.select(F.concat_ws("/", "root", "path").alias("line")), file_format="text")
     return files
 
