@@ -64,7 +64,8 @@ def near_duplicate_classes(docs: DataFrame, options: MinHashOptions = MinHashOpt
     contents = saved(_sketch_contents(rows, options), "signatures")
     members = saved(_neighbourhoods(contents, options), "neighbourhoods")
     wanted = contents.join(members, "node", "left_semi").select("rank.doc", "node")
-    texts = saved(rows.join(wanted, "doc").select("node", F.col("text").cast("binary")), "candidate-texts")
+    texts = rows.join(wanted, "doc").select("node", F.col("text").cast("binary"))
+    texts = saved(texts.dropDuplicates(["node"]), "candidate-texts")
 
     components = connect(_verify(_ring_tiles(members), texts, options))
     large = members.where("n_blocks > 3")
