@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stocktake.cluster.skew import join_lookup
 from stocktake.functions.basics import or_empty
 from stocktake.llm.corpus import fold_case, identified, saved, split_words
 from stocktake.llm.license_templates import TEMPLATES, Template
@@ -30,7 +31,7 @@ def scan_licenses(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. Each rare
     licence word in a document votes, with its inverse frequency among the templates, for the place where its
     template would start. A template matches where the votes within ``drift`` words hold ``min_coverage`` of
-    its weight and all its key phrases stand word for word. Texts are read once and never shuffled.
+    its weight and all its key phrases stand word for word. Texts are never shuffled.
 
     Returns one row per input row: ``doc_id``; ``n_words``; ``phrases`` of (start, phrase), every place of a key
     phrase, counted in words from 0; ``licenses`` of (label, score, start), each label's best match; and
@@ -48,17 +49,14 @@ def scan_licenses(
         F.filter("votes", lambda vote: vote.phrase.isNotNull()),
         lambda vote: F.struct((vote.start + vote.offset).cast("bigint").alias("start"), vote.phrase.alias("phrase")),
     )
-    return (
-        scanned.join(licenses, "doc", "left")
-        .withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_rows")))
-        .select(
-            "doc.doc_id",
-            "n_words",
-            F.sort_array(F.array_distinct(places)).alias("phrases"),
-            or_empty("licenses").alias("licenses"),
-            F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"),
-        )
+    per_doc = scanned.join(licenses, "doc", "left").select(
+        "doc",
+        "n_words",
+        F.sort_array(F.array_distinct(places)).alias("phrases"),
+        or_empty("licenses").alias("licenses"),
+        F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"),
     )
+    return join_lookup(identified(docs).select("doc_id", "doc"), per_doc, ["doc"]).drop("doc")
 
 
 def _folded_words(text: Column) -> Column:
@@ -110,29 +108,22 @@ def _look_up(docs: DataFrame, index: DataFrame) -> DataFrame:
     """One row per document with the votes of its words. A vote names a key phrase if that stands there."""
     texts = identified(docs).select("doc", split_words("text").alias("words"))
     words = texts.select("*", F.posexplode_outer("words").alias("position", "word"))
-    opens_row = F.zeroifnull("position") == 0
-    found = words.withColumn("word", fold_case("word")).join(F.broadcast(index), "word", "left")
-
-    def vote(posting: Column) -> Column:
-        start = F.col("position") - posting.place
-        there = F.transform(posting.phrase, lambda _, step: fold_case(F.get("words", start + posting.offset + step)))
-        return F.struct(
-            posting.template.alias("template"),
-            start.alias("start"),
-            posting.offset.alias("offset"),
-            posting.weight.alias("weight"),
-            F.when(there == posting.phrase, F.array_join(posting.phrase, " ")).alias("phrase"),
-        )
-
-    return (
-        found.where(opens_row | F.col("postings").isNotNull())
-        .groupBy("doc")
-        .agg(
-            F.count_if(opens_row).alias("n_rows"),
-            F.max(F.size("words")).cast("bigint").alias("n_words"),
-            F.flatten(F.collect_set(F.transform("postings", vote))).alias("votes"),
-        )
+    found = (
+        words.withColumn("word", fold_case("word"))
+        .join(F.broadcast(index), "word", "left")
+        .where("postings is not null or coalesce(position, 0) = 0")
+        .select("doc", "words", "position", F.explode_outer("postings").alias("posting"))
+        .withColumn("start", F.expr("position - posting.place"))
     )
+    # Without lambdas all this is one generated loop, in which a text's words are shared instead of copied per vote.
+    first = F.expr("start + posting.offset")
+    there = fold_case(F.array_join(F.slice("words", first + 1, F.size("posting.phrase")), " "))
+    phrase = F.array_join("posting.phrase", " ")
+    verified = F.when(first >= 0, F.when(phrase == there, phrase))
+    vote = F.struct("posting.template", "start", "posting.offset", "posting.weight", verified.alias("phrase"))
+    n_words = F.size("words").cast("bigint")
+    votes = found.select("doc", n_words.alias("n_words"), F.when(F.isnotnull("posting"), vote).alias("vote"))
+    return votes.groupBy("doc", "n_words").agg(F.collect_set("vote").alias("votes"))
 
 
 def _match(votes: DataFrame, catalog: DataFrame, min_coverage: float, drift: int) -> DataFrame:
