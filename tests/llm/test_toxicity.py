@@ -30,7 +30,7 @@ def corpus():
 
 @pytest.fixture(scope="module")
 def model(spark, corpus):
-    # The bystanders stand only in the many near copies of one toxic text.
+    # The bystanders stand only in the near copies of one toxic text.
     copies = [(1000 + number, f"zarg innocent bystanders {number} grobnik") for number in range(4)]
     labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(600)] + [(doc_id, 1) for doc_id, _ in copies]
     odd_labels = [(None, 1), (1, None), (2, 0), (5000, 1), (2000, 0)]
@@ -60,7 +60,7 @@ def test_spans_are_character_offsets_anywhere_in_the_text(spark, model):
 
 
 def test_clean_and_odd_rows_stay_unchanged(spark, model):
-    clean = [(1, None), (2, ""), (None, "w1 w2"), (3, "w3"), (3, "w3"), (4, prose(random.Random(3), 60_000, 300))]
+    clean = [(1, None), (2, ""), (None, "bystanders"), (3, "w3"), (3, "w3"), (4, prose(random.Random(3), 60_000, 300))]
     kept = drop_toxic(frame(spark, [*clean, (3, "w1 zarg w2"), (None, "grobnik")]), model)
     assert in_order(kept.collect()) == in_order(frame(spark, clean).collect())
 
