@@ -101,7 +101,8 @@ def answer_listings(requests: DataFrame, inventory: DataFrame) -> DataFrame:
         .select("request_id", "entry_id", "rel_path", "depth", "is_dir", "descending")
     )
     order = F.expr("if(descending, ~entry_id, entry_id)")
-    return number_rows(listed, ["request_id"], [order], "position").drop("descending")
+    # Numbering reads its input twice, which must not mean joining and matching twice.
+    return number_rows(materialize(listed), ["request_id"], [order], "position").drop("descending")
 
 
 def stat(lines: DataFrame, inventory: DataFrame) -> DataFrame:
