@@ -15,7 +15,7 @@ from stocktake.llm.components import connect, find_roots, with_roots
 from stocktake.llm.corpus import saved, shuffle_partitions
 from stocktake.llm.hnsw import Hnsw, paired_dots
 
-_AUDIT_QUERIES = 128
+_AUDIT_QUERIES = 256
 _AUDIT_NEIGHBOURS = 10
 
 # Single precision errs by less than this, so the graph's figure is enough to rule a pair out.
@@ -32,14 +32,15 @@ class GraphOptions(NamedTuple):
     """How the graphs are built and searched.
 
     A shard has about ``shard_values`` vector components, counting at least 64 per vector. Searches start with
-    ``search_beam`` and double it until an audit against brute force reaches ``min_recall``.
+    ``search_beam`` and double it until an audit against brute force reaches ``min_recall``. That is the recall of
+    one search, and every link is searched for from both its ends.
     """
 
     shard_values: int = 2**21
     degree: int = 16
     build_beam: int = 48
     search_beam: int = 32
-    min_recall: float = 0.95
+    min_recall: float = 0.98
 
 
 def embedding_components(
@@ -73,9 +74,8 @@ def embedding_components(
         F.when(usable, F.xxhash64(space, vector)).alias("node"),
         vector.alias("vector"),
     )
-    distinct = rows.where("node is not null").groupBy("space", "node")
-    distinct = distinct.agg(F.first("vector").alias("vector"), F.count("*").alias("n_rows"), F.min("vec_id").alias("first"))
-    distinct = saved(distinct, "vectors")
+    merged = [F.first("vector").alias("vector"), F.count("*").alias("n_rows"), F.min("vec_id").alias("first")]
+    distinct = saved(rows.where("node is not null").groupBy("space", "node").agg(*merged), "vectors")
     found = saved(_search_all_shards(_build_graphs(distinct, options), threshold, options), "vector-links")
 
     totals = found.groupBy("node").agg(
@@ -110,8 +110,9 @@ def _search_all_shards(graphs: DataFrame, threshold: float, options: GraphOption
 
 
 def _per_group(rows: DataFrame, keys: list[str], work: partial, schema: str) -> DataFrame:
-    # The work is heavy for its bytes, so adaptive execution must not gather small partitions into few tasks.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    # The work is heavy for its bytes, so even a few small groups should rarely share a task.
+    spark = rows.sparkSession
+    spread = rows.repartition(max(shuffle_partitions(spark), 8 * spark.sparkContext.defaultParallelism), *keys)
     return spread.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
 
 
@@ -161,18 +162,30 @@ def _search_shards(threshold: float, options: GraphOptions, rows: pa.Table) -> p
 
 
 def _audited_beam(graph: Hnsw, queries: np.ndarray, threshold: float, options: GraphOptions) -> tuple[int, float]:
-    """The first beam with which sample queries find enough of their nearest neighbours, and that recall.
+    """The first beam with which sample queries find enough of the links that brute force finds, and that recall.
 
-    The neighbours that are links are audited on their own too, and the lower figure counts.
+    Links may be too rare to turn up in a sample. So made-up queries that only just link with a node, the hardest
+    case, are audited as well, and the lower of the two figures counts.
     """
-    probes = queries[:: len(queries) // _AUDIT_QUERIES + 1].astype(np.float32)
-    truth = -np.sort(-(probes @ graph.vectors.T), axis=1)[:, :_AUDIT_NEIGHBOURS]
-    n_links, beam = (truth >= threshold).sum(), max(options.search_beam, _AUDIT_NEIGHBOURS)
+    targets = graph.vectors[:: len(graph.vectors) // _AUDIT_QUERIES + 1]
+    aside = np.random.default_rng(0).normal(size=targets.shape)
+    aside -= targets * (aside * targets).sum(axis=1, keepdims=True)
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), _ROUNDING)
+    cosine = np.clip(threshold, -1, 1)
+    samples = [queries[:: len(queries) // _AUDIT_QUERIES + 1], cosine * targets + np.sqrt(1 - cosine**2) * aside]
+
+    def n_links(similarities: np.ndarray) -> np.ndarray:
+        return np.minimum((similarities >= threshold - _ROUNDING).sum(axis=1), _AUDIT_NEIGHBOURS)
+
+    def recall(sample: np.ndarray, beam: int) -> float:
+        wanted, found = n_links(sample.astype(np.float32) @ graph.vectors.T), n_links(graph.search(sample, beam)[1])
+        return np.minimum(found[wanted > 0] / wanted[wanted > 0], 1).mean() if wanted.any() else 1.0
+
+    beam = max(options.search_beam, _AUDIT_NEIGHBOURS)
     while True:
-        found = graph.search(probes, beam)[1][:, : truth.shape[1]] + _ROUNDING / 100
-        recall = min((found >= truth[:, -1:]).mean(), (found >= threshold).sum() / n_links if n_links else 1.0)
-        if recall >= options.min_recall or beam >= len(graph.vectors):
-            return beam, recall
+        lowest = min(recall(sample, beam) for sample in samples)
+        if lowest >= options.min_recall or beam >= len(graph.vectors):
+            return beam, lowest
         beam *= 2
 
 

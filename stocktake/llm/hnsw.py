@@ -9,7 +9,9 @@ from stocktake.llm.arrays import changes, expand, run_offsets
 
 _NONE = -1
 _BATCH = 256
-_EXPANDED_PER_STEP = 8
+
+# A beam's cell with an infinite distance and no node.
+_EMPTY = np.int64(0x7F800000_FFFFFFFE)
 
 
 class Hnsw:
@@ -32,6 +34,10 @@ class Hnsw:
             new = np.arange(done, min(done + min(done + degree, _BATCH), len(vectors)))
             graph._insert(new, degree, beam)
             done += len(new)
+        # Around a hub, thinning leaves nodes that nothing links to. A ring through all nodes, on which those with
+        # one nearest neighbour follow each other, keeps each within reach.
+        ring = np.argsort(layers[0][:, 0], kind="stable")
+        layers[0][ring, -1] = np.roll(ring, 1)
         return graph
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,43 +86,42 @@ class Hnsw:
         layer[nodes] = grown[:, :width]
 
     def _diverse(self, similarities: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
-        """Up to ``count`` of each row's candidates, best first, that are nearer to it than to any taken before."""
+        """The ``count`` best of each row's candidates, preferring those nearer to it than to any taken before."""
         vectors = self.vectors[candidates]
         shadows = vectors @ vectors.transpose(0, 2, 1) > similarities[:, None, :]
         taken = candidates != _NONE
         for place in range(candidates.shape[1] - 1):
             taken[:, place + 1 :] &= ~(shadows[:, place, place + 1 :] & taken[:, place, None])
         order = np.argsort(~taken, axis=1, kind="stable")[:, :count]
-        return np.take_along_axis(np.where(taken, candidates, _NONE), order, axis=1)
+        return np.take_along_axis(candidates, order, axis=1)
 
     def _search_layer(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        nodes = np.pad(entries, ((0, 0), (0, max(0, beam - entries.shape[1]))), constant_values=_NONE)
-        similarities, nodes = _best(self._similarities(queries, nodes), beam, nodes)
-        waiting = nodes != _NONE
-        # The last column stands for the padding, which counts as seen.
-        seen = np.zeros((len(queries), len(layer) + 1), np.int16)
-        seen[:, _NONE] = 1
-        np.put_along_axis(seen, nodes, 1, axis=1)
-        while len(active := np.flatnonzero(waiting.any(axis=1))):
-            rows = active[:, None]
-            places = np.argsort(~waiting[active], axis=1, kind="stable")[:, :_EXPANDED_PER_STEP]
-            reached = np.where(waiting[rows, places, None], layer[nodes[rows, places]], _NONE).reshape(len(active), -1)
-            waiting[rows, places] = False
-            # Of several ways to one new node, only the one whose stamp stays is followed.
-            at, way = np.nonzero(seen[rows, reached] == 0)
-            cells = active[at], reached[at, way]
-            seen[cells] = way + 1
-            fresh = np.full_like(reached, _NONE)
-            fresh[at, way] = np.where(seen[cells] == way + 1, cells[1], _NONE)
-            similarities[active], nodes[active], waiting[active] = _best(
-                np.hstack([similarities[active], self._similarities(queries[active], fresh)]),
-                beam,
-                np.hstack([nodes[active], fresh]),
-                np.hstack([waiting[active], fresh != _NONE]),
-            )
-        return nodes, similarities
+        # A beam's cell packs a distance, a node and whether that awaits expansion, so one sort orders all three.
+        beams = np.full((len(queries), beam), _EMPTY)
+        stride = len(layer) + 1
+        # A query's first flag stands for the padding of neighbour lists, which counts as seen.
+        unseen = np.ones(len(queries) * stride, bool)
+        unseen[::stride] = False
+        rows, reached = np.arange(len(queries)), entries
+        while len(rows):
+            flags = (reached + (rows * stride + 1)[:, None]).ravel()
+            flags = np.sort(flags[unseen[flags]])
+            flags = flags[changes(flags)]
+            unseen[flags] = False
+            rows = flags // stride
+            nodes = flags - rows * stride - 1
+            distances = 2 - paired_dots(queries, rows, self.vectors, nodes)
+            cells = distances.view(np.int32).astype(np.int64) << 32 | nodes << 1 | 1
+            better = cells < beams[:, -1][rows]
+            _merge_into(beams, rows[better], cells[better])
+            waiting = np.flatnonzero(beams & 1 == 1)
+            runs = run_offsets(changes(waiting // beam))
+            chosen = waiting[expand(runs[:-1], np.minimum(np.diff(runs), beam // 4 + 1))]
+            beams.ravel()[chosen] -= 1
+            rows, reached = chosen // beam, layer[beams.ravel()[chosen].astype(np.int32) >> 1]
+        return beams.astype(np.int32) >> 1, 2 - (beams >> 32).astype(np.int32).view(np.float32)
 
     def _similarities(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         similarities = np.full(nodes.shape, -np.inf, np.float32)
@@ -134,7 +139,18 @@ def paired_dots(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, righ
     return dots
 
 
-def _best(similarities: np.ndarray, count: int, *others: np.ndarray) -> list[np.ndarray]:
-    """The ``count`` largest similarities of each row in order, and the same cells of the other arrays."""
+def _merge_into(beams: np.ndarray, rows: np.ndarray, cells: np.ndarray) -> None:
+    """Let each beam keep the smallest of its own cells and the new ones, which come in the order of their rows."""
+    runs, width = run_offsets(changes(rows)), beams.shape[1]
+    changed, counts = rows[runs[:-1]], np.diff(runs)
+    merged = np.full((len(changed), width + counts.max(initial=0)), _EMPTY)
+    merged[:, :width] = beams[changed]
+    merged.ravel()[expand(np.arange(len(changed)) * merged.shape[1] + width, counts)] = cells
+    merged.sort(axis=1)
+    beams[changed] = merged[:, :width]
+
+
+def _best(similarities: np.ndarray, count: int, nodes: np.ndarray) -> list[np.ndarray]:
+    """The ``count`` largest similarities of each row in order, and their nodes."""
     order = np.argsort(-similarities, axis=1)[:, :count]
-    return [np.take_along_axis(cells, order, axis=1) for cells in (similarities, *others)]
+    return [np.take_along_axis(cells, order, axis=1) for cells in (similarities, nodes)]

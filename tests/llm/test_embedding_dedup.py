@@ -38,7 +38,7 @@ def test_links_and_components_match_brute_force(spark, options):
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist(), strict=True))
     found = sorted(embedding_components(embeddings(spark, rows), 0.93, options).collect())
     assert [row[:4] for row in found] == [(i, linked[i].sum() - 1, roots[i], roots[i] == i) for i in range(len(rows))]
-    assert min(row.recall for row in found) >= 0.95
+    assert min(row.recall for row in found) >= options.min_recall
     assert options.search_beam > 10 or max(row.beam for row in found) > 10
 
 
