@@ -67,7 +67,8 @@ class Texts:
 
     def slices(self, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
         """The bytes of each slice."""
-        return pa.array([self.buffer[start:end] for start, end in np.column_stack([starts, ends]).tolist()], pa.binary())
+        edges = np.column_stack([starts, ends]).tolist()
+        return pa.array([self.buffer[start:end] for start, end in edges], pa.binary())
 
     def ordered_slices(self, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
         """Like :meth:`slices`, but quick for very many, which must be in order and may not overlap."""
@@ -95,12 +96,22 @@ def sequence_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -
 
 def window_ranks(symbols: np.ndarray, width: int) -> np.ndarray:
     """The exact dense rank of the ``width`` integers from each position; the array's end sorts first."""
-    ranks, known = np.unique(symbols, return_inverse=True)[1] + 1, 1
-    while known < width and ranks.max(initial=0) < len(ranks):
+    ranks, known = _dense_ranks(symbols.astype(np.int64) - symbols.min(initial=0)), 1
+    while known < width and (n_distinct := ranks.max(initial=0)) < len(ranks):
         step = min(known, width - known)
-        pairs = ranks << 32
-        pairs[:-step] |= ranks[step:]
-        ranks, known = np.unique(pairs, return_inverse=True)[1] + 1, known + step
+        pairs = ranks * (n_distinct + 1)
+        pairs[:-step] += ranks[step:]
+        ranks, known = _dense_ranks(pairs), known + step
+    return ranks
+
+
+def _dense_ranks(values: np.ndarray) -> np.ndarray:
+    """The rank from 1 of each non-negative value. Sorting values with their places beats an indirect sort."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(values, return_inverse=True)[1] + 1
+    ordered, ranks = np.sort(values << bits | np.arange(len(values))), np.empty(len(values), np.int64)
+    ranks[ordered & (2**bits - 1)] = np.cumsum(changes(ordered >> bits))
     return ranks
 
 

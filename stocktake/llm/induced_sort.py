@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from stocktake.llm.arrays import changes, lists, window_ranks
+from stocktake.llm.arrays import changes, packed, window_ranks
 from stocktake.llm.spill import PriorityQueue, SpillSpace, Tape
 
 MAX_TEXT_BYTES = 2**31 - 2**8
@@ -47,17 +47,24 @@ class _Level:
 
     def __init__(self, space: SpillSpace, depth: int, outermost: bool = False):
         self._space, self._depth, self._outermost = space, depth, outermost
+        self._symbol_type = np.dtype(np.uint8 if outermost else np.int32)
         self._max_rows = self._block_rows = max(4, space.memory_bytes // 1024)
 
     def sort(self, text: Iterable[np.ndarray]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        seeds, unordered, n_seeds = Tape(self._space), Tape(self._space), 0
+        seeds, examples, kinds, n_seeds = Tape(self._space), Tape(self._space), Tape(self._space), 0
         for block in self._scan(text):
             seeds.append(block)
-            unordered.append(_seed_tuples(block, block["position"].to_numpy(), np.zeros(len(block))))
+            # What precedes the first seed needs no name, and of a block's equal stretches only one does.
+            stretches = block if n_seeds else block.slice(1)
             n_seeds += len(block)
+            if len(stretches):
+                codes, firsts = _distinct_stretches(stretches)
+                kinds.append(pa.record_batch({"code": codes}))
+                examples.append(_seed_tuples(firsts, firsts["position"].to_numpy(), np.zeros(len(firsts))))
         # A front near the square root of the input balances merging into it against refilling it.
         self._block_rows = min(self._max_rows, 32 * isqrt(n_seeds))
-        names = self._name_stretches(self._induce(unordered, _Classes))
+        next_names = _dispenser(self._name_stretches(self._induce(examples, _Classes)))
+        names = (next_names(codes.max() + 1)[codes] for codes in (block["code"].to_numpy() for block in kinds))
         ordered = self._order_seeds(seeds, self._sort_names(names, n_seeds))
         return self._induce(ordered, (lambda: _Prefixes(self._depth)) if self._outermost else _Classes)
 
@@ -70,10 +77,10 @@ class _Level:
     def _scan(self, text: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         """The seeds in text order. The last is the empty suffix, which starts the chain of the text's end."""
         lookahead = self._depth if self._outermost else 0
-        pending, offset = np.empty(0, np.uint8 if self._outermost else np.int32), 0
+        pending, offset = np.empty(0, self._symbol_type), 0
         for given in text:
-            for start in range(0, len(given), 3 * self._max_rows):
-                pending = np.concatenate([pending, given[start : start + 3 * self._max_rows]])
+            for start in range(0, len(given), 12 * self._max_rows):
+                pending = np.concatenate([pending, given[start : start + 12 * self._max_rows]])
                 if offset + len(pending) > MAX_TEXT_BYTES:
                     raise ValueError(f"A text may have at most {MAX_TEXT_BYTES} bytes")
                 block = _find_seeds(pending, offset, lookahead, is_last=False)
@@ -88,7 +95,7 @@ class _Level:
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         """Sweep upward from the seeds, and then downward from what that has induced."""
         downward, turn = self._queue(), _TURNS
-        for block, values in _sweep(self._queue(seeds), _UPWARD, carrier()):
+        for block, values in _sweep(self._queue(seeds), self._symbol_type, _UPWARD, carrier()):
             lanes = block["key"].to_numpy() >> 32
             induced = np.flatnonzero(lanes & 1 == 0)[::-1]
             if len(induced):
@@ -96,10 +103,10 @@ class _Level:
                 keys = (1 - lanes[induced]) << 32 | np.arange(turn, turn + len(induced))
                 columns = block.take(induced).columns
                 downward.push(pa.record_batch([keys, values[induced], *columns[2:]], block.schema))
-        return _sweep(downward, _DOWNWARD, carrier())
+        return _sweep(downward, self._symbol_type, _DOWNWARD, carrier())
 
     def _name_stretches(self, swept: Iterable[tuple[pa.RecordBatch, np.ndarray]]) -> Iterator[np.ndarray]:
-        """The string of names, which fall with the stretches from each seed to the next."""
+        """A name for each swept stretch from a seed to the next, in text order. Names compare as stretches do."""
         named, name, previous = self._queue(), 0, -1
         for block, classes in swept:
             positions = block["position"].to_numpy()
@@ -114,7 +121,7 @@ class _Level:
     def _sort_names(self, names: Iterable[np.ndarray], n_seeds: int) -> Iterator[np.ndarray]:
         """The numbers of the seeds from the largest suffix to the smallest. Each name spans two symbols or more."""
         depth = self._depth // 2 + 1
-        if n_seeds <= 48 * self._max_rows:
+        if n_seeds <= 30 * self._max_rows:
             order = np.argsort(window_ranks(np.concatenate([np.empty(0, np.int32), *names]), depth))[::-1]
             yield from np.array_split(order, len(order) // self._max_rows + 1)
         else:
@@ -128,12 +135,10 @@ class _Level:
             places = np.arange(n_placed, n_placed + len(numbers))
             by_number.push(pa.record_batch({"key": numbers.astype(np.int64), "place": places}))
             n_placed += len(numbers)
-        by_place, source, places = self._queue(), by_number.drain(), np.empty(0, np.int64)
+        by_place, next_places = self._queue(), _dispenser(block["place"].to_numpy() for block in by_number.drain())
         for block in seeds:
-            while len(places) < len(block):
-                places = np.concatenate([places, next(source)["place"].to_numpy()])
-            by_place.push(block.add_column(0, "key", pa.array(places[: len(block)])))
-            places, text_end = places[len(block) :], block["position"][-1].as_py()
+            by_place.push(block.add_column(0, "key", pa.array(next_places(len(block)))))
+            text_end = block["position"][-1].as_py()
         last_prefix, last_room = np.zeros((1, self._depth), np.uint8), 0
         for block in by_place.drain():
             shared = np.zeros(len(block))
@@ -144,7 +149,7 @@ class _Level:
                 shared = np.where(differs.any(axis=1), differs.argmax(axis=1), self._depth)
                 shared = np.minimum(shared, np.minimum(room, _shifted(last_room, room)))
                 last_prefix, last_room = prefixes[-1:], room[-1]
-            yield _seed_tuples(block, _TURNS - block["key"].to_numpy(), shared)
+            yield _seed_tuples(block, _TURNS - block["key"].to_numpy(), shared)[::-1]
 
 
 class _Classes:
@@ -190,7 +195,7 @@ class _Prefixes:
 
 
 def _sweep(
-    queue: PriorityQueue, direction: int, carrier: _Classes | _Prefixes
+    queue: PriorityQueue, symbol_type: np.dtype, direction: int, carrier: _Classes | _Prefixes
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Empty the queue in blocks. Each suffix queues the one before it, if that comes later in this direction."""
     turn, last_lane, n_rows = 0, 2 * _END_SYMBOL - 2, 2**31
@@ -199,7 +204,8 @@ def _sweep(
         keys, carried, positions, runs, left = [column.to_numpy() for column in block.columns[:5]]
         lanes, chains = keys >> 32, block.column(5)
         sources = left.nonzero()[0]
-        symbols = chains.values.to_numpy()[(chains.offsets.to_numpy()[:-1] + left)[sources] - 1]
+        starts = np.frombuffer(chains.buffers()[1], np.int32, len(chains), 4 * chains.offset) // symbol_type.itemsize
+        symbols = np.frombuffer(chains.buffers()[2], symbol_type)[(starts + left)[sources] - 1]
         targets = symbols * np.int64(2 * direction)
         follows = targets >= lanes[sources]
         sources, symbols, targets = sources[follows], symbols[follows], targets[follows]
@@ -234,23 +240,42 @@ def _find_seeds(symbols: np.ndarray, offset: int, lookahead: int, is_last: bool)
         "symbol": firsts.astype(np.int32),
         "position": (places + offset).astype(np.int32),
         "run": runs.astype(np.int32),
-        "chain": lists(symbols, np.append(0, places)),
+        "left": np.diff(places, prepend=0).astype(np.int32),
+        "chain": packed(symbols, np.append(0, places)),
     }
     if lookahead:
-        prefixes = sliding_window_view(np.pad(symbols, (0, lookahead)), lookahead)[places]
-        seeds["prefix"] = pa.Array.from_buffers(pa.binary(lookahead), len(places), [None, pa.py_buffer(prefixes.ravel())])
+        prefixes = sliding_window_view(np.pad(symbols, (0, lookahead)), lookahead)[places].ravel()
+        seeds["prefix"] = pa.Array.from_buffers(pa.binary(lookahead), len(places), [None, pa.py_buffer(prefixes)])
     return pa.record_batch(seeds)
 
 
+def _distinct_stretches(seeds: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
+    """A code for the stretch that ends at each seed, and the first seed of each code."""
+    keys = seeds["chain"].dictionary_encode().indices.to_numpy() * np.int64(2**32) + seeds["symbol"].to_numpy()
+    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
+    return codes, seeds.filter(changes(np.maximum.accumulate(codes)))
+
+
+def _dispenser(blocks: Iterator[np.ndarray]) -> Callable[[int], np.ndarray]:
+    """A function that hands out the next so many values of the blocks."""
+    held = []
+
+    def take(count: int) -> np.ndarray:
+        while sum(map(len, held)) < count:
+            held.append(next(blocks))
+        taken, rest = np.split(np.concatenate(held), [count])
+        held[:] = [rest]
+        return taken
+
+    return take
+
+
 def _seed_tuples(seeds: pa.RecordBatch, turns: np.ndarray, carried: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "key": (seeds["symbol"].to_numpy() * np.int64(2) + 1) << 32 | turns,
             "carried": carried.astype(np.int32),
-            "position": seeds["position"],
-            "run": seeds["run"],
-            "left": seeds["chain"].value_lengths(),
-            "chain": seeds["chain"],
+            **{name: seeds[name] for name in ("position", "run", "left", "chain")},
         }
     )
 

@@ -163,7 +163,9 @@ def _keys(block: pa.RecordBatch) -> np.ndarray:
 def _in_order(blocks: list[pa.RecordBatch]) -> pa.RecordBatch:
     block = pa.concat_batches(blocks) if len(blocks) > 1 else blocks[0]
     keys = _keys(block)
-    return block if (keys[1:] > keys[:-1]).all() else block.take(keys.argsort(kind="stable"))
+    n_descents = np.count_nonzero(keys[1:] < keys[:-1])
+    # The stable sort merges a few sorted stretches quickly, but is the slower one on rows in no order.
+    return block.take(keys.argsort(stable=n_descents <= 4 * _FAN_IN)) if n_descents else block
 
 
 def _take_smallest(runs: list[_Run], n_rows: int) -> pa.RecordBatch | None:

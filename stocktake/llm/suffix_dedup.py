@@ -21,7 +21,7 @@ _CHUNK = 2**16
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 50, queue_bytes: int = 32 * 1024**2, layout: Layout = Layout()
+    docs: DataFrame, min_bytes: int = 50, queue_bytes: int = 64 * 1024**2, layout: Layout = Layout()
 ) -> DataFrame:
     """Cut from ``docs`` (doc_id, text) each byte inside ``min_bytes`` bytes that a smaller ``doc_id`` has too.
 
@@ -104,16 +104,19 @@ def _judge(width: int, folder: str, queue_bytes: int, pieces: Iterable[pa.Record
         offsets = offsets_of(ends - starts)
         repeated = PriorityQueue(space, max(4, queue_bytes // 256))
         for positions, groups in _equal_prefixes(suffixes, width):
+            in_text_order = np.sort(positions << 32 | groups)
+            positions, groups = in_text_order >> 32, in_text_order & (2**32 - 1)
             holders = offsets.searchsorted(positions, "right") - 1
             whole = positions + width <= offsets[holders + 1]
             ids = doc_ids[holders[whole]]
-            repeated.push(pa.record_batch({"key": np.sort(positions[whole][ids > group_minima(groups[whole], ids)])}))
+            repeated.push(pa.record_batch({"key": positions[whole][ids > group_minima(groups[whole], ids)]}))
         for block in repeated.drain():
             positions = block["key"].to_numpy()
             first, beyond = merge_spans(positions, positions + 1)
             holders = offsets.searchsorted(first, "right") - 1
             shift = starts[holders] - offsets[holders]
-            yield pa.record_batch({"bundle": bundles[holders], "start": first + shift, "end": beyond + width - 1 + shift})
+            spans = {"bundle": bundles[holders], "start": first + shift, "end": beyond + width - 1 + shift}
+            yield pa.record_batch(spans)
 
 
 def _equal_prefixes(
@@ -124,7 +127,8 @@ def _equal_prefixes(
     for positions, shared in suffixes:
         groups = np.concatenate([np.zeros(len(held), np.int64), np.cumsum(shared < width)])
         positions, n_closed = np.concatenate([held, positions]), groups.searchsorted(groups[-1])
-        yield positions[:n_closed], groups[:n_closed]
+        repeats = np.flatnonzero((np.bincount(groups) > 1)[groups[:n_closed]])
+        yield positions[repeats], groups[repeats]
         held = positions[n_closed:]
     yield held, np.zeros(len(held), np.int64)
 
@@ -138,4 +142,5 @@ def _report(doc_ids: pa.ChunkedArray, texts: Texts, starts: np.ndarray, ends: np
     gaps = [texts.buffer[start:end] for start, end in edges.tolist()]
     first_gaps = (offsets + np.arange(len(offsets))).tolist()
     kept = pa.array([b"".join(gaps[first:beyond]) for first, beyond in pairwise(first_gaps)], pa.binary())
-    return pa.table({"doc_id": doc_ids, "n_bytes": texts.ends - texts.starts, "spans": lists(spans, offsets), "kept": kept})
+    n_bytes = texts.ends - texts.starts
+    return pa.table({"doc_id": doc_ids, "n_bytes": n_bytes, "spans": lists(spans, offsets), "kept": kept})
