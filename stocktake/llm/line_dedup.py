@@ -3,18 +3,37 @@
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stocktake.cluster.skew import join_lookup
-from stocktake.functions.basics import bind, once, or_empty, trim_ascii
+from stocktake.functions.basics import bind, ceil_div, once, or_empty, trim_ascii
 from stocktake.llm.corpus import identified, saved
 
-_BLOCK = pa.struct([("first_line", pa.int32()), ("n_lines", pa.int32()), ("source_line", pa.int32())])
-_BLOCKS_SCHEMA = "array<struct<first_line: int, n_lines: int, source_line: int>>"
+# The guests of a tile have about this many lines together, or as many as their host if that is more.
+_TILE_LINES = 512
+_BATCH_BLOCKS = 10_000
+
+_BLOCK = {"first_line": pa.int32(), "n_lines": pa.int32(), "source_line": pa.int32(), "source_id": pa.int64()}
+_BLOCK_SCHEMA = pa.schema({"doc_id": pa.int64(), "variant": pa.int64(), **_BLOCK})
+
+
+class _Outline(NamedTuple):
+    """The hashes of a document's shared ``lines`` in order, and their ``numbers`` in its text."""
+
+    doc_id: int
+    variant: int
+    is_host: bool
+    numbers: list[int]
+    lines: list[int]
+
+    def only(self, places: list[int]) -> "_Outline":
+        return self._replace(numbers=[self.numbers[at] for at in places], lines=[self.lines[at] for at in places])
 
 
 def dedup_lines(docs: DataFrame, rare_holders: int = 100) -> DataFrame:
@@ -25,6 +44,7 @@ def dedup_lines(docs: DataFrame, rare_holders: int = 100) -> DataFrame:
     its first holder and with the holder just before, which in a series of revisions is the closest. A more
     frequent line pairs them with its first holder alone: its holders never meet in one task, yet none is passed
     over. A line that stands out of order against all partners, or repeats only within its document, stays.
+    A pair costs what its shorter document costs, so a very long one may have very many partners.
 
     Returns one row per input row: ``doc_id``; ``text``, what is left; ``n_removed`` lines; ``blocks`` of
     (first_line, n_lines, source_line, source_id), with lines counted from 0; and ``row``, the input row.
@@ -34,13 +54,9 @@ def dedup_lines(docs: DataFrame, rare_holders: int = 100) -> DataFrame:
     """
     rows = identified(docs)
     shared = saved(_shared_lines(rows.where("doc_id is not null")), "shared-lines")
-    outlines = shared.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("number", "line"))).alias("lines"))
-    pairs = _partners(shared, rare_holders).join(outlines, "doc")
-    pairs = join_lookup(pairs, outlines.toDF("source", "source_lines"), ["source"])
-    align = F.arrow_udf(_align, _BLOCKS_SCHEMA)
-    aligned = align("lines.line", "lines.number", "source_lines.line", "source_lines.number")
-    blocks = pairs.select("doc", F.inline(aligned), F.col("source.doc_id").alias("source_id"))
-    per_doc = blocks.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct(*blocks.columns[1:]))).alias("blocks"))
+    blocks = _aligned_blocks(shared, _partners(shared, rare_holders))
+    per_doc = blocks.groupBy(F.struct("doc_id", "variant").alias("doc"))
+    per_doc = per_doc.agg(F.sort_array(F.collect_set(F.struct(*_BLOCK))).alias("blocks"))
     numbers = F.transform("blocks", lambda block: F.sequence(block.first_line, block.first_line + block.n_lines - 1))
     removed = F.array_distinct(F.flatten(numbers))
     return (
@@ -136,22 +152,63 @@ def _partners(shared: DataFrame, rare_holders: int) -> DataFrame:
     return closest.union(shared.select("doc", "first")).where("source.doc_id < doc.doc_id").distinct()
 
 
-def _align(lines: pa.Array, numbers: pa.Array, source_lines: pa.Array, source_numbers: pa.Array) -> pa.Array:
+def _aligned_blocks(shared: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The common blocks of all pairs. The shorter outline of a pair travels as a guest to the longer, its host."""
+    outlines = shared.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("number", "line"))).alias("lines"))
+    seated = join_lookup(_tiles(pairs, shared.groupBy("doc").count()), outlines, ["doc"])
+    tiles = seated.selectExpr("tile", "doc.*", "doc = tile.host as is_host", "lines.number", "lines.line")
+    hosts_first = tiles.repartition("tile").sortWithinPartitions("tile", F.desc("is_host"))
+    return hosts_first.drop("tile").mapInArrow(_align_tiles, from_arrow_schema(_BLOCK_SCHEMA))
+
+
+def _tiles(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each ``doc`` of each ``tile``. A host's guests are dealt into tiles of bounded size, and it sits in them all."""
+    sized = join_lookup(pairs.join(sizes, "doc"), sizes.toDF("source", "source_count"), ["source"])
+    sides = F.struct("count", "doc"), F.struct(F.col("source_count").alias("count"), F.col("source").alias("doc"))
+    visits = saved(sized.select(F.greatest(*sides).alias("host"), F.least(*sides).alias("guest")), "line-pairs")
+    room = F.greatest("host.count", F.lit(_TILE_LINES))
+    hosts = visits.groupBy("host").agg(ceil_div(F.sum("guest.count"), room).alias("n_tiles"))
+    guests = join_lookup(visits, hosts.where("n_tiles > 1"), ["host"], "left")
+    guests = guests.selectExpr("host", "pmod(xxhash64(guest), coalesce(n_tiles, 1)) as number", "guest.doc")
+    seats = guests.union(hosts.selectExpr("host", "explode(sequence(0, n_tiles - 1))", "host.doc"))
+    return seats.select(F.struct(F.col("host.doc").alias("host"), "number").alias("tile"), "doc")
+
+
+def _align_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = (block for pair in _pairs(_outlines(batches)) for block in _common_blocks(*pair))
+    while some := list(islice(blocks, _BATCH_BLOCKS)):
+        yield pa.record_batch(list(zip(*some, strict=True)), _BLOCK_SCHEMA)
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[_Outline]:
     def rows(column: pa.ListArray) -> Iterator[list[int]]:
         values = column.values.to_numpy()
         return (values[start:end].tolist() for start, end in pairwise(column.offsets.to_numpy().tolist()))
 
-    columns = map(rows, (lines, numbers, source_lines, source_numbers))
-    return pa.array(list(map(_common_blocks, *columns)), pa.list_(_BLOCK))
+    for batch in batches:
+        heads = [batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("doc_id", "variant", "is_host")]
+        yield from map(_Outline, *heads, rows(batch["number"]), rows(batch["line"]))
+
+
+def _pairs(outlines: Iterator[_Outline]) -> Iterator[tuple[_Outline, _Outline]]:
+    """Each guest with the host before it, the later document first, both cut down to the lines they have in common."""
+    host, places = None, {}
+    for outline in outlines:
+        if outline.is_host:
+            host, places = outline, {}
+            for place, line in enumerate(host.lines):
+                places.setdefault(line, []).append(place)
+        else:
+            guest = outline.only([place for place, line in enumerate(outline.lines) if line in places])
+            hosted = host.only(sorted(place for line in set(guest.lines) for place in places[line]))
+            yield (guest, hosted) if guest.doc_id > host.doc_id else (hosted, guest)
 
 
-def _common_blocks(lines: list, numbers: list, source_lines: list, source_numbers: list) -> list[tuple[int, int, int]]:
-    matches = [(numbers[i], source_numbers[j]) for i, j in patience_diff(lines, source_lines)]
-    blocks = []
+def _common_blocks(later: _Outline, source: _Outline) -> Iterator[tuple[int, ...]]:
+    matches = [(later.numbers[i], source.numbers[j]) for i, j in patience_diff(later.lines, source.lines)]
     for _, run in groupby(enumerate(matches), lambda item: (item[1][0] - item[0], item[1][1] - item[0])):
         (_, (first_line, source_line)), *rest = run
-        blocks.append((first_line, len(rest) + 1, source_line))
-    return blocks
+        yield later.doc_id, later.variant, first_line, len(rest) + 1, source_line, source.doc_id
 
 
 def _without_lines(text: Column) -> Column:

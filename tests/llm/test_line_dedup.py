@@ -58,5 +58,21 @@ def test_a_frequent_line_stays_only_in_its_first_holder(spark):
     assert in_order(kept.select("doc_id", "text", "n_chars").collect()) == in_order(expected)
 
 
+def test_long_documents_may_have_as_many_partners_as_lines(spark):
+    n_lines = 10_000
+    quoted, collected = [[f"{kind} {number}" for number in range(n_lines)] for kind in ("quoted", "collected")]
+    rows = [(-1, "\n".join(quoted)), *enumerate(quoted + collected), (2 * n_lines, "\n".join(["own", *collected]))]
+    left = dict(dedup_lines(frame(spark, rows, clashing=False)).select("doc_id", "text").collect())
+    assert [left[doc_id] for doc_id, _ in rows] == ["\n".join(quoted), *[""] * n_lines, *collected, "own"]
+
+
+def test_a_source_of_more_partners_than_one_tile_holds_cuts_them_all(spark):
+    rows = [(0, "head\nmenu\nfoot")] + [(number, f"head\nbody {number}\nfoot") for number in range(1, 2000)]
+    cut = dedup_lines(frame(spark, [*rows, (2000, "menu")], clashing=False)).where("doc_id between 1 and 1999")
+    assert in_order(cut.select("text", "blocks.source_line").collect()) == in_order(
+        (f"body {number}", [0, 2]) for number in range(1, 2000)
+    )
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(frame(spark, [])).collect() == []
