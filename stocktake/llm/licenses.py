@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocktake.cluster.skew import join_lookup
-from stocktake.functions.basics import or_empty
+from stocktake.functions.basics import bind, or_empty
 from stocktake.llm.corpus import fold_case, identified, saved, split_words
 from stocktake.llm.license_templates import TEMPLATES, Template
 
@@ -52,13 +52,22 @@ def scan_licenses(
     per_doc = scanned.join(licenses, "doc", "left").select(
         "doc",
         "n_words",
-        F.sort_array(F.array_distinct(places)).alias("phrases"),
+        _sorted_distinct(places).alias("phrases"),
         or_empty("licenses").alias("licenses"),
         F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"),
     )
     return join_lookup(identified(docs).select("doc_id", "doc"), per_doc, ["doc"]).drop("doc")
 
 
+def _sorted_distinct(items: Column) -> Column:
+    """Compares neighbours only, where ``array_distinct`` would compare all pairs of structs."""
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, place: ~item.eqNullSafe(F.get(ordered, place - 1)))
+
+    return bind(F.sort_array(items), firsts)
+
+
 def _folded_words(text: Column) -> Column:
     return F.transform(split_words(text), fold_case)
 

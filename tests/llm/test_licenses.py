@@ -53,5 +53,11 @@ def test_every_place_of_a_name_is_found(spark):
     assert in_order(found) == in_order(expected)
 
 
+def test_a_long_text_may_name_a_licence_in_every_line(spark):
+    (row,) = scan_licenses(frame(spark, [(1, "package: MIT License\n" * 40_000)])).collect()
+    assert list(map(tuple, row.phrases)) == [(start, "mit license") for start in range(1, 120_000, 3)]
+    assert [(match.label, match.start) for match in row.licenses] == [("mit", 1)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert scan_licenses(frame(spark, [])).collect() == []
