@@ -9,20 +9,20 @@ from stocktake.schemas import TABLES
 from stocktake.sources.tables import table_path
 
 
-def run_sql(statement, data_dir):
+def run_sql(statement, data_dir, tables=TABLES):
     """The statement's result as an Arrow table."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in tables:
             path = Path(table_path(data_dir, table))
             if path.exists():
                 connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(frame, statement, data_dir):
+def assert_matches_sql(frame, statement, data_dir, tables=TABLES):
     """Same columns and the same rows in any order; only fractions may differ, in their last digits."""
-    actual, expected = frame.toArrow(), run_sql(statement, data_dir)
+    actual, expected = frame.toArrow(), run_sql(statement, data_dir, tables)
     assert actual.column_names == expected.column_names
     ours, theirs = _ordered(actual), _ordered(expected)
     for mine, other in zip(ours, theirs, strict=False):
