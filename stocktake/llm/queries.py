@@ -2,7 +2,8 @@
 
 The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text),
 ``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html) as Parquet tables. Where an operator
-returns texts or token ids, the query returns their SHA-256, which is enough to compare two runs.
+returns texts or token ids, the query returns their SHA-256, which is enough to compare two runs. The
+constants ending in ``_SQL`` state the result of the query above them by brute force, in DuckDB's SQL.
 """
 
 import os
@@ -82,6 +83,22 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+UNREPEATED_BYTES_SQL = """
+WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, encode(text) AS bytes FROM documents),
+places AS (SELECT *, unnest(range(1, octet_length(bytes) + 1)) AS place FROM docs),
+stretches AS (SELECT doc, doc_id, place, bytes[place:place + 49] AS stretch FROM places),
+judged AS (
+    SELECT doc, place, hex(stretch[1:1]) AS byte,
+        (octet_length(stretch) = 50 AND doc_id > min(doc_id) OVER (PARTITION BY stretch)) IS TRUE AS repeats
+    FROM stretches),
+covered AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc ORDER BY place ROWS 49 PRECEDING) AS cut FROM judged),
+runs AS (SELECT *, cut AND NOT lag(cut, 1, false) OVER (PARTITION BY doc ORDER BY place) AS opens FROM covered)
+SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (cut) AS n_removed, count(*) FILTER (opens) AS n_spans,
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT cut), ''))) AS kept_sha256
+FROM docs LEFT JOIN runs USING (doc) GROUP BY doc, doc_id
+"""
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's record, as it is read back from archives that are written into the shared folder."""
     archives = write_archives(load(spark, data_dir, "pages"), unused_folder(spark, "warc"))
@@ -89,6 +106,20 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS digest FROM pages),
+records AS (
+    SELECT *, nullif(min(page_id) OVER (PARTITION BY payload), page_id) AS refers_to,
+        [('0x' || substr(digest, 5 * (i // 4) + 1, 5))::INTEGER >> (15 - 5 * (i % 4)) FOR i IN range(32)] AS digits
+    FROM payloads)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string([substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567', digit % 32 + 1, 1) FOR digit IN digits], '')
+        AS payload_digest,
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM records
+"""
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the blocks of lines that align with earlier documents, and where they came from."""
     return dedup_lines(load(spark, data_dir, "documents")).drop("row")
@@ -111,6 +142,23 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+UNREPEATED_WORDS_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents),
+places AS (SELECT doc, doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs),
+stretches AS (
+    SELECT *, list(word) OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS stretch
+    FROM places),
+judged AS (
+    SELECT doc, place, word, (len(stretch) = 13 AND doc_id > min(doc_id) OVER (PARTITION BY stretch)) IS TRUE AS repeats
+    FROM stretches),
+covered AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc ORDER BY place ROWS 12 PRECEDING) AS cut FROM judged)
+SELECT doc_id, count(place) AS n_words, count(*) FILTER (cut) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT cut), '')) AS kept_sha256
+FROM docs LEFT JOIN covered USING (doc) GROUP BY doc, doc_id
+"""
+
+
 def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, by shingles of five words and a similarity of 0.8."""
     return near_duplicate_classes(load(spark, data_dir, "documents")).drop("row")
@@ -139,5 +187,32 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_HITS_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, is_item, doc_id, item_id,
+        regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false AS is_item, doc_id, text FROM documents
+        UNION ALL BY NAME SELECT true AS is_item, item_id::VARCHAR AS item_id, text FROM benchmark)),
+places AS (SELECT doc, is_item, item_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
+stretches AS (
+    SELECT *, list(word) OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS stretch
+    FROM places),
+phrases AS (
+    SELECT DISTINCT item_id, word, stretch AS phrase FROM stretches WHERE is_item AND (place = 0 OR len(stretch) = 10)),
+beginnings AS (
+    SELECT doc, place, stretch[1:width] AS phrase
+    FROM stretches JOIN (SELECT DISTINCT word, len(phrase) AS width FROM phrases) USING (word) WHERE NOT is_item),
+hits AS (
+    SELECT doc, item_id, unnest(range(place, place + len(phrase))) AS hit FROM beginnings JOIN phrases USING (phrase))
+SELECT doc_id, coalesce(any_value(len(words)), 0) AS n_words, count(DISTINCT hit) AS n_hit,
+    count(DISTINCT hits.item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT hits.item_id, ',' ORDER BY hits.item_id), '')) AS items_sha256,
+    n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc) WHERE NOT is_item GROUP BY doc, doc_id
+"""
+
+
 def _listed(items: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(items)), ",")
