@@ -14,6 +14,7 @@ from stocktake.storage.store import Store
 from stocktake.transfer.folders import Files, MismatchError, Remover, for_each_row, tasks_for
 
 _OBJECT = ["folder", "key", "source_size", "source_sha256"]
+_REPORT = "copied_objects"
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,8 @@ class MultipartCopy:
     of their source, so those of a source that has changed since are never merged.
 
     Both ways of copying save and return ``copied_objects``, whose ``status`` is ``verified``,
-    ``suspended`` or ``mismatch``.
+    ``suspended`` or ``mismatch``. After a mismatch, the next run with that store trusts none of the object's
+    parts and stages them all anew, even beyond ``max_parts``.
     """
 
     staging: str
@@ -58,7 +60,7 @@ class MultipartCopy:
         sources = bodies.where("length(content) > 0").selectExpr(
             "key", "bigint(length(content)) as source_size", "sha2(content, 256) as source_sha256"
         )
-        objects = self._lay_out(sources.withColumn("fingerprint", F.col("source_sha256")))
+        objects = self._lay_out(sources.withColumn("fingerprint", F.col("source_sha256")), store)
         pieces = objects.join(bodies, "key").select("key", "folder", F.inline(bind(F.col("content"), cut)))
         tasks = tasks_for(objects, "source_size")
         receipts = for_each_row(pieces, stage, ["folder", "name", "data"], "staged boolean", tasks)
@@ -78,20 +80,21 @@ class MultipartCopy:
                 "size as source_size",
                 "string(null) as source_sha256",
                 "md5(concat_ws(' ', location, unix_micros(mod_ts), size)) as fingerprint",
-            )
+            ),
+            store,
         )
         pieces = objects.select("key", "folder", "location", F.inline("to_stage"))
         arguments = ["folder", "name", "location", "range_start", "range_end"]
         tasks = tasks_for(pieces.selectExpr("range_end - range_start as size"), "size")
         return self._finish(objects, for_each_row(pieces, stage, arguments, "staged boolean", tasks), store)
 
-    def _lay_out(self, sources: DataFrame) -> DataFrame:
+    def _lay_out(self, sources: DataFrame, store: Store) -> DataFrame:
         """Lay each source out in parts and look which of them, ``to_stage``, this run has to write."""
 
-        def look(files: Files, folder: str, key: str, size: int, sha256: str | None) -> tuple:
+        def look(files: Files, folder: str, key: str, size: int, sha256: str | None, damaged: bool) -> tuple:
             arrived = sha256 is not None and files.digest(f"{self.target}/{key}") == (size, sha256)
             try:
-                return arrived, [f"{child.base_name} {child.size}" for child in files.list(folder)]
+                return arrived, [] if damaged else [f"{child.base_name} {child.size}" for child in files.list(folder)]
             except FileNotFoundError:
                 return arrived, []
 
@@ -110,12 +113,14 @@ class MultipartCopy:
                 "step": parts.part_bytes("source_size", self.part_bytes),
             }
         )
+        located = _flag_damaged(located, store)
         layout = F.transform(parts.numbers_up_to(parts.count_parts("source_size", "step")), part)
         expected = F.expr("transform(layout, part -> concat_ws(' ', part.name, part.range_end - part.range_start))")
         missing = F.array_except(F.when(~F.col("arrived"), expected).otherwise(F.array()), "present")
-        this_run = F.slice(missing, 1, parts.MAX_PARTS if self.max_parts is None else self.max_parts)
+        allowed = F.slice(missing, 1, parts.MAX_PARTS if self.max_parts is None else self.max_parts)
+        this_run = F.when(F.col("damaged"), missing).otherwise(allowed)
         return materialize(
-            for_each_row(located, look, _OBJECT, "arrived boolean, present array<string>")
+            for_each_row(located, look, [*_OBJECT, "damaged"], "arrived boolean, present array<string>")
             .withColumn("layout", once(layout))
             .select(
                 *located.columns,
@@ -152,9 +157,7 @@ class MultipartCopy:
         merged = for_each_row(staged, merge, [*_OBJECT, "names", "due"], "size bigint, sha256 string", tasks)
         right = F.expr("size = source_size and sha256 = coalesce(source_sha256, sha256)")
         status = first_label({"suspended": ~complete, "verified": right}, "mismatch")
-        report = store.save(
-            "copied_objects", merged.select("key", status.alias("status"), "size", "sha256", "folder", "names")
-        )
+        report = store.save(_REPORT, merged.select("key", status.alias("status"), "size", "sha256", "folder", "names"))
         if self.remove:
             spent = report.where("status = 'verified'").select("folder", F.explode("names").alias("name"))
             spent = spent.select(F.concat_ws("/", "folder", "name").alias("location"))
@@ -162,6 +165,13 @@ class MultipartCopy:
         return report
 
 
+def _flag_damaged(objects: DataFrame, store: Store) -> DataFrame:
+    """Add ``damaged``: whether the parts in an object's ``folder`` merged to something else in the last run."""
+    last = store.load(_REPORT, objects.selectExpr("folder", "'' as status").limit(0))
+    failed = last.where("status = 'mismatch'").selectExpr("folder", "true as damaged").distinct()
+    return objects.join(failed, "folder", "left").fillna({"damaged": False})
+
+
 def require_verified(report: DataFrame) -> DataFrame:
     """Pass on the report of a copy, or fail if it has an object that is not verified."""
     if unfinished := report.where("status != 'verified'").select("key", "status").first():

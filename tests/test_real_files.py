@@ -221,6 +221,18 @@ def test_parts_that_merge_to_something_else_are_kept_and_never_published(spark,
     assert (len(read_tree(staging)), read_tree(target)) == (3, {})
 
 
+def test_the_run_after_a_mismatch_stages_all_parts_anew(spark, store, tmp_path):
+    bodies = table(spark, "object_bodies", [{"content": bytes(range(20))}]).selectExpr("'f' as key", "content")
+    staging, target = tmp_path / "staging", tmp_path / "target"
+    MultipartCopy(str(staging), str(target), part_bytes=8, max_parts=2).copy_contents(bodies, store)
+    # Damage that is made up for the test and keeps the part's size.
+    next(staging.rglob("part.00002_*")).write_bytes(b"damaged!")
+
+    copy = MultipartCopy(str(staging), str(target), part_bytes=8, max_parts=1)
+    assert [copy.copy_contents(bodies, store).first().status for _ in range(2)] == ["mismatch", "verified"]
+    assert read_tree(target) == {"f": bytes(range(20))}
+
+
 def test_a_short_part_is_staged_again(spark, store, tmp_path):
     bodies = table(spark, "object_bodies", [{"content": bytes(range(20))}]).selectExpr("'f' as key", "content")
     staging, target = tmp_path / "staging", tmp_path / "target"
