@@ -1,5 +1,6 @@
 """Group near-duplicate embeddings by searching one small-world graph per shard."""
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -16,7 +17,7 @@ from stocktake.llm.corpus import saved, shuffle_partitions
 from stocktake.llm.hnsw import Hnsw, paired_dots
 
 _AUDIT_QUERIES = 256
-_AUDIT_NEIGHBOURS = 10
+_MIN_BEAM = 10
 
 # Single precision errs by less than this, so the graph's figure is enough to rule a pair out.
 _ROUNDING = 1e-4
@@ -50,9 +51,10 @@ def embedding_components(
 
     Only vectors of equal label and length are compared. Equal vectors count once in the search. The distinct ones
     are dealt into shards of bounded size, each shard gets a graph, and every vector is searched in every shard
-    of its label. What is found is verified in double precision, so no link is false. Where links form a cluster,
-    all its members are compared in blocks: a dense cluster is counted in full however narrow the beam, and only a
-    spanning tree of it leaves the task.
+    of its label. A vector whose beam fills up with links may have more, so it is compared with the whole shard.
+    What is found is verified in double precision, so no link is false. Where links form a cluster, all its members
+    are compared in blocks: a dense cluster is counted in full however narrow the beam, and only a spanning tree of
+    it leaves the task.
 
     Returns one row per input row: ``vec_id``; ``n_links``, the other rows linked directly; ``component_id``, the
     smallest id connected to it; ``kept``, whether that is its own; and of its searches the lowest audited
@@ -149,10 +151,10 @@ def _search_shards(threshold: float, options: GraphOptions, rows: pa.Table) -> p
         graph = Hnsw(vectors[indexed], _read_layers(rows["neighbours"].take(indexed).combine_chunks(), options.degree))
         beam, recalls[asking] = _audited_beam(graph, vectors[asking], threshold, options)
         beams[asking] = beam
-        for batch in np.array_split(asking, len(asking) * max(beam, 2048) // 2**20 + 1):
-            nodes, similarities = graph.search(vectors[batch], beam)
-            at, place = np.nonzero(similarities >= threshold - _ROUNDING)
-            left, right = batch[at], indexed[nodes[at, place]]
+        for at, nodes in _candidates(graph, vectors[asking], beam, threshold):
+            left, right = asking[at], indexed[nodes]
+            apart = roots[left] != roots[right]
+            left, right = left[apart], right[apart]
             linked = paired_dots(vectors, left, vectors, right) >= threshold
             roots = find_roots(len(rows), roots[left[linked]], roots[right[linked]])[roots]
     parties = shards if len(sides) > 1 else np.arange(len(rows))
@@ -161,6 +163,24 @@ def _search_shards(threshold: float, options: GraphOptions, rows: pa.Table) -> p
     return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links, "recall": recalls, "beam": beams})
 
 
+def _candidates(graph: Hnsw, queries: np.ndarray, beam: int, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Blocks of pairs that link in single precision, as the places of their queries and their nodes.
+
+    A search is unfinished if even the last entry of its beam links. That query is compared with every node.
+    """
+    floor, step = threshold - _ROUNDING, _MAX_CELLS // len(graph.vectors) + 1
+    for batch in np.array_split(np.arange(len(queries)), len(queries) * max(beam, 2048) // 2**20 + 1):
+        nodes, similarities = graph.search(queries[batch], beam)
+        near = similarities >= floor
+        at, place = np.nonzero(near & ~near[:, -1:])
+        yield batch[at], nodes[at, place]
+        unfinished = batch[near[:, -1]]
+        for start in range(0, len(unfinished), step):
+            block = unfinished[start : start + step]
+            at, nodes = np.nonzero(queries[block].astype(np.float32) @ graph.vectors.T >= floor)
+            yield block[at], nodes
+
+
 def _audited_beam(graph: Hnsw, queries: np.ndarray, threshold: float, options: GraphOptions) -> tuple[int, float]:
     """The first beam with which sample queries find enough of the links that brute force finds, and that recall.
 
@@ -174,14 +194,12 @@ def _audited_beam(graph: Hnsw, queries: np.ndarray, threshold: float, options: G
     cosine = np.clip(threshold, -1, 1)
     samples = [queries[:: len(queries) // _AUDIT_QUERIES + 1], cosine * targets + np.sqrt(1 - cosine**2) * aside]
 
-    def n_links(similarities: np.ndarray) -> np.ndarray:
-        return np.minimum((similarities >= threshold - _ROUNDING).sum(axis=1), _AUDIT_NEIGHBOURS)
-
     def recall(sample: np.ndarray, beam: int) -> float:
-        wanted, found = n_links(sample.astype(np.float32) @ graph.vectors.T), n_links(graph.search(sample, beam)[1])
+        wanted = (sample.astype(np.float32) @ graph.vectors.T >= threshold - _ROUNDING).sum(axis=1)
+        found = sum(np.bincount(at, minlength=len(sample)) for at, _ in _candidates(graph, sample, beam, threshold))
         return np.minimum(found[wanted > 0] / wanted[wanted > 0], 1).mean() if wanted.any() else 1.0
 
-    beam = max(options.search_beam, _AUDIT_NEIGHBOURS)
+    beam = max(options.search_beam, _MIN_BEAM)
     while True:
         lowest = min(recall(sample, beam) for sample in samples)
         if lowest >= options.min_recall or beam >= len(graph.vectors):

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from stocktake.llm.components import find_roots
-from stocktake.llm.embedding_dedup import GraphOptions, embedding_components
+from stocktake.llm.embedding_dedup import GraphOptions, _audited_beam, embedding_components
 from stocktake.llm.hnsw import Hnsw
 from tests.llm.corpora import in_order
 
@@ -42,6 +42,22 @@ def test_links_and_components_match_brute_force(spark, options):
     assert options.search_beam > 10 or max(row.beam for row in found) > 10
 
 
+@pytest.mark.parametrize("options", [GraphOptions(), GraphOptions(shard_values=64 * 100)])
+def test_groups_larger_than_the_beam_link_with_each_other(spark, options):
+    centres = np.pad([[1, 0], [0.95, np.sqrt(1 - 0.95**2)]], ((0, 0), (0, 22)))
+    vectors = np.repeat(centres, 100, axis=0) + np.random.default_rng(3).normal(scale=0.004, size=(200, 24))
+    assert (unit(vectors) @ unit(vectors).T).min() > 0.93
+    rows = [(number, vector, 1) for number, vector in enumerate(vectors.tolist())]
+    found = sorted(embedding_components(embeddings(spark, rows), 0.93, options).collect())
+    assert [row[:4] for row in found] == [(number, 199, 0, number == 0) for number in range(200)]
+
+
+def test_the_audit_notices_missing_links_however_many_are_found():
+    vectors = unit(1 + np.random.default_rng(4).normal(scale=1e-7, size=(40, 8)))
+    two_rings = np.roll(np.arange(40, dtype=np.int32).reshape(2, 20), 1, axis=1).reshape(40, 1)
+    assert _audited_beam(Hnsw(vectors, [two_rings]), vectors, 0.93, GraphOptions()) == (64, 1.0)
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [(10 + number, vector, 1) for number, vector in enumerate(alone)]
