@@ -3,6 +3,7 @@
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterator, Sequence
+from functools import reduce
 from itertools import groupby, islice, pairwise
 from typing import NamedTuple
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stocktake.cluster.skew import join_lookup
+from stocktake.cluster.skew import ROWS_PER_SLICE, join_lookup, number_rows
 from stocktake.functions.basics import bind, ceil_div, once, or_empty, trim_ascii
 from stocktake.llm.corpus import identified, saved
 
@@ -19,6 +20,9 @@ from stocktake.llm.corpus import identified, saved
 _TILE_LINES = 512
 _BATCH_BLOCKS = 10_000
 
+# Each pass tries a line that still stays against so many times more holders than the pass before.
+_GROWTH = 16
+
 _BLOCK = {"first_line": pa.int32(), "n_lines": pa.int32(), "source_line": pa.int32(), "source_id": pa.int64()}
 _BLOCK_SCHEMA = pa.schema({"doc_id": pa.int64(), "variant": pa.int64(), **_BLOCK})
 
@@ -36,27 +40,26 @@ class _Outline(NamedTuple):
         return self._replace(numbers=[self.numbers[at] for at in places], lines=[self.lines[at] for at in places])
 
 
-def dedup_lines(docs: DataFrame, rare_holders: int = 100) -> DataFrame:
+def dedup_lines(docs: DataFrame) -> DataFrame:
     """Align each document of ``docs`` (doc_id, text) with the earlier ones it overlaps, and cut what aligns.
 
     Lines end at line feeds and are compared exactly; blank lines take no part and stay. A document is earlier
-    if its ``doc_id`` is smaller. A rare line, held by at most ``rare_holders`` documents, pairs each of them with
-    its first holder and with the holder just before, which in a series of revisions is the closest. A more
-    frequent line pairs them with its first holder alone: its holders never meet in one task, yet none is passed
-    over. A line that stands out of order against all partners, or repeats only within its document, stays.
+    if its ``doc_id`` is smaller. A line is cut if it aligns with any earlier document; one that stands out of
+    order against them all, or repeats only within its document, stays. Each document meets the first holders of its
+    lines, and further holders only for the lines that still stay. A line's holders never meet in one task.
     A pair costs what its shorter document costs, so a very long one may have very many partners.
 
     Returns one row per input row: ``doc_id``; ``text``, what is left; ``n_removed`` lines; ``blocks`` of
     (first_line, n_lines, source_line, source_id), with lines counted from 0; and ``row``, the input row.
+    The blocks give a source for every line that was cut, not every document that it would align with.
 
     A null text stays null. Rows with equal ids are not earlier than each other, and a row with a null id is
     neither cut nor a reason to cut. Alignment is on the input, not on what is left.
     """
     rows = identified(docs)
     shared = saved(_shared_lines(rows.where("doc_id is not null")), "shared-lines")
-    blocks = _aligned_blocks(shared, _partners(shared, rare_holders))
-    per_doc = blocks.groupBy(F.struct("doc_id", "variant").alias("doc"))
-    per_doc = per_doc.agg(F.sort_array(F.collect_set(F.struct(*_BLOCK))).alias("blocks"))
+    blocks = reduce(DataFrame.union, _blocks_by_pass(shared))
+    per_doc = blocks.groupBy("doc").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
     numbers = F.transform("blocks", lambda block: F.sequence(block.first_line, block.first_line + block.n_lines - 1))
     removed = F.array_distinct(F.flatten(numbers))
     return (
@@ -138,32 +141,82 @@ def _shared_lines(rows: DataFrame) -> DataFrame:
     lines = rows.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "text"))
     lines = lines.where(trim_ascii("text") != "").select("doc", "number", F.unhex(F.md5("text")).alias("digest"))
     held = saved(lines.groupBy("doc", "digest").agg(F.collect_set("number").alias("numbers")), "lines")
-    holders = held.groupBy("digest").agg(
-        F.min("doc").alias("first"), F.max("doc.doc_id").alias("last_id"), F.count("*").alias("n_holders")
-    )
+    holders = held.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc.doc_id").alias("last_id"))
     return join_lookup(held, holders.where("first.doc_id < last_id"), ["digest"]).select(
-        "doc", F.explode("numbers").alias("number"), F.xxhash64("digest").alias("line"), "first", "n_holders"
+        "doc", F.explode("numbers").alias("number"), F.xxhash64("digest").alias("line"), "first"
     )
 
 
-def _partners(shared: DataFrame, rare_holders: int) -> DataFrame:
-    before = F.lag("doc").over(Window.partitionBy("line").orderBy("doc"))
-    closest = shared.where(F.col("n_holders") <= rare_holders).select("doc", before.alias("source"))
-    return closest.union(shared.select("doc", "first")).where("source.doc_id < doc.doc_id").distinct()
+def _blocks_by_pass(shared: DataFrame) -> Iterator[DataFrame]:
+    """Tables of (doc, block) that together cover every line that aligns with an earlier document."""
+    lines = F.sort_array(F.collect_list(F.struct("number", "line")))
+    outlines = saved(shared.groupBy("doc").agg(lines.alias("lines"), F.count("*").alias("count")), "outlines")
+    repeated = shared.where("first.doc_id < doc.doc_id")
+    blocks = saved(_aligned_blocks(outlines, repeated.selectExpr("doc", "first as source")), "line-blocks")
+    yield blocks
+    staying = saved(repeated.drop("first").join(_per_line(blocks), ["doc", "number"], "left_anti"), "staying-lines")
+    if not staying.isEmpty():
+        yield from _further_blocks(outlines, staying)
 
 
-def _aligned_blocks(shared: DataFrame, pairs: DataFrame) -> DataFrame:
+def _further_blocks(outlines: DataFrame, staying: DataFrame) -> Iterator[DataFrame]:
+    """Try the ``staying`` lines against their earlier holders, nearest first, until they align or none is left.
+
+    Documents with the same sequence of shared lines align alike, so the first stands for them all as a source.
+    The others align with it in full and need no further partner.
+    """
+    sequences = outlines.selectExpr("doc", "lines.line as sequence")
+    originals = saved(sequences.groupBy("sequence").agg(F.min("doc").alias("source")), "line-sequences")
+    copies = join_lookup(join_lookup(sequences, staying.select("doc").distinct(), ["doc"]), originals, ["sequence"])
+    held = originals.select("source", F.explode(F.array_distinct("sequence")).alias("line"))
+    held = join_lookup(held, staying.select("line").distinct(), ["line"])
+    holders = saved(number_rows(held, ["line"], ["source"], "place"), "line-holders")
+    earlier = holders.groupBy("line", F.col("source.doc_id").alias("id")).agg((F.min("place") - 1).alias("n_untried"))
+    staying = join_lookup(staying.withColumn("id", F.col("doc.doc_id")), earlier, ["line", "id"], "left").drop("id")
+
+    reach = _GROWTH
+    pairs = copies.where("source.doc_id < doc.doc_id").select("doc", "source").union(_partners(staying, holders, reach))
+    while True:
+        found = _per_line(_aligned_blocks(outlines, pairs)).groupBy("doc", "number")
+        nearest = found.agg(F.max(F.struct("block.source_id", "block"))["block"].alias("block"))
+        tried = saved(staying.join(nearest, ["doc", "number"], "left"), "tried-lines")
+        yield tried.where("block is not null").select("doc", "block")
+        staying = tried.withColumn("n_untried", F.col("n_untried") - reach)
+        staying = staying.where("block is null and n_untried > 0").drop("block")
+        if staying.isEmpty():
+            return
+        reach *= _GROWTH
+        pairs = _partners(staying, holders, reach)
+
+
+def _partners(staying: DataFrame, holders: DataFrame, reach: int) -> DataFrame:
+    """Pair the ``doc`` of each staying line with the last ``reach`` of its untried holders, each a ``source``."""
+    spans = staying.where("n_untried > 0").select("doc", "line", "n_untried").distinct()
+    starts = F.expr(f"sequence(greatest(n_untried - {reach} + 1, 1), n_untried, {ROWS_PER_SLICE})")
+    # One line may have very many holders to try, so its span is spread in slices before it becomes rows.
+    slices = spans.withColumn("start", F.explode(starts))
+    slices = slices.repartition(staying.sparkSession.sparkContext.defaultParallelism)
+    places = F.expr(f"sequence(start, least(start + {ROWS_PER_SLICE} - 1, n_untried))")
+    return slices.withColumn("place", F.explode(places)).join(holders, ["line", "place"]).select("doc", "source")
+
+
+def _per_line(blocks: DataFrame) -> DataFrame:
+    """Each block once for the ``number`` of each of its lines."""
+    return blocks.selectExpr("*", "explode(sequence(block.first_line, block.first_line + block.n_lines - 1)) as number")
+
+
+def _aligned_blocks(outlines: DataFrame, pairs: DataFrame) -> DataFrame:
     """The common blocks of all pairs. The shorter outline of a pair travels as a guest to the longer, its host."""
-    outlines = shared.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("number", "line"))).alias("lines"))
-    seated = join_lookup(_tiles(pairs, shared.groupBy("doc").count()), outlines, ["doc"])
+    seated = join_lookup(_tiles(pairs.distinct(), outlines.select("doc", "count")), outlines, ["doc"])
     tiles = seated.selectExpr("tile", "doc.*", "doc = tile.host as is_host", "lines.number", "lines.line")
     hosts_first = tiles.repartition("tile").sortWithinPartitions("tile", F.desc("is_host"))
-    return hosts_first.drop("tile").mapInArrow(_align_tiles, from_arrow_schema(_BLOCK_SCHEMA))
+    blocks = hosts_first.drop("tile").mapInArrow(_align_tiles, from_arrow_schema(_BLOCK_SCHEMA))
+    return blocks.select(F.struct("doc_id", "variant").alias("doc"), F.struct(*_BLOCK).alias("block"))
 
 
 def _tiles(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     """Each ``doc`` of each ``tile``. A host's guests are dealt into tiles of bounded size, and it sits in them all."""
-    sized = join_lookup(pairs.join(sizes, "doc"), sizes.toDF("source", "source_count"), ["source"])
+    sized = join_lookup(join_lookup(pairs, sizes, ["doc"]), sizes.toDF("source", "source_count"), ["source"])
     sides = F.struct("count", "doc"), F.struct(F.col("source_count").alias("count"), F.col("source").alias("doc"))
     visits = saved(sized.select(F.greatest(*sides).alias("host"), F.least(*sides).alias("guest")), "line-pairs")
     room = F.greatest("host.count", F.lit(_TILE_LINES))

@@ -74,5 +74,33 @@ def test_a_source_of_more_partners_than_one_tile_holds_cuts_them_all(spark):
     )
 
 
+def test_frequent_lines_go_even_if_their_first_holder_cannot_align_them(spark):
+    rows = [(0, "foot\nhead")] + [(number, f"head\nbody {number}\nfoot\nfoot") for number in range(1, 150)]
+    left = dict(dedup_lines(frame(spark, rows)).select("doc_id", "text").collect())
+    assert [left[number] for number in range(2, 150)] == [f"body {number}" for number in range(2, 150)]
+
+
+def left_by_all_pairs(rows, doc_id, text):
+    lines, cut = text.split("\n"), set()
+    for source in (other.split("\n") for other_id, other in rows if other_id < doc_id):
+        places = [place for place, line in enumerate(lines) if line in source]
+        matches = patience_diff([lines[place] for place in places], [line for line in source if line in lines])
+        cut.update(places[at] for at, _ in matches)
+    return "\n".join(line for place, line in enumerate(lines) if place not in cut)
+
+
+def test_the_result_is_that_of_aligning_all_pairs(spark):
+    # Only document 20 has the order of document 320, and all holders between them differ.
+    rows = [(number, ("a\nb" if number in (20, 320) else "b\na") + f"\ntag {number}") for number in range(321)]
+    rows.append((321, "\n".join(f"tag {number}" for number in range(321))))
+    rng = random.Random(2)
+    rows += [(rng.randrange(400, 550), "\n".join(rng.choices("stuvwxyz", k=rng.randrange(1, 12)))) for _ in range(250)]
+    found = dedup_lines(frame(spark, rows)).collect()
+    assert [row.text for row in found if row.doc_id == 320] == ["tag 320"]
+    assert in_order((row.doc_id, row.row.text, row.text) for row in found) == in_order(
+        (*row, left_by_all_pairs(rows, *row)) for row in rows
+    )
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(frame(spark, [])).collect() == []
