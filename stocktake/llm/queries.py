@@ -15,20 +15,27 @@ from pyspark.sql import functions as F
 from stocktake.cluster.shared import unused_folder
 from stocktake.functions.basics import relabel
 from stocktake.llm.bpe import Vocabulary, encode_documents
+from stocktake.llm.byte_bpe import RankTable, encode_bytes
+from stocktake.llm.corpus import saved
 from stocktake.llm.decontamination import find_contamination
 from stocktake.llm.embedding_dedup import embedding_components
 from stocktake.llm.license_templates import NAMES
 from stocktake.llm.licenses import scan_licenses
 from stocktake.llm.line_dedup import dedup_lines
 from stocktake.llm.near_dedup import near_duplicate_classes
+from stocktake.llm.spelling import TokenizerFile
 from stocktake.llm.substring_dedup import remove_repeated_words
 from stocktake.llm.suffix_dedup import remove_repeated_bytes
+from stocktake.llm.token_alignment import align_tokens, link_scores, written_groups
 from stocktake.llm.toxicity import REJECTION_SCORE, ToxicityModel, score_toxicity, train_toxicity
 from stocktake.llm.warc import read_archives, resolve_revisits, write_archives
-from stocktake.sources.tables import table_path
+from stocktake.llm.whitening import identity_error, is_finite, whiten
+from stocktake.sources.tables import over_all_cores, table_path
 from stocktake.storage.store import literal_glob
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANK_FILE = "byte_bpe_50k.tiktoken"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -36,9 +43,14 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(literal_glob(table_path(data_dir, table)))
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> Path:
+    """A tokenizer's file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
-    """The word-level BPE vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
-    return Vocabulary.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    """The word-level BPE vocabulary."""
+    return Vocabulary.load(tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
 
 
 def is_held_out() -> Column:
@@ -214,5 +226,51 @@ FROM texts LEFT JOIN hits USING (doc) WHERE NOT is_item GROUP BY doc, doc_id
 """
 
 
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's byte-level token ids, and the bytes that they decode to."""
+    docs = over_all_cores(load(spark, data_dir, "documents"))
+    return encode_bytes(docs, RankTable.load(tokenizer_path(RANK_FILE)), decode=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's first eight whitened components, after its entries are quantized to steps of 1/1024.
+
+    A quantized entry x has 100,000 added, so that a covariance which didn't centre first would show. ``deviation``
+    is the exact sum of (n x - S)² over the dimensions, for n vectors whose sums are S; null if a bigint can't hold it.
+    """
+    finite = load(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    quantized = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * 1024).cast("double") + 100_000)
+    rows, whitening = whiten(finite.select("vec_id", quantized.alias("embedding")), n_components=8)
+    n = F.lit(whitening.n_vectors).cast("bigint")
+    totals = F.lit(whitening.totals.tolist()).try_cast("array<bigint>")
+    gaps = F.zip_with("embedding", totals, lambda x, s: F.try_subtract(F.try_multiply(x.try_cast("bigint"), n), s))
+    deviation = F.aggregate(gaps, F.expr("0L"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    rows = saved(rows.select("vec_id", deviation.alias("deviation"), "whitened"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(identity_error(rows, len(whitening.variances))).alias("identity_error"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual its links are."""
+    tokenizers = [TokenizerFile.load(tokenizer_path(name)) for name in ALIGNED_FILES]
+    aligned = align_tokens(over_all_cores(load(spark, data_dir, "documents")), *tokenizers)
+    sizes, digest = ["doc_id", "n_a", "n_b", "n_groups"], "if(n_groups = 0, '', sha2(groups, 256)) as groups_sha256"
+    digests = written_groups(aligned).selectExpr("row_id", *sizes, digest)
+    scores = [F.zeroifnull(name).alias(name) for name in ("n_links", "n_best", "count_sum")]
+    return digests.join(link_scores(aligned), "row_id", "left").select(*sizes, *scores, "groups_sha256")
+
+
 def _listed(items: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(items)), ",")
