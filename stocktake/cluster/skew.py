@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktake.cluster.bloom import might_be_among
 from stocktake.cluster.shared import materialize
-from stocktake.functions.basics import ColumnOrName, ceil_div, column
+from stocktake.functions.basics import ColumnOrName, ceil_div, column, once
 
 # A salted key is cut into slices of about this many rows, and into no more slices than this.
 ROWS_PER_SLICE = 1_000
@@ -16,19 +17,25 @@ MAX_SLICES = 65_536
 # joined as they are; each has less than that share of the rows.
 SALTED_KEYS = 10_000
 
-# So many 64-bit hashes may be broadcast to filter a table before it is shuffled.
-FILTER_KEYS = 4_000_000
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop, without a shuffle, rows whose ``key`` is not among the ``wanted``. A join must follow.
+    """Drop, without a shuffle, rows whose ``key`` is not among the ``wanted``. A few stay, so a join must follow."""
+    return sift(rows, wanted, key)[0]
 
-    A few others may stay. With more wanted keys than can be broadcast, all rows stay.
-    """
-    hashes = wanted.select(F.xxhash64(key).alias("_hash")).distinct()
-    if hashes.count() > FILTER_KEYS:
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
+
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows by a Bloom filter into those whose ``key`` may be among the ``wanted``, and those whose key isn't."""
+    likely = might_be_among(wanted.select(F.xxhash64(key).alias("_hash")), "_hash")
+    hashed = rows.withColumn("_hash", once(F.xxhash64(key)))
+    return hashed.where(likely).drop("_hash"), hashed.where(~likely).drop("_hash")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows that are about to multiply evenly to tasks. Adaptive execution would judge them few and gather them."""
+    spark = rows.sparkSession
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -58,8 +65,8 @@ def join_salted(rows: DataFrame, partners: DataFrame, key: str, counts: DataFram
     sliced = rows.join(slicing, key, "left").withColumn("_slice", F.pmod(F.xxhash64(salt), n_slices))
     repeated = partners.join(slicing, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     # Few partners can make many rows, so they are spread even where ``rows`` is small enough to broadcast.
-    spread = repeated.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return sliced.join(spread, [key, "_slice"]).drop("_slice")
+    dealt = repeated.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return sliced.join(dealt, [key, "_slice"]).drop("_slice")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -58,6 +58,11 @@ def or_empty(items: ColumnOrName) -> Column:
     return F.coalesce(items, F.array())
 
 
+def as_hex(*words: Column) -> Column:
+    """64-bit integers as one text, sixteen hexadecimal digits for each."""
+    return F.lower(F.concat(*[F.lpad(F.hex(word), 16, "0") for word in words]))
+
+
 def trim_ascii(text: ColumnOrName) -> Column:
     """The text without ASCII white space at its ends."""
     return F.btrim(text, F.lit(ASCII_SPACE))

@@ -27,6 +27,11 @@ def matches(text: ColumnOrName, regex: ColumnOrName) -> Column:
     return F.regexp_instr(text, regex) > 0
 
 
+def literal_prefix(glob: ColumnOrName) -> Column:
+    """What every text that matches must start with: the pattern up to its first wildcard, empty for no pattern."""
+    return F.coalesce(F.regexp_extract(glob, r"\A[^*?\[]*", 0), F.lit(""))
+
+
 def _token_regex(token: Column) -> Column:
     return (
         F.when(token == "*", ")(?>.*?")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.cluster.skew import join_lookup, join_salted
+from stocktake.cluster.skew import join_lookup, join_salted, prefilter
 from stocktake.functions import paths
 from stocktake.functions.basics import ColumnOrName, column
 
@@ -100,10 +100,12 @@ def look_up_files(
     """For each keyword, set the column of that name to the file at that address, null if none is.
 
     A file is a struct of ``details`` and ``n_listings``. The inventory is cut down to the wanted
-    addresses before its repeats are merged, and once however many are looked up.
+    addresses before its repeats are merged, and once however many are looked up. A Bloom filter does
+    most of that at the scan, so a list that is too long to broadcast doesn't have the inventory shuffled.
     """
-    wanted = rows.select(F.explode(F.array(*addresses.values())).alias("address")).distinct()
-    listings = file_rows(inventory).withColumn("address", paths.address()).join(wanted, "address", "left_semi")
+    wanted = rows.select(F.explode(F.array(*addresses.values())).alias("address"))
+    likely = prefilter(file_rows(inventory).withColumn("address", paths.address()), wanted, "address")
+    listings = likely.join(wanted.distinct(), "address", "left_semi")
     found = files(listings, *details, keys=["address"])
     for name, address in addresses.items():
         lookup = found.select(F.col("address").alias("_address"), F.struct(*details, "n_listings").alias(name))
@@ -136,7 +138,7 @@ def entries_below(folders: DataFrame, entries: DataFrame, counts: DataFrame, wan
     """Repeat each row of ``folders`` for every entry below its ``folder``, with ``rel_path`` and ``depth``.
 
     ``entries`` have ``entry_id``, ``parent`` and ``leaf``; ``counts`` are their :func:`parent_counts`. A
-    condition ``wanted`` on the depth is settled per parent, so a shallow request never meets deep entries.
+    condition ``wanted`` on parent and depth is settled first, so a request never meets other parents' entries.
     """
     lead = F.expr("substr(concat(parent, '/'), length(folder) + 2)")
     parents = parents_within(folders, counts).withColumns({"lead": lead, "depth": paths.count_slashes(lead) + 1})

@@ -7,7 +7,7 @@ from stocktake.cluster.shared import materialize
 from stocktake.cluster.skew import join_lookup, number_rows
 from stocktake.functions import paths
 from stocktake.functions.basics import first_label, is_true
-from stocktake.functions.globs import glob_to_regex, matches
+from stocktake.functions.globs import glob_to_regex, literal_prefix, matches
 from stocktake.operators.inventory import LOCATION, Side, by_parent, entries_below, look_up_files, parent_counts
 
 # Backends that speak the S3 protocol.
@@ -66,12 +66,13 @@ def ls(
     """The distinct entries below one folder, with the options of :func:`answer_listings`.
 
     ``order`` is ``normal``, ``reverse`` or ``random`` by ``seed``; without it nothing is sorted. The
-    folder is a constant here, so the scan skips the files and row groups of other folders.
+    folder and the literal prefix of the pattern are constants here, so the scan skips all other row groups.
     """
     side = Side.parse(src)
     depth = paths.count_slashes(side.relative()["path"]) + (1 if side.bucket else 2)
-    pattern = glob_to_regex(F.lit(glob).cast("string"))
-    wanted = _is_wanted(F.lit(listing_option), pattern, F.concat_ws("/", "bucket", "path"))
+    text = F.lit(glob).cast("string")
+    wanted = _starts_with(literal_prefix(text))
+    wanted &= _is_wanted(F.lit(listing_option), glob_to_regex(text), F.concat_ws("/", "bucket", "path"))
     entries = dedupe(inventory.where(side.holds() & _within_depth(depth, F.lit(max_depth)) & wanted))
     orders = {"normal": ["entry_id"], "reverse": [F.desc("entry_id")], "random": _random_order(seed)}
     return entries if order is None else entries.orderBy(orders[order])
@@ -81,7 +82,7 @@ def answer_listings(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     """One row per ``ls`` request and entry that it lists, numbered in the order that it asks for.
 
     ``max_depth`` null or 0 means direct children and a negative one no limit. ``path_glob`` must
-    match all of ``bucket/path``.
+    match all of ``bucket/path``; parents that its literal prefix rules out are dropped before entries are joined.
     """
     listings = requests.where("verb = 'ls'").select(
         "request_id",
@@ -90,13 +91,15 @@ def answer_listings(requests: DataFrame, inventory: DataFrame) -> DataFrame:
         "listing_option",
         F.expr("list_order <=> 'reverse' as descending"),
         glob_to_regex("path_glob").alias("pattern"),
+        literal_prefix("path_glob").alias("prefix"),
     )
     repeats = by_parent(inventory).groupBy("remote", "parent", "leaf", *METADATA)
     entries = repeats.agg(F.min("entry_id").alias("entry_id"))
     counts = materialize(parent_counts(inventory))
     matched_text = F.expr("concat(substr(parent, length(remote) + 2), '/', leaf)")
+    reachable = _within_depth(F.col("depth"), F.col("max_depth")) & may_hold_matches(F.col("parent"), F.col("prefix"))
     listed = (
-        entries_below(listings, entries, counts, _within_depth(F.col("depth"), F.col("max_depth")))
+        entries_below(listings, entries, counts, reachable)
         .where(_is_wanted(F.col("listing_option"), F.col("pattern"), matched_text))
         .select("request_id", "entry_id", "rel_path", "depth", "is_dir", "descending")
     )
@@ -105,6 +108,15 @@ def answer_listings(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     return number_rows(materialize(listed), ["request_id"], [order], "position").drop("descending")
 
 
+def may_hold_matches(parent: Column, prefix: Column) -> Column:
+    """Whether the ``bucket/path`` of an entry directly in a parent, given by its address, can start with a prefix.
+
+    A remote's name may have colons, so any colon of the address may be the one that ends it.
+    """
+    begins_inside = F.contains(F.concat(parent, F.lit("/")), F.concat(F.lit(":"), prefix))
+    return begins_inside | F.endswith(parent, F.concat(F.lit(":"), paths.parent_of(prefix)))
+
+
 def stat(lines: DataFrame, inventory: DataFrame) -> DataFrame:
     """Tell for the address in each ``line`` whether it is a file, a directory or missing.
 
@@ -159,6 +171,15 @@ def _random_order(seed: int) -> list[Column]:
     return [F.xxhash64(F.lit(seed), "entry_id"), F.col("entry_id")]
 
 
+def _starts_with(prefix: Column) -> Column:
+    """Whether ``bucket/path`` starts with a constant prefix, in tests that reach the Parquet scan."""
+    in_bucket = F.col("bucket") == F.substring_index(prefix, "/", 1)
+    in_path = F.startswith("path", paths.after_first(prefix, "/"))
+    return F.when(prefix == "", True).when(prefix.contains("/"), in_bucket & in_path).otherwise(
+        F.startswith("bucket", prefix)
+    )
+
+
 def _within_depth(depth: Column, max_depth: Column) -> Column:
     return is_true(max_depth < 0) | (depth <= F.greatest(max_depth, F.lit(1)))
 
