@@ -9,8 +9,7 @@ from stocktake.operators.polls import JOB, is_own_reply
 
 INTERVAL = "500 milliseconds"
 COUNTERS = ("bytes", "total_bytes", "transfers", "errors")
-
-_AMOUNTS = ("n_jobs", "n_finished", *COUNTERS)
+AMOUNTS = ("n_jobs", "n_finished", *COUNTERS)
 
 
 def request_progress(polls: DataFrame, interval: str = INTERVAL) -> DataFrame:
@@ -18,17 +17,22 @@ def request_progress(polls: DataFrame, interval: str = INTERVAL) -> DataFrame:
     return sum_snapshots(job_snapshots(polls, interval))
 
 
-def job_snapshots(polls: DataFrame, interval: str) -> DataFrame:
-    """Each job's last snapshot in each interval. ``polls`` may be a table or a stream."""
+def snapshot_amounts(polls: DataFrame) -> DataFrame:
+    """The polls in which a job's own process reports progress, with the ``amounts`` that it adds to its request."""
     amounts = F.struct(
         F.lit(1).alias("n_jobs"),
         is_true("finished").cast("int").alias("n_finished"),
         *[F.zeroifnull(f"stats.{name}").alias(name) for name in COUNTERS],
     )
+    return polls.where(is_own_reply() & F.isnotnull("stats")).withColumn("amounts", amounts)
+
+
+def job_snapshots(polls: DataFrame, interval: str) -> DataFrame:
+    """Each job's last snapshot in each interval. ``polls`` may be a table or a stream."""
     return (
-        polls.where(is_own_reply() & F.isnotnull("stats"))
+        snapshot_amounts(polls)
         .groupBy("request_id", *JOB, F.window("polled_at", interval))
-        .agg(F.max_by(amounts, F.struct("polled_at", "poll_id")).alias("amounts"))
+        .agg(F.max_by("amounts", F.struct("polled_at", "poll_id")).alias("amounts"))
         .selectExpr("request_id", *JOB, "window.start as window_start", "amounts")
     )
 
@@ -43,6 +47,6 @@ def sum_snapshots(snapshots: DataFrame) -> DataFrame:
     changes = (
         with_previous(snapshots, ["request_id", *JOB], "window_start", hour, "amounts")
         .groupBy("request_id", "window_start")
-        .agg(*[F.expr(f"sum(amounts.{name} - coalesce(previous.{name}, 0)) as {name}") for name in _AMOUNTS])
+        .agg(*[F.expr(f"sum(amounts.{name} - coalesce(previous.{name}, 0)) as {name}") for name in AMOUNTS])
     )
-    return running_totals(changes, ["request_id"], "window_start", hour, _AMOUNTS).where("window_start is not null")
+    return running_totals(changes, ["request_id"], "window_start", hour, AMOUNTS).where("window_start is not null")
