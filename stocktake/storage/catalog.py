@@ -44,6 +44,13 @@ class FileCatalog:
         """Load files listed at ``scan_id`` and ``seq``. An adopted file keeps its id and its name."""
         self._add(listed.withColumn("file_id", F.lit(None).cast("bigint")), merged=False)
 
+    def last_scan_id(self) -> int:
+        """The highest ``scan_id`` that was loaded, and at least 0."""
+        if not self.exists():
+            return 0
+        loads = self._ledger.store.load(self._ledger.name)
+        return loads.agg(F.greatest(F.max("scan_id"), F.lit(0))).first()[0]
+
     def compact(self) -> None:
         """Fold all loads into one version, which is then read without merging."""
         self._ledger.compact()

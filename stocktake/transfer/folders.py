@@ -6,7 +6,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -56,21 +56,35 @@ class Files:
         file_system, base = self._connected[top]
         return file_system, base.rstrip("/") + path
 
-    def list(self, folder: str) -> Iterator[fs.FileInfo]:
-        """The direct children of a folder, which on a mounted file system come one at a time.
+    def is_mounted(self, location: str) -> bool:
+        """Whether the location is on a file system of the operating system."""
+        return self.resolve(location)[0] is self._local
+
+    def children(self, folder: str) -> Iterator[tuple[str, fs.FileInfo | None]]:
+        """The name of each direct child of a folder, with its :meth:`info` if the listing has brought that along.
 
-        A child that leads nowhere has the type ``NotFound``; one that is neither file nor folder, ``Unknown``.
+        On a mounted file system it hasn't, and the names come one at a time.
         """
         file_system, path = self.resolve(folder)
         if file_system is not self._local:
-            yield from file_system.get_file_info(fs.FileSelector(path))
+            yield from ((info.base_name, info) for info in file_system.get_file_info(fs.FileSelector(path)))
             return
-        with os.scandir(path) as children:
-            for child in children:
-                try:
-                    yield file_system.get_file_info(child.path)
-                except OSError:
-                    yield fs.FileInfo(child.path, fs.FileType.Unknown)
+        with os.scandir(os.fsencode(path)) as children:
+            yield from ((child.name.decode(), None) for child in children)
+
+    def info(self, location: str) -> fs.FileInfo:
+        """What is at a location: ``NotFound`` if it leads nowhere, ``Unknown`` if to neither file nor folder."""
+        file_system, path = self.resolve(location)
+        try:
+            return file_system.get_file_info(path)
+        except OSError:
+            if file_system is not self._local:
+                raise
+            return fs.FileInfo(path, fs.FileType.Unknown)
+
+    def list(self, folder: str) -> Iterator[fs.FileInfo]:
+        """The :meth:`info` of each direct child of a folder."""
+        return (info or self.info(f"{folder}/{name}") for name, info in self.children(folder))
 
     def is_folder(self, location: str) -> bool:
         """Whether there is a folder at the location, and not just a link to one."""
@@ -114,24 +128,37 @@ class Files:
 
     def write(self, location: str, chunks: Iterable[bytes], size: int | None = None, sha256: str | None = None) -> None:
         """Write a file that only gets its name once it is whole and has the ``size`` and ``sha256`` given."""
+        written, digest = 0, hashlib.sha256()
+        with self.writing(location) as target:
+            for chunk in chunks:
+                written += target.write(chunk)
+                if sha256:
+                    digest.update(chunk)
+            if size not in (None, written) or sha256 not in (None, digest.hexdigest()):
+                raise MismatchError(f"The {written} bytes for {location} are not those expected")
+
+    @contextmanager
+    def writing(self, location: str) -> Iterator[pa.NativeFile]:
+        """A stream into a draft, which becomes the file if the ``with`` block ends without an error."""
         file_system, path = self.resolve(location)
         draft = posixpath.join(posixpath.dirname(path), uuid.uuid4().hex + PARTIAL_SUFFIX)
         file_system.create_dir(posixpath.dirname(path))
-        written, digest = 0, hashlib.sha256()
         try:
             with file_system.open_output_stream(draft, compression=None) as target:
-                for chunk in chunks:
-                    written += target.write(chunk)
-                    if sha256:
-                        digest.update(chunk)
-            if size not in (None, written) or sha256 not in (None, digest.hexdigest()):
-                raise MismatchError(f"The {written} bytes for {location} are not those expected")
+                yield target
             file_system.move(draft, path)
         except BaseException:
             with suppress(OSError):
                 file_system.delete_file(draft)
             raise
 
+    def write_at(self, location: str, offset: int, data: bytes) -> None:
+        """Write into a mounted file at an offset, creating it if need be. Others may write elsewhere in it."""
+        self.make_folder(posixpath.dirname(location))
+        with open(os.open(self.resolve(location)[1], os.O_WRONLY | os.O_CREAT, 0o666), "wb") as target:
+            target.seek(offset)
+            target.write(data)
+
 
 class RunFolder:
     """A new, empty folder inside the shared one. What a run puts there, it may also remove."""
