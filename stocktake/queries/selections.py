@@ -8,7 +8,7 @@ from stocktake.queries import sql_fragments as sql
 from stocktake.sources.file_lists import lines_of, trimmed_names
 from stocktake.sources.tables import load_all
 from stocktake.storage.store import Store
-from stocktake.workflows import selections
+from stocktake.workflows import copy_lists, selections
 
 _COPY_NAMES = sql.grouped(f"""
     SELECT *, bool_or(contains(path, ':')) OVER (PARTITION BY scope) AS rejected FROM (
@@ -38,15 +38,35 @@ def copy_group_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a text list of names for each folder group of the copy requests, and give the lines read back."""
     store = Store.scratch(spark)
     selections.copy_selected(*load_all(spark, data_dir, "requests", "request_lines", "inventory"), store)
-    groups = store.load("copy_groups").selectExpr("request_id", "md5(group_prefix) as group", "group_prefix")
-    listed = selections.write_group_lists(store).join(groups, ["request_id", "group"])
-    return listed.select("request_id", "group_prefix", "line")
+    listed = copy_lists.read_lists(selections.write_group_lists(store))
+    return listed.selectExpr("request_id", "group_prefix", "rel_name as line")
 
 
 GROUP_LISTS_SQL = f"""
 WITH {_COPY_NAMES}
 SELECT scope AS request_id, group_prefix, if(group_prefix = '', path, substr(path, length(group_prefix) + 2)) AS line
-FROM grouped WHERE NOT rejected AND NOT contains(line, chr(10)) AND NOT contains(line, chr(13))
+FROM grouped WHERE NOT rejected AND line <> '' AND NOT contains(line, chr(10)) AND NOT contains(line, chr(13))
+"""
+
+
+def write_copy_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand each copy request over as one file of names per folder group, and give the lines read back."""
+    requests, lines = load_all(spark, data_dir, "requests", "request_lines")
+    return copy_lists.read_lists(copy_lists.hand_over_copies(requests, lines, Store.scratch(spark))).select(
+        "request_id", "group_prefix", "rel_name", "src_folder", "dst_folder", "list_file", "list_bytes"
+    )
+
+
+HANDED_OVER_NAMES_SQL = rf"""
+WITH {_COPY_NAMES}, named AS (
+    SELECT *, if(group_prefix = '', path, substr(path, length(group_prefix) + 2)) AS rel_name,
+        if(group_prefix = '', '', '/' || group_prefix) AS below
+    FROM grouped WHERE NOT rejected AND src IS NOT NULL AND dst IS NOT NULL
+    QUALIFY NOT bool_or(regexp_matches(path, '[\r\n]|/$')) OVER (PARTITION BY scope))
+SELECT scope AS request_id, group_prefix, rel_name, rtrim(src, '/') || below AS src_folder,
+    rtrim(dst, '/') || below AS dst_folder,
+    (sum(strlen(rel_name) + 1) OVER (PARTITION BY scope, group_prefix) - 1)::BIGINT AS list_bytes
+FROM named
 """
 
 

@@ -9,6 +9,7 @@ from stocktake.operators import grouping
 from stocktake.plans import selections
 from stocktake.sources.file_lists import lines_of
 from stocktake.storage.store import Store
+from stocktake.workflows.copy_lists import write_lists
 
 
 def copy_selected(requests: DataFrame, lines: DataFrame, inventory: DataFrame, store: Store) -> DataFrame:
@@ -31,18 +32,14 @@ def copy_selected(requests: DataFrame, lines: DataFrame, inventory: DataFrame, s
 
 
 def write_group_lists(store: Store) -> DataFrame:
-    """Write the names of :func:`copy_selected` as text files in ``group_lists``, a folder per group.
+    """Write the names of :func:`copy_selected` as one text file per group, and return their index ``group_lists``.
 
-    These are for tools that take a list of files. A folder is named by the MD5 of its group's prefix.
-    Names with a line break fit no such list and go to ``unlisted_names``. Returns the lines as they are
-    read back, with their ``request_id`` and ``group``.
+    These are for tools that take a list of files. Names that are empty or have a line break fit no such
+    list and go to ``unlisted_names``.
     """
-    names = store.load("copy_group_names").selectExpr("rel_name as value", "request_id", "md5(group_prefix) as group")
-    by_group, has_break = ["request_id", "group"], F.col("value").rlike(r"[\r\n]")
-    store.save("unlisted_names", names.where(has_break))
-    lines = names.where(~has_break).hint("rebalance", *by_group)
-    lists = store.save("group_lists", lines, partition_by=by_group, file_format="text")
-    return lists.withColumnRenamed("value", "line")
+    names, fits = store.load("copy_group_names"), F.col("rel_name").rlike(r"\A[^\r\n]++\z")
+    store.save("unlisted_names", names.where(~fits))
+    return store.save("group_lists", write_lists(names.where(fits), store))
 
 
 def size_selected(requests: DataFrame, lines: DataFrame, inventory: DataFrame, store: Store) -> DataFrame:
