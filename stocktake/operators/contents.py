@@ -1,13 +1,14 @@
 """Stored file contents: decoding, slicing and comparing them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.cluster.shared import materialize
 from stocktake.cluster.skew import join_lookup, join_salted, prefilter
 from stocktake.functions.basics import first_label, is_true
-from stocktake.functions.paths import address
+from stocktake.functions.paths import address, without_trailing_slashes
 from stocktake.operators import compare
+from stocktake.operators.inventory import by_parent, entries_below, parent_counts, parents_within
 
 
 def decode_texts(bodies: DataFrame) -> DataFrame:
@@ -52,11 +53,22 @@ def mark_contents(bodies: DataFrame, src: str, dst: str, *, one_way: bool = Fals
     Contents are digested where they are read, so only digests are shuffled.
     """
     digests = compare.both_sides(bodies, src, dst).withColumn("digest", F.sha2("content", 256))
-    unreadable = F.expr("(src is not null and src.digest is null) or (dst is not null and dst.digest is null)")
     pairs = compare.pair_up(digests, ["bucket", "path"], ["digest"], first_by="body_id")
-    return (pairs.where("src is not null") if one_way else pairs).select(
-        "bucket", "path", compare.mark(unreadable, F.expr("src.digest != dst.digest")).alias("marker")
-    )
+    return (pairs.where("src is not null") if one_way else pairs).select("bucket", "path", _marker_by_digest())
+
+
+def mark_requested_contents(checks: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Like :func:`mark_contents`, per ``request_id`` and ``rel_path`` of ``checks`` (request_id, src, dst, one_way).
+
+    A content is digested once however many checks cover it, and hardly any that none covers.
+    """
+    folders = checks.selectExpr("request_id", "one_way", "stack(2, true, src, false, dst) as (is_src, folder)")
+    folders = folders.withColumn("folder", without_trailing_slashes("folder"))
+    counts = materialize(parent_counts(bodies))
+    covered = prefilter(by_parent(bodies), parents_within(folders.select("folder").distinct(), counts), "parent")
+    digests = covered.selectExpr("body_id as entry_id", "parent", "leaf", "unhex(sha2(content, 256)) as digest")
+    pairs = compare.pair_up(entries_below(folders, digests, counts), ["request_id", "one_way", "rel_path"], ["digest"])
+    return pairs.where(F.isnotnull("src") | ~is_true("one_way")).select("request_id", "rel_path", _marker_by_digest())
 
 
 def diff_contents(bodies: DataFrame, inventory: DataFrame, src: str, dst: str) -> DataFrame:
@@ -67,3 +79,8 @@ def diff_contents(bodies: DataFrame, inventory: DataFrame, src: str, dst: str) -
     )
     hidden = (F.col("marker") == compare.DIFFERENT) & is_true("listed_equal")
     return marked.join(listed, ["bucket", "path"], "left").select("bucket", "path", "marker", hidden.alias("hidden"))
+
+
+def _marker_by_digest() -> Column:
+    unreadable = F.expr("(src is not null and src.digest is null) or (dst is not null and dst.digest is null)")
+    return compare.mark(unreadable, F.expr("src.digest != dst.digest")).alias("marker")

@@ -1,9 +1,14 @@
 """Cutting files into byte ranges that can travel in parallel."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.shared import materialize
+from stocktake.cluster.skew import join_lookup, running_totals
 from stocktake.functions import parts
+from stocktake.functions.basics import div
 from stocktake.operators.inventory import Side, files
 
 UPLOAD_PART_BYTES = 96 * parts.MIB
@@ -57,3 +62,24 @@ def _positive(n_bytes: int) -> int:
     if n_bytes <= 0:
         raise ValueError(f"A range must have at least one byte, not {n_bytes}")
     return n_bytes
+
+
+def with_stretches(slices: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Add to ``slices`` (start, end) the ``span_start`` and ``span_end`` of their stretch, null for an empty slice.
+
+    The slices of one ``file`` that overlap or touch, directly or through others, form a stretch. It lasts as long as
+    more slices have begun than ended. That count runs block by block, so one file may have any number of slices.
+    """
+    ends = "inline(array(struct(start as position, 1L as step), struct(end as position, -1L as step)))"
+    edges = slices.where("start < end").selectExpr(*file, ends)
+    edges = edges.groupBy(*file, "position").agg(F.sum("step").alias("step"))
+    block = div("position", parts.MIB)
+    counted = running_totals(edges.withColumn("n_open", F.col("step")), file, "position", block, ["n_open"])
+    openings = materialize(counted.selectExpr(*file, "position", "bigint(n_open = step) as stretch"))
+    numbered = materialize(running_totals(openings, file, "position", block, ["stretch"]))
+    spans = numbered.groupBy(*file, "stretch").agg(
+        F.min("position").alias("span_start"), F.max("position").alias("span_end")
+    )
+    by_edge = join_lookup(numbered, spans, [*file, "stretch"]).drop("stretch")
+    placed = slices.withColumn("position", F.expr("if(start < end, start, null)"))
+    return join_lookup(placed, by_edge, [*file, "position"], "left").drop("position")

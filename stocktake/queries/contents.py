@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.cluster.skew import join_lookup
 from stocktake.operators import contents
 from stocktake.queries import BACKUP, LIVE
 from stocktake.queries import sql_fragments as sql
@@ -11,6 +12,7 @@ from stocktake.storage.store import Store
 from stocktake.transfer.folders import RunFolder
 from stocktake.transfer.multipart import MultipartCopy, require_verified
 from stocktake.workflows.comparisons import check_sides
+from stocktake.workflows.content_checks import Reports, check_stored_contents
 
 
 def read_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +87,39 @@ FROM ({CONTENT_DIFFERENCES_SQL}) GROUP BY bucket
 """
 
 
+def check_folder_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each request's two folders by their bytes: every path's line of the report, with the request's verdict."""
+    store, tables = Store.scratch(spark), load_all(spark, data_dir, "requests", "object_bodies")
+    verdicts = check_stored_contents(*tables, store, Reports(combined=True, match=True))
+    reported = join_lookup(store.load("content_reports").where("report = 'combined'"), verdicts, ["request_id"])
+    without_paths = verdicts.where("n_match + n_differences = 0").selectExpr("*", "'' as rel_path", "'none' as kind")
+    everything = reported.unionByName(without_paths, allowMissingColumns=True)
+    return everything.select("request_id", "rel_path", "kind", "line", "success", "status")
+
+
+_SIDE_CONTENTS = """SELECT request_id, substr(address, length(rtrim({0}, '/')) + 2) AS rel_path, body_id, content
+        FROM checks JOIN objects ON starts_with(address, rtrim({0}, '/') || '/')"""
+
+CONTENT_REPORTS_SQL = f"""
+WITH checks AS (FROM requests WHERE verb = 'check'),
+objects AS (
+    SELECT {sql.ADDRESS} AS address, body_id, content FROM object_bodies
+    QUALIFY body_id = min(body_id) OVER (PARTITION BY address)),
+compared AS (
+    SELECT request_id, rel_path,
+        CASE WHEN (s.body_id IS NOT NULL AND s.content IS NULL) OR (d.body_id IS NOT NULL AND d.content IS NULL)
+            THEN ['error', '!']
+            WHEN d.body_id IS NULL THEN ['missing_on_dst', '+'] WHEN s.body_id IS NULL THEN ['missing_on_src', '-']
+            WHEN s.content <> d.content THEN ['differ', '*'] ELSE ['match', '='] END AS finding
+    FROM ({_SIDE_CONTENTS.format("src")}) s FULL JOIN ({_SIDE_CONTENTS.format("dst")}) d USING (request_id, rel_path)
+    JOIN checks USING (request_id) WHERE s.body_id IS NOT NULL OR one_way IS NOT TRUE)
+SELECT request_id, coalesce(rel_path, '') AS rel_path, coalesce(finding[1], 'none') AS kind,
+    finding[2] || ' ' || rel_path AS line, n = 0 AS success, if(n = 0, 'OK', n || ' differences found') AS status
+FROM (SELECT *, count(*) FILTER (finding[1] <> 'match') OVER (PARTITION BY request_id) AS n
+    FROM checks LEFT JOIN compared USING (request_id))
+"""
+
+
 def copy_contents_in_parts(spark: SparkSession, data_dir: str, part_bytes: int = 1024) -> DataFrame:
     """Copy each content through staged parts, and describe the merged objects as they are read back."""
     run = RunFolder(spark, "multipart")
