@@ -79,8 +79,13 @@ def verdict(differences: ColumnOrName) -> Column:
     return F.when(column(differences) == 0, "OK").otherwise(F.concat_ws(" ", differences, F.lit("differences found")))
 
 
-def diff(
-    inventory: DataFrame,
+def diff(inventory: DataFrame, src: str, dst: str, **options) -> DataFrame:
+    """Compare two sides of an inventory; see :func:`report` for the result and the options."""
+    return report(pair_files(inventory, src, dst), src, dst, **options)
+
+
+def report(
+    pairs: DataFrame,
     src: str,
     dst: str,
     *,
@@ -94,7 +99,6 @@ def diff(
     ``one_way`` leaves out what only the destination has. The size limits are inclusive and apply to
     each side by itself.
     """
-    pairs = pair_files(inventory, src, dst)
     if min_size is not None or max_size is not None:
         pairs = within_sizes(pairs, F.lit(min_size), F.lit(max_size))
     if one_way:

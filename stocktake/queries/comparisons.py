@@ -8,6 +8,7 @@ from stocktake.queries import sql_fragments as sql
 from stocktake.sources.tables import load, load_all
 from stocktake.storage.store import Store
 from stocktake.workflows import comparisons
+from stocktake.workflows.stored_sides import StoredSides
 
 _BOTH_ADDRESSES = "'work:' || bucket || '/' || path AS src_path, 'vault:' || bucket || '/' || path AS dst_path"
 
@@ -50,6 +51,23 @@ FROM pairs GROUP BY bucket
 """
 
 
+def locate_changed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a digest of every folder of both sides, and trace each bucket's differences down to their folders."""
+    sides = StoredSides(Store.scratch(spark))
+    sides.save(load(spark, data_dir, "inventory"), LIVE, BACKUP)
+    return sides.changed_folders(LIVE, BACKUP)
+
+
+CHANGED_FOLDERS_SQL = f"""
+WITH {sql.PAIRS}, folders AS (
+    SELECT bucket, dir_path, count(*) FILTER (marker <> '=') AS n_differences
+    FROM (SELECT *, unnest(list_distinct({sql.prefixes("path")} || [''])) AS dir_path FROM pairs) GROUP BY ALL)
+SELECT f.*, f.n_differences = 0 AS synced
+FROM folders f JOIN folders above ON above.bucket = f.bucket AND above.dir_path = {sql.parent("f.dir_path")}
+WHERE f.dir_path = '' OR above.n_differences > 0
+"""
+
+
 def detect_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files missing from the backup that it has under another path, so that a rename can replace a transfer."""
     return compare.renames(load(spark, data_dir, "inventory"), LIVE, BACKUP)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stocktake.cluster.shared import unused_folder
+from stocktake.storage.buckets import Buckets
 
 logger = logging.getLogger(__name__)
 
@@ -48,10 +49,11 @@ class Store:
         *,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        buckets: Buckets | None = None,
         note: object = None,
     ) -> DataFrame:
-        """Make ``rows`` the table's whole content and return them as read back."""
-        return self._write(name, rows, "whole", partition_by, file_format, note)
+        """Make ``rows`` the table's whole content and return them as read back. Buckets are plain Parquet."""
+        return self._write(name, rows, "whole", partition_by, file_format, note, buckets)
 
     def append(self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = (), note: object = None) -> DataFrame:
         """Add ``rows`` to a Parquet table and return just them as read back."""
@@ -98,18 +100,30 @@ class Store:
         return [self.path(f"{name}/v{number:06d}") for number in sorted(numbers) if number < max(current, default=0)]
 
     def _write(
-        self, name: str, rows: DataFrame, kind: str, partition_by: Sequence[str], file_format: str, note: object
+        self,
+        name: str,
+        rows: DataFrame,
+        kind: str,
+        partition_by: Sequence[str],
+        file_format: str,
+        note: object,
+        buckets: Buckets | None = None,
     ) -> DataFrame:
         # Folders that a stopped write left behind keep their numbers and are never read.
         version = f"{name}/v{max((int(entry[1]) for entry in self._entries(name)), default=0) + 1:06d}"
-        rows.write.save(self.path(version), format=file_format, partitionBy=list(partition_by) or None)
-        layout = {"format": file_format, "schema": rows.schema.jsonValue(), "note": note}
+        if buckets:
+            buckets.write(rows, self._qualified(self.path(version)))
+        else:
+            rows.write.save(self.path(version), format=file_format, partitionBy=list(partition_by) or None)
+        layout = {"format": file_format, "schema": rows.schema.jsonValue(), "buckets": buckets, "note": note}
         self._publish_text(f"{version}.{kind}", json.dumps(layout))
         logger.info("Wrote %s", self.path(version))
         return self._read(self.path(version), layout)
 
     def _read(self, folder: str, layout: dict) -> DataFrame:
         schema = StructType.fromJson(layout["schema"])
+        if layout.get("buckets"):
+            return Buckets(*layout["buckets"]).read(self.spark, self._qualified(folder), schema)
         return self.spark.read.load(literal_glob(folder), format=layout["format"], schema=schema).select(schema.names)
 
     def _current_markers(self, name: str) -> list[str]:
@@ -155,6 +169,10 @@ class Store:
         path = self._java("org.apache.hadoop.fs.Path")(self.path(name))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _qualified(self, location: str) -> str:
+        """The location in full; Spark's catalog would look for a relative one inside the warehouse."""
+        return self._resolve("")[0].makeQualified(self._java("org.apache.hadoop.fs.Path")(location)).toString()
+
     def _java(self, class_name: str) -> Any:
         return getattr(self.spark._jvm, class_name)
 
