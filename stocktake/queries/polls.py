@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktake.operators import polls, progress
+from stocktake.operators import polls, progress, timeline
 from stocktake.queries import sql_fragments as sql
 from stocktake.schemas import COUNTERS, GAUGES
 from stocktake.sources.tables import load, load_stream
 from stocktake.storage.store import Store
-from stocktake.streaming.jobs import JobMonitor, LostJobAlarms, ProgressTracker
+from stocktake.streaming.jobs import JobMonitor, LostJobAlarms, ProgressTracker, TransitionLog
 from stocktake.workflows.results import validate_progress
 
 _JUDGED = f"""judged AS (
@@ -59,6 +59,27 @@ LEFT JOIN settled USING (execute_id, job_id)
 """
 
 
+def stream_job_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the polls and give each job's changes of state, with the time spent in the state that it left."""
+    return TransitionLog(Store.scratch(spark)).run(load_stream(spark, data_dir, "job_polls"))
+
+
+JOB_TRANSITIONS_SQL = f"""
+WITH {_JUDGED}, states AS (
+    SELECT *, CASE WHEN outcome IN ('transient', 'malformed', 'running')
+            THEN if(bool_or(cancel_requested) OVER job, 'cancellation_requested', 'running')
+        WHEN outcome = 'failed' AND cancel_requested AND contains(error, 'context canceled') THEN 'cancelled'
+        WHEN outcome IN ('succeeded', 'failed') THEN outcome ELSE 'lost' END AS state
+    FROM judged WINDOW job AS (PARTITION BY execute_id, job_id ORDER BY poll_id)
+    QUALIFY count(*) FILTER (outcome NOT IN ('transient', 'malformed', 'running'))
+        OVER (job ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0)
+SELECT execute_id, job_id, poll_id, lag(state) OVER in_order AS from_state, state AS to_state, polled_at AS changed_at,
+    (epoch_us(polled_at) - epoch_us(lag(polled_at) OVER in_order)) / 1e6 AS seconds_before
+FROM (FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY execute_id, job_id ORDER BY poll_id))
+WINDOW in_order AS (PARTITION BY execute_id, job_id ORDER BY poll_id)
+"""
+
+
 def stream_lost_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the polls and give an alarm for each job that was unheard of for over 60 seconds."""
     return LostJobAlarms(Store.scratch(spark)).run(load_stream(spark, data_dir, "job_polls"))
@@ -105,6 +126,35 @@ def progress_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.request_progress(load(spark, data_dir, "job_polls"))
 
 
+def replay_request_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operation's progress at every half second of its life, stalls included, up to its final snapshot."""
+    return timeline.progress_timeline(load(spark, data_dir, "job_polls"))
+
+
+PROGRESS_TIMELINE_SQL = """
+WITH snapshots AS (
+    FROM (SELECT DISTINCT ON (poll_id) * FROM job_polls) WHERE stats IS NOT NULL AND reply_execute_id = execute_id
+    QUALIFY count(*) FILTER (finished) OVER (PARTITION BY request_id, execute_id, job_id ORDER BY polled_at, poll_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0),
+clocks AS (
+    SELECT request_id, epoch_us(min(polled_at)) AS origin,
+        (epoch_us(max(polled_at)) - origin + 499999) // 500000 AS last_tick
+    FROM snapshots GROUP BY request_id),
+latest AS (
+    SELECT request_id, tick, tick_at, last_tick,
+        arg_max({'finished': finished, 'stats': stats}, (polled_at, poll_id)) AS job
+    FROM (SELECT *, make_timestamptz(origin + tick * 500000) AS tick_at
+        FROM (SELECT *, unnest(range(last_tick + 1)) AS tick FROM clocks))
+    JOIN snapshots USING (request_id) WHERE polled_at <= tick_at
+    GROUP BY request_id, tick, tick_at, last_tick, execute_id, job_id)
+SELECT request_id, tick, tick_at, count(*) AS n_jobs, count(*) FILTER (job.finished) AS n_finished,
+    coalesce(sum(job.stats.bytes), 0)::BIGINT AS bytes, coalesce(sum(job.stats.total_bytes), 0)::BIGINT AS total_bytes,
+    coalesce(sum(job.stats.transfers), 0)::BIGINT AS transfers, coalesce(sum(job.stats.errors), 0)::BIGINT AS errors,
+    tick = last_tick AS is_final
+FROM latest GROUP BY request_id, tick, tick_at, last_tick
+"""
+
+
 def active_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that were in flight when each unfinished job last reported progress."""
     return polls.active_transfers(load(spark, data_dir, "job_polls"))

@@ -7,6 +7,7 @@ from stocktake.queries import AS_OF
 from stocktake.queries import sql_fragments as sql
 from stocktake.sources.tables import load, load_all, load_stream
 from stocktake.storage.store import Store
+from stocktake.streaming.completions import CompletionWatch
 from stocktake.streaming.uploads import ResumeLog
 from stocktake.workflows import uploads
 
@@ -207,6 +208,23 @@ FROM found
 """
 
 
+def stream_upload_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the staging log and give each upload once its last part is written, flagging surplus parts."""
+    watch = CompletionWatch(Store.scratch(spark), load(spark, data_dir, "uploads"))
+    return watch.run(load_stream(spark, data_dir, "staged_chunks"))
+
+
+COMPLETED_UPLOADS_SQL = f"""
+WITH {_LAYOUTS}, {_FOUND}, parts AS (
+    SELECT upload_id, total_parts, part_number, finished_at, part_number BETWEEN 1 AND total_parts AS is_expected
+    FROM layouts JOIN found USING (upload_id) WHERE upload_mode = 'staged')
+SELECT upload_id, total_parts, max(finished_at) FILTER (is_expected) AS completed_at,
+    (arg_max(part_number, (finished_at, part_number)) FILTER (is_expected))::INT AS closing_part,
+    count(*) FILTER (NOT is_expected) AS n_surplus, n_surplus = 0 AS ready
+FROM parts GROUP BY upload_id, total_parts HAVING count(*) FILTER (is_expected) = total_parts
+"""
+
+
 def direct_upload_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next run of each direct upload: whether it resumes, which parts it sends and how it ends."""
     plan = uploads.resume_direct(load(spark, data_dir, "uploads"), Store.scratch(spark))

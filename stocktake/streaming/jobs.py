@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.basics import ColumnOrName, first_label, is_true, non_empty
+from stocktake.functions.times import MICROS_PER_SECOND, micros_between
 from stocktake.operators import polls, progress
 from stocktake.operators.polls import FINAL_ERRORS, JOB
 from stocktake.storage.ledger import KeyedTable, Ledger
@@ -36,31 +37,71 @@ class JobMonitor(StreamJob):
 
     def flows(self, stream: DataFrame) -> list[Flow]:
         judged = polls.interpret(stream)
-        bad = judged.where("outcome in ('transient', 'malformed')").select(
-            "poll_id", *JOB, "polled_at", "outcome", "error"
-        )
-        return [
-            Flow("job_states", job_states(judged), self._states.upsert),
-            Flow("bad_polls", bad, lambda rows, batch_id: self.bad_polls.add(rows)),
-        ]
+        return [Flow("job_states", job_states(judged), self._states.upsert), _log_bad_polls(judged, self.bad_polls)]
 
     def result(self) -> DataFrame:
         return self._states.read()
 
 
+class TransitionLog(StreamJob):
+    """Keep ``job_transitions``: each job's changes of state, with the time that it spent in the state it left.
+
+    A job's history is stored and replaced as a whole, so a late poll can move, add or withdraw a transition. There
+    is no watermark. Polls that failed in passing or are malformed are logged in ``undecided_polls``.
+    """
+
+    def __init__(self, store: Store):
+        super().__init__(store)
+        self.undecided_polls = Ledger(store, "undecided_polls")
+        self._histories = KeyedTable(store, "job_transitions", JOB)
+
+    def flows(self, stream: DataFrame) -> list[Flow]:
+        judged = polls.interpret(stream)
+        histories = Flow("job_transitions", job_histories(judged), self._histories.upsert)
+        return [histories, _log_bad_polls(judged, self.undecided_polls)]
+
+    def result(self) -> DataFrame:
+        return self._histories.read().select(*JOB, F.inline("transitions"))
+
+
+def job_histories(judged: DataFrame) -> DataFrame:
+    """The ``transitions`` of each job by its interpreted polls, which may be a table or a stream.
+
+    A job only ever moves on: from running to being asked to cancel, and from either to its end. So the first poll
+    of each of these three stages is all that has to be kept, and it can be chosen before the shuffle. A stage
+    counts if its first poll comes before those of the later ones.
+    """
+    stages = {
+        "running": F.lit("running"),
+        "cancelling": F.when(F.col("cancel_requested"), "cancellation_requested"),
+        "settled": _settled_state(),
+    }
+    firsts = [
+        F.min(F.when(F.isnotnull(state), F.struct("poll_id", "polled_at", state.alias("state")))).alias(stage)
+        for stage, state in stages.items()
+    ]
+    entered = """array_compact(array(
+        if(least(cancelling.poll_id, settled.poll_id) <= running.poll_id, null, running),
+        if(settled.poll_id <= cancelling.poll_id, null, cancelling),
+        settled)) as entered"""
+
+    def transition(entry: Column, place: Column) -> Column:
+        left = F.get("entered", place - 1)
+        return F.struct(
+            entry["poll_id"].alias("poll_id"),
+            left["state"].alias("from_state"),
+            entry["state"].alias("to_state"),
+            entry["polled_at"].alias("changed_at"),
+            (micros_between(left["polled_at"], entry["polled_at"]) / MICROS_PER_SECOND).alias("seconds_before"),
+        )
+
+    jobs = judged.groupBy(JOB).agg(*firsts).selectExpr(*JOB, entered)
+    return jobs.select(*JOB, F.transform("entered", transition).alias("transitions"))
+
+
 def job_states(judged: DataFrame) -> DataFrame:
     """The state of each job by its interpreted polls, which may be a table or a stream."""
-    outcome = F.col("outcome")
-    lost = outcome.isin("identity_mismatch", *FINAL_ERRORS.values())
-    failed = outcome == "failed"
-    state = first_label(
-        {
-            "lost": lost,
-            "succeeded": outcome == "succeeded",
-            "cancelled": failed & F.col("cancel_requested") & F.col("error").contains(CANCELLED_TEXT),
-            "failed": failed,
-        }
-    )
+    outcome, state = F.col("outcome"), _settled_state()
     error = F.when(outcome != "succeeded", non_empty("error"))
     detail = F.when(outcome == "identity_mismatch", "identity mismatch").otherwise(error)
     settlement = F.struct(
@@ -199,3 +240,21 @@ class ProgressTracker(StreamJob):
                 self._on_progress(updated)
             except Exception:
                 logger.exception("The progress callback failed on batch %d", batch_id)
+
+
+def _settled_state() -> Column:
+    """The state in which the current interpreted poll settles its job, null if it doesn't."""
+    outcome = F.col("outcome")
+    return first_label(
+        {
+            "lost": outcome.isin("identity_mismatch", *FINAL_ERRORS.values()),
+            "succeeded": outcome == "succeeded",
+            "cancelled": (outcome == "failed") & F.col("cancel_requested") & F.col("error").contains(CANCELLED_TEXT),
+            "failed": outcome == "failed",
+        }
+    )
+
+
+def _log_bad_polls(judged: DataFrame, log: Ledger) -> Flow:
+    bad = judged.where("outcome in ('transient', 'malformed')").select("poll_id", *JOB, "polled_at", "outcome", "error")
+    return Flow(log.name, bad, lambda rows, batch_id: log.add(rows))

@@ -2,15 +2,17 @@
 
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from stocktake.queries import catalog, feed, polls, uploads
 from stocktake.sources.tables import load, stream_table, table_path
-from stocktake.streaming.jobs import JobMonitor, LostJobAlarms, ProgressTracker
+from stocktake.streaming.completions import CompletionWatch, from_runs, to_runs
+from stocktake.streaming.jobs import JobMonitor, LostJobAlarms, ProgressTracker, TransitionLog
 from stocktake.streaming.listings import CatalogLoader, CopyQueue, ScanFailedError, ScanMonitor
 from stocktake.streaming.uploads import ResumeLog
-from tests.builders import arrow_table, at, inventory, line, rows, stopped_before, values
+from tests.builders import arrow_table, at, inventory, line, rows, stopped_before, table, values
 from tests.sql_check import assert_matches_sql
 
 
@@ -42,6 +44,10 @@ JOBS = {
     "scan_states": ("listing_feed", lambda store, read: ScanMonitor(store), feed.SCAN_STATES_SQL),
     "finished_parts": ("staged_chunks", lambda store, read: ResumeLog(store), uploads.FINISHED_PARTS_SQL),
     "job_states": ("job_polls", lambda store, read: JobMonitor(store), polls.JOB_STATES_SQL),
+    "job_transitions": ("job_polls", lambda store, read: TransitionLog(store), polls.JOB_TRANSITIONS_SQL),
+    "upload_completions": (
+        "staged_chunks", lambda store, read: CompletionWatch(store, read("uploads")), uploads.COMPLETED_UPLOADS_SQL
+    ),
     "job_alarms": ("job_polls", lambda store, read: LostJobAlarms(store), polls.JOB_ALARMS_SQL),
     "request_progress": ("job_polls", lambda store, read: ProgressTracker(store), polls.REQUEST_PROGRESS_SQL),
 }
@@ -147,3 +153,42 @@ def test_a_matching_listing_takes_a_file_off_the_queue_for_good(spark, store, tm
     inbox.deliver([{"scan_id": 3, "line": line("f")}])
     assert queue.run(inbox.deliver([{"scan_id": 2, "line": line("f", Size=2)}])).isEmpty()
     assert values(queue.rejected_lines.read(), "line") == [""]
+
+
+def test_a_late_poll_corrects_the_stored_transitions(spark, store, tmp_path):
+    def poll(number, **details):
+        return {"poll_id": number, "polled_at": at(number * 1.5), **details}
+
+    def history(*arrivals):
+        return rows(log.run(inbox.deliver(list(arrivals))), "poll_id", "from_state", "to_state", "seconds_before")
+
+    inbox, log = Inbox(spark, tmp_path, "job_polls"), TransitionLog(store)
+    ending = poll(9, cancel_requested=True, finished=True, error="context canceled")
+    assert history(poll(2), poll(5, cancel_requested=True), poll(6), ending) == [
+        (2, None, "running", None),
+        (5, "running", "cancellation_requested", 4.5),
+        (9, "cancellation_requested", "cancelled", 6.0),
+    ]
+    assert history(poll(1, finished=None, error="timeout"), poll(3, finished=None, error="job not found")) == [
+        (1, None, "running", None),
+        (3, "running", "lost", 3.0),
+    ]
+    assert rows(log.undecided_polls.read(), "poll_id", "outcome") == [(1, "transient")]
+
+
+def test_an_upload_is_announced_by_its_last_part_and_corrected_by_late_rows(spark, store, tmp_path):
+    def completions(*parts):
+        log = [{"name": f"part.{number}_0-1", "written_at": at(seconds)} for number, seconds in parts]
+        return rows(watch.run(inbox.deliver(log) if log else inbox.stream()))
+
+    inbox, watch = Inbox(spark, tmp_path, "staged_chunks"), CompletionWatch(store, table(spark, "uploads", [{}]))
+    assert completions() == []
+    assert completions((1, 20.000001), (3, 20.000001), (3, 50)) == []
+    assert completions((2, 30)) == [(1, 3, at(30), 2, 0, True)]
+    assert completions((2, -86_400), (0, 1), (10**17, 1), (0, 2)) == [(1, 3, at(20.000001), 3, 2, False)]
+
+
+def test_finished_numbers_are_kept_as_runs():
+    numbers = np.array([*range(1, 9001), 9500, 10**17])
+    assert to_runs(numbers).tolist() == [1, 9001, 9500, 9501, 10**17, 10**17 + 1]
+    assert from_runs(to_runs(numbers)).tolist() == numbers.tolist()
