@@ -19,8 +19,12 @@ TESTED_OTHERWISE = {
     "error_families": "test_estimates.test_errors_of_one_cause_form_one_family",
     "shuffle_listing": "test_listing.test_a_shuffle_is_a_repeatable_permutation_of_each_bucket",
     "export_listing_json": "test_sources.test_an_exported_listing_reads_back_exactly",
+    "apply_folder_requests": "test_request_queue.test_the_query_matches_one_request_after_another",
 }
 
+# Columns whose values are a job's own choice, and which its SQL therefore leaves out.
+OPEN_COLUMNS = {"write_copy_lists": ["list_file"], "locate_changed_folders": ["src_digest", "dst_digest"]}
+
 
 def _statements():
     """Every query with the statement that follows it in its module, or None."""
@@ -54,7 +58,8 @@ def comparisons(request, spark, odd_dir, data_root):
     folders = {"odd_rows": odd_dir, "sample_tables": str(data_root / "sf0.01")}
 
     def compare(query, statement, tables):
-        assert_matches_sql(query(spark, folders[tables]), statement, folders[tables])
+        stated = query(spark, folders[tables]).drop(*OPEN_COLUMNS.get(query.__name__, []))
+        assert_matches_sql(stated, statement, folders[tables])
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
