@@ -1,41 +1,40 @@
 """Families of error texts that have one cause.
 
-A text's family is the text with its variable parts masked. A part is variable by its kind: a secret,
-a location, an id, a number, the name of a host or the like, or a reply that the error passes on. How
-often or how long a text is plays no part, so a family never changes as more errors come in.
+A text's family is the text with its variable parts masked. A part is variable by its kind: a secret, a location, an
+id, a number, the name of a host or the like, or a listing of names. All other words stay, those of a reply that the
+error passes on included. How often a text occurs plays no part, so a family never changes as more errors come in.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.functions.basics import bind, non_empty
+from stocktake.functions.basics import non_empty
 from stocktake.functions.redaction import cap_length, redact
 
 NO_TEXT = "<no error text>"
 
-# Words that tell a cause. They are never taken for a name, and are all that stays of a reply.
-CAUSE_WORDS = (
-    "busy canceled cancelled closed conflict corrupt denied disabled down error exceeded exists expired failed "
-    "forbidden full invalid limit locked mismatch missing not quota refused reset revoked throttled timed timeout "
-    "unauthorized unavailable unknown unreachable unsupported"
-).split()
+# What a number follows if it is a code; and what it follows if it is one provided that HTTP has such a status.
+_CODE_LEAD = r'(?:status|http|http/\d|http/\d\.\d|code|errno|error)"?[ :=]{1,3}|http/|http/\d\.'
+_REPLY_LEAD = r"(?:returned|responded|replied|answered|said|says|got)(?: with)?:? "
 
-_CAUSE = rf"(?:{'|'.join(CAUSE_WORDS)})\b"
-_STATUS_LEAD = r'(?:status|http|http/\d|http/\d\.\d|code|errno|error)"?[ :=]{1,3}'
+# A word after "host" or the like is a name if something is then said of it, or if it is spelled like no word.
+_NAME = r"""[^ :,;]++(?= (?:is|was|has|does|did|cannot|not)\b)|(?=['"]|[^ :,;]*?(?:\d|\w[._@-]\w))[^ :,;]++"""
 
-# Splits a text into its own words and the reply of another system that it ends with.
-_REPLY = r'(?is)\A(.*?\b(?:said|says|replied|answered|body|output):)(?! ?\{)(.*)'
+# No sentence goes on for so many words without punctuation and without one as short as "of" or "the".
+_LISTED_NAMES = 16
+_BARE_WORD = r"(?!(?:[a-z]{1,2}|and|for|not|the)(?!\S))[^\s\p{Punct}]++(?!\S)"
 
 # Applied in this order.
 _MASKS = (
     (r"\s+", " "),
     (r"\b[a-z][a-z0-9+.-]*+://\S++", "<url>"),
-    (r'(" ?: ?)"[^"\\]*+(?:\\.[^"\\]*+)*+"', '$1"<text>"'),
+    (r'(" ?: ?)"(?![a-z]++(?:_[a-z]++)++")[^"\\]*+(?:\\.[^"\\]*+)*+"', '$1"<text>"'),
     (r"<path>/.*?(?=: |\z)", "<path>"),
     (r'(?i)(?<![^ "=])(?!http/\d)[^ "=/]*+/[^ "]*?(?=[:,;]?(?:[ "]|\z))', "<path>"),
-    (rf"(?i)\b(host|user|account|bucket|node|tenant) (?!{_CAUSE}|(?:is|was|has|does)\b)[^ :,;]++", "$1 <name>"),
+    (rf"(?i)(?<!\S){_BARE_WORD}(?: {_BARE_WORD}){{{_LISTED_NAMES - 1},}}+", "<names>"),
+    (rf"(?i)\b(host|user|account|bucket|node|tenant) (?!(?:is|was|has|does|did) )(?:{_NAME})", "$1 <name>"),
     (r"\b\p{XDigit}{8,}(?:-\p{XDigit}{4,})*\b", "<n>"),
-    (rf"(?i)(?<!{_STATUS_LEAD}|http/|http/\d\.)\b\d[\w.]*+", "<n>"),
+    (rf"(?i)(?<!{_CODE_LEAD})(?!(?<={_REPLY_LEAD})[1-5]\d\d\b(?! bytes))\b\d[\w.]*+", "<n>"),
 )
 
 
@@ -48,7 +47,7 @@ def family() -> Column:
         text = F.replace(text, known, F.lit("<path>"))
     for pattern, mask in _MASKS:
         text = F.regexp_replace(text, pattern, mask)
-    return F.coalesce(bind(text, lambda masked: non_empty(F.trim(_shorten_reply(masked)))), F.lit(NO_TEXT))
+    return F.coalesce(non_empty(F.trim(text)), F.lit(NO_TEXT))
 
 
 def assign_families(results: DataFrame) -> DataFrame:
@@ -73,10 +72,3 @@ def summarize(results: DataFrame) -> DataFrame:
             F.min_by("safe_error", "result_id").alias("example"),
         )
     )
-
-
-def _shorten_reply(text: Column) -> Column:
-    reply = F.lower(F.regexp_extract(text, _REPLY, 2))
-    causes = F.array_distinct(F.regexp_extract_all(reply, F.lit(rf"\b(?:{_STATUS_LEAD}\d+|{_CAUSE})"), 0))
-    shortened = F.concat_ws(" ", F.regexp_extract(text, _REPLY, 1), F.lit("<text>"), F.sort_array(causes))
-    return F.when(text.rlike(_REPLY), shortened).otherwise(text)

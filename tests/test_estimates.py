@@ -143,3 +143,12 @@ def test_different_causes_stay_apart_however_many_and_long_they_are(spark):
     errors += [f"{lead}{cause} {filler}" for lead in ("", "copy: ", "gateway said: ") for cause in causes]
     results = table(spark, "job_results", [{"ok": False, "error": error} for error in errors])
     assert values(error_families.summarize(results), "n_jobs") == [1] * len(errors)
+
+
+def test_a_reply_keeps_its_cause_whatever_its_words(spark):
+    replies = ["no space left on device", "bad signature", "too many requests", "file not found", "teapot"]
+    errors = [f"server said: {reply} (request {{0}}, /tmp/{{1}})" for reply in [*replies, "operation not permitted"]]
+    errors += [f"server returned {status} after {{0}}s" for status in (403, 404, 503)]
+    errors += ["account suspended", "account deleted", "account {1}-{0} suspended", "user {1} does not exist"]
+    results = [{"ok": False, "error": error.format(*fillers)} for error in errors for fillers in [(7, "a"), (81, "b")]]
+    assert values(error_families.summarize(table(spark, "job_results", results)), "n_jobs") == [2] * len(errors)
