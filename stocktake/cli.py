@@ -4,14 +4,15 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.functions.paths import after_first, remote_of
 from stocktake.functions.sizes import parse_size
-from stocktake.operators import compare, contents, listing, tree
+from stocktake.operators import compare, contents, listing, timeline, tree
 from stocktake.session import build_session
 from stocktake.sources.file_lists import read_text_lists
 from stocktake.sources.tables import read_table, stream_table
@@ -19,14 +20,22 @@ from stocktake.storage.catalog import FileCatalog
 from stocktake.storage.database import CatalogDatabase
 from stocktake.storage.store import Store
 from stocktake.streaming.base import StreamJob
-from stocktake.streaming.jobs import JobMonitor, LostJobAlarms, ProgressTracker
+from stocktake.streaming.completions import CompletionWatch
+from stocktake.streaming.folders import PAGE_SIZE, ListingPager
+from stocktake.streaming.jobs import JobMonitor, LostJobAlarms, ProgressTracker, TransitionLog
 from stocktake.streaming.listings import CatalogLoader, CopyQueue, ScanMonitor
 from stocktake.streaming.uploads import ResumeLog
+from stocktake.transfer.byte_ranges import copy_ranges
+from stocktake.transfer.catalog import catalog_folder
 from stocktake.transfer.folders import canonical
 from stocktake.transfer.multipart import MultipartCopy, require_verified
 from stocktake.transfer.scan import scan_folder, take_inventory
 from stocktake.transfer.trees import TransferOptions, run_orders, transfer_folder
 from stocktake.workflows import comparisons, listings, removals, results, selections, uploads
+from stocktake.workflows.content_checks import Reports, check_real_folders, check_stored_contents
+from stocktake.workflows.copy_lists import hand_over_copies
+from stocktake.workflows.queues import apply_requests
+from stocktake.workflows.stored_sides import StoredSides
 from stocktake.workflows.trees import TreeTransfer
 
 DATABASE_URL_VARIABLE = "STOCKTAKE_DATABASE_URL"
@@ -78,6 +87,10 @@ class Run:
         )
         return job.run(stream, self.args.interval)
 
+    def reports(self) -> Reports:
+        """The reports of a check that are switched on."""
+        return Reports(*[getattr(self.args, name) for name in Reports._fields])
+
     def size(self, option: str) -> int | None:
         """The bytes of an option given as a size text."""
         text = getattr(self.args, option)
@@ -128,6 +141,11 @@ _DEPTH = _option("--max-depth", "levels to go down; negative for all", type=int,
 _SIZE_ONLY = _flag("--size-only", "take files of equal size for equal")
 _ONE_WAY = _flag("--one-way", "leave out what only the destination has")
 _EMPTY_DIRS = _flag("--create-empty-dirs", "also create the source's empty directories")
+_FOLDER = _option("folder", "a folder that all executors can reach")
+_REPORTS = [
+    _option(f"--{name.replace('_', '-')}", "write this report", action=argparse.BooleanOptionalAction, default=on)
+    for name, on in Reports()._asdict().items()
+]
 _STREAM = [
     _option("--interval", "keep running and look for new files this often, such as '30 seconds'"),
     _option("--max-files", "files per batch", type=int),
@@ -168,12 +186,24 @@ def export(run: Run) -> None:
     listings.export_listing(run.table("inventory"), run.store)
 
 
-@_command(_option("folder", "a folder that all executors can reach"), _DEPTH)
+@_command(_FOLDER, _DEPTH)
 def scan(run: Run) -> None:
     """List the files of a real folder tree."""
     scan_folder(run.args.folder, run.store, max_depth=run.args.max_depth)
 
 
+@_command(_FOLDER, _DEPTH, _option("--root", "its name in the catalog; by default its location"))
+def scan_to_catalog(run: Run) -> None:
+    """Load the files of a real folder tree into the store's file catalog."""
+    catalog_folder(run.args.folder, run.store, root=run.args.root, max_depth=run.args.max_depth)
+
+
+@_command(_FOLDER, _DEPTH, _option("--page-size", "files per page", type=int, default=PAGE_SIZE))
+def stream_folder(run: Run) -> None:
+    """Stream the listing of a real folder tree into pages, going on where a stopped run left off."""
+    ListingPager(run.store, run.args.folder, run.args.page_size, run.args.max_depth).run()
+
+
 @_command(_REMOTE, _flag("--hashes", "read every file for its MD5"), _DEPTH)
 def inventory(run: Run) -> None:
     """Take the inventory of real remotes, for the other commands to work on."""
@@ -238,6 +268,41 @@ def check_sides(run: Run) -> None:
     comparisons.check_sides(marked, run.store).show(truncate=False)
 
 
+@_command("requests", "bodies", *_REPORTS)
+def check_contents(run: Run) -> None:
+    """Answer a batch of check requests by the bytes of stored contents."""
+    check_stored_contents(*run.tables("requests", "bodies"), run.store, run.reports())
+
+
+@_command(*_FOLDERS, _ONE_WAY, *_REPORTS)
+def check_folders(run: Run) -> None:
+    """Check two real folders by their bytes."""
+    args = run.args
+    check_real_folders(args.src, args.dst, run.store, run.reports(), one_way=args.one_way).show(truncate=False)
+
+
+@_command(
+    "inventory",
+    _option("sides", "remotes, or folders as remote:bucket/folder", nargs="+"),
+    _option("--buckets", "files per stored table; the same for sides that are to be compared", type=int),
+)
+def store_sides(run: Run) -> None:
+    """Store the files and folder digests of sides, for comparisons that need no shuffle."""
+    StoredSides(run.store, run.args.buckets).save(run.table("inventory"), *run.args.sides)
+
+
+@_command(*_SIDES)
+def changed_folders(run: Run) -> None:
+    """Trace the differences of two stored sides down to their folders."""
+    run.store.save("changed_folders", StoredSides(run.store).changed_folders(run.args.src, run.args.dst))
+
+
+@_command("inventory", "requests")
+def apply_queue(run: Run) -> None:
+    """Apply the copy, sync, move and purge requests to an inventory in order, each once."""
+    apply_requests(*run.tables("inventory", "requests"), run.store)
+
+
 def _tree_transfer(run: Run) -> TreeTransfer:
     return TreeTransfer(run.table("inventory"), run.args.src, run.args.dst, run.store)
 
@@ -283,6 +348,22 @@ def copy_files(run: Run) -> None:
         selections.write_group_lists(run.store)
 
 
+@_command("requests", "lines")
+def hand_over(run: Run) -> None:
+    """Write one list of names per folder group of the copy requests, and an index for transfer workers."""
+    hand_over_copies(*run.tables("requests", "lines"), run.store)
+
+
+@_command("requests", _REMOTE, _option("--out", "the folder for the slices", required=True))
+def copy_bytes(run: Run) -> None:
+    """Cut the requested byte ranges out of real files, into one file each."""
+    asked = run.table("requests").where("verb = 'copy_bytes'").withColumn("remote", remote_of("src"))
+    path = after_first("src", ":")
+    location = F.when(~F.array_contains(F.split(path, "/"), ".."), F.concat("location", path))
+    located = asked.join(run.located_remotes(), "remote", "left").withColumn("location", location)
+    copy_ranges(located, run.args.out, run.store)
+
+
 @_command("requests", "lines", "inventory")
 def delete_files(run: Run) -> None:
     """Take listed files, and where asked the emptied directories, out of an inventory."""
@@ -414,15 +495,28 @@ def watch_parts(run: Run) -> None:
     run.follow(ResumeLog(run.store), "chunks")
 
 
-_POLL_JOBS = {"states": JobMonitor, "alarms": LostJobAlarms, "progress": ProgressTracker}
+@_command("chunks", "uploads", *_STREAM)
+def watch_uploads(run: Run) -> None:
+    """Announce each staged upload once its last missing part is written."""
+    run.follow(CompletionWatch(run.store, run.table("uploads")), "chunks")
+
+
+_POLL_JOBS = {"states": JobMonitor, "transitions": TransitionLog, "alarms": LostJobAlarms, "progress": ProgressTracker}
 
 
 @_command(_option("table", "what to keep", choices=tuple(_POLL_JOBS)), "polls", *_STREAM)
 def watch_jobs(run: Run) -> None:
-    """Keep job states, lost-job alarms or request progress from status polls."""
+    """Keep job states, their transitions, lost-job alarms or request progress from status polls."""
     run.follow(_POLL_JOBS[run.args.table](run.store), "polls")
 
 
+@_command("polls", _option("--seconds", "the time between two ticks", type=float, default=0.5))
+def replay_progress(run: Run) -> None:
+    """Replay a log of status polls as each request's progress at every tick."""
+    ticks = timeline.progress_timeline(run.table("polls"), timedelta(seconds=run.args.seconds))
+    run.store.save("progress_timeline", ticks)
+
+
 @_command(_option("table", "its name in the store"), _option("--rows", "how many", type=int, default=20))
 def show(run: Run) -> None:
     """Print the first stored rows of a table; a streaming job's may include replaced ones."""

@@ -32,6 +32,10 @@ COMMANDS = {
     "finish-uploads --uploads --chunks": "parts_to_merge",
     "clean-uploads --uploads --chunks --inventory": "merge_checks",
     "fold-results --results --requests --lines": "operation_results",
+    "check-contents --requests --bodies --combined --no-differ": "content_reports",
+    "hand-over --requests --lines": "copy_lists",
+    "replay-progress --polls --seconds 30": "progress_timeline",
+    "watch-uploads --chunks --uploads": "upload_completions",
     "watch-scans --feed": "scan_states",
     "watch-missing --feed --inventory work vault": "live_copy_queue",
     "watch-parts --chunks": "finished_parts",
@@ -100,6 +104,25 @@ def test_real_remotes_are_listed_reconciled_and_delivered(run, store, tmp_path):
     assert store.load("order_log").count() == 1
 
 
+def test_real_folders_are_catalogued_paged_checked_and_sliced(run, store, tmp_path):
+    (tmp_path / "work/b").mkdir(parents=True)
+    (tmp_path / "work/b/f").write_bytes(b"abc")
+    run(f"scan-to-catalog {tmp_path}/work/b --root work:b")
+    run(f"stream-folder {tmp_path}/work --page-size 5")
+    run(f"check-folders {tmp_path}/work {tmp_path}/work --match")
+    run(f"copy-bytes --requests --remote work {tmp_path}/work --out {tmp_path}/out")
+    assert rows(FileCatalog(store).read(), "root", "path") == [("work:b", "f")]
+    assert rows(store.load("listing_pages"), "path", "page_number") == [("b/f", 1)]
+    assert rows(store.load("content_reports"), "line") == [("= b/f",)]
+    assert rows(store.load("range_results").select("status").distinct()) == [("invalid",), ("not_found",)]
+
+
+def test_sides_are_stored_by_one_command_and_compared_by_another(run, store):
+    run("store-sides --inventory work vault --buckets 2")
+    run("changed-folders work vault")
+    assert not store.load("changed_folders").isEmpty()
+
+
 def test_a_move_that_leaves_its_sources_fails(run, tmp_path):
     (tmp_path / "src").mkdir()
     (tmp_path / "src" / "f").touch()
