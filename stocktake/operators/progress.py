@@ -1,6 +1,6 @@
 """The progress of whole requests over time, from the snapshots in their jobs' status polls."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.cluster.skew import running_totals, with_previous
@@ -14,7 +14,7 @@ AMOUNTS = ("n_jobs", "n_finished", *COUNTERS)
 
 def request_progress(polls: DataFrame, interval: str = INTERVAL) -> DataFrame:
     """For a stored log of polls: per request and interval with a snapshot, the sum of its jobs' latest ones."""
-    return sum_snapshots(job_snapshots(polls, interval))
+    return sum_changes(link_snapshots(job_snapshots(polls, interval)))
 
 
 def snapshot_amounts(polls: DataFrame) -> DataFrame:
@@ -37,16 +37,19 @@ def job_snapshots(polls: DataFrame, interval: str) -> DataFrame:
     )
 
 
-def sum_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Add up what each snapshot changes, so that a quiet job needs no row in later windows.
+def link_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Add to each snapshot its job's ``previous`` amounts. A snapshot without a window comes before all others."""
+    return with_previous(snapshots, ["request_id", *JOB], "window_start", _hour(), "amounts")
 
-    A snapshot without a window comes before all others and gets no row. Both steps work hour by
-    hour, so a long job or request is spread over many tasks.
-    """
-    hour = F.floor(F.unix_seconds("window_start") / 3600)
-    changes = (
-        with_previous(snapshots, ["request_id", *JOB], "window_start", hour, "amounts")
-        .groupBy("request_id", "window_start")
-        .agg(*[F.expr(f"sum(amounts.{name} - coalesce(previous.{name}, 0)) as {name}") for name in AMOUNTS])
+
+def sum_changes(linked: DataFrame) -> DataFrame:
+    """Add up what each snapshot changes, so that a quiet job needs no row in later windows."""
+    changes = linked.groupBy("request_id", "window_start").agg(
+        *[F.expr(f"sum(amounts.{name} - coalesce(previous.{name}, 0)) as {name}") for name in AMOUNTS]
     )
-    return running_totals(changes, ["request_id"], "window_start", hour, AMOUNTS).where("window_start is not null")
+    return running_totals(changes, ["request_id"], "window_start", _hour(), AMOUNTS).where("window_start is not null")
+
+
+def _hour() -> Column:
+    """Both steps work hour by hour, so a long job or request is spread over many tasks."""
+    return F.floor(F.unix_seconds("window_start") / 3600)

@@ -89,6 +89,10 @@ class KeyedTable:
         numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         return self._ledger.add(numbered, merged=True, note=note).drop("batch_id")
 
+    def exists(self) -> bool:
+        """Whether any batch was stored."""
+        return self._ledger.exists()
+
     def note(self) -> object:
         """The note of the latest batch."""
         return self._ledger.store.note(self._ledger.name)

@@ -7,12 +7,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.cluster.shared import materialize
+from stocktake.cluster.skew import latest_per_key
 from stocktake.functions.basics import ColumnOrName, first_label, is_true, non_empty
 from stocktake.functions.times import MICROS_PER_SECOND, micros_between
 from stocktake.operators import polls, progress
 from stocktake.operators.polls import FINAL_ERRORS, JOB
 from stocktake.storage.ledger import KeyedTable, Ledger
-from stocktake.storage.store import Store
+from stocktake.storage.store import Store, side_by_side
 from stocktake.streaming.base import Flow, StreamJob
 
 logger = logging.getLogger(__name__)
@@ -206,16 +208,21 @@ class ProgressTracker(StreamJob):
     """Keep ``request_progress``: per request and interval, the sum of its jobs' latest snapshots.
 
     ``on_progress`` gets the rows that each batch changed; if it fails, that is logged and the stream
-    goes on. A request's progress is computed again only from its earliest changed window on.
+    goes on. A request's progress is computed again only from its earliest changed window on, and nothing
+    older is read: each stored snapshot carries its job's previous one, and each job's latest is kept apart.
     """
 
+    _JOB = ["request_id", *JOB]
+
     def __init__(
         self, store: Store, on_progress: Callable[[DataFrame], object] | None = None, interval: str = progress.INTERVAL
     ):
         super().__init__(store)
         self._on_progress = on_progress
         self._interval = interval
-        self._snapshots = KeyedTable(store, "job_snapshots", ["request_id", *JOB, "window_start"])
+        # A scan can skip by a number, but not by a timestamp as Spark writes it by default.
+        self._snapshots = KeyedTable(store, "job_snapshots", [*self._JOB, "micros"])
+        self._latest = KeyedTable(store, "latest_snapshots", self._JOB)
         self._progress = KeyedTable(store, "request_progress", ["request_id", "window_start"])
 
     def flows(self, stream: DataFrame) -> list[Flow]:
@@ -224,17 +231,35 @@ class ProgressTracker(StreamJob):
     def result(self) -> DataFrame:
         return self._progress.read()
 
-    def _update(self, changed: DataFrame, batch_id: int) -> None:
-        changed = self._snapshots.upsert(changed, batch_id)
+    def snapshots_from(self, changed: DataFrame) -> DataFrame:
+        """The snapshots of each request from its first ``changed`` window on, and without a window those in force then.
+
+        The rows are the same whether or not the changes are stored already, so a batch may be delivered again.
+        """
+        if not self._latest.exists():
+            return changed
         since = changed.groupBy("request_id").agg(F.min("window_start").alias("since"))
-        # All that a job reported before the changes shrinks to one snapshot without a window.
-        snapshots = (
-            self._snapshots.read_matching(since)
-            .groupBy("request_id", *JOB, F.expr("if(window_start >= since, window_start, null) as start"))
-            .agg(F.max_by("amounts", "window_start").alias("amounts"))
-            .withColumnRenamed("start", "window_start")
+        (earliest,) = since.agg(F.unix_micros(F.min("since"))).first()
+        is_recent = f"window_start >= since and micros >= {earliest or 0}"
+        recent = self._snapshots.read_matching(since).where(is_recent)
+        # What a job's first recent snapshot follows was in force then; if it has no recent one, its latest was.
+        followed = recent.selectExpr(*self._JOB, "struct(0 as rank, window_start) as turn", "previous as amounts")
+        latest = self._latest.read_matching(since).selectExpr(*self._JOB, "struct(1 as rank, window_start)", "amounts")
+        in_force = followed.union(latest).groupBy(self._JOB).agg(F.min_by("amounts", "turn").alias("amounts"))
+        unchanged = recent.join(changed, [*self._JOB, "window_start"], "left_anti").select(changed.columns)
+        return changed.union(unchanged).unionByName(in_force.where("amounts is not null"), allowMissingColumns=True)
+
+    def _update(self, changed: DataFrame, batch_id: int) -> None:
+        linked = materialize(progress.link_snapshots(self.snapshots_from(materialize(changed))))
+
+        def remember() -> None:
+            timed = linked.where("window_start is not null").withColumn("micros", F.unix_micros("window_start"))
+            stored = self._snapshots.upsert(timed, batch_id).drop("previous", "micros")
+            self._latest.upsert(latest_per_key(stored, self._JOB, ["window_start"]), batch_id)
+
+        _, updated = side_by_side(
+            self.store.spark, remember, lambda: self._progress.upsert(progress.sum_changes(linked), batch_id)
         )
-        updated = self._progress.upsert(progress.sum_snapshots(snapshots), batch_id)
         if self._on_progress:
             try:
                 self._on_progress(updated)

@@ -6,13 +6,14 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from stocktake.operators.progress import INTERVAL, job_snapshots
 from stocktake.queries import catalog, feed, polls, uploads
 from stocktake.sources.tables import load, stream_table, table_path
 from stocktake.streaming.completions import CompletionWatch, from_runs, to_runs
 from stocktake.streaming.jobs import JobMonitor, LostJobAlarms, ProgressTracker, TransitionLog
 from stocktake.streaming.listings import CatalogLoader, CopyQueue, ScanFailedError, ScanMonitor
 from stocktake.streaming.uploads import ResumeLog
-from tests.builders import arrow_table, at, inventory, line, rows, stopped_before, table, values
+from tests.builders import arrow_table, at, inventory, line, rows, rows_scanned, stopped_before, table, values
 from tests.sql_check import assert_matches_sql
 
 
@@ -128,6 +129,17 @@ def test_a_failing_callback_does_not_stop_progress(spark, store, tmp_path, caplo
     assert "the display is gone" in caplog.text
 
 
+def test_a_batch_reads_none_of_a_long_requests_history(spark, store, tmp_path, settings):
+    history = [{"polled_at": at(second), "stats": {"bytes": second}} for second in range(5000)]
+    tracker = ProgressTracker(store)
+    tracker.run(Inbox(spark, tmp_path, "job_polls").deliver(history))
+    settings({"spark.sql.adaptive.enabled": "false"})
+    news = table(spark, "job_polls", [{"job_id": 2, "polled_at": at(6000), "stats": {"bytes": 1}}])
+    needed = tracker.snapshots_from(job_snapshots(news, INTERVAL))
+    assert rows(needed, "job_id", "window_start", "amounts.bytes") == [(1, None, 4999), (2, at(6000), 1)]
+    assert rows_scanned(needed) == 1
+
+
 def test_a_load_reports_rejected_lines_failed_scans_and_new_roots(spark, store, tmp_path):
     log = [
         {"line": line("a.sql.gz")},
