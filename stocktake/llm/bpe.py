@@ -163,7 +163,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = Fal
     Returns one row per input row: ``doc_id``, ``ids``, and with ``decode`` the text ``decoded`` from those ids. The
     ids are those of the tokenizers library without added special tokens, truncation or padding; a special token
     that is written in the text gets its id. A null text is empty. Ids are passed on as they are, null or
-    repeated, and other columns are ignored.
+    repeated, and other columns are ignored. A very long text is encoded whole, and an empty table gives no rows.
     """
     encode = partial(_encode_batches, _share(docs, vocabulary), decode)
     texts = identified(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))

@@ -62,7 +62,7 @@ def embedding_components(
 
     A row links with nothing if its label or vector is null, or the vector is empty or zero or has a null or
     non-finite component. Rows that share an id are separate vectors. A row with a null id links like any other, and
-    is kept only if its component has no id at all. Other columns are ignored.
+    is kept only if its component has no id at all. Other columns are ignored, and an empty table gives no rows.
     """
     if threshold > 1 or options.degree < 2:
         raise ValueError("threshold must be at most 1, and degree at least 2")

@@ -38,7 +38,8 @@ def scan_licenses(
     ``score``, the best of those or 0.
 
     A null or empty text has no words. Rows with a null or repeated ``doc_id`` are scanned like any other, of
-    equal scores the first place wins, and other columns are ignored.
+    equal scores the first place wins, and other columns are ignored. A very long text is scanned whole, with
+    its words and votes in one row. An empty table gives no rows.
     """
     catalog = _catalog(docs.sparkSession, templates)
     scanned = saved(_look_up(docs, _index(catalog)), "license-votes")

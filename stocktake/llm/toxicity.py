@@ -83,7 +83,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     runs of words that are more likely toxic than not, as half-open character offsets; and ``row``, the input row.
 
     Only the text decides, so null and repeated ids and other columns make no difference. A text without words,
-    null included, scores 0.
+    null included, scores 0. A very long text is tagged whole, by one task, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast((tuple(model.tagger), model.calibration))
 

@@ -64,7 +64,8 @@ def write_archives(pages: DataFrame, folder: str, options: WriteOptions = WriteO
 
     A null html is empty, and a null url or id is left out of the record. A null id sorts last. Rows that tie for the
     smallest id are all responses, and rows equal in all three columns share a record id. White space, controls and
-    non-ASCII characters in a url are percent-encoded. Other columns are ignored.
+    non-ASCII characters in a url are percent-encoded. Other columns are ignored. A very long page is one record,
+    and an empty table gives no archive. Tasks write through Arrow, which must be able to open the folder.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload.alias("payload"))
