@@ -18,13 +18,13 @@ class SpillSpace:
     """A task's own new folder below ``parent``, made on first use and removed when the ``with`` block ends.
 
     Each tape or queue holds about ``memory_bytes`` before it spills. Files are only written and read from start to
-    end, so any file system will do.
+    end, so any file system that Arrow can open will do.
     """
 
     def __init__(self, parent: str, memory_bytes: int):
         self.memory_bytes = memory_bytes
         self.n_files = 0
-        self._file_system, self._folder = Files().resolve(f"{parent.rstrip('/')}/spill-{uuid.uuid4().hex}")
+        self._file_system, self._folder = None, f"{parent.rstrip('/')}/spill-{uuid.uuid4().hex}"
 
     def __enter__(self) -> "SpillSpace":
         return self
@@ -37,6 +37,7 @@ class SpillSpace:
     def park(self, blocks: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         """Write the blocks to a file now, and return an iterator that reads them back once."""
         if not self.n_files:
+            self._file_system, self._folder = Files().resolve(self._folder)
             self._file_system.create_dir(self._folder)
         self.n_files += 1
         path = f"{self._folder}/{self.n_files}.arrows"
