@@ -21,7 +21,13 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop, without a shuffle, rows whose ``key`` is not among the ``wanted``. A few stay, so a join must follow."""
+    """Drop, without a shuffle, rows whose ``key`` is not among the ``wanted``. A few stay, so a join must follow.
+
+    Rows that Spark reckons few enough to broadcast are not worth the job that builds a filter, and all stay.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(estimate)) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return rows
     return sift(rows, wanted, key)[0]
 
 

@@ -9,7 +9,7 @@ from stocktake.functions.basics import is_true, non_empty, or_empty, relabel
 from stocktake.functions.paths import remote_of, without_trailing_slashes
 from stocktake.functions.sizes import parse_size
 from stocktake.operators import compare
-from stocktake.operators.inventory import by_parent, entries_below, file_rows, parent_counts
+from stocktake.operators.inventory import by_parent, entries_below, file_rows, in_roots_of, parent_counts
 
 # The marker that each diff option asks for; any other option asks for all.
 DIFF_OPTIONS = {
@@ -119,7 +119,7 @@ def files_of_pairs(pairs: DataFrame, inventory: DataFrame, keys: list[str]) -> D
 def _files_of_sides(requests: DataFrame, inventory: DataFrame, carried: list[str]) -> DataFrame:
     folders = requests.selectExpr(*carried, "stack(2, true, src, false, dst) as (is_src, folder)")
     folders = folders.withColumn("folder", without_trailing_slashes("folder"))
-    listed = file_rows(inventory)
+    listed = file_rows(in_roots_of(folders, inventory))
     return entries_below(folders, by_parent(listed), materialize(parent_counts(listed)))
 
 

@@ -114,6 +114,12 @@ def look_up_files(
     return rows
 
 
+def in_roots_of(folders: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The inventory less most entries of the roots in which no ``folder`` lies, which then are never shuffled."""
+    rooted = inventory.withColumn("_root", F.substring_index(F.concat_ws(":", "remote", "bucket"), "/", 1))
+    return prefilter(rooted, folders.select(F.substring_index("folder", "/", 1).alias("_root")), "_root").drop("_root")
+
+
 def by_parent(inventory: DataFrame) -> DataFrame:
     """Add each entry's address in two halves: its ``parent``, and the ``leaf`` after the last slash."""
     return inventory.withColumns({"parent": paths.parent_of(paths.address()), "leaf": paths.name_of("path")})

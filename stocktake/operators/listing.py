@@ -8,7 +8,15 @@ from stocktake.cluster.skew import join_lookup, number_rows
 from stocktake.functions import paths
 from stocktake.functions.basics import first_label, is_true
 from stocktake.functions.globs import glob_to_regex, literal_prefix, matches
-from stocktake.operators.inventory import LOCATION, Side, by_parent, entries_below, look_up_files, parent_counts
+from stocktake.operators.inventory import (
+    LOCATION,
+    Side,
+    by_parent,
+    entries_below,
+    in_roots_of,
+    look_up_files,
+    parent_counts,
+)
 
 # Backends that speak the S3 protocol.
 S3_BACKENDS = ("s3", "b2")
@@ -93,6 +101,7 @@ def answer_listings(requests: DataFrame, inventory: DataFrame) -> DataFrame:
         glob_to_regex("path_glob").alias("pattern"),
         literal_prefix("path_glob").alias("prefix"),
     )
+    inventory = in_roots_of(listings, inventory)
     repeats = by_parent(inventory).groupBy("remote", "parent", "leaf", *METADATA)
     entries = repeats.agg(F.min("entry_id").alias("entry_id"))
     counts = materialize(parent_counts(inventory))

@@ -44,9 +44,14 @@ def judge_checks(requests: DataFrame, inventory: DataFrame, remotes: DataFrame,
 
 
 def run_checks(requests: DataFrame, inventory: DataFrame, remotes: DataFrame, store: Store) -> DataFrame:
-    """:func:`judge_checks`, and only then put each request's paths into the lists of ``check_reports``."""
-    verdicts = judge_checks(requests, inventory, remotes, store)
-    return store.save("check_reports", compare_requests.check_reports(verdicts, store.load("check_tallies")))
+    """:func:`judge_checks`, and beside the verdicts put each request's paths into the lists of ``check_reports``.
+
+    The verdicts are saved even if a list proves too large.
+    """
+    tallies = store.save("check_tallies", compare_requests.tally_checks(requests, inventory))
+    verdicts = compare_requests.check_verdicts(requests, tallies, remotes)
+    reports = compare_requests.check_reports(verdicts, tallies)
+    return store.save_all(check_verdicts=verdicts, check_reports=reports)["check_reports"]
 
 
 def check_sides(marked: DataFrame, store: Store) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from stocktake.cluster import bloom
 from stocktake.cluster.bloom import might_be_among
 from stocktake.functions.paths import address
-from stocktake.operators.inventory import look_up_files
+from stocktake.operators.inventory import in_roots_of, look_up_files
 from stocktake.operators.listing import answer_listings, ls, may_hold_matches
+from stocktake.queries import comparisons, contents, listings, removals, selections
 from stocktake.sources.tables import load
 from tests.builders import inventory, physical_plan, rows, table, texts, values
+from tests.sql_check import assert_matches_sql
 
 
 def rows_shuffled(plan):
@@ -43,6 +45,30 @@ def test_without_broadcast_joins_a_lookup_shuffles_little_more_than_its_own_file
     assert rows_shuffled(found._jdf.queryExecution().executedPlan()) < 6 * len(names) < listed.count() / 50
 
 
+def test_roots_without_a_requested_folder_are_dropped_at_the_scan(spark, odd_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = in_roots_of(texts(spark, ["work:b/a", "vault:c", None], "folder"), load(spark, odd_dir, "inventory"))
+    assert set(rows(kept, "remote", "bucket")) == {("work", "b"), ("vault", "c")}
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (listings.stat_paths, listings.PATH_KINDS_SQL),
+        (listings.list_requests, listings.LISTED_ENTRIES_SQL),
+        (selections.copy_selected_files, selections.SELECTED_COPIES_SQL),
+        (removals.delete_selected_files, removals.DELETE_PLAN_SQL),
+        (comparisons.check_report, comparisons.CHECK_REPORTS_SQL),
+        (contents.check_folder_contents, contents.CONTENT_REPORTS_SQL),
+        (contents.read_byte_ranges, contents.BYTE_SLICES_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_filtered_queries_stay_exact(spark, odd_dir, settings, query, statement):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_sql(query(spark, odd_dir), statement, odd_dir)
+
+
 @pytest.mark.parametrize(
     ("glob", "pushed"),
     [("b/a/f*", ["EqualTo(bucket,b)", "StringStartsWith(path,a/f)"]), ("b?a/*", ["StringStartsWith(bucket,b)"])],
