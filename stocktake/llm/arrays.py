@@ -28,7 +28,7 @@ class Texts:
         self.ends = np.cumsum(lengths + 1) - 1
         self.starts = self.ends - lengths
         # The padding lets eight bytes be read from any position of a text.
-        joined = b"\n".join([*column.to_pylist(), b"\n" * 8])
+        joined = b"\n".join([*column.to_numpy(zero_copy_only=False), b"\n" * 8])
         self.buffer = joined.lower() if lower else joined
 
     def words(self, word_bytes: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,6 +85,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def hash_strings(strings: pa.BinaryArray) -> np.ndarray:
+    """A 64-bit hash of each of the strings, which must not be null."""
+    texts = Texts(strings)
+    return texts.hashes(texts.starts, texts.ends)
+
+
+def end_to_end(strings: pa.BinaryArray) -> tuple[bytes, np.ndarray]:
+    """The bytes of all the strings, which must not be null, and the offsets of the strings among them."""
+    (joined,) = pc.binary_join(lists(strings, np.array([0, len(strings)])), pa.scalar(b""))
+    return joined.as_py(), offsets_of(pc.binary_length(strings).to_numpy())
+
+
 def sequence_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each non-empty slice of an array of hashes, whatever the slice's place."""
     powers = np.cumprod(np.full(len(symbols), GOLDEN, np.uint64))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stocktake.llm.arrays import bounded_batches, lists, offsets_of
 from stocktake.llm.corpus import identified
-from stocktake.llm.memo import IdMemo
+from stocktake.llm.memo import ID_LIST, IdMemo
 from stocktake.llm.perfect_hash import PerfectHash
 from stocktake.llm.pretokenizer import BYTE_LEVEL_PATTERN, Pretokenizer
 
@@ -50,7 +50,9 @@ class RankCodec:
         self._whole_tokens = PerfectHash.build(pa.array(list(table.ranks), pa.binary()))
         slot_ids = np.array([table.ranks[token] for token in self._whole_tokens.keys.to_pylist()], np.int32)
         self._slot_ids = lists(slot_ids, np.arange(len(slot_ids) + 1))
-        self._merged = IdMemo(lambda pieces: [merge_bytes(piece, table.ranks.get) for piece in pieces.to_pylist()])
+        self._merged = IdMemo(
+            lambda pieces: pa.array([merge_bytes(piece, table.ranks.get) for piece in pieces.to_pylist()], ID_LIST)
+        )
         self._pretokenizer = _pretokenizer(table.pattern)
         # Unknown ids are spelled like the last entry, which is empty.
         by_rank = {rank: token for token, rank in table.ranks.items()}

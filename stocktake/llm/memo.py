@@ -1,45 +1,59 @@
 """A bounded memory of the token ids of short strings, consulted for a whole array at a time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from stocktake.llm.arrays import hash_strings
 
 ID_LIST = pa.list_(pa.int32())
 
 
 class IdMemo:
-    """Calls ``encode`` only for the strings that it doesn't know, and once for each.
+    """Calls ``encode`` only for the strings that it doesn't know.
 
-    When strings and ids outgrow ``max_bytes``, the most used that fit into two thirds of it stay.
+    When strings and ids outgrow ``max_bytes``, those that were asked for most often and fit into two thirds of it
+    stay. A string is found by bisection among the sorted hashes, and then compared.
     """
 
-    def __init__(self, encode: Callable[[pa.BinaryArray], Sequence[Sequence[int]]], max_bytes: int = 16 * 1024**2):
+    def __init__(self, encode: Callable[[pa.BinaryArray], pa.ListArray], max_bytes: int = 32 * 1024**2):
         self._encode, self._max_bytes = encode, max_bytes
-        self._strings, self._ids, self._uses = pa.array([], pa.binary()), pa.array([], ID_LIST), np.zeros(0, np.int64)
+        self._strings, self._ids, self._uses = pa.array([], pa.binary()), pa.array([], ID_LIST), np.zeros(0, np.int32)
+        self._hashes, self._entries = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def __call__(self, strings: pa.BinaryArray) -> pa.ListArray:
-        """The ids of each string."""
-        n_known = len(self._strings)
-        # A dictionary lists values in the order of their first appearance, so the known ones keep their places.
-        coded = pa.concat_arrays([self._strings, strings]).dictionary_encode()
-        places = coded.indices[n_known:].to_numpy()
-        known_ids = pa.concat_arrays([self._ids, pa.array(self._encode(coded.dictionary[n_known:]), ID_LIST)])
-        uses = np.bincount(places, minlength=len(known_ids))
-        uses[:n_known] += self._uses
-        self._strings, self._ids, self._uses = coded.dictionary, known_ids, uses
+        """The ids of each of some distinct strings."""
+        hashes = hash_strings(strings)
+        by_hash, entries = np.argsort(hashes), np.full(len(strings), -1, np.int32)
+        if len(self._hashes):
+            entries[by_hash] = self._entries.take(self._hashes.searchsorted(hashes[by_hash]), mode="clip")
+            entries[pc.not_equal(self._strings.take(entries), strings).to_numpy(zero_copy_only=False)] = -1
+        new = by_hash[entries[by_hash] < 0]
+        entries[new] = len(self._strings) + np.arange(len(new))
+        self._learn(strings.take(new), hashes[new], entries[new])
+        self._uses[entries] += 1
+        ids = self._ids.take(entries)
         if self.n_bytes > self._max_bytes:
             self._forget_least_used()
-        return known_ids.take(places)
+        return ids
 
     @property
     def n_bytes(self) -> int:
         """The size of the strings and ids that are remembered."""
         return self._strings.nbytes + self._ids.nbytes
 
+    def _learn(self, strings: pa.BinaryArray, hashes: np.ndarray, entries: np.ndarray) -> None:
+        self._ids = pa.concat_arrays([self._ids, self._encode(strings)])
+        self._strings, self._uses = pa.concat_arrays([self._strings, strings]), np.pad(self._uses, (0, len(strings)))
+        places = self._hashes.searchsorted(hashes)
+        self._hashes, self._entries = np.insert(self._hashes, places, hashes), np.insert(self._entries, places, entries)
+
     def _forget_least_used(self) -> None:
-        lengths = np.diff(np.frombuffer(self._strings.buffers()[1], np.int32, len(self._strings) + 1))
-        sizes = lengths + 4 * self._ids.value_lengths().to_numpy() + 8
-        order = np.argsort(-self._uses)
-        kept = np.sort(order[np.cumsum(sizes[order]) <= self._max_bytes * 2 // 3])
-        self._strings, self._ids, self._uses = self._strings.take(kept), self._ids.take(kept), self._uses[kept]
+        sizes = pc.binary_length(self._strings).to_numpy() + 4 * self._ids.value_lengths().to_numpy() + 8
+        by_use, stays = np.argsort(-self._uses), np.zeros(len(sizes), bool)
+        stays[by_use] = np.cumsum(sizes[by_use]) <= self._max_bytes * 2 // 3
+        self._strings, self._ids, self._uses = self._strings.filter(stays), self._ids.filter(stays), self._uses[stays]
+        listed, renumbered = stays[self._entries], np.cumsum(stays, dtype=np.int32) - 1
+        self._hashes, self._entries = self._hashes[listed], renumbered[self._entries[listed]]

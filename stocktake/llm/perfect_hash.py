@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stocktake.llm.arrays import GOLDEN, Texts, mix
+from stocktake.llm.arrays import GOLDEN, hash_strings, mix
 
 
 class PerfectHash(NamedTuple):
@@ -24,7 +24,7 @@ class PerfectHash(NamedTuple):
     @classmethod
     def build(cls, keys: pa.BinaryArray) -> "PerfectHash":
         """Give each of one or more distinct keys a slot of its own."""
-        hashes, n_slots = _hashes(keys), len(keys)
+        hashes, n_slots = hash_strings(keys), len(keys)
         if not n_slots or len(np.unique(hashes)) < n_slots:
             raise ValueError("There must be keys, and they must be distinct")
         buckets = (hashes % n_slots).view(np.int64)
@@ -47,16 +47,11 @@ class PerfectHash(NamedTuple):
 
     def find(self, strings: pa.BinaryArray) -> np.ndarray:
         """The slot of each string, or -1 if it is no key."""
-        hashes, n_slots = _hashes(strings), len(self.keys)
+        hashes, n_slots = hash_strings(strings), len(self.keys)
         pilots = self.pilots[hashes % n_slots]
         slots = np.where(pilots < 0, ~pilots, _displaced(hashes, pilots, n_slots))
         return np.where(pc.equal(self.keys.take(slots), strings).to_numpy(zero_copy_only=False), slots, -1)
 
 
-def _hashes(strings: pa.BinaryArray) -> np.ndarray:
-    texts = Texts(strings)
-    return texts.hashes(texts.starts, texts.ends)
-
-
 def _displaced(hashes: np.ndarray, seeds: np.ndarray, n_slots: int) -> np.ndarray:
     return (mix(hashes + seeds.astype(np.uint64) * GOLDEN) % n_slots).view(np.int64)

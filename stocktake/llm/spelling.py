@@ -12,8 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from stocktake.llm.arrays import lists, offsets_of, packed
-from stocktake.llm.memo import ID_LIST, IdMemo
+from stocktake.llm.arrays import lists
 
 # SentencePiece writes a space as this character.
 SPACE_MARK = "▁"
@@ -33,52 +32,36 @@ class TokenizerFile(NamedTuple):
         return file
 
 
-class Words:
-    """Texts that begin with a space, cut before spaces that certainly follow no white space.
-
-    Such a space follows a visible ASCII character or a two-byte character from U+00C0 on, and doesn't end its text.
-    """
-
-    def __init__(self, texts: pa.BinaryArray):
-        self.texts = texts
-        starts = offsets_of(pc.binary_length(texts).to_numpy())
-        data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
-        opens = np.zeros(len(data) + 1, bool)
-        opens[2:-1] = (data[2:] == 0x20) & ((data[1:-1].view(np.int8) > 0x20) | (data[:-2] >= 0xC3))
-        opens[starts[1:] - 1] = False
-        opens[starts] = True
-        cuts = np.flatnonzero(opens)
-        coded = packed(data, cuts).dictionary_encode()
-        self.distinct, self.codes, self.offsets = coded.dictionary, coded.indices, cuts.searchsorted(starts)
-
-
 class SpellingTokenizer:
     """Encodes without special tokens, whose strings are plain text, and knows the bytes of every id.
 
-    If no token can reach from a word across the next space, a word's ids don't depend on its neighbours. Then each
-    distinct word is encoded once and remembered; otherwise the library gets whole texts.
+    It ``keeps_words_apart`` if no token can reach across one of the :func:`word_starts`, so that a word's ids don't
+    depend on its neighbours.
     """
 
     def __init__(self, file: TokenizerFile):
         self._model = _ByteLevelModel(file.content) if file.is_json else _PieceModel(file.content)
-        self._spellings = pa.array(self._model.spellings, pa.binary())
-        self._memo = IdMemo(self._encode)
-        self.lengths = pc.binary_length(self._spellings).to_numpy()
+        self.keeps_words_apart = self._model.keeps_words_apart
+        self.lengths = pc.binary_length(self._model.spellings).to_numpy()
 
-    def encode(self, words: Words) -> pa.ListArray:
-        """The ids of each of the texts."""
-        if not self._model.keeps_words_apart:
-            return pa.array(self._encode(words.texts), ID_LIST)
-        ids = self._memo(words.distinct).take(words.codes)
-        return lists(ids.values, ids.offsets.to_numpy()[words.offsets])
+    def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each text."""
+        return pa.array([self._model.encode(text.decode()) for text in texts.to_pylist()], pa.list_(pa.int32()))
 
     def spells(self, ids: pa.ListArray, texts: pa.BinaryArray) -> np.ndarray:
         """Whether the bytes of each list of ids, joined, are its text."""
-        joined = pc.binary_join(lists(self._spellings.take(ids.values), ids.offsets.to_numpy()), pa.scalar(b""))
-        return pc.equal(joined, texts).to_numpy(zero_copy_only=False)
+        tokens = lists(self._model.spellings.take(ids.values), ids.offsets.to_numpy())
+        return pc.equal(pc.binary_join(tokens, pa.scalar(b"")), texts).to_numpy(zero_copy_only=False)
+
 
-    def _encode(self, texts: pa.BinaryArray) -> list[list[int]]:
-        return self._model.encode(texts.cast(pa.string()).to_pylist()) if len(texts) else []
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """For each offset in UTF-8 bytes and for their end, whether a space stands there that follows no white space.
+
+    Only spaces after a visible ASCII character or a two-byte character from U+00C0 on are taken for such.
+    """
+    opens = np.zeros(len(data) + 1, bool)
+    opens[2:-1] = (data[2:] == 0x20) & ((data[1:-1].view(np.int8) > 0x20) | (data[:-2] >= 0xC3))
+    return opens
 
 
 class _ByteLevelModel:
@@ -106,22 +89,23 @@ class _ByteLevelModel:
             for name, token_id in self._library.get_vocab().items()
             if token_id not in added
         }
-        self.spellings = [spelled.get(token_id, b"") for token_id in range(max(spelled) + 1)]
+        self.spellings = pa.array([spelled.get(token_id, b"") for token_id in range(max(spelled) + 1)])
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._library.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(self, text: str) -> list[int]:
+        return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 class _PieceModel:
     def __init__(self, content: bytes):
         self._library = library = SentencePieceProcessor(model_proto=content)
-        self.spellings = [
+        spellings = [
             bytes.fromhex(piece[3:5]) if library.is_byte(token_id) else piece.replace(SPACE_MARK, " ").encode()
             for token_id, piece in enumerate(library.id_to_piece(list(range(len(library)))))
         ]
         if not library.normalize("a").startswith(SPACE_MARK):
             raise ValueError("A SentencePiece model must put a space before each text")
-        self.keeps_words_apart = not any(re.search(rb"[^ ] ", spelling) for spelling in self.spellings)
+        self.keeps_words_apart = not any(re.search(rb"[^ ] ", spelling) for spelling in spellings)
+        self.spellings = pa.array(spellings)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self._library.encode([text[1:] for text in texts], num_threads=1)
+    def encode(self, text: str) -> list[int]:
+        return self._library.encode(text[1:])

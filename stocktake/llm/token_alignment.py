@@ -18,27 +18,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.cluster.skew import join_lookup
-from stocktake.llm.arrays import bounded_batches, changes, expand, lists, offsets_of, run_offsets
+from stocktake.llm.arrays import bounded_batches, changes, end_to_end, expand, lists, offsets_of, packed, run_offsets
 from stocktake.llm.corpus import identified, saved
-from stocktake.llm.spelling import SpellingTokenizer, TokenizerFile, Words
+from stocktake.llm.memo import IdMemo
+from stocktake.llm.spelling import SpellingTokenizer, TokenizerFile, word_starts
 
 # The counts of so many pairs of ids, about 50 bytes each, are broadcast. More are joined by a shuffle.
 MAX_BROADCAST_PAIRS = 1_000_000
 
 # A group with more links than this is reduced to the distinct ids of each side before they are paired.
 _LISTED_LINKS = 256
-_BATCH_TOKENS = 500_000
+_BATCH_TOKENS = 100_000
+
+# The libraries get new words in lines of so many, as a call costs as much as a word.
+_WORDS_PER_LINE = 128
 
 _PAIR = ["a_id", "b_id"]
-_ALIGNED_SCHEMA = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, tokens array<int>"
+_PACKED = ["n_a", "n_b", "tokens"]
+_ALIGNED_SCHEMA = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, tokens binary"
 
 
 def align_tokens(docs: DataFrame, a: TokenizerFile, b: TokenizerFile) -> DataFrame:
     """Encode a space and the whole text of each row of ``docs`` (doc_id, text) with both tokenizers, and align them.
 
     Returns a table in the shared folder with one row per input row, so none for an empty table: ``row_id``, which
-    no other row has; ``doc_id``; the numbers of tokens ``n_a`` and ``n_b``; ``n_groups``; and ``tokens``, which
-    lists group after group its A ids as they are and then its B ids as ``-1 - id``.
+    no other row has; ``doc_id``; the numbers of tokens ``n_a`` and ``n_b``; ``n_groups``; and ``tokens``, for
+    :func:`listed_groups` and :func:`written_groups`. Tokens are nearly as many as bytes, so they are stored packed:
+    group after group its A ids and then its B ids as ``-1 - id``, in 32 bits each, compressed with Zstandard.
 
     A text has no tokens if it is null, empty or not UTF-8, or if the bytes of either tokenizer's tokens don't spell
     it. A very long text is aligned whole, by one task. Document ids are passed on as they are, null or repeated, and
@@ -51,6 +57,12 @@ def align_tokens(docs: DataFrame, a: TokenizerFile, b: TokenizerFile) -> DataFra
     return saved(aligned.select(F.monotonically_increasing_id().alias("row_id"), "*"), "aligned-tokens")
 
 
+def listed_groups(aligned: DataFrame) -> DataFrame:
+    """Per ``row_id`` of :func:`align_tokens`, its ``a_ids`` and ``b_ids``, and how many of them each group has."""
+    schema = "row_id bigint, a_ids array<int>, a_sizes array<bigint>, b_ids array<int>, b_sizes array<bigint>"
+    return aligned.select("row_id", *_PACKED).mapInArrow(_list_batches, schema)
+
+
 def written_groups(aligned: DataFrame) -> DataFrame:
     """The rows of :func:`align_tokens` with ``groups``, a text like ``a1,a2|b1;a3|b2,b3``, in place of ``tokens``."""
     schema = aligned.drop("tokens").withColumn("groups", F.lit("")).schema
@@ -60,7 +72,7 @@ def written_groups(aligned: DataFrame) -> DataFrame:
 def document_links(aligned: DataFrame) -> DataFrame:
     """For each ``row_id`` of :func:`align_tokens` and each ``a_id`` and ``b_id`` that it links, their ``n_links``."""
     schema = "row_id bigint, a_id int, b_id int, n_links bigint"
-    return aligned.select("row_id", "tokens").mapInArrow(_link_batches, schema)
+    return aligned.select("row_id", *_PACKED).mapInArrow(_link_batches, schema)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
@@ -135,43 +147,106 @@ def _cuts_near_middles(
     return a_places, b_places
 
 
+class Aligner:
+    """Turns texts that begin with a space into their tokens, group after group.
+
+    If both tokenizers keep words apart, a word has the same groups wherever it stands. Then each distinct word is
+    aligned once and remembered; otherwise texts are aligned whole.
+    """
+
+    def __init__(self, a: TokenizerFile, b: TokenizerFile):
+        self._a, self._b = SpellingTokenizer(a), SpellingTokenizer(b)
+        self._memo = IdMemo(self._align_words)
+
+    def align(self, texts: pa.BinaryArray) -> Iterator[np.ndarray]:
+        """The tokens of each text, none if either tokenizer fails to spell it."""
+        data, starts = _end_to_end(texts)
+        if self._a.keeps_words_apart and self._b.keeps_words_apart:
+            # A space that ends a text stays with its word, for SentencePiece can't be given a lone one.
+            opens, align = word_starts(data), self._memo
+            opens[starts - 1] = False
+        else:
+            opens, align = np.zeros(len(data) + 1, bool), partial(self._align_in_lines, per_line=1)
+        opens[starts] = True
+        cuts = np.flatnonzero(opens)
+        words = packed(data, cuts).dictionary_encode()
+        aligned, first_words = align(words.dictionary).take(words.indices), cuts.searchsorted(starts)
+        tokens, offsets = aligned.values.to_numpy(), aligned.offsets.to_numpy()
+        n_failures = np.diff(offsets_of(np.diff(offsets) == 0)[first_words])
+        for (start, end), failed in zip(pairwise(offsets[first_words]), n_failures, strict=True):
+            yield tokens[start : start if failed else end]
+
+    def _align_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        """One word that can't be spelled spoils its line, so the words of such lines are tried again singly."""
+        aligned, places = self._align_in_lines(words, _WORDS_PER_LINE), np.arange(len(words))
+        failed = np.flatnonzero(aligned.value_lengths().to_numpy() == 0)
+        places[failed] = len(words) + np.arange(len(failed))
+        return pa.concat_arrays([aligned, self._align_in_lines(words.take(failed), 1)]).take(places)
+
+    def _align_in_lines(self, words: pa.BinaryArray, per_line: int) -> pa.ListArray:
+        data, starts = _end_to_end(words)
+        line_offsets = run_offsets((np.arange(len(words)) % per_line == 0) | ~word_starts(data)[starts[:-1]])
+        lines = packed(data, starts[line_offsets])
+        a_ids, b_ids = self._a.encode(lines), self._b.encode(lines)
+        spelled = self._a.spells(a_ids, lines) & self._b.spells(b_ids, lines)
+        a_ids, b_ids = [ids.filter(spelled).flatten().to_numpy() for ids in (a_ids, b_ids)]
+
+        # Where a line ends, both tokenizers cut; so the lines can be laid end to end.
+        a_cuts, b_cuts = offsets_of(self._a.lengths[a_ids]), offsets_of(self._b.lengths[b_ids])
+        a_places, b_places = shared_cuts(a_cuts, b_cuts)
+        tokens = np.empty(len(a_ids) + len(b_ids), np.int32)
+        tokens[expand(a_places[:-1] + b_places[:-1], np.diff(a_places))] = a_ids
+        tokens[expand(a_places[1:] + b_places[:-1], np.diff(b_places))] = ~b_ids
+        starts = offsets_of(np.diff(starts) * np.repeat(spelled, np.diff(line_offsets)))
+        return lists(tokens, a_cuts.searchsorted(starts) + b_cuts.searchsorted(starts))
+
+
+def pack_tokens(tokens: np.ndarray) -> dict[str, int | bytes]:
+    """The columns in which :func:`align_tokens` stores one text's tokens."""
+    is_b = tokens < 0
+    n_b, n_groups = int(np.count_nonzero(is_b)), int(np.count_nonzero(is_b[1:] > is_b[:-1]))
+    stored = pa.compress(tokens.astype("<i4", copy=False), "zstd", asbytes=True)
+    return {"n_a": len(tokens) - n_b, "n_b": n_b, "n_groups": n_groups, "tokens": stored}
+
+
+def _end_to_end(strings: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    data, starts = end_to_end(strings)
+    return np.frombuffer(data, np.uint8), starts
+
+
 def _align_batches(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # A task has one core, and a worker keeps a broadcast, and with it the tokenizers, from task to task.
+    # A task has one core, and a worker keeps a broadcast, and with it the aligner, from task to task.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     for batch in bounded_batches(batches):
-        if not hasattr(shared, "tokenizers"):
-            shared.tokenizers = [SpellingTokenizer(TokenizerFile(*file)) for file in shared.value]
-        yield pa.record_batch({"doc_id": batch["doc_id"], **_align_texts(*shared.tokenizers, batch["text"])})
-
-
-def _align_texts(a: SpellingTokenizer, b: SpellingTokenizer, texts: pa.BinaryArray) -> dict[str, np.ndarray | pa.Array]:
-    rows = np.flatnonzero(pc.binary_length(texts).to_numpy())
-    words = Words(texts.take(rows))
-    a_ids, b_ids = a.encode(words), b.encode(words)
-    spelled = a.spells(a_ids, words.texts) & b.spells(b_ids, words.texts)
-    if not spelled.all():
-        rows, a_ids, b_ids = rows[spelled], a_ids.filter(spelled), b_ids.filter(spelled)
-    n_a, n_b = np.zeros((2, len(texts)), np.int64)
-    n_a[rows], n_b[rows] = a_ids.value_lengths(), b_ids.value_lengths()
-
-    # Where a text ends, both tokenizers cut; so the texts can be laid end to end.
-    a_tokens, b_tokens = a_ids.flatten().to_numpy(), b_ids.flatten().to_numpy()
-    a_places, b_places = shared_cuts(offsets_of(a.lengths[a_tokens]), offsets_of(b.lengths[b_tokens]))
-    tokens = np.empty(len(a_tokens) + len(b_tokens), np.int32)
-    tokens[expand(a_places[:-1] + b_places[:-1], np.diff(a_places))] = a_tokens
-    tokens[expand(a_places[1:] + b_places[:-1], np.diff(b_places))] = ~b_tokens
-    n_groups = np.diff(a_places.searchsorted(offsets_of(n_a)))
-    return {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "tokens": lists(tokens, offsets_of(n_a + n_b))}
+        if not hasattr(shared, "aligner"):
+            shared.aligner = Aligner(*[TokenizerFile(*file) for file in shared.value])
+        aligned = pa.RecordBatch.from_pylist([pack_tokens(tokens) for tokens in shared.aligner.align(batch["text"])])
+        yield aligned.add_column(0, "doc_id", batch["doc_id"])
 
 
 def _token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Bounded batches without ``tokens``, each with all its tokens and the offsets of its rows among them."""
     for batch in batches:
-        offsets = offsets_of(batch["tokens"].value_lengths().to_numpy())
-        for start, end in pairwise(run_offsets(changes(offsets[:-1] // _BATCH_TOKENS))):
-            part = batch[start:end]
-            tokens = part["tokens"].flatten().to_numpy()
-            yield part.drop_columns(["tokens"]), tokens, offsets[start : end + 1] - offsets[start]
+        counts = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
+        for start, end in pairwise(run_offsets(changes(offsets_of(counts)[:-1] // _BATCH_TOKENS))):
+            stored = zip(batch["tokens"][start:end].to_pylist(), counts[start:end], strict=True)
+            tokens = np.frombuffer(b"".join(pa.decompress(row, 4 * count, "zstd") for row, count in stored), "<i4")
+            yield batch[start:end].drop_columns(["tokens"]), tokens, offsets_of(counts[start:end])
+
+
+def _list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, tokens, offsets in _token_batches(batches):
+        sides = run_offsets(changes(tokens < 0))
+        groups = sides.searchsorted(offsets) // 2
+        yield pa.record_batch(
+            {
+                "row_id": batch["row_id"],
+                "a_ids": lists(tokens[tokens >= 0], offsets_of(batch["n_a"].to_numpy())),
+                "a_sizes": lists(np.diff(sides)[::2], groups),
+                "b_ids": lists(~tokens[tokens < 0], offsets_of(batch["n_b"].to_numpy())),
+                "b_sizes": lists(np.diff(sides)[1::2], groups),
+            }
+        )
 
 
 def _write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import tiktoken
 
 from stocktake.llm import byte_bpe, queries
 from stocktake.llm.byte_bpe import RankCodec, RankTable, decode_bytes, encode_bytes, merge_bytes
-from stocktake.llm.memo import IdMemo
+from stocktake.llm.memo import ID_LIST, IdMemo
 from stocktake.llm.perfect_hash import PerfectHash
 from tests.llm.corpora import frame, in_order, prose
 from tests.llm.test_bpe import TEXTS
@@ -41,11 +41,11 @@ def test_a_memo_stays_within_its_size_and_keeps_what_is_used_most():
 
     def encode(strings):
         asked.extend(strings.to_pylist())
-        return [list(string) for string in strings.to_pylist()]
+        return pa.array([list(string) for string in strings.to_pylist()], ID_LIST)
 
     memo = IdMemo(encode, max_bytes=2000)
     for turn in range(50):
-        strings = [b"often", b"often", *[f"{turn}-{number}".encode() for number in range(20)]]
+        strings = [b"often", *[f"{turn}-{number}".encode() for number in range(20)]]
         assert memo(pa.array(strings)).to_pylist() == [list(string) for string in strings]
         assert memo.n_bytes <= 2000
     assert asked.count(b"often") == 1

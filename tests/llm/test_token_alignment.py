@@ -13,7 +13,15 @@ from tokenizers import Tokenizer
 from stocktake.llm import queries, token_alignment
 from stocktake.llm.byte_bpe import RankTable
 from stocktake.llm.spelling import TokenizerFile
-from stocktake.llm.token_alignment import align_tokens, document_links, pair_counts, shared_cuts, written_groups
+from stocktake.llm.token_alignment import (
+    align_tokens,
+    document_links,
+    listed_groups,
+    pack_tokens,
+    pair_counts,
+    shared_cuts,
+    written_groups,
+)
 from tests.llm.corpora import frame, in_order, prose
 from tests.llm.test_bpe import TEXTS
 
@@ -112,7 +120,7 @@ def test_a_tokenizer_whose_tokens_may_cross_words_gets_whole_texts(spark, tokeni
     rules = json.loads(files[0].content)
     rules["pre_tokenizer"]["use_regex"] = False
     (tmp_path / "unsplit.json").write_text(json.dumps(rules))
-    rows, groups_of = awkward_rows()[:200], plain_aligner(tokenizer_dir, tmp_path / "unsplit.json")
+    rows, groups_of = awkward_rows()[-200:], plain_aligner(tokenizer_dir, tmp_path / "unsplit.json")
     aligned = align_tokens(frame(spark, rows).coalesce(1), TokenizerFile.load(tmp_path / "unsplit.json"), files[1])
     found = dict(written_groups(aligned).select("doc_id", "groups").collect())
     assert found == {doc_id: notation(groups_of(text)) for doc_id, text in rows}
@@ -120,7 +128,11 @@ def test_a_tokenizer_whose_tokens_may_cross_words_gets_whole_texts(spark, tokeni
 
 def test_the_links_of_a_huge_group_are_counted_without_being_listed(spark):
     tokens = [7] * 200_000 + [8] + [~5] * 300_000 + [7, ~5, ~6]
-    aligned = spark.createDataFrame([(1, tokens), (2, [7, ~6]), (3, [])], "row_id bigint, tokens array<int>")
+    stored = [pack_tokens(np.array(row, np.int32)) for row in (tokens, [7, ~6], [])]
+    aligned = spark.createDataFrame([row | {"row_id": number} for number, row in enumerate(stored, start=1)])
+    assert in_order(listed_groups(aligned).drop("a_ids").collect()) == [
+        (1, [200_001, 1], [5] * 300_001 + [6], [300_000, 2]), (2, [1], [6], [1]), (3, [], [], [])
+    ]
     links = [(1, 7, 5, 60_000_000_001), (1, 7, 6, 1), (1, 8, 5, 300_000), (2, 7, 6, 1)]
     assert in_order(document_links(aligned).collect()) == links
     assert in_order(pair_counts(aligned).collect()) == [(7, 5, 1, False), (7, 6, 2, True), (8, 5, 1, True)]
