@@ -1,17 +1,22 @@
 """Find benchmark passages in training documents through a positional inverted index.
 
-Everything here is built from DataFrame functions; no Python runs on the executors.
+Everything here is built from DataFrame functions; no Python runs on the executors. Candidates and matches are rows
+of a few words, and a phrase meets its items once per document, however often it stands there. So a prompt that
+thousands of items share may also fill a long document.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.cluster.skew import join_lookup
-from stocktake.functions.basics import bind, once, or_empty
+from stocktake.cluster.skew import join_lookup, join_salted
+from stocktake.functions.basics import bind, div, once, or_empty
 from stocktake.llm.corpus import fold_case, identified, saved, split_words
 
-# The terms of so many phrases, 16 bytes each, are broadcast. More are joined by a shuffle.
-MAX_BROADCAST_PHRASES = 2_000_000
+# Tables of so many rows, each a few numbers, are broadcast. Larger ones are joined by a shuffle.
+MAX_BROADCAST_ROWS = 2_000_000
+
+# Candidates are verified on excerpts of a document, which begin so many words apart.
+_EXCERPT_STRIDE = 32
 
 
 class PositionalIndex:
@@ -22,49 +27,90 @@ class PositionalIndex:
     """
 
     def __init__(self, docs: DataFrame):
-        words = identified(docs).select(_holder(), F.posexplode(split_words("text")).alias("position", "word"))
+        words = _held(docs).select("holder", F.posexplode(split_words("text")).alias("position", "word"))
         postings = words.select(F.hash(fold_case("word")).alias("term"), "holder", "position")
         self.postings = saved(postings.sortWithinPartitions("term"), "postings")
 
     def candidates(self, phrases: DataFrame, slop: int, n_lists: int) -> DataFrame:
-        """Each ``holder``, ``phrase`` and ``start`` at which the phrase's ``n_lists`` rarest terms line up."""
-        terms = saved(self._by_rarity(phrases).where(F.col("rarity") <= n_lists), "rare-terms")
-        small = F.broadcast if phrases.count() <= MAX_BROADCAST_PHRASES else lambda side: side
-        shift = F.explode(F.sequence(F.lit(-slop), F.lit(slop))).alias("shift")
-
-        def step(rarity: int) -> DataFrame:
-            # A phrase with fewer terms repeats its last one.
-            return terms.where(F.col("rarity") == F.least("n_terms", F.lit(rarity))).select("phrase", "term", "offset")
-
-        found = self.postings.join(small(step(1)), "term").select("*", shift)
-        found = found.selectExpr("holder", "phrase", "position - offset + shift as start")
-        for rarity in range(2, n_lists + 1):
-            lists = self.postings.join(small(step(rarity).select("term")), "term", "left_semi")
-            expected = found.join(small(step(rarity)), "phrase").select("*", shift)
-            expected = expected.withColumn("position", F.expr("start + offset + shift"))
-            found = expected.join(lists, ["holder", "position", "term"], "left_semi")
-            found = found.select("holder", "phrase", "start").distinct()
-        return found.distinct()
-
-    def _by_rarity(self, phrases: DataFrame) -> DataFrame:
-        terms = phrases.select(
-            "phrase",
-            F.size("words").alias("n_terms"),
-            F.posexplode(F.transform("words", lambda word: F.hash(word))).alias("offset", "term"),
-        )
-        counted = join_lookup(terms, self.postings.groupBy("term").count(), ["term"], "left")
-        order = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
-        return counted.withColumn("rarity", F.row_number().over(order))
+        """Each ``holder``, ``phrase`` and ``start`` at which the phrase's ``n_lists`` rarest terms line up.
+
+        Phrases whose rarest terms are the same and equally far apart share one intersection of their lists.
+        """
+        probes = saved(self._probes(phrases, n_lists), "probes")
+        lists = saved(self._lists_of(probes.select(F.explode("probe.term").alias("term"))), "rare-postings")
+        are_few = probes.count() <= MAX_BROADCAST_ROWS
+
+        def path(depth: int) -> Column:
+            return F.xxhash64(F.slice("probe", 1, depth))
+
+        def follow(rows: DataFrame, ways: DataFrame) -> DataFrame:
+            if are_few:
+                return rows.join(F.broadcast(ways), "path")
+            return join_salted(rows, ways, "path", rows.groupBy("path").count(), "holder")
+
+        found = lists.select("holder", "position", F.xxhash64(F.array(F.struct("term", F.lit(0)))).alias("path"))
+        for depth in range(1, n_lists):
+            ways = probes.select(path(depth), path(depth + 1), F.col("probe")[depth]).toDF("path", "onward", "next")
+            place = _around(F.expr("position + next.gap"), 2 * slop).alias("place")
+            expected = follow(found, ways.distinct()).select("holder", "position", "onward", "next.term", place)
+            met = expected.join(lists.withColumnRenamed("position", "place"), ["holder", "place", "term"], "left_semi")
+            found = met.selectExpr("holder", "position", "onward as path").distinct()
+        ends = follow(found, probes.select(path(n_lists).alias("path"), "phrase", "offset"))
+        return ends.select("holder", "phrase", _around(F.expr("position - offset"), slop).alias("start")).distinct()
+
+    def _lists_of(self, terms: DataFrame) -> DataFrame:
+        return _filter_by(self.postings, terms, "term", "left_semi")
+
+    def _probes(self, phrases: DataFrame, n_lists: int) -> DataFrame:
+        """Per phrase, its rarest term's ``offset``, and its ``probe`` of (term, gap to that one) by rising count.
+
+        A phrase with fewer terms repeats its last one, and one with a term that the corpus lacks has no row.
+        """
+        hashed = F.transform("words", lambda word: F.hash(word))
+        terms = phrases.select("phrase", F.posexplode(hashed).alias("offset", "term"))
+        counted = join_lookup(terms, self._lists_of(terms).groupBy("term").count(), ["term"], "left")
+        by_count = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
+        rarest = F.col("terms")[0]
+        chosen = [F.element_at("terms", F.least(F.size("terms"), F.lit(rank + 1))) for rank in range(n_lists)]
+        probe = [F.struct(each.term.alias("term"), (each.offset - rarest.offset).alias("gap")) for each in chosen]
+        ranked = counted.groupBy("phrase").agg(by_count.alias("terms")).where(rarest["count"].isNotNull())
+        return ranked.select("phrase", rarest.offset.alias("offset"), F.array(*probe).alias("probe"))
 
 
 def benchmark_phrases(benchmark: DataFrame, window: int) -> DataFrame:
-    """The distinct runs of ``window`` words in the items; a shorter item with any words is one phrase."""
+    """Each ``item_id`` with the ``words`` of its distinct runs of ``window`` words; a shorter item is one run."""
+    if window < 1:
+        raise ValueError("window must be positive")
     items = benchmark.select("item_id", once(F.transform(split_words("text"), fold_case)).alias("words"))
     first = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1))))
     windows = items.where("size(words) > 0").select("*", first.alias("first"))
-    phrases = windows.groupBy(F.slice("words", "first", window).alias("words"))
-    named = phrases.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    return named.withColumn("phrase", F.xxhash64("words"))
+    return windows.select("item_id", F.slice("words", "first", window).alias("words")).distinct()
+
+
+def find_matches(
+    docs: DataFrame, phrases: DataFrame, slop: int = 0, n_lists: int = 2, index: PositionalIndex | None = None
+) -> DataFrame:
+    """Every place in ``docs`` (doc_id, text) of the ``words`` of :func:`benchmark_phrases`, as a saved table.
+
+    The lists of a phrase's ``n_lists`` rarest terms are intersected, and what is left is compared word by word; so
+    ``n_lists`` changes the cost but never the result. Only documents with a candidate are read for that. Pass the
+    ``index`` of ``docs`` to reuse it.
+
+    Returns ``doc`` (doc_id, variant), ``start``, ``words`` and ``exact``. With ``slop``, a phrase also matches at a
+    start if each of its words stands at most that far from its place; such a match is not exact.
+    """
+    if slop < 0 or n_lists < 1:
+        raise ValueError("n_lists must be positive, and slop must not be negative")
+    distinct = phrases.select("words").distinct()
+    numbered = saved(distinct.withColumn("phrase", F.monotonically_increasing_id()), "phrases")
+    (longest,) = numbered.agg(F.zeroifnull(F.max(F.size("words")))).first()
+    origin = div(F.greatest(F.col("start") - slop, F.lit(0)), _EXCERPT_STRIDE).cast("int") * _EXCERPT_STRIDE
+    found = (index or PositionalIndex(docs)).candidates(numbered, slop, n_lists)
+    found = saved(found.withColumn("origin", origin), "candidates")
+    excerpts = _excerpts(docs, found, _EXCERPT_STRIDE + longest + 2 * slop)
+    compared = join_lookup(join_lookup(found, numbered, ["phrase"]), excerpts, ["holder", "origin"])
+    matches = compared.where(_stands_within(slop)).select("doc", "start", "words", _stands_within(0).alias("exact"))
+    return saved(matches, "matches")
 
 
 def find_contamination(
@@ -75,71 +121,95 @@ def find_contamination(
     n_lists: int = 2,
     index: PositionalIndex | None = None,
 ) -> DataFrame:
-    """Search ``docs`` (doc_id, text) for every window of the ``benchmark`` (item_id, text).
-
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. The lists of
-    a window's ``n_lists`` rarest terms are intersected, and what is left is compared word by word; so
-    ``n_lists`` changes the cost but never the result. Pass the ``index`` of ``docs`` to reuse it.
+    """Search ``docs`` (doc_id, text) for every window of the ``benchmark`` (item_id, text) by :func:`find_matches`.
 
-    Returns one row per input row:
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. Returns one row per
+    input row, so none for an empty table:
 
     - ``doc_id``, ``n_words``, and ``row`` with all input columns;
-    - ``matches`` of (start, n_words, item_ids, exact). With ``slop``, a window also matches at a start if each
-      of its words stands at most that far from its place; such a match is not ``exact``;
+    - ``matches``, the distinct (start, n_words, exact) in order;
     - ``n_hit``, the words inside exact matches, and ``item_ids``, the items of those matches.
 
-    A null or empty text has no words, on either side. Ids play no part: rows with a null or repeated
-    ``doc_id`` are searched like any other, and an item with a null id hits words but is not listed.
+    A null or empty text has no words, on either side, and an empty benchmark hits nothing. A very long text is
+    searched whole; its row grows with its words plus its items, never with their product. Ids play no part: rows with
+    a null or repeated ``doc_id`` are searched like any other, and an item with a null id hits words but is not listed.
     """
-    if window < 1 or slop < 0 or n_lists < 1:
-        raise ValueError("window and n_lists must be positive, and slop must not be negative")
-    phrases = saved(benchmark_phrases(benchmark, window), "phrases")
-    found = (index or PositionalIndex(docs)).candidates(phrases, slop, n_lists)
-    per_holder = (
-        join_lookup(found, phrases, ["phrase"])
-        .groupBy("holder")
-        .agg(F.collect_list(F.struct("start", "words", "item_ids")).alias("candidates"))
-    )
-    rows = join_lookup(identified(docs).select("doc_id", _holder(), "row"), per_holder, ["holder"], "left")
-    outcome = bind(
-        or_empty(split_words("row.text")),
-        lambda words: F.struct(F.size(words).cast("bigint").alias("n_words"), _matches(words, slop).alias("matches")),
-    )
-    exact = F.filter("outcome.matches", lambda match: match.exact)
-    hit = F.flatten(F.transform(exact, lambda match: F.sequence(match.start, match.start + match.n_words - 1)))
-    return rows.select("doc_id", once(outcome).alias("outcome"), "row").select(
-        "doc_id",
-        "outcome.*",
-        F.size(F.array_distinct(hit)).cast("bigint").alias("n_hit"),
-        F.sort_array(F.array_distinct(F.flatten(exact["item_ids"]))).alias("item_ids"),
+    phrases = saved(benchmark_phrases(benchmark, window), "item-phrases")
+    matches = find_matches(docs, phrases, slop, n_lists, index)
+    places = matches.select("doc", F.struct("start", F.size("words").alias("n_words"), "exact").alias("place"))
+    quoted = matches.where("exact").select("doc", "words").distinct()
+    items = join_salted(quoted, phrases, "words", quoted.groupBy("words").count(), "doc").select("doc", "item_id")
+    per_doc = places.unionByName(items, allowMissingColumns=True).groupBy("doc")
+    summaries = per_doc.agg(*[F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("place", "item_id")])
+
+    # Most documents have no match, and their texts take no part in a shuffle.
+    rows = identified(docs).select("doc", F.size(split_words("text")).cast("bigint").alias("n_words"), "row")
+    hit = join_lookup(_filter_by(rows, matches, "doc", "left_semi"), summaries, ["doc"])
+    return hit.unionByName(_filter_by(rows, matches, "doc", "left_anti"), allowMissingColumns=True).select(
+        "doc.doc_id",
+        "n_words",
+        or_empty("places").alias("matches"),
+        _covered_words(F.filter(or_empty("places"), lambda place: place.exact)).alias("n_hit"),
+        or_empty("item_ids").alias("item_ids"),
         "row",
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which :func:`find_contamination` finds no window."""
-    return find_contamination(docs, benchmark, window).where("n_hit = 0").select("row.*")
+    """The rows of ``docs``, unchanged, in which :func:`find_contamination` would find no window."""
+    matches = find_matches(docs, benchmark_phrases(benchmark, window))
+    return _filter_by(identified(docs), matches, "doc", "left_anti").select("row.*")
+
+
+def _held(docs: DataFrame) -> DataFrame:
+    return identified(docs).select("doc", F.xxhash64("doc").alias("holder"), "text")
+
+
+def _filter_by(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
+    """A semi or anti join, which leaves ``rows`` where they are if the others' distinct keys can be broadcast."""
+    keys = others.select(key).distinct()
+    if keys.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), key, how)
+    return join_lookup(rows, keys, [key], how)
+
+
+def _around(middle: Column, reach: int) -> Column:
+    return F.explode(F.sequence(middle - reach, middle + reach)) if reach else middle
+
+
+def _excerpts(docs: DataFrame, candidates: DataFrame, n_words: int) -> DataFrame:
+    """The ``excerpt`` of ``n_words`` words at each ``origin`` of each ``holder`` among the candidates."""
+
+    def cut(words: Column) -> Column:
+        def excerpt(origin: Column) -> Column:
+            folded = F.transform(F.slice(words, origin + 1, n_words), fold_case)
+            return F.struct(origin.alias("origin"), folded.alias("excerpt"))
+
+        return F.transform("origins", excerpt)
+
+    origins = candidates.groupBy("holder").agg(F.collect_set("origin").alias("origins"))
+    holding = join_lookup(_filter_by(_held(docs), candidates, "holder", "left_semi"), origins, ["holder"])
+    return holding.select("doc", "holder", F.inline(bind(split_words("text"), cut))).distinct()
+
+
+def _stands_within(reach: int) -> Column:
+    """Whether each of a candidate's ``words`` stands in the ``excerpt``, at most ``reach`` from its place."""
 
+    def is_near(word: Column, offset: Column) -> Column:
+        place = F.col("start") - F.col("origin") + offset
+        return F.exists(F.sequence(place - reach, place + reach), lambda at: F.get("excerpt", at).eqNullSafe(word))
 
-def _holder() -> Column:
-    return F.xxhash64("doc").alias("holder")
+    return F.array_min(F.transform("words", is_near))
 
 
-def _matches(words: Column, slop: int) -> Column:
-    def stands_within(candidate: Column, reach: int) -> Column:
-        def is_near(word: Column, offset: Column) -> Column:
-            places = F.sequence(candidate.start + offset - reach, candidate.start + offset + reach)
-            return F.exists(places, lambda place: fold_case(F.get(words, place)).eqNullSafe(word))
+def _covered_words(places: Column) -> Column:
+    """How many words lie in the union of the places, which are in the order of their starts."""
 
-        return F.array_min(F.transform(candidate.words, is_near))
+    def state(total: Column, end: Column) -> Column:
+        return F.struct(total.cast("bigint").alias("total"), end.alias("end"))
 
-    def describe(candidate: Column) -> Column:
-        return F.struct(
-            candidate.start.alias("start"),
-            F.size(candidate.words).alias("n_words"),
-            candidate.item_ids.alias("item_ids"),
-            (stands_within(candidate, 0) if slop else F.lit(True)).alias("exact"),
-        )
+    def add(so_far: Column, place: Column) -> Column:
+        end = F.greatest(so_far.end, place.start + place.n_words)
+        return state(so_far.total + end - F.greatest(so_far.end, place.start), end)
 
-    confirmed = F.filter(or_empty("candidates"), lambda candidate: stands_within(candidate, slop))
-    return F.sort_array(F.transform(confirmed, describe))
+    return F.aggregate(places, state(F.lit(0), F.lit(0)), add).total

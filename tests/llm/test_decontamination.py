@@ -4,7 +4,7 @@ import re
 import pytest
 
 from stocktake.llm import decontamination
-from stocktake.llm.decontamination import drop_contaminated, find_contamination
+from stocktake.llm.decontamination import benchmark_phrases, drop_contaminated, find_contamination, find_matches
 from tests.llm.corpora import edited, frame, in_order, prose, python_nodes
 
 
@@ -34,7 +34,7 @@ def benchmark(spark, items):
 
 @pytest.mark.parametrize(("n_lists", "max_broadcast"), [(1, 10**6), (2, 10**6), (3, 0)])
 def test_hits_match_brute_force(spark, monkeypatch, written_plans, n_lists, max_broadcast):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_PHRASES", max_broadcast)
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", max_broadcast)
     rng = random.Random(1)
     texts = [prose(rng, 25, vocabulary=6) for _ in range(6)]
     items = [*enumerate(texts), (10, texts[0]), (11, "Two Words"), (12, "É1"), (13, None), (14, "?!"), (15, "la " * 12)]
@@ -55,7 +55,39 @@ def test_slop_finds_words_that_have_moved(spark):
     assert matches == {1: (4, [(0, False), (1, True), (2, False)]), 2: (0, [(0, False), (1, False)]), 3: (0, [])}
 
 
+def nearby_by_brute_force(rows, phrases, slop):
+    def stands(words, phrase, start, reach):
+        places = enumerate(phrase, start)
+        return all(word in words[max(at - reach, 0) : max(at + reach + 1, 0)] for at, word in places)
+
+    for doc_id, text in rows:
+        words = text.split()
+        for phrase in phrases:
+            for start in range(-slop, len(words) + slop):
+                if stands(words, phrase, start, slop):
+                    yield doc_id, start, list(phrase), stands(words, phrase, start, 0)
+
+
+@pytest.mark.parametrize(("slop", "n_lists"), [(1, 3), (2, 2)])
+def test_proximity_matches_equal_brute_force(spark, slop, n_lists):
+    rng = random.Random(slop)
+    rows = [(number, " ".join(rng.choices("abcdefg", k=rng.randrange(100)))) for number in range(15)]
+    phrases = {tuple(rng.choices("abcdefgh", k=rng.randrange(1, 7))) for _ in range(25)}
+    items = benchmark(spark, [(number, " ".join(phrase)) for number, phrase in enumerate(phrases)])
+    found = find_matches(frame(spark, rows), benchmark_phrases(items, 10), slop, n_lists)
+    matches = found.select("doc.doc_id", "start", "words", "exact").collect()
+    assert in_order(matches) == in_order(nearby_by_brute_force(rows, phrases, slop))
+
+
+def test_a_prompt_of_thousands_of_items_may_fill_a_long_document(spark):
+    prompt = "read the following question and choose the single best answer"
+    items = benchmark(spark, [(number, f"{prompt} q{number} now") for number in range(5000)])
+    found = find_contamination(frame(spark, [(1, f"{prompt} " * 5000), (2, "clean")]), items)
+    assert in_order(found.selectExpr("doc_id", "n_hit", "size(item_ids)").collect()) == [(1, 50_000, 5000), (2, 0, 0)]
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [(1, "some words"), (None, None)])
     assert in_order(drop_contaminated(docs, benchmark(spark, [])).collect()) == in_order(docs.collect())
     assert drop_contaminated(frame(spark, []), benchmark(spark, [(1, "some words")])).collect() == []
+    assert find_contamination(frame(spark, []), benchmark(spark, [])).collect() == []
