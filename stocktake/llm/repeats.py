@@ -1,7 +1,7 @@
 """Bring the equal windows of a corpus together in shards of bounded size, and carry the verdicts back.
 
 Every window of text has an *anchor*, a name that depends on the window's content alone, so equal windows have
-equal anchors. The job runs in five steps:
+equal anchors. :func:`judged_spans` runs in five steps, and :func:`shared_stretches` stops after the second:
 
 1. Documents are dealt into *bundles* of a few megabytes. Texts are shuffled this once.
 2. A census counts the anchors. A window whose anchor no other document has is settled. Every other anchor gets a
@@ -18,50 +18,27 @@ Hashes only decide where text travels. A collision adds work but never changes t
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from math import ceil
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktake.cluster.skew import join_lookup
-from stocktake.llm.arrays import (
-    Texts,
-    changes,
-    expand,
-    group_minima,
-    merge_spans,
-    mix,
-    offsets_of,
-    packed,
-    run_offsets,
-    unpacked,
-)
-from stocktake.llm.corpus import identified, shuffle_partitions
+from stocktake.llm.arrays import Texts, changes, expand, group_minima, mix, offsets_of, packed, run_offsets, unpacked
+from stocktake.llm.bundles import SPAN_SCHEMA, Bundle, Bundles
 
 _ALONE, _CROWDED, _FIRST_SHARD = range(3)
 _ANCHOR_BLOCK_BYTES = 16 * 1024
 _WINDOW_BLOCK_BYTES = 256
 _PIECE_WINDOWS = 1024
-_ROW_BYTES = 64
 
-_DOCUMENT = ["doc_id", "variant"]
 _POSTING_SCHEMA = "bucket int, bundle int, tags binary, blocks binary, counts binary"
 _REPLY_SCHEMA = "bundle int, bucket int, by_content boolean, homes binary"
 _PIECE_SCHEMA = "bundle int, start bigint, end bigint, doc_id bigint, home int, text binary"
-_SPAN_SCHEMA = "bundle int, start bigint, end bigint"
-
-
-class Layout(NamedTuple):
-    """How the work is cut up, which never changes the result. An anchor is crowded above ``crowd`` occurrences."""
-
-    bundle_bytes: int = 4 * 1024**2
-    bundles_per_shard: int = 3
-    crowd: int = 500
+_STRETCH_SCHEMA = "bundle int, first bigint, doc_id bigint, text binary"
 
 
 class Windows(Protocol):
@@ -81,76 +58,39 @@ class Windows(Protocol):
 # windows that a piece with a smaller doc_id has too.
 Judge = Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
-# Gets a bundle's ids and texts, and where its maximal repeated spans start and end in the buffer.
-Report = Callable[[pa.ChunkedArray, Texts, np.ndarray, np.ndarray], pa.Table]
-
-
-def report_repeats(
-    docs: DataFrame, windows: Callable[[Texts], Windows], judge: Judge, report: Report, schema: str, layout: Layout
-) -> DataFrame:
-    """What ``report`` says of each bundle of ``docs``, given the windows that earlier documents have too."""
-    texts = identified(docs).select("doc_id", "doc.variant", F.col("text").cast("binary"))
-    size = F.sum(F.octet_length("text") + _ROW_BYTES)
-    repeats = texts.groupBy(_DOCUMENT).agg(F.count("*").alias("n_rows"), size.alias("size"))
-    most_rows, n_bytes = repeats.agg(F.zeroifnull(F.max("n_rows")), F.sum("size")).first()
-    run = partial(_run, windows, judge, report, f"{schema}, variant bigint", layout, n_bytes or 1)
-    if most_rows <= layout.crowd:
-        return run(texts).drop("variant")
-    # Rows that are equal in id and text share a bundle, so a crowd of them must go through as one.
-    return join_lookup(texts.select(_DOCUMENT), run(texts.distinct()), _DOCUMENT).drop("variant")
-
-
-def _run(
-    windows: Callable[[Texts], Windows],
-    judge: Judge,
-    report: Report,
-    schema: str,
-    layout: Layout,
-    n_bytes: int,
-    texts: DataFrame,
-) -> DataFrame:
-    n_shards = ceil(n_bytes / layout.bundle_bytes / layout.bundles_per_shard)
-    n_tasks = max(n_shards, shuffle_partitions(texts.sparkSession))
-    n_bundles = n_tasks * ceil(n_bytes / layout.bundle_bytes / n_tasks)
-    router = _Router(windows, n_shards * 2, n_tasks, layout.crowd)
-
-    def by(key: str, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(n_tasks, key).groupBy(key)
-
-    def census(postings: DataFrame, by_content: bool) -> DataFrame:
-        return by("bucket", postings).applyInArrow(lambda rows: router.assign_homes(rows, by_content), _REPLY_SCHEMA)
-
-    def bundles() -> GroupedData:
-        bundle = F.pmod(F.xxhash64(*_DOCUMENT), F.lit(n_bundles)).cast("int")
-        return by("bundle", texts.select(bundle, "*").toDF("bundle", *texts.columns))
-
-    def deliver(messages: DataFrame, receive: Callable[[_Bundle, pa.Table], pa.Table], returns: str) -> DataFrame:
-        both = bundles().cogroup(by("bundle", messages))
-        return both.applyInArrow(lambda rows, received: receive(_Bundle(rows), received), returns)
-
-    anchors = bundles().applyInArrow(lambda rows: router.post_anchors(_Bundle(rows)), _POSTING_SCHEMA)
-    anchor_homes = census(anchors, by_content=False)
-    window_homes = census(deliver(anchor_homes, router.post_crowded_windows, _POSTING_SCHEMA), by_content=True)
-    pieces = deliver(anchor_homes.union(window_homes), router.cut_pieces, _PIECE_SCHEMA)
+
+def shared_stretches(windows: Callable[[Texts], Windows], bundles: Bundles) -> DataFrame:
+    """The maximal runs of windows whose anchors other documents have too. No other window can repeat.
+
+    Returns ``bundle``, the number there of the run's ``first`` window, ``doc_id`` and ``text``.
+    """
+    router = _Router.over(bundles, windows)
+    return bundles.deliver(_anchor_homes(router, bundles), router.cut_stretches, _STRETCH_SCHEMA)
+
+
+def judged_spans(windows: Callable[[Texts], Windows], judge: Judge, bundles: Bundles) -> DataFrame:
+    """Spans of the bundles' buffers that cover the windows which earlier documents have too."""
+    router = _Router.over(bundles, windows)
+    anchor_homes = _anchor_homes(router, bundles)
+    crowded = bundles.deliver(anchor_homes, router.post_crowded_windows, _POSTING_SCHEMA)
+    homes = anchor_homes.union(_census(router, bundles, crowded, by_content=True))
+    pieces = bundles.deliver(homes, router.cut_pieces, _PIECE_SCHEMA)
 
     # A piece without text is known to be repeated, and only passes through.
     anywhere = F.when(F.isnull("text"), F.hash("bundle", "start"))
     first_id = F.min("doc_id").over(Window.partitionBy(anywhere.otherwise(F.hash("text")), "text"))
     distinct = pieces.withColumn("text", F.when(F.col("doc_id") == first_id, F.col("text")))
-    shards = distinct.repartitionById(n_tasks, anywhere.otherwise(F.col("home")))
-    spans = shards.mapInArrow(partial(_judge_shard, judge), _SPAN_SCHEMA)
-    return deliver(spans, partial(_report_bundle, report), schema)
+    shards = distinct.repartitionById(bundles.n_tasks, anywhere.otherwise(F.col("home")))
+    return shards.mapInArrow(partial(_judge_shard, judge), SPAN_SCHEMA)
 
 
-class _Bundle:
-    """A bundle's documents in a fixed order, so that all steps and retries agree on positions in the buffer."""
+def _anchor_homes(router: "_Router", bundles: Bundles) -> DataFrame:
+    return _census(router, bundles, bundles.each(router.post_anchors, _POSTING_SCHEMA), by_content=False)
 
-    def __init__(self, rows: pa.Table):
-        self.number = rows["bundle"][0].as_py()
-        self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.texts = Texts(self.rows["text"])
-        # Documents without an id come last and take no part.
-        self.doc_ids = self.rows["doc_id"].drop_null().to_numpy()
+
+def _census(router: "_Router", bundles: Bundles, postings: DataFrame, by_content: bool) -> DataFrame:
+    buckets = bundles.by("bucket", postings)
+    return buckets.applyInArrow(lambda rows: router.assign_homes(rows, by_content), _REPLY_SCHEMA)
 
 
 class _Router(NamedTuple):
@@ -161,11 +101,15 @@ class _Router(NamedTuple):
     n_shards: int
     crowd: int
 
-    def post_anchors(self, bundle: _Bundle) -> pa.Table:
+    @classmethod
+    def over(cls, bundles: Bundles, windows: Callable[[Texts], Windows]) -> "_Router":
+        return cls(windows, bundles.n_buckets, bundles.n_tasks, bundles.layout.crowd)
+
+    def post_anchors(self, bundle: Bundle) -> pa.Table:
         windows, hashes, first, last = self._anchors(bundle)
         return self._postings(bundle, hashes, windows.bounds(first, last)[0], _ANCHOR_BLOCK_BYTES)
 
-    def post_crowded_windows(self, bundle: _Bundle, replies: pa.Table) -> pa.Table:
+    def post_crowded_windows(self, bundle: Bundle, replies: pa.Table) -> pa.Table:
         windows, hashes, first, last = self._anchors(bundle)
         crowded = self._homes(replies, False, hashes) == _CROWDED
         singles = expand(first[crowded], (last - first + 1)[crowded])
@@ -192,7 +136,22 @@ class _Router(NamedTuple):
         addressed = bucket.select(["bundle", "bucket"]).append_column("by_content", pa.repeat(by_content, len(bucket)))
         return addressed.append_column("homes", packed(homes, offsets))
 
-    def cut_pieces(self, bundle: _Bundle, replies: pa.Table) -> pa.Table:
+    def cut_stretches(self, bundle: Bundle, replies: pa.Table) -> pa.Table:
+        windows, hashes, first, last = self._anchors(bundle)
+        shared = self._homes(replies, False, hashes) != _ALONE
+        first, last = first[shared], last[shared]
+        holders = bundle.texts.text_at(windows.bounds(first, last)[0])
+        opens = changes(holders) | (first != np.roll(last, 1) + 1)
+        return pa.table(
+            {
+                "bundle": np.full(np.count_nonzero(opens), bundle.number, np.int32),
+                "first": first[opens],
+                "doc_id": bundle.doc_ids[holders[opens]],
+                "text": bundle.texts.slices(*windows.bounds(first[opens], last[np.roll(opens, -1)])),
+            }
+        )
+
+    def cut_pieces(self, bundle: Bundle, replies: pa.Table) -> pa.Table:
         windows, hashes, first, last = self._anchors(bundle)
         homes = self._homes(replies, False, hashes)
         # A crowded run becomes its single windows, and a run that is alone goes.
@@ -219,7 +178,7 @@ class _Router(NamedTuple):
             }
         )
 
-    def _anchors(self, bundle: _Bundle) -> tuple[Windows, np.ndarray, np.ndarray, np.ndarray]:
+    def _anchors(self, bundle: Bundle) -> tuple[Windows, np.ndarray, np.ndarray, np.ndarray]:
         windows = self.windows(bundle.texts)
         hashes, first, last = windows.anchors()
         end = bundle.texts.ends[: len(bundle.doc_ids)].max(initial=0)
@@ -229,7 +188,7 @@ class _Router(NamedTuple):
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> 32) * self.n_buckets >> 32 << 32 | hashes & (2**32 - 1)
 
-    def _postings(self, bundle: _Bundle, hashes: np.ndarray, starts: np.ndarray, block_bytes: int) -> pa.Table:
+    def _postings(self, bundle: Bundle, hashes: np.ndarray, starts: np.ndarray, block_bytes: int) -> pa.Table:
         """Each distinct key once, packed by bucket. One that a single document holds counts as one occurrence."""
         keys, blocks = self._keys(hashes), (starts // block_bytes).astype(np.uint8)
         order = np.argsort(keys)
@@ -274,8 +233,3 @@ def _judge_shard(judge: Judge, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
     yield from judge(open_pieces())
     yield from settled
-
-
-def _report_bundle(report: Report, bundle: _Bundle, spans: pa.Table) -> pa.Table:
-    starts, ends = merge_spans(spans["start"].to_numpy(), spans["end"].to_numpy())
-    return report(bundle.rows["doc_id"], bundle.texts, starts, ends).append_column("variant", bundle.rows["variant"])

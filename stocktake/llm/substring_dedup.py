@@ -1,150 +1,244 @@
-"""Remove the long word sequences that earlier documents have too, found by recompression.
+"""Remove the long word sequences that earlier documents have too, found by rounds of recompression.
 
-Recompression (Jeż, 2016) rewrites a text level by level: every run of one symbol becomes a new symbol, then every
-pair of a left and a right symbol does. A new symbol's name is a hash of its parts, and a bit of the name says if it
-is left or right, so all tasks rewrite alike without a dictionary between them. Only at its edges does a passage's
-rewriting depend on what stands around it. Equal passages therefore keep equal interior symbols at every level.
+1. All texts are recompressed to a low level, and a census counts the interior symbols of every window. Only the
+   *stretches* of windows whose interior another document shares can repeat, and only they go on.
+2. Each *round* is a Spark job that rewrites all stretches by some more levels and saves them. A census of its *long*
+   symbols, which span a window or more, follows. One that an earlier document has is a repeat in full, however many
+   words it stands for. A stretch leaves the rounds as a single symbol, or when it shares none of its long symbols.
+3. The windows outside those repeats, such as the ones at their edges, are named by the symbols that tile them. A last
+   census of these names extends the repeats to their exact ends, and finds those too short to share a long symbol.
+
+No text is ever compared; :mod:`stocktake.llm.recompression` tells what a name proves.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import count
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stocktake.cluster.skew import join_lookup
 from stocktake.llm.arrays import (
-    GOLDEN,
     NOT_SPACE,
     Texts,
+    bounded_batches,
     changes,
+    end_to_end,
     expand,
     group_minima,
     lists,
     merge_spans,
-    mix,
     offsets_of,
+    packed,
     run_offsets,
-    sequence_hashes,
-    window_ranks,
+    unpacked,
 )
-from stocktake.llm.repeats import Layout, report_repeats
+from stocktake.llm.bundles import SPAN_SCHEMA, Bundles, Layout, report_spans
+from stocktake.llm.corpus import saved
+from stocktake.llm.recompression import SYMBOL, Level, interior_names, running_checksums, window_names
+from stocktake.llm.repeats import shared_stretches
 
 # Recompression holds some twenty arrays with an entry per word, so its bundles are small.
 WORD_LAYOUT = Layout(bundle_bytes=2 * 1024**2, bundles_per_shard=6)
 
+# The first round takes so many steps, which leave a sixth of the symbols. Each further round takes twice as many.
+_FIRST_STEPS = 12
+
 _SCHEMA = "doc_id bigint, n_words bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+_STRETCH, _IDENTITY = ["bundle", "first"], ["name", "checksum"]
+_ROUND_SCHEMA = (
+    "bundle int, first bigint, doc_id bigint, text binary, "
+    "long_symbols array<struct<name: bigint, checksum: int, start: bigint, end: bigint>>"
+)
+_POSTING_SCHEMA = "bucket int, bundle int, names binary, checksums binary, doc_ids binary"
+_REPLY_SCHEMA = "bundle int, bucket int, are_later binary"
 
 
 def remove_repeated_words(docs: DataFrame, min_words: int = 13, layout: Layout = WORD_LAYOUT) -> DataFrame:
     """Cut from ``docs`` (doc_id, text) each word inside ``min_words`` words that a smaller ``doc_id`` has too.
 
-    Words end at ASCII white space and are compared unchanged, and all windows are judged on the input. A window's
-    anchor is its interior at the highest level where that still spans about half of it. Windows with shared anchors
-    meet as :mod:`stocktake.llm.repeats` describes, and are verified there on their actual words.
+    Words end at ASCII white space and are taken unchanged, and all windows are judged on the input.
 
-    Returns one row per input row: ``doc_id``; ``n_words``; ``spans`` of (start, end), the maximal removed runs as
-    half-open word offsets; and ``kept``, the other words joined by single spaces.
+    Returns one row per input row, so none for an empty table: ``doc_id``; ``n_words``; ``spans`` of (start, end), the
+    maximal removed runs as half-open word offsets; and ``kept``, the other words joined by single spaces.
 
-    A null text has no words. Rows with equal ids remove nothing from each other, a row with a null id is neither cut
-    nor a reason to cut, and other columns are ignored.
+    A null text has no words. A very long one is recompressed whole, by one task that holds about 200 bytes per word.
+    Rows with equal ids remove nothing from each other, a row with a null id is neither cut nor a reason to cut, and
+    other columns are ignored.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    rows = report_repeats(docs, partial(WordWindows, min_words), partial(_judge, min_words), _report, _SCHEMA, layout)
+    rows = report_spans(docs, partial(_repeated_spans, min_words), _report, _SCHEMA, layout)
     return rows.withColumn("kept", rows["kept"].cast("string"))
 
 
+def repeated_symbols(stretches: DataFrame, width: int) -> Iterator[DataFrame]:
+    """Round by round, the word spans of the long symbols of the stretches that an earlier document has too."""
+    steps = range(_FIRST_STEPS)
+    while True:
+        level = saved(stretches.mapInArrow(partial(_rewrite, width, steps), _ROUND_SCHEMA), "symbols")
+        symbols = level.select(*_STRETCH, "doc_id", F.inline("long_symbols"))
+        holders = symbols.groupBy(_IDENTITY).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        shared = join_lookup(symbols, holders.where("first_id < last_id"), _IDENTITY)
+        repeats = F.collect_list(F.when(F.expr("doc_id > first_id"), F.struct("start", "end")))
+        sharing = saved(shared.groupBy(_STRETCH).agg(repeats.alias("repeats")), "shared-symbols")
+        yield sharing.select("bundle", F.inline("repeats"))
+
+        unfinished = level.where("text is not null")
+        if unfinished.isEmpty():
+            return
+        judged = unfinished.withColumn("long_symbols", F.size("long_symbols")).join(sharing, _STRETCH, "left")
+        stretches = judged.where("repeats is not null or long_symbols = 0").select(stretches.columns)
+        steps = range(steps.stop, steps.stop + 2 * len(steps))
+
+
 class WordWindows:
     """Windows of ``width`` words, numbered by their first words."""
 
     def __init__(self, width: int, texts: Texts):
         self._width = width
         self.starts, self.ends, offsets = texts.words(NOT_SPACE)
-        self.numbers = expand(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
-        self._names = texts.hashes(self.starts, self.ends)
+        self.counts = np.maximum(np.diff(offsets) - width + 1, 0)
+        self.numbers = expand(offsets[:-1], self.counts)
+        self._words = texts.hashes(self.starts, self.ends)
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All windows as runs with one interior: its name, and the first and the last window of the run."""
-        names = interior_names(self._names, self.numbers, self._width)
+        names = interior_names(self._words, self.numbers, self._width)
         opens = changes(names) | changes(self.numbers - np.arange(len(names)))
         return names[opens], self.numbers[opens], self.numbers[np.roll(opens, -1)]
 
     def contents(self, windows: np.ndarray) -> np.ndarray:
-        """A hash of all words of each window."""
-        return sequence_hashes(self._names, windows, windows + self._width)
+        """The name of each window, by the symbols that tile it."""
+        return window_names(self._words, windows, self._width)
+
+    def checksums(self, windows: np.ndarray) -> np.ndarray:
+        """The checksum of each window's words."""
+        sums = running_checksums(self._words)
+        return sums[windows + self._width] - sums[windows]
 
     def bounds(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where in the buffer each ``first`` window starts and each ``last`` window ends."""
         return self.starts[first], self.ends[last + self._width - 1]
 
 
-def interior_names(symbols: np.ndarray, windows: np.ndarray, width: int) -> np.ndarray:
-    """Recompress ``symbols``, and name the last interior of each window that spans at least half its ``width``."""
-    names, undecided = np.empty(len(windows), np.uint64), np.arange(len(windows))
-    low, high, first_words = windows, windows + width, np.arange(len(symbols) + 1)
-    for step in count():
-        if not len(undecided):
-            return names
-        if step % 2:
-            is_right = (symbols >> (step // 2 % 64) & 1).astype(bool)
-            opens = ~(is_right & ~np.append(True, is_right[:-1]))
-            # A right symbol may join what precedes the interior, and a left one what follows it.
-            loses_first, loses_last = is_right[low], ~is_right[high - 1]
+def _repeated_spans(width: int, bundles: Bundles) -> DataFrame:
+    """Spans of the bundles' words that cover the windows which earlier documents have too."""
+    stretches = saved(shared_stretches(partial(WordWindows, width), bundles), "stretches")
+    repeats, n_buckets = reduce(DataFrame.union, repeated_symbols(stretches, width)), bundles.n_buckets
+    with_repeats = bundles.by("bundle", stretches).cogroup(bundles.by("bundle", repeats))
+    postings = with_repeats.applyInArrow(
+        lambda rows, spans: _OpenWindows(width, rows, spans).postings(n_buckets), _POSTING_SCHEMA
+    )
+    replies = bundles.by("bucket", postings).applyInArrow(_answer, _REPLY_SCHEMA)
+    messages = repeats.unionByName(replies, allowMissingColumns=True)
+    with_replies = bundles.by("bundle", stretches.toDF(*stretches.columns)).cogroup(bundles.by("bundle", messages))
+    extended = with_replies.applyInArrow(
+        lambda rows, received: _OpenWindows(width, rows, received).repeated_spans(received), SPAN_SCHEMA
+    )
+    return saved(extended, "repeats")
+
+
+def _rewrite(width: int, steps: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One round. A ``text`` is words at first and packed symbols after that, and null once only one is left."""
+    for batch in bounded_batches(batches):
+        if steps.start:
+            stored, starts = end_to_end(batch["text"])
+            level = Level.of_symbols(np.frombuffer(stored, SYMBOL), starts // SYMBOL.itemsize)
         else:
-            # The first and the last run may go on outside.
-            opens, loses_first, loses_last = changes(symbols), 1, 1
-        groups, numbers = run_offsets(opens), np.cumsum(opens)
-        new_low, new_high = numbers[low] - 1 + loses_first, numbers[high - 1] - loses_last
-        first_words = first_words[groups]
-        lasts = first_words[new_high] - first_words[new_low] >= max(width // 2, 1)
-        ending, going_on = np.flatnonzero(~lasts), np.flatnonzero(lasts)
-        names[undecided[ending]] = sequence_hashes(symbols, low[ending], high[ending])
-        undecided, low, high = undecided[going_on], new_low[going_on], new_high[going_on]
-        symbols = _name_groups(symbols, groups)
-
-
-def _name_groups(symbols: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """One symbol for each run or pair, which its first and last member and its size determine."""
-    named, sizes = symbols[groups[:-1]], np.diff(groups)
-    merged = np.flatnonzero(sizes > 1)
-    named[merged] = mix(mix(named[merged] + sizes[merged].astype(np.uint64)) * GOLDEN + symbols[groups[merged + 1] - 1])
-    return named
-
-
-def _judge(width: int, pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (batches := list(pieces)):
-        return
-    shard = pa.Table.from_batches(batches)
-    texts = Texts(shard["text"])
-    windows = WordWindows(width, texts)
-    words = texts.ordered_slices(windows.starts, windows.ends).dictionary_encode().indices.to_numpy()
-    doc_ids = shard["doc_id"].to_numpy()[texts.text_at(windows.starts[windows.numbers])]
-    repeated = windows.numbers[doc_ids > group_minima(window_ranks(words, width)[windows.numbers], doc_ids)]
-    starts, ends = merge_spans(*windows.bounds(repeated, repeated))
-    holders = texts.text_at(starts)
-    shift = (shard["start"].to_numpy() - texts.starts)[holders]
-    yield pa.record_batch({"bundle": shard["bundle"].to_numpy()[holders], "start": starts + shift, "end": ends + shift})
-
-
-def _report(doc_ids: pa.ChunkedArray, texts: Texts, span_starts: np.ndarray, span_ends: np.ndarray) -> pa.Table:
+            texts = Texts(batch["text"])
+            starts, ends, offsets = texts.words(NOT_SPACE)
+            level = Level.of_words(texts.hashes(starts, ends), offsets)
+        origins, formed = level.edges[level.offsets], []
+        for step in steps:
+            level, new = level.rewritten(step)
+            long = new[level.edges[new + 1] - level.edges[new] >= width]
+            checksums = level.sums[long + 1] - level.sums[long]
+            formed.append((level.names[long].view(np.int64), checksums, level.edges[long], level.edges[long + 1]))
+
+        names, checksums, starts, ends = map(np.concatenate, zip(*formed, strict=True))
+        order = np.argsort(starts)
+        offsets = starts[order].searchsorted(origins)
+        shift = np.repeat(batch["first"].to_numpy() - origins[:-1], np.diff(offsets))
+        fields = [names[order], checksums[order], starts[order] + shift, ends[order] + shift]
+        long_symbols = pa.StructArray.from_arrays([pa.array(field) for field in fields], [*_IDENTITY, "start", "end"])
+        going_on = pa.array(np.arange(len(batch)), mask=np.diff(level.offsets) == 1)
+        text = packed(level.symbols().view(np.uint8), level.offsets * SYMBOL.itemsize).take(going_on)
+        rewritten = batch.select([*_STRETCH, "doc_id"]).append_column("text", text)
+        yield rewritten.append_column("long_symbols", lists(long_symbols, offsets))
+
+
+class _OpenWindows:
+    """The windows of a bundle's stretches that lie inside none of the ``repeats``, in the order of their names."""
+
+    def __init__(self, width: int, stretches: pa.Table, repeats: pa.Table):
+        self._width, self._bundle = width, stretches["bundle"][0].as_py()
+        starts, ends = [repeats[name].drop_null().to_numpy() for name in ("start", "end")]
+        self._settled = merge_spans(starts, ends - width + 1)
+        windows = WordWindows(width, Texts(stretches["text"]))
+        numbers = expand(stretches["first"].to_numpy(), windows.counts)
+        is_open = np.column_stack(self._settled).ravel().searchsorted(numbers, "right") % 2 == 0
+        names, checksums = windows.contents(windows.numbers[is_open]), windows.checksums(windows.numbers[is_open])
+        order, self._opens = _equal_runs(names, checksums)
+        self._names, self._checksums, self._numbers = names[order], checksums[order], numbers[is_open][order]
+        self._doc_ids = np.repeat(stretches["doc_id"].to_numpy(), windows.counts)[is_open][order]
+        self._groups = np.cumsum(self._opens) - 1
+        self._first_ids = group_minima(self._groups, self._doc_ids)
+
+    def postings(self, n_buckets: int) -> pa.Table:
+        """Each distinct name once, with the bundle's first holder, packed by bucket."""
+        buckets = ((self._names[self._opens] >> 32) * n_buckets >> 32).astype(np.int32)
+        offsets = run_offsets(changes(buckets))
+        columns = {"names": self._names, "checksums": self._checksums, "doc_ids": self._first_ids}
+        address = {"bucket": buckets[offsets[:-1]], "bundle": np.full(len(offsets) - 1, self._bundle, np.int32)}
+        return pa.table(address | {name: packed(values[self._opens], offsets) for name, values in columns.items()})
+
+    def repeated_spans(self, replies: pa.Table) -> pa.Table:
+        """The repeats together with the open windows that have an earlier holder, in this bundle or another."""
+        replies = replies.filter(replies["bucket"].is_valid()).sort_by("bucket")
+        is_later = unpacked(replies["are_later"], np.bool_)[self._groups] | (self._doc_ids > self._first_ids)
+        (first, beyond), later = self._settled, self._numbers[is_later]
+        starts, ends = merge_spans(np.append(first, later), np.append(beyond - 1, later) + self._width)
+        return pa.table({"bundle": np.full(len(starts), self._bundle, np.int32), "start": starts, "end": ends})
+
+
+def _answer(bucket: pa.Table) -> pa.Table:
+    """Tell each bundle, for its postings in one bucket and in their order, whether an earlier document posted too."""
+    order, opens = _equal_runs(unpacked(bucket["names"], np.uint64), unpacked(bucket["checksums"], np.int32))
+    doc_ids, are_later = unpacked(bucket["doc_ids"], np.int64)[order], np.empty(len(order), np.uint8)
+    are_later[order] = doc_ids > group_minima(np.cumsum(opens) - 1, doc_ids)
+    offsets = offsets_of(pc.binary_length(bucket["doc_ids"]).to_numpy() // doc_ids.itemsize)
+    return bucket.select(["bundle", "bucket"]).append_column("are_later", packed(are_later, offsets))
+
+
+def _equal_runs(names: np.ndarray, checksums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order by name and checksum, and whether each place in that order opens a run of equal ones."""
+    order = np.argsort(names)
+    opens = changes(names[order])
+    if (changes(checksums[order]) > opens).any():
+        order = np.lexsort((checksums, names))
+        opens |= changes(checksums[order])
+    return order, opens
+
+
+def _report(doc_ids: pa.ChunkedArray, texts: Texts, first: np.ndarray, beyond: np.ndarray) -> pa.Table:
     starts, ends, offsets = texts.words(NOT_SPACE)
-    first, beyond = starts.searchsorted(span_starts), starts.searchsorted(span_ends)
     stays = np.ones(len(starts), bool)
     stays[expand(first, beyond - first)] = False
     kept = lists(texts.ordered_slices(starts[stays], ends[stays]), offsets_of(stays)[offsets])
-    # Spans that only white space divides are one, unless a text ends between them.
-    holders = texts.text_at(span_starts)
-    opens = changes(holders) | (first != np.roll(beyond, 1))
-    edges = [(first - offsets[holders])[opens], (beyond - offsets[holders])[np.roll(opens, -1)]]
-    spans = pa.StructArray.from_arrays([pa.array(edge) for edge in edges], ["start", "end"])
+    # A span that reaches from one text into the next is cut between them.
+    cuts = np.union1d(np.append(first, beyond), offsets)
+    removed = np.flatnonzero(~stays[cuts[:-1]])
+    origins = offsets[offsets.searchsorted(cuts[removed], "right") - 1]
+    edges = [pa.array(cuts[removed + side] - origins) for side in (0, 1)]
     return pa.table(
         {
             "doc_id": doc_ids,
             "n_words": np.diff(offsets),
-            "spans": lists(spans, first[opens].searchsorted(offsets)),
+            "spans": lists(pa.StructArray.from_arrays(edges, ["start", "end"]), cuts[removed].searchsorted(offsets)),
             "kept": pc.binary_join(kept, pa.scalar(b" ")),
         }
     )

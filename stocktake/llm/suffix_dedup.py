@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from stocktake.cluster.shared import shared_folder
 from stocktake.llm.arrays import GOLDEN, Texts, changes, group_minima, lists, merge_spans, offsets_of
+from stocktake.llm.bundles import Layout, report_spans
 from stocktake.llm.induced_sort import sort_suffixes
-from stocktake.llm.repeats import Layout, report_repeats
+from stocktake.llm.repeats import judged_spans
 from stocktake.llm.spill import PriorityQueue, SpillSpace
 
 _SCHEMA = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
@@ -39,7 +40,7 @@ def remove_repeated_bytes(
     if not 6 <= min_bytes <= _CHUNK // 2:
         raise ValueError(f"min_bytes must be from 6 to {_CHUNK // 2}")
     judge = partial(_judge, min_bytes, shared_folder(docs.sparkSession), queue_bytes)
-    return report_repeats(docs, partial(_ByteWindows, min_bytes), judge, _report, _SCHEMA, layout)
+    return report_spans(docs, partial(judged_spans, partial(_ByteWindows, min_bytes), judge), _report, _SCHEMA, layout)
 
 
 class _ByteWindows:

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from stocktake.llm.arrays import mix
-from stocktake.llm.repeats import Layout
-from stocktake.llm.substring_dedup import interior_names, remove_repeated_words
+from stocktake.llm.bundles import Layout
+from stocktake.llm.recompression import interior_names, window_names
+from stocktake.llm.substring_dedup import remove_repeated_words, repeated_symbols
 from stocktake.llm.suffix_dedup import remove_repeated_bytes
-from tests.llm.corpora import frame, in_order, overlapping_documents
+from tests.llm.corpora import frame, in_order, overlapping_documents, prose
 
 LAYOUTS = [Layout(), Layout(bundle_bytes=20_000, crowd=5)]
 
@@ -62,11 +63,32 @@ def test_a_match_needs_the_full_length_and_never_crosses_documents(spark):
     assert in_order(kept) == [(1, b"abcdefgh"), (2, b"ijklmnop"), (3, b"xy"), (4, b"efghijkl"), (5, b"ijklm")]
 
 
-def test_windows_of_one_word_and_a_single_shuffle_of_the_texts(spark):
+def final_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_windows_of_one_word(spark):
     rows = remove_repeated_words(frame(spark, [(1, "a b"), (2, "c b a d"), (3, "d")]), 1)
     assert results(rows) == [(1, 2, [], "a b"), (2, 4, [(1, 3)], "c d"), (3, 1, [(0, 1)], "")]
-    final_plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert final_plan.count("Scan ") == 1
+    assert (final_plan(rows).count("Scan ExistingRDD"), final_plan(rows).count("Scan parquet")) == (1, 1)
+
+
+def test_all_steps_over_the_bytes_share_a_single_shuffle_of_the_texts(spark):
+    rows = remove_repeated_bytes(frame(spark, [(1, "abcdefg"), (2, "xbcdefg")]), 6)
+    assert results(rows) == [(1, 7, [], b"abcdefg"), (2, 7, [(1, 7)], b"x")]
+    assert final_plan(rows).count("Scan ") == 1
+
+
+def test_later_rounds_find_a_long_repeat_by_ever_higher_symbols(spark):
+    rng = random.Random(3)
+    passage = prose(rng, 20_000)
+    texts = [f"{prose(rng, 7)} {passage}", f"{prose(rng, 100)} {passage} {prose(rng, 50)}", prose(rng, 500)]
+    rows = [(number, 0, number, text.encode()) for number, text in enumerate(texts)]
+    stretches = spark.createDataFrame(rows, "bundle int, first bigint, doc_id bigint, text binary")
+    rounds = [spans.collect() for spans in repeated_symbols(stretches, 13)]
+    assert all(span.bundle == 1 and 100 <= span.start < span.end <= 20_100 for spans in rounds for span in spans)
+    longest = [max(span.end - span.start for span in spans) for spans in rounds[:3]]
+    assert longest[0] < 100 < longest[1] < 3000 < longest[2]
 
 
 @pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_words])
@@ -82,3 +104,12 @@ def test_equal_windows_have_equal_interiors_in_any_context():
         seen[tuple(words[start : start + 13])].add(name)
     assert len(seen) < len(names) / 5
     assert all(len(found) == 1 for found in seen.values())
+
+
+@pytest.mark.parametrize(("n_words", "width"), [(2, 13), (3, 8), (40, 2), (5, 1)])
+def test_windows_have_equal_names_just_if_they_have_equal_words(n_words, width):
+    words = random.Random(5).choices(range(n_words), k=40_000)
+    starts = np.arange(len(words) - width + 1)
+    names = window_names(mix(np.array(words, np.uint64) + 1), starts, width).tolist()
+    windows = [tuple(words[start : start + width]) for start in starts]
+    assert len(set(names)) == len(set(windows)) == len(set(zip(names, windows, strict=True))) < len(words) / 4
