@@ -87,7 +87,7 @@ def window_names(symbols: np.ndarray, windows: np.ndarray, width: int) -> np.nda
     """
     names, undecided = np.zeros(len(windows), np.uint64), np.arange(len(windows))
     low, high, edges = windows, windows + width, np.arange(len(symbols) + 1)
-    weights = mix(np.arange(1, width + 1, dtype=np.uint64)) | 1
+    weights = mix(np.arange(1, width + 1, dtype=np.uint64) * GOLDEN) | 1
     for step in count():
         if not len(undecided):
             return mix(names)
