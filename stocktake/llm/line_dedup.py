@@ -20,6 +20,9 @@ from stocktake.llm.corpus import identified, saved
 _TILE_LINES = 512
 _BATCH_BLOCKS = 10_000
 
+# A line is rare in its document if it has at most so many times the holders of the rarest one there.
+_RARITY_RATIO = 8
+
 # Each pass tries a line that still stays against so many times more holders than the pass before.
 _GROWTH = 16
 
@@ -45,12 +48,13 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
 
     Lines end at line feeds and are compared exactly; blank lines take no part and stay. A document is earlier
     if its ``doc_id`` is smaller. A line is cut if it aligns with any earlier document; one that stands out of
-    order against them all, or repeats only within its document, stays. Each document meets the first holders of its
-    lines, and further holders only for the lines that still stay. A line's holders never meet in one task.
-    A pair costs what its shorter document costs, so a very long one may have very many partners.
+    order against them all, or repeats only within its document, stays. Partners come rarest first: a document meets
+    the first holders of its rare lines, which point to what it really overlaps. A frequent line names its first holder
+    only if it still stays, and then further holders. A line's holders never meet in one task. A pair costs what its
+    shorter document costs, so a very long one may have very many partners.
 
-    Returns one row per input row: ``doc_id``; ``text``, what is left; ``n_removed`` lines; ``blocks`` of
-    (first_line, n_lines, source_line, source_id), with lines counted from 0; and ``row``, the input row.
+    Returns one row per input row, so none for an empty table: ``doc_id``; ``text``, what is left; ``n_removed`` lines;
+    ``blocks`` of (first_line, n_lines, source_line, source_id), with lines counted from 0; and ``row``, the input row.
     The blocks give a source for every line that was cut, not every document that it would align with.
 
     A null text stays null. Rows with equal ids are not earlier than each other, and a row with a null id is
@@ -141,22 +145,43 @@ def _shared_lines(rows: DataFrame) -> DataFrame:
     lines = rows.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "text"))
     lines = lines.where(trim_ascii("text") != "").select("doc", "number", F.unhex(F.md5("text")).alias("digest"))
     held = saved(lines.groupBy("doc", "digest").agg(F.collect_set("number").alias("numbers")), "lines")
-    holders = held.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc.doc_id").alias("last_id"))
+    holders = held.groupBy("digest").agg(
+        F.min("doc").alias("first"), F.max("doc.doc_id").alias("last_id"), F.count("*").alias("n_holders")
+    )
     return join_lookup(held, holders.where("first.doc_id < last_id"), ["digest"]).select(
-        "doc", F.explode("numbers").alias("number"), F.xxhash64("digest").alias("line"), "first"
+        "doc", F.explode("numbers").alias("number"), F.xxhash64("digest").alias("line"), "first", "n_holders"
     )
 
 
 def _blocks_by_pass(shared: DataFrame) -> Iterator[DataFrame]:
     """Tables of (doc, block) that together cover every line that aligns with an earlier document."""
-    lines = F.sort_array(F.collect_list(F.struct("number", "line")))
-    outlines = saved(shared.groupBy("doc").agg(lines.alias("lines"), F.count("*").alias("count")), "outlines")
-    repeated = shared.where("first.doc_id < doc.doc_id")
-    blocks = saved(_aligned_blocks(outlines, repeated.selectExpr("doc", "first as source")), "line-blocks")
+    has_earlier_holder = F.expr("first.doc_id < doc.doc_id")
+    by_rarity = F.sort_array(F.collect_set(F.when(has_earlier_holder, F.struct("n_holders", "first"))))
+    outlines = shared.groupBy("doc").agg(
+        F.sort_array(F.collect_list(F.struct("number", "line"))).alias("lines"),
+        F.count("*").alias("count"),
+        bind(by_rarity, _rare_sources).alias("rare_sources"),
+    )
+    outlines = saved(outlines, "outlines")
+    rare_pairs = outlines.select("doc", F.explode("rare_sources").alias("source"))
+
+    def align(pairs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        blocks = saved(_aligned_blocks(outlines, pairs), "line-blocks")
+        return blocks, saved(lines.join(_per_line(blocks), ["doc", "number"], "left_anti"), "staying-lines")
+
+    blocks, staying = align(rare_pairs, shared.where(has_earlier_holder).drop("n_holders"))
     yield blocks
-    staying = saved(repeated.drop("first").join(_per_line(blocks), ["doc", "number"], "left_anti"), "staying-lines")
     if not staying.isEmpty():
-        yield from _further_blocks(outlines, staying)
+        blocks, staying = align(staying.selectExpr("doc", "first as source").subtract(rare_pairs), staying)
+        yield blocks
+    if not staying.isEmpty():
+        yield from _further_blocks(outlines, staying.drop("first"))
+
+
+def _rare_sources(by_rarity: Column) -> Column:
+    """The first holders of a document's rare lines, given (n_holders, first) of its lines in rising order."""
+    most = F.get(by_rarity, 0).n_holders * _RARITY_RATIO
+    return F.filter(by_rarity, lambda line: line.n_holders <= most)["first"]
 
 
 def _further_blocks(outlines: DataFrame, staying: DataFrame) -> Iterator[DataFrame]:

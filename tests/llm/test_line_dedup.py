@@ -80,11 +80,51 @@ def test_frequent_lines_go_even_if_their_first_holder_cannot_align_them(spark):
     assert [left[number] for number in range(2, 150)] == [f"body {number}" for number in range(2, 150)]
 
 
+def plain_patience(left, right, a=0, b=0):
+    """Patience diff by recursion, with the longest series of anchors found by trying every predecessor."""
+    if not left or not right:
+        return []
+    if left[0] == right[0]:
+        return [(a, b), *plain_patience(left[1:], right[1:], a + 1, b + 1)]
+    if left[-1] == right[-1]:
+        return [*plain_patience(left[:-1], right[:-1], a, b), (a + len(left) - 1, b + len(right) - 1)]
+    in_turn = [
+        (i, j)
+        for i, item in enumerate(left)
+        for j, other in enumerate(right)
+        if item == other and left[:i].count(item) == right[:j].count(item)
+    ]
+    anchors = [(i, j) for i, j in in_turn if left.count(left[i]) == right.count(left[i]) == 1] or in_turn
+    ending_at = []
+    for i, j in anchors:
+        ending_at.insert(0, [*max((some for some in ending_at if some[-1][1] < j), key=len, default=[]), (i, j)])
+    series = max(ending_at, key=len, default=[])
+    matches = [(a + i, b + j) for i, j in series]
+    for (i, j), (next_i, next_j) in pairwise([(-1, -1), *series, (len(left), len(right))] if series else []):
+        matches += plain_patience(left[i + 1 : next_i], right[j + 1 : next_j], a + i + 1, b + j + 1)
+    return sorted(matches)
+
+
+def test_the_piles_give_the_alignment_of_the_plain_recursion():
+    rng = random.Random(3)
+    for _ in range(2000):
+        left, right = [rng.choices(range(rng.randrange(1, 16)), k=rng.randrange(20)) for _ in range(2)]
+        assert patience_diff(left, right) == plain_patience(left, right)
+
+
+def test_rare_lines_name_the_partner_and_frequent_ones_only_if_they_stay(spark):
+    rows = [(number, f"head\nbody {number}") for number in range(40)]
+    rows += [(number, f"body {number}\nfoot") for number in range(40, 80)]
+    rows += [(80, "head\nrare\nfoot"), (81, "head\nrare\nfoot"), (82, "other"), (83, "other\nfoot")]
+    sources = dict(dedup_lines(frame(spark, rows)).select("doc_id", "blocks.source_id").collect())
+    assert (sources[80], sources[81], sources[83]) == ([0, 40], [80], [82, 40])
+
+
 def left_by_all_pairs(rows, doc_id, text):
     lines, cut = text.split("\n"), set()
     for source in (other.split("\n") for other_id, other in rows if other_id < doc_id):
         places = [place for place, line in enumerate(lines) if line in source]
-        matches = patience_diff([lines[place] for place in places], [line for line in source if line in lines])
+        matches = plain_patience([lines[place] for place in places], [line for line in source if line in lines])
         cut.update(places[at] for at, _ in matches)
     return "\n".join(line for place, line in enumerate(lines) if place not in cut)
 
