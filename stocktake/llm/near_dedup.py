@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktake.cluster.skew import join_lookup
+from stocktake.cluster.skew import join_lookup, sift
 from stocktake.llm.arrays import bounded_batches, lists, mix, offsets_of
 from stocktake.llm.components import LINK_SCHEMA, connect, with_roots
 from stocktake.llm.corpus import identified, saved
@@ -24,7 +24,8 @@ class MinHashOptions(NamedTuple):
     """What counts as a near duplicate, and how the search is laid out.
 
     The default bands miss a pair of similarity 0.8 three times in a million. A block of texts that are verified
-    together has about ``block_texts`` texts or ``block_bytes`` bytes, whichever is reached first.
+    together has about ``block_texts`` texts or ``block_bytes`` bytes, whichever is reached first. In the first wave
+    it has about ``ring_texts`` at most, so that a large group of copies is spread evenly over the tasks.
     """
 
     threshold: float = 0.8
@@ -33,6 +34,7 @@ class MinHashOptions(NamedTuple):
     band_size: int = 5
     block_texts: int = 256
     block_bytes: int = 2 * 1024**2
+    ring_texts: int = 32
 
 
 class _Member(NamedTuple):
@@ -52,19 +54,43 @@ def near_duplicate_classes(docs: DataFrame, options: MinHashOptions = MinHashOpt
     verifies whatever lies outside a neighbourhood's largest class against all its blocks, so no bucket is capped.
     Tasks emit only links that join two classes, never all pairs.
 
-    Returns one row per input row: ``doc_id``; ``class_id``, the smallest id of the class; ``class_size`` in rows;
-    ``kept``, true for the class's first document; and ``row``, the input row.
+    Returns one row per input row, so none for an empty table: ``doc_id``; ``class_id``, the smallest id of the class;
+    ``class_size`` in rows; ``kept``, true for the class's first document; and ``row``, the input row.
 
-    A text without words, null included, is like no other and is kept. A null id sorts last. Rows with one id
-    and different texts are different documents; rows equal in id and text are one, and all are marked alike.
+    A text without words, null included, is like no other and is kept. A very long text is sketched and verified
+    whole, as a block of its own. A null id sorts last. Rows with one id and different texts are different documents;
+    rows equal in id and text are one, and all are marked alike.
     """
-    rows = identified(docs).withColumns(
-        {"digest": F.unhex(F.sha2("text", 256)), "rank": F.struct(F.isnull("doc_id").alias("unnamed"), "doc")}
-    )
+    rows = _digested(docs)
+    return _classified(rows, _shared_classes(rows, options))
+
+
+def drop_near_duplicates(docs: DataFrame, options: MinHashOptions = MinHashOptions()) -> DataFrame:
+    """One unchanged row of ``docs`` per class of :func:`near_duplicate_classes`, even if the first is repeated.
+
+    A Bloom filter tells most texts that are alone in their class, and those are never shuffled.
+    """
+    rows = _digested(docs)
+    classes = _shared_classes(rows, options)
+    likely, alone = sift(rows, classes, "digest")
+    kept = _classified(likely, classes).where("kept")
+    repeats = Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy(F.col("row").cast("string"))
+    firsts = kept.where("class_size > 1").withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
+    singles = alone.select("row").union(kept.where("class_size = 1").select("row"))
+    return singles.union(firsts.select("row")).select("row.*")
+
+
+def _digested(docs: DataFrame) -> DataFrame:
+    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc")
+    return identified(docs).withColumns({"digest": F.unhex(F.sha2("text", 256)), "rank": rank})
+
+
+def _shared_classes(rows: DataFrame, options: MinHashOptions) -> DataFrame:
+    """The ``first`` document and the ``class_size`` for the ``digest`` of each text whose class has several rows."""
     contents = saved(_sketch_contents(rows, options), "signatures")
     members = saved(_neighbourhoods(contents, options), "neighbourhoods")
-    wanted = contents.join(members, "node", "left_semi").select("rank.doc", "node")
-    texts = rows.join(wanted, "doc").select("node", F.col("text").cast("binary"))
+    wanted = saved(contents.join(members, "node", "left_semi").select("rank.doc", "node"), "candidates")
+    texts = sift(rows, wanted, "doc")[0].join(wanted, "doc").select("node", F.col("text").cast("binary"))
     texts = saved(texts.dropDuplicates(["node"]), "candidate-texts")
 
     components = connect(_verify(_ring_tiles(members), texts, options))
@@ -75,9 +101,13 @@ def near_duplicate_classes(docs: DataFrame, options: MinHashOptions = MinHashOpt
 
     rooted = with_roots(contents.select("digest", "node", "rank", "n_rows"), components)
     classes = rooted.groupBy("root").agg(F.min("rank").alias("first"), F.sum("n_rows").alias("class_size"))
-    per_text = join_lookup(rooted.select("digest", "root"), classes, ["root"])
+    per_text = join_lookup(rooted.select("digest", "root"), classes.where("class_size > 1"), ["root"])
+    return saved(per_text.drop("root"), "classes")
+
+
+def _classified(rows: DataFrame, classes: DataFrame) -> DataFrame:
     first = F.coalesce("first", "rank")
-    return join_lookup(rows, per_text, ["digest"], "left").select(
+    return join_lookup(rows, classes, ["digest"], "left").select(
         "doc_id",
         first["doc"]["doc_id"].alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -86,16 +116,8 @@ def near_duplicate_classes(docs: DataFrame, options: MinHashOptions = MinHashOpt
     )
 
 
-def drop_near_duplicates(docs: DataFrame, options: MinHashOptions = MinHashOptions()) -> DataFrame:
-    """One unchanged row of ``docs`` per class of :func:`near_duplicate_classes`, even if the first is repeated."""
-    kept = near_duplicate_classes(docs, options).where("kept")
-    repeats = Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy(F.col("row").cast("string"))
-    firsts = kept.where("class_size > 1").withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
-    return kept.where("class_size = 1").select("row").union(firsts.select("row")).select("row.*")
-
-
 def _sketch_contents(rows: DataFrame, options: MinHashOptions) -> DataFrame:
-    """One row per distinct text with words: its first document, its number of rows and its band keys."""
+    """One row per distinct text with words: its first document, number of rows, band keys and a ``node`` number."""
     texts = rows.select("rank", "digest", F.octet_length("text").alias("n_bytes"), F.col("text").cast("binary"))
     schema = texts.drop("text").withColumn("bands", F.lit(None).cast("array<bigint>")).schema
     sketches = texts.mapInArrow(partial(_add_bands, options), schema).where("size(bands) > 0")
@@ -105,7 +127,7 @@ def _sketch_contents(rows: DataFrame, options: MinHashOptions) -> DataFrame:
         F.first("n_bytes").alias("n_bytes"),
         F.first("bands").alias("bands"),
     )
-    return contents.withColumn("node", F.xxhash64("digest"))
+    return contents.withColumn("node", F.monotonically_increasing_id())
 
 
 def _add_bands(options: MinHashOptions, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +149,8 @@ def _neighbourhoods(contents: DataFrame, options: MinHashOptions) -> DataFrame:
     load = F.greatest(F.col("n_bytes") / options.block_bytes, F.lit(1 / options.block_texts))
     loads = contents.select("node", F.least(load, F.lit(1)).cast("decimal(8, 7)").alias("load"))
     loaded = saved(members.join(loads, "node"), "bucket-members")
-    return join_lookup(loaded, loaded.groupBy("leader").agg(_n_blocks(F.sum("load")).alias("n_blocks")), ["leader"])
+    n_blocks = _n_blocks(F.greatest(F.sum("load"), F.count("*") / options.ring_texts))
+    return join_lookup(loaded, loaded.groupBy("leader").agg(n_blocks.alias("n_blocks")), ["leader"])
 
 
 def _n_blocks(load: Column) -> Column:
@@ -136,7 +159,7 @@ def _n_blocks(load: Column) -> Column:
 
 def _ring_tiles(members: DataFrame) -> DataFrame:
     """Tiles of each block and the next, which for up to three blocks are all there are."""
-    block = F.pmod("node", "n_blocks")
+    block = F.pmod(F.xxhash64("node"), "n_blocks")
     numbers = F.when(F.col("n_blocks") > 2, F.array(block, (block + 1) % F.col("n_blocks"))).otherwise(F.lit([0]))
     tiles = F.transform(numbers, lambda number: F.xxhash64("leader", number))
     return members.select("node", F.col("node").alias("root"), tiles.alias("tiles"))
@@ -152,7 +175,7 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     )
     placed = join_lookup(members, layout.where("n_outside > 0"), ["leader"]).selectExpr(
         "*",
-        "if(root = largest, n_outside + pmod(node, n_inside), pmod(node, n_outside)) as block",
+        "if(root = largest, n_outside + pmod(xxhash64(node), n_inside), pmod(xxhash64(node), n_outside)) as block",
         "if(root = largest, n_outside, n_outside + n_inside) as n_partners",
     )
     partners = F.expr("array_remove(sequence(0, n_partners - 1), block)")

@@ -59,5 +59,14 @@ def test_one_row_of_each_class_stays(spark):
     assert in_order(kept.collect()) == in_order(frame(spark, stays).collect())
 
 
+def test_a_group_of_many_blocks_becomes_one_class_beside_those_that_only_resemble_it(spark):
+    rng = random.Random(4)
+    original = prose(rng, 200)
+    copies = [(number, f"{original} copy{number}") for number in range(400)]
+    resembling = [(number, f"{original} {prose(rng, 60)}") for number in range(400, 420)]
+    kept = drop_near_duplicates(frame(spark, copies + resembling)).select("doc_id").collect()
+    assert sorted(row.doc_id for row in kept) == [0, *range(400, 420)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(frame(spark, [])).collect() == []
