@@ -2,7 +2,9 @@
 
 import hashlib
 import random
+import shutil
 import zlib
+from math import sqrt
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -61,6 +63,51 @@ def test_the_filtering_stages_keep_odd_rows_and_all_columns(spark, folder):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, folder)
         assert (kept.dtypes, in_order(kept.collect())) == (docs.dtypes, in_order(docs.collect()))
+    encoded = corpus_pipeline.tokenize(spark, docs, folder).select("doc_id", "n_tokens").collect()
+    assert in_order(encoded) == in_order([(None, 0), (None, 2), (1, 0), (1, 2), (1, 2)])
+
+
+def with_tables(folder, path, **tables):
+    """A copy of a data folder in which some tables are replaced."""
+    shutil.copytree(folder, path, dirs_exist_ok=True)
+    for name, table in tables.items():
+        pq.write_table(table, path / f"{name}.parquet")
+    return str(path)
+
+
+def test_the_pipeline_takes_an_empty_table(spark, folder, tmp_path):
+    empty = pq.read_table(f"{folder}/documents.parquet").slice(0, 0)
+    assert corpus_pipeline.run(spark, with_tables(folder, tmp_path, documents=empty)).collect() == []
+
+
+def test_the_pipeline_keeps_a_very_long_text_whole_and_one_of_repeated_rows(spark, folder, tmp_path):
+    documents = pa.table({"doc_id": [1, 2, 2, 2], "text": ["long " * 200_000, *["three times over"] * 3]})
+    encoded = corpus_pipeline.run(spark, with_tables(folder, tmp_path, documents=documents))
+    assert in_order(encoded.select("doc_id", "n_tokens").collect()) == [(1, 200_000), (2, 3)]
+
+
+def test_the_queries_for_repeated_lines_and_near_copies(spark, folder):
+    left = by_id(queries.line_dedup(spark, folder))
+    assert (left[2][:2], left[4][:2]) == (("", 2), ("See the MIT License or the Apache License", 1))
+    classes = by_id(queries.minhash_near_duplicates(spark, folder))
+    assert [classes[doc_id] for doc_id in (1, 2, 3, 4)] == [(1, 3, True), (1, 3, False), (1, 3, False), (4, 1, True)]
+
+
+def test_embeddings_link_just_above_the_threshold_and_not_just_below(spark, folder, tmp_path):
+    above, below = 0.93 + 1e-12, 0.93 - 1e-12
+    vectors = [[1.0, 0.0], [above, sqrt(1 - above**2)], [below, -sqrt(1 - below**2)]]
+    embeddings = pa.table({"vec_id": [1, 2, 3], "embedding": vectors, "label": [0, 0, 0]})
+    linked = by_id(queries.embedding_near_duplicates(spark, with_tables(folder, tmp_path, embeddings=embeddings)))
+    assert [linked[vec_id][:3] for vec_id in (1, 2, 3)] == [(1, 1, True), (1, 1, False), (0, 3, True)]
+
+
+def test_held_out_labels_play_no_part_in_toxicity_scores(spark, folder, tmp_path):
+    flipped = [
+        {"doc_id": doc_id, "toxic": int(("zarg" in text) != (zlib.crc32(str(doc_id).encode()) % 3 == 1))}
+        for doc_id, text in LABELLED
+    ]
+    other = with_tables(folder, tmp_path, labels=pa.Table.from_pylist(flipped))
+    assert by_id(queries.toxicity_scores(spark, other)) == by_id(queries.toxicity_scores(spark, folder))
 
 
 def test_the_digests_of_what_deduplication_keeps(spark, folder):
