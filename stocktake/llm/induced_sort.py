@@ -4,7 +4,7 @@ The scheme is that of Bingmann, Fischer and Osipov, "Inducing suffix and LCP arr
 worked block by block. A *seed* is a suffix that is smaller than both its neighbours in the text. Given the seeds
 in order, one upward and one downward sweep of a priority queue put all suffixes in order, each suffix queueing the
 one before it. A first pair of sweeps names the stretches between seeds, and sorting the string of those names,
-which is at most half as long, orders the seeds.
+which is at most half as long, orders the seeds. That recursion ends when the names fit into one block of a queue.
 
 Nothing is ever looked up in the text. A queued tuple has all that its suffix needs:
 
@@ -16,7 +16,7 @@ Nothing is ever looked up in the text. A queued tuple has all that its suffix ne
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from math import isqrt
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,12 @@ _TURNS = 2**32 - 1
 _END_SYMBOL = -(2**30) + 1
 _UPWARD, _DOWNWARD = 1, -1
 
+# Descendants may swell a block to about so many times its rows. Only long runs of one symbol would go further.
+_SWELLING = 4
+
+# Empties a queue in one direction, in blocks, each with a value per suffix.
+_Sweep = Callable[[PriorityQueue, int], Iterator[tuple[pa.RecordBatch, np.ndarray]]]
+
 
 def sort_suffixes(text: Iterable[np.ndarray], depth: int, space: SpillSpace) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The suffixes of a text, given as blocks of bytes, from the largest to the smallest.
@@ -48,7 +54,7 @@ class _Level:
     def __init__(self, space: SpillSpace, depth: int, outermost: bool = False):
         self._space, self._depth, self._outermost = space, depth, outermost
         self._symbol_type = np.dtype(np.uint8 if outermost else np.int32)
-        self._max_rows = self._block_rows = max(4, space.memory_bytes // 1024)
+        self._block_rows = max(4, space.memory_bytes // 1024)
 
     def sort(self, text: Iterable[np.ndarray]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         seeds, examples, kinds, n_seeds = Tape(self._space), Tape(self._space), Tape(self._space), 0
@@ -61,12 +67,11 @@ class _Level:
                 codes, firsts = _distinct_stretches(stretches)
                 kinds.append(pa.record_batch({"code": codes}))
                 examples.append(_seed_tuples(firsts, firsts["position"].to_numpy(), np.zeros(len(firsts))))
-        # A front near the square root of the input balances merging into it against refilling it.
-        self._block_rows = min(self._max_rows, 32 * isqrt(n_seeds))
-        next_names = _dispenser(self._name_stretches(self._induce(examples, _Classes)))
+        by_classes = partial(_sweep_classes, self._symbol_type)
+        next_names = _dispenser(self._name_stretches(self._induce(examples, by_classes)))
         names = (next_names(codes.max() + 1)[codes] for codes in (block["code"].to_numpy() for block in kinds))
         ordered = self._order_seeds(seeds, self._sort_names(names, n_seeds))
-        return self._induce(ordered, (lambda: _Prefixes(self._depth)) if self._outermost else _Classes)
+        return self._induce(ordered, partial(_sweep_prefixes, self._depth) if self._outermost else by_classes)
 
     def _queue(self, blocks: Iterable[pa.RecordBatch] = ()) -> PriorityQueue:
         queue = PriorityQueue(self._space, self._block_rows)
@@ -79,8 +84,8 @@ class _Level:
         lookahead = self._depth if self._outermost else 0
         pending, offset = np.empty(0, self._symbol_type), 0
         for given in text:
-            for start in range(0, len(given), 12 * self._max_rows):
-                pending = np.concatenate([pending, given[start : start + 12 * self._max_rows]])
+            for start in range(0, len(given), 12 * self._block_rows):
+                pending = np.concatenate([pending, given[start : start + 12 * self._block_rows]])
                 if offset + len(pending) > MAX_TEXT_BYTES:
                     raise ValueError(f"A text may have at most {MAX_TEXT_BYTES} bytes")
                 block = _find_seeds(pending, offset, lookahead, is_last=False)
@@ -90,12 +95,10 @@ class _Level:
                     yield block
         yield _find_seeds(pending, offset, lookahead, is_last=True)
 
-    def _induce(
-        self, seeds: Iterable[pa.RecordBatch], carrier: Callable[[], "_Classes | _Prefixes"]
-    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    def _induce(self, seeds: Iterable[pa.RecordBatch], sweep: _Sweep) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         """Sweep upward from the seeds, and then downward from what that has induced."""
         downward, turn = self._queue(), _TURNS
-        for block, values in _sweep(self._queue(seeds), self._symbol_type, _UPWARD, carrier()):
+        for block, values in sweep(self._queue(seeds), _UPWARD):
             lanes = block["key"].to_numpy() >> 32
             induced = np.flatnonzero(lanes & 1 == 0)[::-1]
             if len(induced):
@@ -103,7 +106,7 @@ class _Level:
                 keys = (1 - lanes[induced]) << 32 | np.arange(turn, turn + len(induced))
                 columns = block.take(induced).columns
                 downward.push(pa.record_batch([keys, values[induced], *columns[2:]], block.schema))
-        return _sweep(downward, self._symbol_type, _DOWNWARD, carrier())
+        return sweep(downward, _DOWNWARD)
 
     def _name_stretches(self, swept: Iterable[tuple[pa.RecordBatch, np.ndarray]]) -> Iterator[np.ndarray]:
         """A name for each swept stretch from a seed to the next, in text order. Names compare as stretches do."""
@@ -121,9 +124,8 @@ class _Level:
     def _sort_names(self, names: Iterable[np.ndarray], n_seeds: int) -> Iterator[np.ndarray]:
         """The numbers of the seeds from the largest suffix to the smallest. Each name spans two symbols or more."""
         depth = self._depth // 2 + 1
-        if n_seeds <= 30 * self._max_rows:
-            order = np.argsort(window_ranks(np.concatenate([np.empty(0, np.int32), *names]), depth))[::-1]
-            yield from np.array_split(order, len(order) // self._max_rows + 1)
+        if n_seeds <= self._block_rows:
+            yield np.argsort(window_ranks(np.concatenate([np.empty(0, np.int32), *names]), depth))[::-1]
         else:
             yield from (block["position"].to_numpy() for block, _ in _Level(self._space, depth).sort(names))
         yield np.array([n_seeds - 1])
@@ -152,20 +154,95 @@ class _Level:
             yield _seed_tuples(block, _TURNS - block["key"].to_numpy(), shared)[::-1]
 
 
-class _Classes:
-    """Numbers the suffixes of a sweep so that those are equal that agree up to and including their next seed."""
+def _sweep_classes(
+    symbol_type: np.dtype, queue: PriorityQueue, direction: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A sweep that numbers the suffixes so that those are equal that agree up to and including their next seed.
 
-    def __init__(self):
-        self._count, self._last = 0, 0
+    Each suffix queues the one before it, if that comes later in this direction. Among many different symbols that is
+    often within the same block, so those *early* descendants join the block at once and only the others are queued.
+    An induced suffix carries the class of the suffix that follows its first run.
+    """
+    turn, last_rank, last_carried, last_class, n_rows = 0, -(2**63), 0, 0, 2**31
+    while (block := queue.peek()) is not None:
+        family = _Family(block.slice(0, 8 * n_rows + 4096), symbol_type, direction)
+        members, places = family.in_order()
+        ranks, carried = family.ranks[members], block["carried"].to_numpy()[family.origins[members]]
+        opens = ranks != _shifted(last_rank, ranks)
+        entrants = family.early[family.lanes[family.early] != family.lanes[family.origins[family.early]]]
+        heirs, ancestors = places[entrants], places[family.ancestors[entrants]]
+        # Each pass settles the classes of one more run in every line of descent.
+        while True:
+            classes = last_class + (opens | (carried != _shifted(last_carried, carried))).cumsum(dtype=np.int32)
+            if np.array_equal(carried[heirs], classes[ancestors]):
+                break
+            carried[heirs] = classes[ancestors]
+
+        n_rows, parents = family.n_rows, places[family.parents[family.late]]
+        passed = np.where(family.ranks[family.late] & _TURNS == 1, classes[parents], carried[parents])
+        queue.drop(n_rows)
+        queue.push(family.tuples(family.late, turn + parents, passed))
+        turn, last_rank, last_carried, last_class = turn + len(members), ranks[-1], carried[-1], classes[-1]
+        yield family.tuples(members, 0, carried), classes
 
-    def settle(self, lanes: np.ndarray, before: np.ndarray, carried: np.ndarray, runs: np.ndarray) -> np.ndarray:
-        opens = (lanes != before) | (carried != _shifted(self._last, carried))
-        classes = self._count + opens.cumsum(dtype=np.int32)
-        self._count, self._last = classes[-1], carried[-1]
-        return classes
 
-    def pass_on(self, classes: np.ndarray, sources: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        return classes[sources]
+class _Family:
+    """A block of suffixes and their descendants, numbered in that order.
+
+    Each has a rank, made of its lane and, if it is induced, its run; an origin in the block; a parent; and an ancestor,
+    the nearest one that is in the block or in another lane. The first ``n_rows`` of the block and the ``early``
+    descendants leave now. Their ``late`` children must wait.
+    """
+
+    def __init__(self, block: pa.RecordBatch, symbol_type: np.dtype, direction: int):
+        self._block, left, lanes = block, block["left"].to_numpy(), block["key"].to_numpy() >> 32
+        symbols, ends = _chain_ends(block, symbol_type)
+        ranks, limit, size = lanes << 32 | block["run"].to_numpy() * (~lanes & 1), lanes[-1] << 32, len(block)
+        origins = numbers = ancestors = np.arange(size)
+        generations = [(ranks, origins, numbers, ancestors)]
+        while len(origins) and size <= _SWELLING * len(block):
+            step = len(generations)
+            able = np.flatnonzero(left[origins] >= step)
+            targets = symbols[ends[origins[able]] - step] * np.int64(2 * direction) << 32
+            follows = np.flatnonzero(targets | _TURNS >= ranks[able])
+            able, targets = able[follows], targets[follows]
+            ancestors = np.where(targets > ranks[able], numbers[able], ancestors[able])
+            ranks, origins = np.maximum(targets, ranks[able]) + 1, origins[able]
+            generations.append((ranks, origins, numbers[able], ancestors))
+            early = np.flatnonzero(ranks < limit)
+            ranks, origins, ancestors, numbers = ranks[early], origins[early], ancestors[early], size + early
+            size += len(able)
+        limit = ranks.min(initial=limit)
+
+        self.ranks, self.origins, self.parents, self.ancestors = map(np.concatenate, zip(*generations, strict=True))
+        self._steps = np.repeat(np.arange(len(generations), dtype=np.int32), [len(each[0]) for each in generations])
+        self.lanes, self.n_rows = self.ranks >> 32, lanes.searchsorted(limit >> 32, "right")
+        leaves = self.ranks < limit
+        leaves[: self.n_rows] = True
+        self.early = np.flatnonzero(leaves[len(block) :]) + len(block)
+        self.late = np.flatnonzero(leaves[self.parents[len(block) :]] > leaves[len(block) :]) + len(block)
+
+    def in_order(self) -> tuple[np.ndarray, np.ndarray]:
+        """Those that leave, in the order in which they would have been queued, and the place of each among them."""
+        # Within a rank, the runs that had gone furthest before this block come first, and those that begin here last.
+        began_before = self.lanes[self.early] == self.lanes[self.origins[self.early]]
+        ranks, behind = self.ranks[self.early], np.where(began_before, self._steps[self.early], len(self.lanes))
+        order = np.lexsort((behind, ranks))
+        early, cohorts = self.early[order], np.cumsum(changes(ranks[order]) | changes(behind[order])) << 32
+        members, places = np.append(np.arange(self.n_rows), early), np.empty(len(self.lanes), np.int64)
+        members = members[self.lanes[members].argsort(kind="stable")]
+        places[members] = np.arange(len(members))
+        slots, ancestors = places[early], self.ancestors[early]
+        while not np.array_equal(ordered := early[np.argsort(cohorts | places[ancestors])], members[slots]):
+            members[slots], places[ordered] = ordered, slots
+        return members, places
+
+    def tuples(self, members: np.ndarray, turns: np.ndarray | int, carried: np.ndarray) -> pa.RecordBatch:
+        """The tuples of some members."""
+        origins, steps, ranks = self.origins[members], self._steps[members], self.ranks[members]
+        positions, left = [self._block[name].to_numpy()[origins] - steps for name in ("position", "left")]
+        keys, chains = ranks & ~_TURNS | turns, self._block["chain"].take(origins)
+        return pa.record_batch([keys, carried, positions, ranks.astype(np.int32), left, chains], self._block.schema)
 
 
 class _Prefixes:
@@ -194,18 +271,15 @@ class _Prefixes:
         return least + 1
 
 
-def _sweep(
-    queue: PriorityQueue, symbol_type: np.dtype, direction: int, carrier: _Classes | _Prefixes
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Empty the queue in blocks. Each suffix queues the one before it, if that comes later in this direction."""
-    turn, last_lane, n_rows = 0, 2 * _END_SYMBOL - 2, 2**31
+def _sweep_prefixes(depth: int, queue: PriorityQueue, direction: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A sweep over bytes that gives the length, up to ``depth``, of what each suffix shares with the one before."""
+    carrier, turn, last_lane, n_rows = _Prefixes(depth), 0, 2 * _END_SYMBOL - 2, 2**31
     while (block := queue.peek()) is not None:
         block = block.slice(0, 8 * n_rows + 4096)
         keys, carried, positions, runs, left = [column.to_numpy() for column in block.columns[:5]]
-        lanes, chains = keys >> 32, block.column(5)
-        sources = left.nonzero()[0]
-        starts = np.frombuffer(chains.buffers()[1], np.int32, len(chains), 4 * chains.offset) // symbol_type.itemsize
-        symbols = np.frombuffer(chains.buffers()[2], symbol_type)[(starts + left)[sources] - 1]
+        lanes, chains, sources = keys >> 32, block["chain"], left.nonzero()[0]
+        stored, ends = _chain_ends(block, np.dtype(np.uint8))
+        symbols = stored[ends[sources] - 1]
         targets = symbols * np.int64(2 * direction)
         follows = targets >= lanes[sources]
         sources, symbols, targets = sources[follows], symbols[follows], targets[follows]
@@ -226,6 +300,13 @@ def _sweep(
         yield block.slice(0, n_rows), values
 
 
+def _chain_ends(block: pa.RecordBatch, symbol_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all chains of a block, and where among them those that still precede each suffix end."""
+    chains = block["chain"]
+    starts = np.frombuffer(chains.buffers()[1], np.int32, len(chains), 4 * chains.offset) // symbol_type.itemsize
+    return np.frombuffer(chains.buffers()[2], symbol_type), starts + block["left"].to_numpy()
+
+
 def _find_seeds(symbols: np.ndarray, offset: int, lookahead: int, is_last: bool) -> pa.RecordBatch:
     """The seeds that can be told in a stretch which begins at a seed, with the ``lookahead`` symbols from each."""
     starts = np.flatnonzero(changes(symbols))

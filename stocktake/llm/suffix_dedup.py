@@ -15,6 +15,9 @@ from stocktake.llm.induced_sort import sort_suffixes
 from stocktake.llm.repeats import judged_spans
 from stocktake.llm.spill import PriorityQueue, SpillSpace
 
+# What one queue or tape holds before it spills. The tuples of a shard of two megabytes already need more.
+QUEUE_BYTES = 32 * 1024**2
+
 _SCHEMA = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 
 # Anchors are chosen in chunks whose places fit into the low half of a 32-bit hash.
@@ -22,20 +25,23 @@ _CHUNK = 2**16
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 50, queue_bytes: int = 64 * 1024**2, layout: Layout = Layout()
+    docs: DataFrame, min_bytes: int = 50, queue_bytes: int = QUEUE_BYTES, layout: Layout = Layout()
 ) -> DataFrame:
     """Cut from ``docs`` (doc_id, text) each byte inside ``min_bytes`` bytes that a smaller ``doc_id`` has too.
 
     Texts are taken as UTF-8, matches never cross documents, and all are judged on the input. The parts of the corpus
     that may repeat are dealt into shards as :mod:`stocktake.llm.repeats` describes. Each shard's suffixes are sorted
     in external memory: a few queues of ``queue_bytes`` and 28 bytes per piece stay in memory, and the rest spills
-    to the shared folder. Neighbours that share ``min_bytes`` bytes are the occurrences of one string.
+    to the shared folder, which Arrow must be able to open. Neighbours that share ``min_bytes`` bytes are the
+    occurrences of one string.
 
-    Returns one row per input row: ``doc_id``; ``n_bytes``; ``spans`` of (start, end), the maximal removed runs as
-    half-open byte offsets; and ``kept``, the other bytes, which may begin or end inside a character.
+    Returns one row per input row, so none for an empty table: ``doc_id``; ``n_bytes``; ``spans`` of (start, end), the
+    maximal removed runs as half-open byte offsets; and ``kept``, the other bytes, which may begin or end inside a
+    character.
 
-    A null text is empty. Rows with equal ids remove nothing from each other, a row with a null id is neither cut nor
-    a reason to cut, and other columns are ignored.
+    A null text is empty. A very long one is anchored whole, by one task that holds about 20 times its bytes, and then
+    sorted in pieces by many. Rows with equal ids remove nothing from each other, a row with a null id is neither cut
+    nor a reason to cut, and other columns are ignored.
     """
     if not 6 <= min_bytes <= _CHUNK // 2:
         raise ValueError(f"min_bytes must be from 6 to {_CHUNK // 2}")

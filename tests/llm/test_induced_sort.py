@@ -6,8 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stocktake.llm import induced_sort
+from stocktake.llm.arrays import window_ranks
 from stocktake.llm.induced_sort import sort_suffixes
 from stocktake.llm.spill import PriorityQueue, SpillSpace
+from stocktake.llm.suffix_dedup import QUEUE_BYTES
 
 
 def fibonacci_word(length):
@@ -45,6 +48,14 @@ def test_random_texts_at_any_depth(tmp_path):
             assert_sorted(text * rng.choice([1, 2]), rng.choice([1, 2, 7, 400]), space)
 
 
+def test_long_runs_of_bytes_and_of_names_keep_their_order_across_blocks(tmp_path):
+    rng = random.Random(4)
+    for _ in range(12):
+        text = b"".join(rng.choice([b"a", b"b", b"c", b"ab", b"acb"]) * rng.randrange(1, 80) for _ in range(12))
+        with SpillSpace(str(tmp_path), rng.choice([8192, 32_768])) as space:
+            assert_sorted(text, 3000, space)
+
+
 def test_a_text_far_beyond_memory_spills_and_leaves_no_files(tmp_path):
     part = bytes(random.Random(2).choices(b"abc ", k=9_000))
     with SpillSpace(str(tmp_path), 65_536) as space:
@@ -53,6 +64,19 @@ def test_a_text_far_beyond_memory_spills_and_leaves_no_files(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_small_shard_recurses_and_spills_with_the_default_memory(tmp_path, monkeypatch):
+    depths = []
+    monkeypatch.setattr(induced_sort, "window_ranks", lambda *given: depths.append(given[1]) or window_ranks(*given))
+    part = np.random.default_rng(5).integers(97, 105, 1_000_000, dtype=np.uint8)
+    text = np.concatenate([part, part[:700_000]])
+    with SpillSpace(str(tmp_path), QUEUE_BYTES) as space:
+        positions, shared = map(np.concatenate, zip(*sort_suffixes([text], 50, space), strict=True))
+    steps = np.diff(window_ranks(text, 50)[positions])
+    assert (steps <= 0).all() and np.array_equal(steps == 0, shared[1:] == 50)
+    # The depth about halves with each level: 50, 26, 14, 8, 5.
+    assert depths == [5] and space.n_files
+
+
 def test_the_queue_keeps_order_across_pushes_pops_and_merges_of_files(tmp_path):
     keys = np.random.default_rng(3).permutation(6000)
     with SpillSpace(str(tmp_path), 256) as space:
