@@ -92,9 +92,19 @@ def test_a_lookup_drops_unwanted_files_before_it_merges_repeats(spark, data_root
     assert max(place for place, operator in enumerate(plan) if "min_by" in operator) < semi_join
 
 
+def contents_shuffled(plan):
+    """How many rows each shuffle of ``content`` wrote in an executed, non-adaptive plan."""
+    if plan.nodeName() == "Exchange" and "content" in plan.schema().fieldNames():
+        yield plan.metrics().apply("shuffleRecordsWritten").value()
+    for index in range(plan.children().size()):
+        yield from contents_shuffled(plan.children().apply(index))
+
+
 def test_contents_that_no_read_asks_for_are_never_shuffled(spark, data_root, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = plan_lines(contents.byte_slices(*load_all(spark, data_root / "sf0.001", "requests", "object_bodies")))
-    (scan,) = [place for place, operator in enumerate(plan) if "FileScan" in operator and "content" in operator]
-    above = [operator for operator in plan[:scan] if "Exchange" in operator or "Join" in operator]
-    assert "BroadcastHashJoin" in above[-1] and "LeftSemi" in above[-1]
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    requests, bodies = load_all(spark, data_root / "sf0.01", "requests", "object_bodies")
+    slices = contents.byte_slices(requests, bodies)
+    served = [row.request_id for row in slices.collect() if row.status in ("ok", "unreadable")]
+    n_asked = requests.where(F.col("request_id").isin(served)).select("src").distinct().count()
+    assert set(contents_shuffled(slices._jdf.queryExecution().executedPlan())) == {n_asked}
+    assert 0 < n_asked < bodies.count() / 2
