@@ -7,6 +7,8 @@ from functools import reduce
 from itertools import groupby, islice, pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stocktake.cluster.skew import ROWS_PER_SLICE, join_lookup, number_rows
 from stocktake.functions.basics import bind, ceil_div, once, or_empty, trim_ascii
+from stocktake.llm.arrays import GOLDEN, mix, offsets_of
 from stocktake.llm.corpus import identified, saved
 
 # The guests of a tile have about this many lines together, or as many as their host if that is more.
@@ -26,6 +29,11 @@ _RARITY_RATIO = 8
 # Each pass tries a line that still stays against so many times more holders than the pass before.
 _GROWTH = 16
 
+# The shelves of all holders of a line, of those with its usual frame and of the others. Those of ranks start at -1.
+_ALL, _USUAL, _UNUSUAL = -4, -3, -2
+_SHELF = ["line", "shelf"]
+_FRAMED_SCHEMA = "source struct<doc_id: bigint, variant: bigint>, line bigint, frame bigint, rank bigint"
+
 _BLOCK = {"first_line": pa.int32(), "n_lines": pa.int32(), "source_line": pa.int32(), "source_id": pa.int64()}
 _BLOCK_SCHEMA = pa.schema({"doc_id": pa.int64(), "variant": pa.int64(), **_BLOCK})
 
@@ -193,11 +201,10 @@ def _further_blocks(outlines: DataFrame, staying: DataFrame) -> Iterator[DataFra
     sequences = outlines.selectExpr("doc", "lines.line as sequence")
     originals = saved(sequences.groupBy("sequence").agg(F.min("doc").alias("source")), "line-sequences")
     copies = join_lookup(join_lookup(sequences, staying.select("doc").distinct(), ["doc"]), originals, ["sequence"])
-    held = originals.select("source", F.explode(F.array_distinct("sequence")).alias("line"))
-    held = join_lookup(held, staying.select("line").distinct(), ["line"])
-    holders = saved(number_rows(held, ["line"], ["source"], "place"), "line-holders")
-    earlier = holders.groupBy("line", F.col("source.doc_id").alias("id")).agg((F.min("place") - 1).alias("n_untried"))
-    staying = join_lookup(staying.withColumn("id", F.col("doc.doc_id")), earlier, ["line", "id"], "left").drop("id")
+    held = join_lookup(originals.mapInArrow(_framed_lines, _FRAMED_SCHEMA), staying.select("line").distinct(), ["line"])
+    holders = saved(number_rows(_shelved(saved(held, "framed-lines")), _SHELF, ["source"], "place"), "line-holders")
+    staying = staying.withColumn("id", F.col("doc.doc_id"))
+    staying = join_lookup(staying, _shelves_to_try(holders), ["line", "id"], "left").drop("id")
 
     reach = _GROWTH
     pairs = copies.where("source.doc_id < doc.doc_id").select("doc", "source").union(_partners(staying, holders, reach))
@@ -214,15 +221,71 @@ def _further_blocks(outlines: DataFrame, staying: DataFrame) -> Iterator[DataFra
         pairs = _partners(staying, holders, reach)
 
 
+def _framed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct lines of each ``sequence``.
+
+    A line that stands once has a ``frame``, the hash of the sequence without it. Its ``rank`` counts the lines before
+    it that stand once too.
+    """
+    for batch in batches:
+        lines, lengths = batch["sequence"].flatten().to_numpy(), batch["sequence"].value_lengths().to_numpy()
+        at, owners, offsets = np.arange(len(lines)), np.repeat(np.arange(len(batch)), lengths), offsets_of(lengths)
+        start, end = offsets[owners], offsets[owners + 1]
+        placed = lines.view(np.uint64) + (at - start).astype(np.uint64) * GOLDEN
+        in_place, moved_up = [np.append(np.uint64(0), mix(keys)).cumsum() for keys in (placed.copy(), placed - GOLDEN)]
+        frames = (in_place[at] - in_place[start] + moved_up[end] - moved_up[at + 1]).view(np.int64)
+        held = pd.DataFrame({"owner": owners, "line": lines})
+        repeats = held.duplicated(keep=False).to_numpy()
+        n_single = offsets_of(~repeats)
+        columns = [batch["source"].take(owners), lines, pa.array(frames, mask=repeats), n_single[at] - n_single[start]]
+        yield pa.record_batch(columns, names=["source", "line", "frame", "rank"]).filter(~held.duplicated().to_numpy())
+
+
+def _shelved(held: DataFrame) -> DataFrame:
+    """Each holder of a line once for each ``shelf`` that it is on.
+
+    A line's usual frame is its most frequent one, if that has more holders than one pass tries. These holders are
+    also on the shelves of their rank and of the two beside it.
+    """
+    sizes = held.where("frame is not null").groupBy("line", "frame").count().where(F.col("count") > _GROWTH)
+    usual = sizes.groupBy("line").agg(F.max(F.struct("count", "frame"))["frame"].alias("usual"))
+    shelves = F.expr(
+        f"case when frame = usual then array({_ALL}, {_USUAL}, rank - 1, rank, rank + 1) "
+        f"when usual is not null then array({_ALL}, {_UNUSUAL}) else array({_ALL}) end"
+    )
+    with_usual = join_lookup(held, saved(usual, "usual-frames"), ["line"], "left")
+    return with_usual.select("source", "line", "rank", F.explode(shelves).alias("shelf"))
+
+
+def _shelves_to_try(holders: DataFrame) -> DataFrame:
+    """Per ``line`` and holder's ``id``, each ``shelf`` with possible partners, and how many earlier ones are there.
+
+    Two documents with one frame differ only in where the line stands, like pages of a menu with a moving marker. If
+    their ranks differ by two or more, the anchors between the two places outnumber the line, so it can't align.
+    """
+
+    def n_earlier(shelf: int | Column) -> Column:
+        return F.min(F.when(F.col("shelf") == shelf, F.col("place"))) - 1
+
+    def entry(shelf: int | Column, n_untried: Column) -> Column:
+        return F.struct(F.lit(shelf).cast("bigint").alias("shelf"), n_untried.alias("n_untried"))
+
+    is_usual = n_earlier(_USUAL).isNotNull() & (F.count_if(F.col("shelf") == _ALL) == 1)
+    few = F.array(entry(_UNUSUAL, n_earlier(_ALL) - n_earlier(_USUAL)), entry(F.min("rank"), n_earlier(F.col("rank"))))
+    shelves = F.when(is_usual, few).otherwise(F.array(entry(_ALL, n_earlier(_ALL))))
+    per_id = holders.groupBy("line", F.col("source.doc_id").alias("id")).agg(shelves.alias("shelves"))
+    return per_id.select("line", "id", F.inline("shelves"))
+
+
 def _partners(staying: DataFrame, holders: DataFrame, reach: int) -> DataFrame:
     """Pair the ``doc`` of each staying line with the last ``reach`` of its untried holders, each a ``source``."""
-    spans = staying.where("n_untried > 0").select("doc", "line", "n_untried").distinct()
+    spans = staying.where("n_untried > 0").select("doc", *_SHELF, "n_untried").distinct()
     starts = F.expr(f"sequence(greatest(n_untried - {reach} + 1, 1), n_untried, {ROWS_PER_SLICE})")
     # One line may have very many holders to try, so its span is spread in slices before it becomes rows.
     slices = spans.withColumn("start", F.explode(starts))
     slices = slices.repartition(staying.sparkSession.sparkContext.defaultParallelism)
     places = F.expr(f"sequence(start, least(start + {ROWS_PER_SLICE} - 1, n_untried))")
-    return slices.withColumn("place", F.explode(places)).join(holders, ["line", "place"]).select("doc", "source")
+    return slices.withColumn("place", F.explode(places)).join(holders, [*_SHELF, "place"]).select("doc", "source")
 
 
 def _per_line(blocks: DataFrame) -> DataFrame:

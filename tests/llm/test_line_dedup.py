@@ -3,6 +3,7 @@ from itertools import pairwise
 
 from pyspark.sql import functions as F
 
+from stocktake.llm import line_dedup
 from stocktake.llm.line_dedup import dedup_lines, drop_repeated_lines, patience_diff
 from tests.llm.corpora import frame, in_order
 
@@ -142,5 +143,36 @@ def test_the_result_is_that_of_aligning_all_pairs(spark):
     )
 
 
+def with_marker(menu, place, marker="you are here"):
+    return "\n".join([*menu[:place], marker, *menu[place:]])
+
+
+def test_a_marker_that_moves_through_a_menu_meets_few_of_its_holders(spark, monkeypatch):
+    n_pairs, align = [], line_dedup._aligned_blocks
+
+    def counting(outlines, pairs):
+        n_pairs.append(pairs.distinct().count())
+        return align(outlines, pairs)
+
+    monkeypatch.setattr(line_dedup, "_aligned_blocks", counting)
+    menu = [f"entry {number}" for number in range(300)]
+    rows = [(number, with_marker(menu, 2 * number)) for number in range(150)]
+    left = dict(dedup_lines(frame(spark, rows)).select("doc_id", "text").collect())
+    assert left == dict.fromkeys(range(1, 150), "you are here") | dict(rows[:1])
+    assert sum(n_pairs) == 149
+
+
+def test_moving_markers_align_as_they_do_among_all_pairs(spark):
+    rng, rows = random.Random(4), []
+    for site in range(4):
+        menu = [f"{site} rule" if rng.random() < site / 5 else f"{site} entry {number}" for number in range(60)]
+        menus = [menu] * 35 + [menu[:-1], menu[3:], rng.sample(menu, 30), [*menu, f"{site} here"]]
+        rows += [(rng.randrange(150), with_marker(some, rng.randrange(61), f"{site} here")) for some in menus]
+    found = dedup_lines(frame(spark, rows)).collect()
+    assert in_order((row.doc_id, row.row.text, row.text) for row in found) == in_order(
+        (*row, left_by_all_pairs(rows, *row)) for row in rows
+    )
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(frame(spark, [])).collect() == []
