@@ -1,10 +1,12 @@
 import random
 import re
+from collections import Counter
+from math import ceil, log1p
 
 import pytest
 
-from stocktake.llm.license_templates import NAMES, NOTICES
-from stocktake.llm.licenses import scan_licenses
+from stocktake.llm.license_templates import NAMES, NOTICES, TEMPLATES
+from stocktake.llm.licenses import RARE_WORDS, scan_licenses
 from tests.llm.corpora import frame, in_order, python_nodes
 
 # Notices that are altered for the test.
@@ -53,6 +55,55 @@ def test_every_place_of_a_name_is_found(spark):
     assert in_order(found) == in_order(expected)
 
 
+def plain_words(text):
+    return re.findall("[a-z0-9]+", text.lower())
+
+
+def places_of(phrase, words):
+    return [at for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+
+
+def score_without_an_index(template, words, n_holders, min_coverage=0.6, drift=8):
+    """The best score of a template that is laid over the words wherever a rare word or a key phrase puts it."""
+    model = plain_words(template.text)
+    by_rarity = sorted(range(len(model)), key=lambda at: (n_holders[model[at]], -len(model[at]), at))
+    rare = by_rarity[: min(ceil(len(model) / 2), RARE_WORDS)]
+    weights = {at: log1p(len(TEMPLATES) / n_holders[model[at]]) for at in rare}
+    phrases, voters = [], list(rare)
+    for phrase in map(plain_words, template.key_phrases):
+        offsets = {at: first for first in places_of(phrase, model) for at in range(first, first + len(phrase))}
+        voters.append(min(offsets, key=by_rarity.index))
+        phrases.append((phrase, offsets[voters[-1]]))
+
+    def stands_near(phrase, place):
+        return any(abs(at - place) <= drift for at in places_of(phrase, words))
+
+    coverages = [
+        sum(weight for at, weight in weights.items() if stands_near([model[at]], start + at)) / sum(weights.values())
+        for start in {place - at for at in voters for place in places_of([model[at]], words)}
+        if all(stands_near(phrase, start + offset) for phrase, offset in phrases)
+    ]
+    best = round(max(coverages, default=0), 6)
+    return best * template.relevance if best >= min_coverage else 0
+
+
+def test_labels_and_scores_match_trying_every_template(spark):
+    # Notices that are garbled for the test: words go missing and others come between.
+    rng, texts = random.Random(2), []
+    for _ in range(300):
+        words = plain_words(f"{rng.choice(TEMPLATES).text} {rng.choice(NOTICES).text}")
+        gaps = rng.choices([0, 1, 5, 12], [60, 3, 2, 1], k=len(words))
+        spread = ["and " * gap + word for gap, word in zip(gaps, words, strict=True)]
+        texts.append(" ".join(word for word in spread if rng.random() > 0.07))
+    n_holders = Counter(word for template in TEMPLATES for word in set(plain_words(template.text)))
+    found = sorted(scan_licenses(frame(spark, list(enumerate(texts)))).collect())
+    for text, row in zip(texts, found, strict=True):
+        scores = sorted((score_without_an_index(some, text.split(), n_holders), some.label) for some in TEMPLATES)
+        expected = {label: score for score, label in scores if score}
+        assert {match.label: match.score for match in row.licenses} == pytest.approx(expected, abs=2e-6)
+    assert any(0.6 < row.score < 0.99 for row in found) and any(row.score == 0 for row in found)
+
+
 def test_a_long_text_may_name_a_licence_in_every_line(spark):
     (row,) = scan_licenses(frame(spark, [(1, "package: MIT License\n" * 40_000)])).collect()
     assert list(map(tuple, row.phrases)) == [(start, "mit license") for start in range(1, 120_000, 3)]

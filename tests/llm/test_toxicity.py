@@ -2,9 +2,10 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from stocktake.llm.crf import forward_backward
+from stocktake.llm.crf import Words, forward_backward
 from stocktake.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpora import frame, in_order, prose
 
@@ -48,6 +49,33 @@ def test_marginals_match_the_sum_over_all_taggings():
     assert found_pairs == pytest.approx(weights @ pairs / weights.sum())
 
 
+def judged_by_all_taggings(words, model):
+    """A text's score and its likely toxic words, from the weight of every way to tag it."""
+    tagger = model.tagger
+    known = dict(zip(tagger.features.tolist(), tagger.weights, strict=True))
+    features = [Words(pa.array([word.lower().encode()])).features[0].tolist() for word in words]
+    scores = [tagger.bias + sum(known.get(feature, 0) for feature in some) for some in features]
+    taggings = np.array(list(product([0, 1], repeat=len(words))))
+    weights = np.exp(taggings @ scores + tagger.cohesion * (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1))
+    marginals = weights @ taggings / weights.sum()
+    peak = marginals.max()
+    evidence = [1, peak, np.log1p(marginals @ marginals), peak * np.log1p(len(words) / 1000)]
+    toxic = [word for word, marginal in zip(words, marginals, strict=True) if marginal > 0.5]
+    return 1 / (1 + np.exp(-model.calibration @ evidence)), toxic
+
+
+def test_scores_and_spans_match_the_sum_over_all_taggings(spark, model):
+    rng = random.Random(4)
+    vocabulary = ["Zarg", "grobnik", "vulp7", "vulture", "é語", *[f"w{number}" for number in range(20)]]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randrange(1, 11))) for _ in range(200)]
+    found = sorted(score_toxicity(frame(spark, list(enumerate(texts))), model).collect())
+    for text, row in zip(texts, found, strict=True):
+        score, toxic = judged_by_all_taggings(text.split(), model)
+        assert row.score == pytest.approx(score, abs=1e-9)
+        assert [word for span in row.spans for word in text[span.start : span.end].split()] == toxic
+    assert 20 < sum(row.score >= 0.7 for row in found) < 180
+
+
 def test_held_out_documents_are_told_apart(spark, corpus, model):
     scores = score_toxicity(frame(spark, corpus[600:]), model).collect()
     assert np.mean([(row.score >= 0.7) == (row.doc_id % 5 == 0) for row in scores]) >= 0.98
