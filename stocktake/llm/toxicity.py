@@ -1,6 +1,7 @@
 """Tag toxic spans with a conditional random field, and score documents by its marginals."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ REJECTION_SCORE = 0.7
 _EXPLAINED_WORTH = 0.6
 
 _VERDICT_SCHEMA = "struct<score: double, spans: array<struct<start: bigint, end: bigint, probability: double>>>"
+_MODEL_SCHEMA = "features binary, weights binary, bias double, cohesion double, calibration binary"
 
 
 class ToxicityModel(NamedTuple):
@@ -44,7 +46,8 @@ def train_toxicity(
 
     The fit uses a sample of the distinct labelled texts, chosen by their hashes: at most ``max_texts`` whole
     texts and ``max_bytes`` bytes, half of either for each label. Rows with a null id or label are left out, and
-    a text with both labels counts as toxic. Without any toxic example, all scores are near 0.
+    a text with both labels counts as toxic. Without any toxic example, all scores are near 0. A task fits the
+    sample, and only the model reaches the driver.
     """
     marks = labels.where("toxic is not null").groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
     marks = marks.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
@@ -56,9 +59,12 @@ def train_toxicity(
     bytes_so_far = F.sum("n_bytes").over(Window.partitionBy("toxic").orderBy("variant"))
     chosen = toxic.union(clean).withColumn("total", bytes_so_far).where(F.col("total") <= max_bytes // 2)
     sample = rows.join(F.broadcast(chosen), "doc").select(F.col("text").cast("binary"), "toxic", "variant").distinct()
-    table = sample.toArrow().sort_by("variant")
     toxic_share = distinct.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
-    return fit_toxicity(table["text"].combine_chunks(), table["toxic"].to_numpy(), toxic_share or 0.0)
+    fitted = sample.repartition(1).mapInArrow(partial(_fit_batches, toxic_share), _MODEL_SCHEMA).first()
+    if fitted is None:
+        return fit_toxicity(pa.array([], pa.binary()), np.zeros(0, bool), 0.0)
+    tagger = Crf(np.frombuffer(fitted.features, np.uint64), np.frombuffer(fitted.weights), fitted.bias, fitted.cohesion)
+    return ToxicityModel(tagger, np.frombuffer(fitted.calibration))
 
 
 def fit_toxicity(texts: pa.Array, toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
@@ -102,6 +108,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = REJECTI
     return score_toxicity(docs, model).where(F.col("score") < threshold).select("row.*")
 
 
+def _fit_batches(toxic_share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if received := list(batches):
+        sample = pa.concat_batches(received).sort_by("variant")
+        received.clear()
+        tagger, calibration = fit_toxicity(sample["text"], sample["toxic"].to_numpy(zero_copy_only=False), toxic_share)
+        packed = tagger._replace(features=tagger.features.tobytes(), weights=tagger.weights.tobytes())
+        yield pa.RecordBatch.from_pylist([packed._asdict() | {"calibration": calibration.tobytes()}])
+
+
 def _copy_counts(parts: Sequence[pa.Array]) -> np.ndarray:
     """About how many of the texts are near copies of each: the median number that share one of its min-hashes."""
     signatures = pd.DataFrame(np.concatenate([Bags(texts, 5).signatures(9) for texts in parts]))
