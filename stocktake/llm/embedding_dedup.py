@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.cluster.skew import join_lookup
@@ -24,8 +24,10 @@ _ROUNDING = 1e-4
 _MAX_CELLS = 2**21
 
 _GRAPH_SCHEMA = (
-    "space bigint, shard int, n_shards int, node bigint, n_rows bigint, vector array<double>, neighbours array<int>"
+    "space bigint, shard int, n_shards int, lot bigint, node bigint, n_rows bigint, vector array<double>,"
+    " neighbours array<int>"
 )
+_GRAPH_ORDER = [("shard", "ascending"), ("lot", "ascending"), ("node", "ascending")]
 _SEARCH_SCHEMA = "node bigint, root bigint, n_links bigint, recall double, beam int"
 
 
@@ -73,21 +75,22 @@ def embedding_components(
     rows = embeddings.select(
         F.col("vec_id").cast("bigint"),
         space.alias("space"),
-        F.when(usable, F.xxhash64(space, vector)).alias("node"),
+        F.when(usable, _fingerprint(space, vector)).alias("fingerprint"),
         vector.alias("vector"),
     )
     merged = [F.first("vector").alias("vector"), F.count("*").alias("n_rows"), F.min("vec_id").alias("first")]
-    distinct = saved(rows.where("node is not null").groupBy("space", "node").agg(*merged), "vectors")
+    distinct = rows.where("fingerprint is not null").groupBy("space", "fingerprint").agg(*merged)
+    distinct = saved(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
     found = saved(_search_all_shards(_build_graphs(distinct, options), threshold, options), "vector-links")
 
     totals = found.groupBy("node").agg(
         F.sum("n_links").alias("n_links"), F.min("recall").alias("recall"), F.max("beam").alias("beam")
     )
-    rooted = with_roots(distinct.select("node", "n_rows", "first"), connect(found))
+    rooted = with_roots(distinct.select("fingerprint", "node", "n_rows", "first"), connect(found))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     per_vector = join_lookup(rooted, firsts, ["root"]).join(totals, "node")
     component_id = F.coalesce("component_id", "vec_id")
-    return join_lookup(rows.select("vec_id", "node"), per_vector, ["node"], "left").select(
+    return join_lookup(rows.select("vec_id", "fingerprint"), per_vector, ["fingerprint"], "left").select(
         "vec_id",
         F.zeroifnull(F.expr("n_links + n_rows - 1")).alias("n_links"),
         component_id.alias("component_id"),
@@ -97,10 +100,19 @@ def embedding_components(
     )
 
 
+def _fingerprint(space: Column, vector: Column) -> Column:
+    """128 bits that tell vectors apart, where 64 would confuse a few among ten billion.
+
+    The first half, the ``lot``, also decides a vector's shard and its turn when the graph is built.
+    """
+    return F.struct(F.xxhash64(space, vector).alias("lot"), F.xxhash64(vector, space).alias("check"))
+
+
 def _build_graphs(distinct: DataFrame, options: GraphOptions) -> DataFrame:
     n_shards = F.ceil(F.sum(F.greatest(F.size("vector"), F.lit(64))) / options.shard_values).cast("int")
     sized = join_lookup(distinct, distinct.groupBy("space").agg(n_shards.alias("n_shards")), ["space"])
-    sharded = sized.selectExpr("space", "int(pmod(node, n_shards)) as shard", "n_shards", "node", "n_rows", "vector")
+    shard = F.pmod("fingerprint.lot", "n_shards").cast("int").alias("shard")
+    sharded = sized.select("space", shard, "n_shards", "fingerprint.lot", "node", "n_rows", "vector")
     return _per_group(sharded, ["space", "shard"], partial(_build_graph, options), _GRAPH_SCHEMA)
 
 
@@ -127,7 +139,7 @@ def _unit_vectors(rows: pa.Table) -> np.ndarray:
 
 def _build_graph(options: GraphOptions, rows: pa.Table) -> pa.Table:
     """Add each node's neighbour lists, from the bottom layer up."""
-    rows = rows.sort_by("node")
+    rows = rows.sort_by(_GRAPH_ORDER)
     layers = Hnsw.build(_unit_vectors(rows), options.degree, options.build_beam).layers
     cells = np.hstack([np.pad(layer, ((0, len(rows) - len(layer)), (0, 0)), constant_values=-2) for layer in layers])
     return rows.append_column("neighbours", lists(cells[cells > -2], offsets_of((cells > -2).sum(axis=1))))
@@ -141,7 +153,7 @@ def _read_layers(neighbours: pa.ListArray, degree: int) -> list[np.ndarray]:
 
 def _search_shards(threshold: float, options: GraphOptions, rows: pa.Table) -> pa.Table:
     """Search one shard in itself, or each of two in the other."""
-    rows = rows.sort_by([("shard", "ascending"), ("node", "ascending")])
+    rows = rows.sort_by(_GRAPH_ORDER)
     vectors, shards = _unit_vectors(rows), rows["shard"].to_numpy()
     sides = [np.flatnonzero(shards == shard) for shard in sorted({rows["low"][0].as_py(), rows["high"][0].as_py()})]
     roots, recalls, beams = np.arange(len(rows)), np.ones(len(rows)), np.zeros(len(rows), np.int32)

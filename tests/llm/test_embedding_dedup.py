@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from stocktake.llm import embedding_dedup
 from stocktake.llm.components import find_roots
 from stocktake.llm.embedding_dedup import GraphOptions, _audited_beam, embedding_components
 from stocktake.llm.hnsw import Hnsw
@@ -58,6 +60,21 @@ def test_the_audit_notices_missing_links_however_many_are_found():
     assert _audited_beam(Hnsw(vectors, [two_rings]), vectors, 0.93, GraphOptions()) == (64, 1.0)
 
 
+def test_vectors_whose_first_64_bits_collide_stay_apart(spark, monkeypatch):
+    fingerprint = embedding_dedup._fingerprint
+    monkeypatch.setattr(embedding_dedup, "_fingerprint", lambda *of: fingerprint(*of).withField("lot", F.expr("7L")))
+    rows = [(1, [1.0, 0.0], 1), (2, [0.0, 1.0], 1), (3, [1.0, 0.1], 1), (4, [0.0, 1.0], 1)]
+    found = sorted(row[:4] for row in embedding_components(embeddings(spark, rows)).collect())
+    assert found == [(1, 1, 1, True), (2, 1, 2, True), (3, 1, 1, False), (4, 1, 2, False)]
+
+
+def test_a_pair_on_the_threshold_links_and_one_just_below_does_not(spark):
+    axis, on, below = [1.0, 0.0, 0.0, 0.0], [1.0, 1.0, 1.0, 1.0], [1 - 1e-12, 1.0, 1.0, 1.0]
+    rows = [(1, axis, 1), (2, on, 1), (3, axis, 2), (4, below, 2)]
+    found = sorted(row[:3] for row in embedding_components(embeddings(spark, rows), 0.5).collect())
+    assert found == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4)]
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [(10 + number, vector, 1) for number, vector in enumerate(alone)]
