@@ -1,5 +1,6 @@
 """Copying large objects part by part through a staging folder, so that a stop costs at most a part."""
 
+from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
 
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 
 from stocktake.cluster.shared import materialize
 from stocktake.functions import parts
-from stocktake.functions.basics import bind, first_label, once
+from stocktake.functions.basics import bind, first_label, once, or_empty
 from stocktake.plans.ranges import UPLOAD_PART_BYTES
 from stocktake.storage.store import Store
 from stocktake.transfer.folders import Files, MismatchError, Remover, for_each_row, tasks_for
+from stocktake.transfer.large_files import compare_in_ranges
+from stocktake.transfer.part_merge import merge_parts
 
-_OBJECT = ["folder", "key", "source_size", "source_sha256"]
 _REPORT = "copied_objects"
 
 
@@ -28,8 +30,8 @@ class MultipartCopy:
     of their source, so those of a source that has changed since are never merged.
 
     Both ways of copying save and return ``copied_objects``, whose ``status`` is ``verified``,
-    ``suspended`` or ``mismatch``. After a mismatch, the next run with that store trusts none of the object's
-    parts and stages them all anew, even beyond ``max_parts``.
+    ``suspended`` or ``mismatch``. A mismatch names its ``damaged`` parts, and the next run with that store
+    stages them anew, even beyond ``max_parts``.
     """
 
     staging: str
@@ -41,7 +43,8 @@ class MultipartCopy:
     def copy_contents(self, bodies: DataFrame, store: Store) -> DataFrame:
         """Copy the ``content`` of each row to its ``key``, unless the target has it already.
 
-        Empty and unreadable sources are reported in ``skipped_sources``.
+        A content fits into a row, so one task merges it, and its ``sha256`` decides. If that is wrong, all its
+        parts count as damaged. Empty and unreadable sources are reported in ``skipped_sources``.
         """
 
         def cut(content: Column) -> Column:
@@ -55,48 +58,56 @@ class MultipartCopy:
             files.write(f"{folder}/{name}", [data])
             return (True,)
 
+        def has_arrived(files: Files, key: str, size: int, sha256: str) -> tuple:
+            return (files.digest(f"{self.target}/{key}") == (size, sha256),)
+
         reason = first_label({"unreadable": F.isnull("content"), "empty": F.length("content") == 0})
         store.save("skipped_sources", bodies.withColumn("reason", reason).where("reason is not null").drop("content"))
         sources = bodies.where("length(content) > 0").selectExpr(
             "key", "bigint(length(content)) as source_size", "sha2(content, 256) as source_sha256"
         )
+        sources = for_each_row(sources, has_arrived, sources.columns, "arrived boolean")
         objects = self._lay_out(sources.withColumn("fingerprint", F.col("source_sha256")), store)
         pieces = objects.join(bodies, "key").select("key", "folder", F.inline(bind(F.col("content"), cut)))
         tasks = tasks_for(objects, "source_size")
         receipts = for_each_row(pieces, stage, ["folder", "name", "data"], "staged boolean", tasks)
-        return self._finish(objects, receipts, store)
+        return self._finish(objects, receipts, self._merge_contents, store)
 
     def copy_files(self, sources: DataFrame, store: Store) -> DataFrame:
-        """Copy the file at each ``location``, listed with ``size`` and ``mod_ts``, to its ``key`` by range reads."""
+        """Copy the file at each ``location``, listed with ``size`` and ``mod_ts``, to its ``key`` by range reads.
+
+        Many tasks share each step for one file: they find out whether the target has its bytes already, stage its
+        parts, and merge them as :func:`merge_parts` describes. Bytes are compared range by range instead of
+        digested, so ``sha256`` is null, and only the parts that really differ count as damaged.
+        """
 
         def stage(files: Files, folder: str, name: str, location: str, start: int, end: int) -> tuple:
             files.write(f"{folder}/{name}", files.read(location, start, end), end - start)
             return (True,)
 
-        objects = self._lay_out(
-            sources.selectExpr(
-                "key",
-                "location",
-                "size as source_size",
-                "string(null) as source_sha256",
-                "md5(concat_ws(' ', location, unix_micros(mod_ts), size)) as fingerprint",
-            ),
-            store,
-        )
+        sources = sources.selectExpr(
+            "key",
+            "location",
+            "size as source_size",
+            "string(null) as source_sha256",
+            "md5(concat_ws(' ', location, unix_micros(mod_ts), size)) as fingerprint",
+        ).withColumn("target", F.concat(F.lit(f"{self.target}/"), "key"))
+        objects = self._lay_out(_flag_arrived(sources, self.part_bytes), store)
         pieces = objects.select("key", "folder", "location", F.inline("to_stage"))
         arguments = ["folder", "name", "location", "range_start", "range_end"]
         tasks = tasks_for(pieces.selectExpr("range_end - range_start as size"), "size")
-        return self._finish(objects, for_each_row(pieces, stage, arguments, "staged boolean", tasks), store)
+        receipts = for_each_row(pieces, stage, arguments, "staged boolean", tasks)
+        return self._finish(objects, receipts, _merge_files, store)
 
     def _lay_out(self, sources: DataFrame, store: Store) -> DataFrame:
         """Lay each source out in parts and look which of them, ``to_stage``, this run has to write."""
 
-        def look(files: Files, folder: str, key: str, size: int, sha256: str | None, damaged: bool) -> tuple:
-            arrived = sha256 is not None and files.digest(f"{self.target}/{key}") == (size, sha256)
+        def look(files: Files, folder: str, damaged: list[str]) -> tuple:
             try:
-                return arrived, [] if damaged else [f"{child.base_name} {child.size}" for child in files.list(folder)]
+                sizes = {child.base_name: child.size for child in files.list(folder)}
             except FileNotFoundError:
-                return arrived, []
+                sizes = {}
+            return ([f"{name} {sizes[name]}" for name in sizes.keys() - damaged],)
 
         def part(number: Column) -> Column:
             bounds = parts.byte_range(number, "source_size", "step")
@@ -118,32 +129,36 @@ class MultipartCopy:
         expected = F.expr("transform(layout, part -> concat_ws(' ', part.name, part.range_end - part.range_start))")
         missing = F.array_except(F.when(~F.col("arrived"), expected).otherwise(F.array()), "present")
         allowed = F.slice(missing, 1, parts.MAX_PARTS if self.max_parts is None else self.max_parts)
-        this_run = F.when(F.col("damaged"), missing).otherwise(allowed)
+        this_run = F.when(F.size("damaged") > 0, missing).otherwise(allowed)
         return materialize(
-            for_each_row(located, look, [*_OBJECT, "damaged"], "arrived boolean, present array<string>")
+            for_each_row(located, look, ["folder", "damaged"], "present array<string>")
             .withColumn("layout", once(layout))
             .select(
-                *located.columns,
-                "arrived",
+                *located.drop("damaged").columns,
                 F.col("layout.name").alias("names"),
                 F.size(missing).alias("n_missing"),
                 F.transform(this_run, part_listed).alias("to_stage"),
             )
         )
 
-    def _finish(self, objects: DataFrame, receipts: DataFrame, store: Store) -> DataFrame:
-        """Merge the objects that ``receipts`` of staged parts complete, verify them and purge their parts."""
-
-        def merge(files: Files, folder: str, key: str, size: int, sha256: str | None, names: list, due: bool) -> tuple:
+    def _merge_contents(self, due: DataFrame) -> DataFrame:
+        def merge(files: Files, folder: str, key: str, size: int, sha256: str, names: list[str]) -> tuple:
             target = f"{self.target}/{key}"
             try:
-                if due:
-                    files.write(
-                        target, (chunk for name in names for chunk in files.read(f"{folder}/{name}")), size, sha256
-                    )
+                files.write(target, (chunk for name in names for chunk in files.read(f"{folder}/{name}")), size, sha256)
             except MismatchError:
-                return None, None
-            return files.digest(target) or (None, None)
+                return None, None, names
+            return *(files.digest(target) or (None, None)), []
+
+        arguments = ["folder", "key", "source_size", "source_sha256", "names"]
+        returns = "size bigint, sha256 string, damaged array<string>"
+        merged = for_each_row(due, merge, arguments, returns, tasks_for(due, "source_size"))
+        return merged.select("folder", "size", "sha256", "damaged")
+
+    def _finish(
+        self, objects: DataFrame, receipts: DataFrame, merge: Callable[[DataFrame], DataFrame], store: Store
+    ) -> DataFrame:
+        """Merge the objects that ``receipts`` of staged parts complete, verify them and purge their parts."""
 
         def purge(files: Files, location: str) -> tuple:
             with suppress(FileNotFoundError):
@@ -151,13 +166,14 @@ class MultipartCopy:
             return (True,)
 
         complete = F.zeroifnull("count") == F.col("n_missing")
-        staged = objects.drop("to_stage").join(receipts.groupBy("key").count(), "key", "left")
-        staged = staged.withColumn("due", complete & ~F.col("arrived"))
-        tasks = tasks_for(objects, "source_size")
-        merged = for_each_row(staged, merge, [*_OBJECT, "names", "due"], "size bigint, sha256 string", tasks)
-        right = F.expr("size = source_size and sha256 = coalesce(source_sha256, sha256)")
-        status = first_label({"suspended": ~complete, "verified": right}, "mismatch")
-        report = store.save(_REPORT, merged.select("key", status.alias("status"), "size", "sha256", "folder", "names"))
+        staged = materialize(objects.drop("to_stage").join(receipts.groupBy("key").count(), "key", "left"))
+        merged = staged.join(merge(staged.where(complete & ~F.col("arrived"))), "folder", "left").withColumns(
+            {name: F.expr(f"if(arrived, source_{name}, {name})") for name in ("size", "sha256")}
+        )
+        right = F.expr("size = source_size and sha256 <=> source_sha256")
+        status = first_label({"suspended": ~complete, "verified": right}, "mismatch").alias("status")
+        damaged = or_empty("damaged").alias("damaged")
+        report = store.save(_REPORT, merged.select("key", status, "size", "sha256", "folder", "names", damaged))
         if self.remove:
             spent = report.where("status = 'verified'").select("folder", F.explode("names").alias("name"))
             spent = spent.select(F.concat_ws("/", "folder", "name").alias("location"))
@@ -165,11 +181,24 @@ class MultipartCopy:
         return report
 
 
+def _merge_files(due: DataFrame) -> DataFrame:
+    return merge_parts(due).selectExpr("*", "string(null) as sha256")
+
+
+def _flag_arrived(sources: DataFrame, range_bytes: int) -> DataFrame:
+    """Add ``arrived``: whether the ``target`` has the bytes at ``location``. Only targets of their size are read."""
+    pairs = sources.selectExpr("location as source", "target", "source_size")
+    sized = for_each_row(pairs, lambda files, target: (files.size(target),), ["target"], "size bigint")
+    compared = compare_in_ranges(materialize(sized.where("size = source_size")), range_bytes)
+    equal = compared.where("not differs and read_error is null").selectExpr("target", "true as arrived")
+    return sources.join(equal, "target", "left").fillna({"arrived": False})
+
+
 def _flag_damaged(objects: DataFrame, store: Store) -> DataFrame:
-    """Add ``damaged``: whether the parts in an object's ``folder`` merged to something else in the last run."""
-    last = store.load(_REPORT, objects.selectExpr("folder", "'' as status").limit(0))
-    failed = last.where("status = 'mismatch'").selectExpr("folder", "true as damaged").distinct()
-    return objects.join(failed, "folder", "left").fillna({"damaged": False})
+    """Add ``damaged``: the parts in an object's ``folder`` that the last run found at fault."""
+    last = store.load(_REPORT, objects.selectExpr("folder", "array('') as damaged").limit(0))
+    failed = last.where("size(damaged) > 0").select("folder", "damaged").distinct()
+    return objects.join(failed, "folder", "left").withColumn("damaged", or_empty("damaged"))
 
 
 def require_verified(report: DataFrame) -> DataFrame:
