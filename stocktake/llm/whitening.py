@@ -19,14 +19,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.cluster.shared import materialize
 from stocktake.functions.basics import ColumnOrName, is_true
 from stocktake.llm.arrays import lists
+from stocktake.llm.block_matrices import Block, block_matrix, block_table
 
 BLOCK_BYTES = 2 * 1024**2
 BLOCKS_PER_TASK = 4
@@ -117,29 +117,27 @@ class VectorBlocks:
         if len(whitening.variances):
             blocks = self._blocks.join(self._times(whitening), "block")
         else:
-            blocks = self._blocks.withColumn("product", F.lit(b""))
-        split = partial(_split_blocks, self.n_dimensions, len(whitening.variances))
+            blocks = self._blocks.withColumn("product", F.array().cast("array<double>"))
+        split = partial(_split_blocks, self._height, self.n_dimensions, len(whitening.variances))
         return blocks.select("vec_ids", "entries", "product").mapInArrow(split, _RESULT_SCHEMA)
 
     def _times(self, whitening: Whitening) -> DataFrame:
         n_lanes, (height, width), matrix = self._n_lanes, whitening.matrix.shape, whitening.matrix
-        lanes = self._spark.sparkContext.range(n_lanes, numSlices=n_lanes)
-        copies = lanes.map(lambda lane: ((lane, lane), _dense(matrix)))
-        diagonal = BlockMatrix(copies, height, width, n_lanes * height, n_lanes * width)
+        lanes = self._spark.range(n_lanes, numPartitions=n_lanes)
+        diagonal = block_matrix(lanes, lambda lane: (lane, lane, matrix), (height, width), (n_lanes, n_lanes))
         product = self._in_lanes(whitening.mean, lambda block: block % n_lanes).multiply(diagonal)
-        numbered = product.blocks.map(lambda block: (block[0][0], block[1].toArray().tobytes()))
-        return self._spark.createDataFrame(numbered, "block int, product binary")
+        return block_table(product).selectExpr("block_row as block", "by_column as product")
 
     def _in_lanes(self, centre: np.ndarray, lane_of: Callable[[int], int]) -> BlockMatrix:
         """The centred vectors. Rows of zeros, which add nothing to a product, fill blocks up to one height."""
         height, width, n_blocks = self._height, self.n_dimensions, self._n_lanes**2 * BLOCKS_PER_TASK
 
-        def place(row: Row) -> tuple[tuple[int, int], DenseMatrix]:
-            centred = _unpack(row.entries, row.n_rows, width) - centre
-            return (row.block, lane_of(row.block)), _dense(np.pad(centred, [(0, height - row.n_rows), (0, 0)]))
+        def place(block: int, n_rows: int, entries: bytes) -> Block:
+            centred = _unpack(entries, n_rows, width) - centre
+            return block, lane_of(block), np.pad(centred, [(0, height - n_rows), (0, 0)])
 
-        blocks = self._blocks.select("block", F.size("vec_ids").alias("n_rows"), "entries").rdd.map(place)
-        return BlockMatrix(blocks, height, width, n_blocks * height, self._n_lanes * width)
+        blocks = self._blocks.select("block", F.size("vec_ids").alias("n_rows"), "entries")
+        return block_matrix(blocks, place, (height, width), (n_blocks, self._n_lanes))
 
 
 def whiten(
@@ -176,10 +174,6 @@ def is_finite(vector: ColumnOrName) -> Column:
     return is_true(F.forall(vector, lambda entry: F.abs(entry) < float("inf")))
 
 
-def _dense(matrix: np.ndarray) -> DenseMatrix:
-    return DenseMatrix(*matrix.shape, matrix.ravel(order="F"))
-
-
 def _unpack(entries: bytes, n_rows: int, width: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(entries, n_rows * width * 8, "zstd"), np.float64).reshape(n_rows, width)
 
@@ -202,10 +196,12 @@ def _cut_blocks(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         )
 
 
-def _split_blocks(width: int, n_components: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_blocks(
+    height: int, width: int, n_components: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for vec_ids, entries, product in zip(*batch.columns, strict=True):
             rows = np.arange(len(vec_ids) + 1)
             embeddings = lists(_unpack(entries.as_py(), len(vec_ids), width).ravel(), rows * width)
-            whitened = lists(np.frombuffer(product.as_py(), np.float64), rows * n_components)
+            whitened = lists(product.values.to_numpy().reshape(n_components, height).T.ravel(), rows * n_components)
             yield pa.record_batch({"vec_id": vec_ids.values, "embedding": embeddings, "whitened": whitened})
