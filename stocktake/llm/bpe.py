@@ -6,9 +6,9 @@ compatible with the last token of what precedes it. No merge is ever carried out
 """
 
 import json
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 
 from stocktake.llm.arrays import bounded_batches, lists, offsets_of
 from stocktake.llm.corpus import identified
+from stocktake.llm.memo import ID_LIST, IdMemo
 from stocktake.llm.pretokenizer import Pretokenizer
 
-# An encoder remembers the ids of so many pieces, and the compatibility of so many pairs of tokens.
-CACHED_PIECES = 250_000
+# An encoder remembers the compatibility of so many pairs of tokens.
 CACHED_PAIRS = 250_000
 
+# Among a text's pieces, a special token is written as this byte, which UTF-8 never has, and its id.
+_SPECIAL = b"\xff"
+
 # Tokens are numbered in the order they arise: 256 bytes, 256 bytes that end a word, then one per merge.
 _N_SYMBOLS = 512
 
@@ -97,48 +100,52 @@ class Vocabulary(NamedTuple):
 
 
 class Encoder:
-    """Turns texts into the ids of one vocabulary."""
+    """Turns texts into the ids of one vocabulary. Each distinct piece is encoded once, and remembered if it recurs."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._pretokenizer = Pretokenizer(vocabulary.text_rules)
         self._merges = {pair: token for token, pair in enumerate(vocabulary.parts) if pair}
         self._compatible = lru_cache(CACHED_PAIRS)(partial(self._stay_apart, len(vocabulary.parts)))
-        self._packed_ids = lru_cache(CACHED_PIECES)(self._encode_piece)
+        self._memo = IdMemo(lambda pieces: pa.array(map(self._encode_piece, pieces.to_pylist()), ID_LIST))
         self._automaton = ahocorasick.Automaton()
         # A token whose own text encodes differently never appears in any encoding.
         appears = []
         for token, (pair, symbols) in enumerate(zip(vocabulary.parts, vocabulary.symbols, strict=True)):
             appears.append(not pair or appears[pair[0]] and appears[pair[1]] and self._stay_apart(token, *pair))
             if appears[token]:
-                self._automaton.add_word(symbols, (token, len(symbols) - 1))
+                self._automaton.add_word(symbols, (token, len(symbols)))
         self._automaton.make_automaton()
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text, with no tokens added around it."""
-        encoded = [b"".join(self._encode_text(text)) for text in texts]
-        return lists(np.frombuffer(b"".join(encoded), np.int32), offsets_of([len(ids) // 4 for ids in encoded]))
+        split = [self._pieces(text) for text in texts]
+        coded = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
+        ids = self._memo(coded.dictionary).take(coded.indices)
+        return lists(ids.values, ids.offsets.to_numpy()[offsets_of([len(pieces) for pieces in split])])
 
-    def _encode_text(self, text: str) -> Iterator[bytes]:
+    def _pieces(self, text: str) -> list[str | bytes]:
+        found = []
         for pieces, special_ids in self._pretokenizer.split(text):
-            yield b"".join(map(self._packed_ids, pieces))
-            yield array("i", special_ids).tobytes()
-
-    def _encode_piece(self, piece: str) -> bytes:
-        vocabulary, compatible = self._vocabulary, self._compatible
-        symbols = piece.encode().decode("latin-1")
-        if vocabulary.marks_word_ends:
-            symbols = symbols[:-1] + chr(ord(symbols[-1]) + 256)
+            found += pieces + [_SPECIAL + b"%d" % special_id for special_id in special_ids]
+        return found
+
+    def _encode_piece(self, piece: bytes) -> list[int]:
+        if piece.startswith(_SPECIAL):
+            return [int(piece[1:])]
+        compatible, token_ids, symbols = self._compatible, self._vocabulary.ids, piece.decode("latin-1")
+        if self._vocabulary.marks_word_ends:
+            symbols = symbols[:-1] + chr(piece[-1] + 256)
         # The automaton reports the tokens that end at each place in turn, longest first.
-        last = [None] * len(symbols)
-        for end, (token, reach) in self._automaton.iter(symbols):
-            if last[end] is None and (end == reach or compatible(last[end - reach - 1], token)):
-                last[end] = token
-        ids, end = array("i"), len(symbols) - 1
+        last, back = [None] * len(symbols), [None] * len(symbols)
+        for end, (token, length) in self._automaton.iter(symbols):
+            if last[end] is None and (end < length or compatible(last[end - length], token)):
+                last[end], back[end] = token, end - length
+        ids, end = [], len(symbols) - 1
         while end >= 0:
-            ids.append(vocabulary.ids[last[end]])
-            end -= len(vocabulary.symbols[last[end]])
-        return ids[::-1].tobytes()
+            ids.append(token_ids[last[end]])
+            end = back[end]
+        return ids[::-1]
 
     def _stay_apart(self, limit: int, left: int, right: int) -> bool:
         """Whether no merge before the token ``limit`` joins across the seam of two tokens.
