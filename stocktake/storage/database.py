@@ -4,11 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktake.cluster.shared import mounted_path, unused_folder
 from stocktake.cluster.skew import latest_per_key
 from stocktake.functions.paths import table_name
 from stocktake.functions.suffixes import file_suffix
 from stocktake.storage import sqlite
-from stocktake.storage.jdbc import JdbcTables
+from stocktake.storage.jdbc import JdbcTables, embedded_url
 
 FILES_TABLE = "catalog_files"
 ROOTS_TABLE = "catalog_roots"
@@ -51,3 +52,12 @@ class CatalogDatabase:
     def roots(self) -> DataFrame:
         """The roots that the database has registered."""
         return self._tables.read(ROOTS_TABLE, _ROOTS_SCHEMA)
+
+
+def scratch_url(spark: SparkSession) -> str:
+    """The URL of a new database that needs no server: a SQLite file in the shared folder, where all tasks reach it.
+
+    SQLite can't open a folder that isn't mounted. That leaves an embedded database, which only a local session can use.
+    """
+    folder = mounted_path(spark, unused_folder(spark, "database"))
+    return f"{sqlite.URL_PREFIX}{folder}/catalog.db" if folder else embedded_url(spark)

@@ -36,12 +36,17 @@ class SqliteTables:
         stored, offered = ", ".join(others), ", ".join(f"excluded.{name}" for name in others)
         statement = f"""INSERT INTO {table} VALUES ({", ".join("?" for _ in rows.columns)})
             ON CONFLICT ({key_list}) DO UPDATE SET ({stored}) = ({offered}) WHERE ({stored}) IS NOT ({offered})"""
+        # A key with a null in it never conflicts, so its stored row has to go first.
+        delete = f"DELETE FROM {table} WHERE {' AND '.join(f'{name} IS ?' for name in keys)}"
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with _connect(path) as connection:
                 for batch in batches:
-                    records = zip(*batch.to_pydict().values(), strict=True)
+                    values = batch.to_pydict()
+                    records = zip(*values.values(), strict=True)
+                    null_keys = [key for key in zip(*(values[name] for name in keys), strict=True) if None in key]
                     with connection:
+                        connection.executemany(delete, null_keys)
                         connection.executemany(statement, records)
                     yield pa.record_batch({"n_rows": [batch.num_rows]})
 

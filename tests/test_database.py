@@ -5,9 +5,12 @@ from unittest import mock
 
 import pytest
 
+from stocktake.cluster import shared
+from stocktake.queries.catalog import CATALOG_ROWS_SQL, save_catalog_to_database
 from stocktake.storage import jdbc
 from stocktake.storage.database import CatalogDatabase
-from tests.builders import rows, table, values
+from tests.builders import rows, table, values, write_tables
+from tests.sql_check import assert_matches_sql
 
 
 @pytest.fixture
@@ -57,3 +60,58 @@ def test_a_failed_connection_does_not_show_the_url(spark):
         database.upsert(table(spark, "catalog_files", [{"path": "a"}]))
     assert "made-up" not in str(failure.value)
     assert failure.value.__suppress_context__
+
+
+def test_a_rerun_doubles_no_row_with_a_null_key_in_sqlite(spark, tmp_path):
+    database = CatalogDatabase(spark, f"sqlite:///{tmp_path}/catalog.db")
+    keys = [("work:b", ""), ("work:b", None), (None, "a"), (None, None)]
+    for size in (1, 2):
+        files = [{"root": root, "path": path, "size": size} for root, path in keys]
+        database.upsert(table(spark, "catalog_files", files))
+
+    assert rows(database.files(), "root", "path", "size") == [(*key, 2) for key in keys]
+    assert values(database.roots(), "root") == ["work:b", None]
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_a_cluster_without_a_url_loads_a_new_database_in_its_shared_folder(spark, tmp_path, monkeypatch, scheme):
+    folder = tmp_path / "shared %20 #1"
+    monkeypatch.setattr(shared, "shared_folder", lambda _: f"{scheme}{folder}")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+
+    for paths in (["A", "a", "a "], ["b"], []):
+        data_dir = write_tables(tmp_path, catalog_files=[{"path": path} for path in paths])
+        assert values(save_catalog_to_database(spark, data_dir), "path") == paths
+    assert len(list(folder.glob("*/catalog.db"))) == 3
+
+
+@pytest.mark.parametrize(
+    ("default_file_system", "folder"), [("file:///", "s3a://bucket/shared"), ("hdfs://names.invalid", "/shared")]
+)
+def test_a_cluster_whose_shared_folder_is_not_mounted_is_asked_for_a_url(
+    spark, tmp_path, monkeypatch, default_file_system, folder
+):
+    monkeypatch.setattr(shared, "shared_folder", lambda _: folder)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    hadoop = spark._jsc.hadoopConfiguration()
+    before = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.defaultFS", default_file_system)
+    try:
+        with pytest.raises(ValueError, match="give the URL of a server"):
+            save_catalog_to_database(spark, write_tables(tmp_path))
+    finally:
+        hadoop.set("fs.defaultFS", before)
+
+
+def test_a_local_session_needs_no_url_wherever_its_shared_folder_is(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shared, "shared_folder", lambda _: "s3a://bucket/shared")
+    data_dir = write_tables(tmp_path, catalog_files=[{"path": "a"}])
+    assert values(save_catalog_to_database(spark, data_dir), "path") == ["a"]
+
+
+@pytest.mark.parametrize("tables", ["odd_rows", "sample_tables"])
+def test_the_catalog_goes_into_the_database_of_a_given_url(spark, derby_url, odd_dir, data_root, tables):
+    data_dir = odd_dir if tables == "odd_rows" else str(data_root / "sf0.01")
+    held = save_catalog_to_database(spark, data_dir, derby_url)
+    assert_matches_sql(held, CATALOG_ROWS_SQL, data_dir)
+    assert CatalogDatabase(spark, derby_url).files().count() == held.count() > 0
