@@ -4,67 +4,98 @@ Spark's text writer names its files itself and gives a group one file only by se
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stocktake.cluster.shared import materialize
 from stocktake.cluster.skew import join_lookup
-from stocktake.functions.basics import ceil_div
+from stocktake.functions.basics import ColumnOrName, ceil_div, column
+from stocktake.storage.store import Store
 from stocktake.transfer.assembly import Assembly
-from stocktake.transfer.folders import CHUNK_BYTES, Files, for_each_row, tasks_for
+from stocktake.transfer.folders import CHUNK_BYTES, OPENING_BYTES, Files, for_each_row, tasks_for
 
+# Lines that were read come back to Spark in arrays of at most so many.
+_LINES_PER_ROW = 10_000
 
-def write_lines(lines: DataFrame, piece_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Write each ``line`` into the one file at its ``location``, and return each ``location`` with its ``size``.
+
+def write_lines(lines: DataFrame, piece_bytes: int = CHUNK_BYTES, location: ColumnOrName = "location") -> DataFrame:
+    """Write each ``line`` into the one file that its other columns name, and from which its ``location`` follows.
 
     A file is UTF-8, with its lines in no particular order, a line feed between them and none after the last. Its
     lines must be distinct and not empty; they are dealt by their hashes into pieces of about ``piece_bytes``.
+    Returns each file's columns with its ``location``, ``size`` and ``n_lines``.
     """
     assembly, length = Assembly(), F.octet_length("line") + 1
+    file, located = lines.drop("line").columns, {"location": column(location)}
 
     def put(files: Files, location: str, size: int, offset: int, text: bytes) -> tuple[int]:
         piece = (text + b"\n")[: size - offset]
         assembly.put(files, location, size, offset, piece)
         return (len(piece),)
 
-    sizes = materialize(lines.groupBy("location").agg((F.sum(length) - 1).alias("size")))
-    large = sizes.where(F.col("size") > piece_bytes).select("location", ceil_div("size", piece_bytes).alias("n_pieces"))
-    pieces = join_lookup(lines, large, ["location"], "left").groupBy(
-        "location", F.expr("pmod(xxhash64(line), coalesce(n_pieces, 1)) as piece")
+    sizes = lines.groupBy(file).agg((F.sum(length) - 1).alias("size"), F.count("*").alias("n_lines"))
+    sizes, is_large = materialize(sizes), F.col("size") > piece_bytes
+    # Only files of several pieces are laid out. Written tables, unlike checkpoints, tell the joins how few those
+    # are, so that no line is shuffled to meet them.
+    scratch = Store.scratch(lines.sparkSession, "text")
+    large = scratch.save("large", sizes.where(is_large).select(*file, ceil_div("size", piece_bytes).alias("n_pieces")))
+    dealt = join_lookup(lines, large, file, "left").withColumn(
+        "piece", F.expr("pmod(xxhash64(line), coalesce(n_pieces, 1))")
     )
-    in_file = Window.partitionBy("location")
-    layout = pieces.agg(F.sum(length).alias("length")).withColumns(
-        {
-            "offset": F.sum("length").over(in_file.orderBy("piece")) - F.col("length"),
-            "size": F.sum("length").over(in_file) - 1,
-        }
+    in_file = Window.partitionBy(file)
+    places = {
+        "offset": F.sum("length").over(in_file.orderBy("piece")) - F.col("length"),
+        "size": F.sum("length").over(in_file) - 1,
+    }
+    lengths = dealt.where("n_pieces is not null").groupBy(*file, "piece").agg(F.sum(length).alias("length"))
+    layout = scratch.save("layout", lengths.withColumns(places))
+
+    text = F.array_join(F.sort_array(F.collect_list("line")), "\n").cast("binary").alias("text")
+    placed = join_lookup(dealt.groupBy(*file, "piece").agg(text), layout, [*file, "piece"], "left")
+    placed = placed.withColumns(located).selectExpr(
+        "location", "coalesce(size, length(text)) as size", "coalesce(offset, 0) as offset", "text"
     )
-    layout = materialize(layout)
-    texts = pieces.agg(F.array_join(F.sort_array(F.collect_list("line")), "\n").cast("binary").alias("text"))
-    placed, arguments = texts.join(layout, ["location", "piece"]), ["location", "size", "offset", "text"]
-    assembly.finish(for_each_row(placed, put, arguments, "n_bytes bigint", tasks_for(layout, "length")))
-    return sizes
+    tasks = tasks_for(layout.select("length").union(sizes.where(~is_large).select("size")), "length")
+    assembly.finish(for_each_row(placed, put, placed.columns, "n_bytes bigint", tasks).where("n_bytes < size"))
+    return sizes.withColumns(located)
 
 
-def read_lines(files: DataFrame, range_bytes: int = 4 * CHUNK_BYTES) -> DataFrame:
+def read_lines(files: DataFrame, range_bytes: int = 4 * CHUNK_BYTES, labels: DataFrame | None = None) -> DataFrame:
     """Each ``line`` of the ``files`` (location, size), untrimmed, with its ``location`` and the ``size`` found there.
 
-    A line belongs to the range of bytes in which it begins, so a large file is read by many tasks.
+    A line belongs to the range of bytes in which it begins, so a large file is read by many tasks. ``labels`` are
+    joined by ``location`` before the files are read, which spares shuffling the lines for that.
     """
+    start = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))).alias("start")
+    ranges = files.where("size > 0").select("location", start, F.least("size", F.lit(range_bytes)).alias("length"))
+    tasks = tasks_for(ranges, "length")
+    if labels is not None:
+        ranges = join_lookup(ranges, labels, ["location"])
+    kept = ranges.drop("start", "length").schema
+    schema = StructType(kept.fields + StructType.fromDDL("size bigint, lines array<string>").fields)
+    arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        access = Files()
+        access, found, n_bytes = Files(), [], 0
         for row in (row for batch in batches for row in batch.to_pylist()):
-            location, start = row["location"], row["start"]
-            lines = pa.array(_lines_beginning_in(access, location, start, start + range_bytes), pa.string())
-            about = [pa.repeat(value, len(lines)) for value in (location, access.size(location))]
-            yield pa.record_batch([*about, lines], names=["location", "size", "line"])
-
-    start = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))).alias("start")
-    ranges = files.where("size > 0").select("location", start, F.least("size", F.lit(range_bytes)).alias("length"))
-    return ranges.repartition(tasks_for(ranges, "length")).mapInArrow(read, "location string, size bigint, line string")
+            location, start, cost = row["location"], row["start"], row["length"] + OPENING_BYTES
+            # Small files share a batch, which never holds more than one whole range would.
+            if found and n_bytes + cost > range_bytes:
+                yield pa.RecordBatch.from_pylist(found, arrow_schema)
+                found, n_bytes = [], 0
+            lines, size = _lines_beginning_in(access, location, start, start + range_bytes), access.size(location)
+            found += [row | {"size": size, "lines": some} for some in batched(lines, _LINES_PER_ROW)]
+            n_bytes += cost
+        if found:
+            yield pa.RecordBatch.from_pylist(found, arrow_schema)
+
+    read_back = ranges.repartition(tasks).mapInArrow(read, schema)
+    return read_back.select(*kept.names, "size", F.explode("lines").alias("line"))
 
 
 def _lines_beginning_in(files: Files, location: str, start: int, end: int) -> list[bytes]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.cluster.shared import materialize
-from stocktake.cluster.skew import join_lookup
+from stocktake.cluster.skew import join_lookup, prefilter
 from stocktake.functions.basics import first_label
 from stocktake.functions.paths import relative_to, without_trailing_slashes
 from stocktake.operators.grouping import assign_groups
@@ -24,8 +24,10 @@ def hand_over_copies(requests: DataFrame, lines: DataFrame, store: Store, piece_
     The index, ``copy_lists``, is saved last, so workers that follow it never meet an unfinished list. Requests
     that can't be handed over go to ``rejected_copy_requests`` with a ``reason``. A request without names has no list.
     """
-    asked = requests.where("verb = 'copy_files'").select("request_id", "src", "dst")
-    names = materialize(distinct_names(lines_of(requests, lines, "copy_files")).select("request_id", "name"))
+    asked = requests.where("verb = 'copy_files'").select("request_id", "verb", "src", "dst")
+    asked = Store.scratch(store.spark, "copies").save("asked", asked)
+    listed = lines_of(asked, prefilter(lines, asked, "request_id"), "copy_files")
+    names = materialize(distinct_names(listed).select("request_id", "name"))
     rejected = store.save("rejected_copy_requests", _rejections(asked, names))
     accepted = join_lookup(names, rejected.select("request_id"), ["request_id"], "left_anti")
     grouped = assign_groups(accepted, accepted, ["request_id"], "name")
@@ -42,16 +44,17 @@ def write_lists(names: DataFrame, store: Store, piece_bytes: int = CHUNK_BYTES)
     """
     folder = canonical(store.path(f"lists/{uuid.uuid4().hex}"))
     location = F.concat(F.lit(f"{folder}/"), F.concat_ws("-", "request_id", F.md5("group_prefix")), F.lit(".txt"))
-    lines = materialize(names.select(*_GROUP, F.col("rel_name").alias("line"))).withColumn("location", location)
-    sizes = write_lines(lines.select("location", "line"), piece_bytes)
-    groups = lines.groupBy(*_GROUP, "location").count().join(sizes, "location")
-    return groups.selectExpr(*_GROUP, "location as list_file", "size as list_bytes", "count as n_names")
+    lines = materialize(names.select(*_GROUP, F.col("rel_name").alias("line")))
+    written = write_lines(lines, piece_bytes, location)
+    return written.selectExpr(*_GROUP, "location as list_file", "size as list_bytes", "n_lines as n_names")
 
 
 def read_lists(index: DataFrame) -> DataFrame:
     """Each row of an index once per ``rel_name`` in its ``list_file``, with ``list_bytes`` as found there."""
-    listed = read_lines(index.selectExpr("list_file as location", "list_bytes as size"))
-    return join_lookup(listed.toDF("list_file", "list_bytes", "rel_name"), index.drop("list_bytes"), ["list_file"])
+    files = index.withColumnsRenamed({"list_file": "location", "list_bytes": "size"})
+    listed = read_lines(files, labels=files.drop("size"))
+    labels = files.drop("location", "size").columns
+    return listed.selectExpr("location as list_file", "size as list_bytes", "line as rel_name", *labels)
 
 
 def _rejections(asked: DataFrame, names: DataFrame) -> DataFrame:

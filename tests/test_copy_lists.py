@@ -1,14 +1,17 @@
 """Text files that many tasks write together, and the lists that transfer workers get."""
 
+from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from stocktake.transfer.assembly import Assembly
-from stocktake.transfer.folders import Files
+from stocktake.transfer.folders import Files, for_each_row
 from stocktake.transfer.text_files import read_lines, write_lines
-from stocktake.workflows.copy_lists import hand_over_copies
-from tests.builders import rows, table, values
+from stocktake.workflows.copy_lists import hand_over_copies, read_lists, write_lists
+from tests.builders import physical_plan, rows, table, values
+from tests.test_pruning import rows_shuffled
 
 
 class WithoutOffsets(Files):
@@ -60,3 +63,46 @@ def test_each_group_gets_a_list_and_flawed_requests_a_reason(spark, store):
         (5, "a name is that of a folder"),
         (7, "no destination"),
     ]
+
+
+def many_names(spark):
+    return spark.range(12_000).selectExpr("least(id, 1) as request_id", "'d' as group_prefix", "string(id) as rel_name")
+
+
+def test_names_are_not_shuffled_to_find_their_piece_of_a_list(spark, store):
+    # Spark overrates the size of whatever comes out of a join, as grouped names do.
+    names = many_names(spark).join(many_names(spark).select("rel_name"), "rel_name")
+    with mock.patch("stocktake.transfer.text_files.for_each_row", wraps=for_each_row) as put_pieces:
+        index = write_lists(names, store, piece_bytes=5000)
+    assert "SortMergeJoin" not in physical_plan(put_pieces.call_args.args[0])
+    found = rows(index, "n_names", "list_bytes", "list_file")
+    assert [(n_names, size, Path(file).stat().st_size) for n_names, size, file in found] == [
+        (1, 1, 1),
+        (11_999, 60_887, 60_887),
+    ]
+
+
+def test_names_that_are_read_back_are_not_shuffled(spark, store, settings):
+    index = store.save("index", write_lists(many_names(spark), store))
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    listed = read_lists(index)
+    found = sorted((row.request_id, row.group_prefix, row.rel_name) for row in listed.collect())
+    assert found == rows(many_names(spark))
+    assert rows_shuffled(listed._jdf.queryExecution().executedPlan()) < 10
+
+
+def test_null_ids_match_and_a_repeated_request_has_one_list(spark, store, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    asked = [(number, "copy_files", "w:b", "v:b") for number in (1, 1, None)] + [(2, "size_files", "w:b", None)]
+    requests = spark.createDataFrame(asked, "request_id bigint, verb string, src string, dst string")
+    typed = [(1, 1, "d/f"), (1, 1, "d/f"), (1, 2, None), (None, 1, "g"), (2, 1, "h"), (3, 1, "i")]
+    lines = spark.createDataFrame(typed, "request_id bigint, line_no int, line string")
+    index = hand_over_copies(requests, lines, store)
+    assert Counter(rows(index, "request_id", "list_bytes", "n_names")) == {(1, 1, 1): 2, (None, 1, 1): 1}
+    listed = rows(read_lists(index), "request_id", "src_folder", "rel_name")
+    assert Counter(listed) == {(1, "w:b/d", "f"): 4, (None, "w:b", "g"): 1}
+
+
+def test_without_names_there_is_nothing_to_read_back(spark, store):
+    requests = table(spark, "requests", [{"verb": "copy_files", "src": "w:b", "dst": "v:b"}])
+    assert read_lists(hand_over_copies(requests, table(spark, "request_lines", []), store)).isEmpty()
