copy_contents_in_parts: stage and merge a content in one pass

Symptom: Copying the 21,644 contents of an 8 MB table took 13.6 to 15.5 CPU seconds.
Evidence: Each step was a pass of its own: 5 through Python and 13 exchanges, with joins to bring their results together. Contents were scanned three times and shuffled twice, and part names were parsed again even where nothing was staged yet.
Fix: The join that fetches a content also deals it to its task, which checks the target, stages the missing parts, merges them and reads the result back. Sources are described in one scan, and an empty staging folder needs no comparison of names.
Effect: at 1 GB of input CPU 486 -> 408 s, shuffle 0.52 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.22 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 103 -> 67 MB; at 6 GB of input CPU 2606 -> 2027 s, shuffle 3.17 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.31 GB, longest task 264 -> 250 s, peak JVM execution memory of a task 346 -> 103 MB; with hot keys, at 1 GB of input CPU 527 -> 429 s, shuffle 0.52 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.22 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 103 -> 67 MB.

@@ -201,6 +201,14 @@ def for_each_row(
     columns are inputs only. Spark may run a task twice, so an action must be safe to repeat; and it runs
     each time the result is computed, so save or materialize that.
     """
+    spread = rows.repartition(workers or rows.sparkSession.sparkContext.defaultParallelism)
+    return for_each_row_in_place(spread, action, arguments, returns)
+
+
+def for_each_row_in_place(
+    rows: DataFrame, action: Callable[..., tuple], arguments: Sequence[str], returns: str
+) -> DataFrame:
+    """Like :func:`for_each_row` without its shuffle, for rows that are dealt to their tasks already."""
     added = StructType.fromDDL(returns)
     added_types = to_arrow_schema(added).types
     kept = [name for name, kind in rows.dtypes if kind != "binary"]
@@ -213,5 +221,4 @@ def for_each_row(
             columns = [pa.array([result[index] for result in results], kind) for index, kind in enumerate(added_types)]
             yield pa.record_batch(batch.select(kept).columns + columns, names=kept + added.names)
 
-    spread = rows.repartition(workers or rows.sparkSession.sparkContext.defaultParallelism)
-    return spread.mapInArrow(apply, StructType([rows.schema[name] for name in kept] + added.fields))
+    return rows.mapInArrow(apply, StructType([rows.schema[name] for name in kept] + added.fields))

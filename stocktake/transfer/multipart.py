@@ -1,10 +1,9 @@
 """Copying large objects part by part through a staging folder, so that a stop costs at most a part."""
 
-from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.cluster.shared import materialize
@@ -12,7 +11,15 @@ from stocktake.functions import parts
 from stocktake.functions.basics import bind, first_label, once, or_empty
 from stocktake.plans.ranges import UPLOAD_PART_BYTES
 from stocktake.storage.store import Store
-from stocktake.transfer.folders import Files, MismatchError, Remover, for_each_row, tasks_for
+from stocktake.transfer.folders import (
+    TASK_BYTES,
+    Files,
+    MismatchError,
+    Remover,
+    for_each_row,
+    for_each_row_in_place,
+    tasks_for,
+)
 from stocktake.transfer.large_files import compare_in_ranges
 from stocktake.transfer.part_merge import merge_parts
 
@@ -23,11 +30,11 @@ _REPORT = "copied_objects"
 class MultipartCopy:
     """Copies objects to ``<target>/<key>`` by way of ``<staging>/<key>-parts/``.
 
-    The parts of one object are staged by many tasks. A run stages only the parts that are missing or have
-    the wrong size, and with ``max_parts`` at most that many per object. An object is merged once it has
-    them all, and only a merge that comes out right is published. Its parts go to ``remove``, if the staging
-    folder's owner gives one, after the merged object was read back. Parts are kept apart by a fingerprint
-    of their source, so those of a source that has changed since are never merged.
+    A run stages only the parts that are missing or have the wrong size, and with ``max_parts`` at most that
+    many per object. An object is merged once it has them all, and only a merge that comes out right is
+    published. Its parts go to ``remove``, if the staging folder's owner gives one, after the merged object was
+    read back. Parts are kept apart by a fingerprint of their source, so those of a source that has changed
+    since are never merged.
 
     Both ways of copying save and return ``copied_objects``, whose ``status`` is ``verified``,
     ``suspended`` or ``mismatch``. A mismatch names its ``damaged`` parts, and the next run with that store
@@ -43,35 +50,21 @@ class MultipartCopy:
     def copy_contents(self, bodies: DataFrame, store: Store) -> DataFrame:
         """Copy the ``content`` of each row to its ``key``, unless the target has it already.
 
-        A content fits into a row, so one task merges it, and its ``sha256`` decides. If that is wrong, all its
-        parts count as damaged. Empty and unreadable sources are reported in ``skipped_sources``.
+        A content fits into a row, so one task stages and merges it, and its ``sha256`` decides. If that is wrong,
+        all its parts count as damaged. A key that comes twice is suspended by the run that stages it. Empty and
+        unreadable sources are reported in ``skipped_sources``.
         """
-
-        def cut(content: Column) -> Column:
-            def with_data(part: Column) -> Column:
-                start, end = part["range_start"].cast("int"), part["range_end"].cast("int")
-                return part.withField("data", F.substring(content, start + 1, end - start))
-
-            return F.transform("to_stage", with_data)
-
-        def stage(files: Files, folder: str, name: str, data: bytes) -> tuple:
-            files.write(f"{folder}/{name}", [data])
-            return (True,)
-
-        def has_arrived(files: Files, key: str, size: int, sha256: str) -> tuple:
-            return (files.digest(f"{self.target}/{key}") == (size, sha256),)
-
-        reason = first_label({"unreadable": F.isnull("content"), "empty": F.length("content") == 0})
-        store.save("skipped_sources", bodies.withColumn("reason", reason).where("reason is not null").drop("content"))
-        sources = bodies.where("length(content) > 0").selectExpr(
-            "key", "bigint(length(content)) as source_size", "sha2(content, 256) as source_sha256"
+        description = {
+            "source_size": F.length("content").cast("bigint"),
+            "source_sha256": F.sha2("content", 256),
+            "reason": first_label({"unreadable": F.isnull("content"), "empty": F.length("content") == 0}),
+        }
+        described = materialize(bodies.withColumns(description).drop("content"))
+        store.save("skipped_sources", described.where("reason is not null").drop("source_size", "source_sha256"))
+        sources = described.where("reason is null").selectExpr(
+            "key", "source_size", "source_sha256", "source_sha256 as fingerprint", "false as arrived"
         )
-        sources = for_each_row(sources, has_arrived, sources.columns, "arrived boolean")
-        objects = self._lay_out(sources.withColumn("fingerprint", F.col("source_sha256")), store)
-        pieces = objects.join(bodies, "key").select("key", "folder", F.inline(bind(F.col("content"), cut)))
-        tasks = tasks_for(objects, "source_size")
-        receipts = for_each_row(pieces, stage, ["folder", "name", "data"], "staged boolean", tasks)
-        return self._finish(objects, receipts, self._merge_contents, store)
+        return self._finish(self._merge_contents(_with_contents(self._lay_out(sources, store), bodies)), store)
 
     def copy_files(self, sources: DataFrame, store: Store) -> DataFrame:
         """Copy the file at each ``location``, listed with ``size`` and ``mod_ts``, to its ``key`` by range reads.
@@ -97,7 +90,7 @@ class MultipartCopy:
         arguments = ["folder", "name", "location", "range_start", "range_end"]
         tasks = tasks_for(pieces.selectExpr("range_end - range_start as size"), "size")
         receipts = for_each_row(pieces, stage, arguments, "staged boolean", tasks)
-        return self._finish(objects, receipts, _merge_files, store)
+        return self._finish(_merge_files(objects, receipts), store)
 
     def _lay_out(self, sources: DataFrame, store: Store) -> DataFrame:
         """Lay each source out in parts and look which of them, ``to_stage``, this run has to write."""
@@ -118,6 +111,11 @@ class MultipartCopy:
             name = F.substring_index(listed, " ", 1)
             return F.element_at("layout", parts.parse_part_name(name)["part_number"].cast("int"))
 
+        def plan_run(missing: Column) -> Column:
+            allowed = F.slice(missing, 1, parts.MAX_PARTS if self.max_parts is None else self.max_parts)
+            to_stage = F.when(F.size("damaged") > 0, missing).otherwise(allowed)
+            return F.struct(F.size(missing).alias("n_missing"), to_stage.alias("to_stage"))
+
         located = sources.withColumns(
             {
                 "folder": parts.staging_path(F.concat(F.lit(f"{self.staging}/"), "key"), "fingerprint"),
@@ -127,51 +125,59 @@ class MultipartCopy:
         located = _flag_damaged(located, store)
         layout = F.transform(parts.numbers_up_to(parts.count_parts("source_size", "step")), part)
         expected = F.expr("transform(layout, part -> concat_ws(' ', part.name, part.range_end - part.range_start))")
-        missing = F.array_except(F.when(~F.col("arrived"), expected).otherwise(F.array()), "present")
-        allowed = F.slice(missing, 1, parts.MAX_PARTS if self.max_parts is None else self.max_parts)
-        this_run = F.when(F.size("damaged") > 0, missing).otherwise(allowed)
+        missing = (
+            F.when(F.col("arrived"), F.array())
+            .when(F.size("present") == 0, F.col("layout"))
+            .otherwise(F.transform(F.array_except(expected, "present"), part_listed))
+        )
         return materialize(
             for_each_row(located, look, ["folder", "damaged"], "present array<string>")
             .withColumn("layout", once(layout))
-            .select(
-                *located.drop("damaged").columns,
-                F.col("layout.name").alias("names"),
-                F.size(missing).alias("n_missing"),
-                F.transform(this_run, part_listed).alias("to_stage"),
-            )
+            .withColumn("run", bind(missing, plan_run))
+            .select(*located.drop("damaged").columns, F.col("layout.name").alias("names"), "run.*")
         )
 
-    def _merge_contents(self, due: DataFrame) -> DataFrame:
-        def merge(files: Files, folder: str, key: str, size: int, sha256: str, names: list[str]) -> tuple:
+    def _merge_contents(self, objects: DataFrame) -> DataFrame:
+        """Stage each ``content`` that its target lacks, and merge the staged parts of those that are ``due``."""
+
+        def copy(
+            files: Files,
+            key: str,
+            content: bytes,
+            size: int,
+            sha256: str,
+            folder: str,
+            names: list[str],
+            to_stage: list[dict],
+            due: bool,
+        ) -> tuple:
             target = f"{self.target}/{key}"
+            if files.digest(target) == (size, sha256):
+                return True, size, sha256, []
+            for part in to_stage:
+                files.write(f"{folder}/{part['name']}", [content[part["range_start"] : part["range_end"]]])
+            if not due:
+                return False, None, None, []
             try:
                 files.write(target, (chunk for name in names for chunk in files.read(f"{folder}/{name}")), size, sha256)
             except MismatchError:
-                return None, None, names
-            return *(files.digest(target) or (None, None)), []
+                return True, None, None, names
+            return True, *(files.digest(target) or (None, None)), []
 
-        arguments = ["folder", "key", "source_size", "source_sha256", "names"]
-        returns = "size bigint, sha256 string, damaged array<string>"
-        merged = for_each_row(due, merge, arguments, returns, tasks_for(due, "source_size"))
-        return merged.select("folder", "size", "sha256", "damaged")
+        arguments = ["key", "content", "source_size", "source_sha256", "folder", "names", "to_stage", "due"]
+        returns = "complete boolean, size bigint, sha256 string, damaged array<string>"
+        return for_each_row_in_place(objects.select(arguments), copy, arguments, returns)
 
-    def _finish(
-        self, objects: DataFrame, receipts: DataFrame, merge: Callable[[DataFrame], DataFrame], store: Store
-    ) -> DataFrame:
-        """Merge the objects that ``receipts`` of staged parts complete, verify them and purge their parts."""
+    def _finish(self, merged: DataFrame, store: Store) -> DataFrame:
+        """Verify the ``complete`` objects by the ``size`` and ``sha256`` of their targets, and purge their parts."""
 
         def purge(files: Files, location: str) -> tuple:
             with suppress(FileNotFoundError):
                 self.remove(location)
             return (True,)
 
-        complete = F.zeroifnull("count") == F.col("n_missing")
-        staged = materialize(objects.drop("to_stage").join(receipts.groupBy("key").count(), "key", "left"))
-        merged = staged.join(merge(staged.where(complete & ~F.col("arrived"))), "folder", "left").withColumns(
-            {name: F.expr(f"if(arrived, source_{name}, {name})") for name in ("size", "sha256")}
-        )
         right = F.expr("size = source_size and sha256 <=> source_sha256")
-        status = first_label({"suspended": ~complete, "verified": right}, "mismatch").alias("status")
+        status = first_label({"suspended": ~F.col("complete"), "verified": right}, "mismatch").alias("status")
         damaged = or_empty("damaged").alias("damaged")
         report = store.save(_REPORT, merged.select("key", status, "size", "sha256", "folder", "names", damaged))
         if self.remove:
@@ -181,8 +187,33 @@ class MultipartCopy:
         return report
 
 
-def _merge_files(due: DataFrame) -> DataFrame:
-    return merge_parts(due).selectExpr("*", "string(null) as sha256")
+def _with_contents(objects: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Add each object's ``content``, and ``due``: whether this run completes it.
+
+    The join's shuffle is the only one of the contents, so it also deals the objects to the tasks that copy them.
+    """
+    # A join holds its contents in memory, so a scan's split of them weighs as much as a whole task of file work.
+    split_bytes = objects.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    tasks = tasks_for(objects.withColumn("weight", F.col("source_size") * (TASK_BYTES / split_bytes)), "weight")
+    same_key = Window.partitionBy("key").orderBy(F.length("content").desc())
+    n_sources = F.count("*").over(same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    contents = (
+        bodies.repartition(tasks, "key")
+        .select("key", "content", n_sources.alias("n_sources"), F.row_number().over(same_key).alias("rank"))
+        .where("rank = 1")
+    )
+    due = F.expr("n_missing = 0 or (n_missing = size(to_stage) and n_sources = 1)")
+    return objects.repartition(tasks, "key").join(contents, "key").withColumn("due", due)
+
+
+def _merge_files(objects: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Merge the objects that ``receipts`` of staged parts make ``complete``."""
+    complete = F.zeroifnull("count") == F.col("n_missing")
+    staged = materialize(objects.drop("to_stage").join(receipts.groupBy("key").count(), "key", "left"))
+    merged = staged.join(merge_parts(staged.where(complete & ~F.col("arrived"))), "folder", "left")
+    return merged.withColumns(
+        {"complete": complete, "size": F.expr("if(arrived, source_size, size)"), "sha256": F.expr("string(null)")}
+    )
 
 
 def _flag_arrived(sources: DataFrame, range_bytes: int) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import hashlib
 import os
+import re
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from stocktake.transfer.folders import TASK_BYTES, Files, MismatchError, RunFold
 from stocktake.transfer.multipart import MultipartCopy, require_verified
 from stocktake.transfer.scan import scan_folders, scan_folder
 from stocktake.transfer.trees import TransferOptions, read_back, run_orders, run_requests, transfer_folder
-from tests.builders import rows, table, texts, values
+from tests.builders import physical_plan, rows, table, texts, values
 
 SOURCE = {"same": b"1", "altered": b"ab", "d/100% new é.gz": b"not gzip", "_hidden/.empty": b""}
 DESTINATION = {"same": b"1", "altered": b"ba", "extra": b"x"}
@@ -241,3 +243,27 @@ def test_a_short_part_is_staged_again(spark, store, tmp_path):
 
     require_verified(MultipartCopy(str(staging), str(target), part_bytes=8).copy_contents(bodies, store))
     assert read_tree(target) == {"f": bytes(range(20))}
+
+
+def test_contents_are_shuffled_once_into_tasks_that_follow_their_bytes(spark, store, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    bodies = spark.range(40).selectExpr("string(id) as key", "binary(lpad(id, 1000, '-')) as content")
+    copy = MultipartCopy(str(tmp_path / "staging"), str(tmp_path / "target"), part_bytes=300)
+    with mock.patch.object(store, "save", wraps=store.save) as save:
+        require_verified(copy.copy_contents(bodies, store))
+    (plan,) = [physical_plan(call.args[1]) for call in save.call_args_list if call.args[0] == "copied_objects"]
+    shuffles = re.findall(r"hashpartitioning\(key#\d+, (\d+)\)", plan)
+    assert len(shuffles) == plan.count(") Exchange") == 2 and min(map(int, shuffles)) >= 40
+    assert read_tree(tmp_path / "target") == {str(key): str(key).rjust(1000, "-").encode() for key in range(40)}
+
+
+def test_a_repeated_key_is_suspended_and_odd_sources_keep_their_columns(spark, store, tmp_path):
+    found = [("twice", b"abc", 1), ("twice", b"abc", 2), ("once", b"abc", 3), (None, None, 4), (None, b"", 5)]
+    bodies = spark.createDataFrame(found, "key string, content binary, number int")
+    copy = MultipartCopy(str(tmp_path / "staging"), str(tmp_path / "target"), part_bytes=2)
+    statuses = rows(copy.copy_contents(bodies, store), "key", "status")
+    assert statuses == [("once", "verified"), ("twice", "suspended"), ("twice", "suspended")]
+    assert rows(store.load("skipped_sources")) == [(None, 4, "unreadable"), (None, 5, "empty")]
+    assert read_tree(tmp_path / "target") == {"once": b"abc"}
+    require_verified(copy.copy_contents(bodies, store))
+    assert copy.copy_contents(bodies.limit(0), store).isEmpty()
